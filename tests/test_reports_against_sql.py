@@ -1,11 +1,15 @@
 """Every report that SQL can state is compared with its statement, on realistic, awkward and empty tables."""
 
+from importlib import import_module
+
 import pytest
 
 from tests.support import assert_matches_sql
-from watchtally.plans import core, core_sql
 
-MODULES = [(core, core_sql)]
+MODULES = [
+    (import_module(f"watchtally.plans.{name}"), import_module(f"watchtally.plans.{name}_sql"))
+    for name in ("core", "quality", "catalog", "viewing", "discovery")
+]
 
 CASES = [
     pytest.param(report, getattr(statements, f"{name.upper()}_SQL"), id=name)

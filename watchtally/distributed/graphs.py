@@ -1,0 +1,78 @@
+"""Iterative graph computations. Each runs until it has converged and stores its state as it goes."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from watchtally.distributed.joins import lookup
+from watchtally.sources.workspace import stage
+
+_STEPS_PER_PASS = 12
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Group the nodes of undirected ``(a, b)`` links: ``node``, its smallest ``component`` mate and ``size``.
+
+    Alternates the large-star and small-star steps of Kiveris et al. (2014). They need few passes even
+    for long chains, never add edges, and use only a minimum per node, not its list of neighbours.
+    """
+    downhill = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("lower"))
+    edges = stage(downhill.where(F.col("node") != F.col("lower")).distinct(), "components")
+    while not _are_stars(edges):
+        edges = stage(_small_star(_large_star(edges)), "components")
+
+    sizes = edges.groupBy("lower").agg((F.count("*") + 1).alias("size"))
+    members = lookup(edges, sizes, "lower").unionByName(sizes.withColumn("node", F.col("lower")))
+    return members.select("node", F.col("lower").alias("component"), "size")
+
+
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("lower").alias("lowest"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Move the lower end of each edge on to that end's lowest neighbour."""
+    onward = _lowest_neighbours(edges).withColumnRenamed("node", "lower")
+    return lookup(edges, onward, "lower", "left").select("node", F.coalesce("lowest", "lower").alias("lower"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Attach each node and all of its lower neighbours to the lowest of them."""
+    node = F.when(F.col("lower") == F.col("lowest"), F.col("node")).otherwise(F.col("lower"))
+    attached = lookup(edges, _lowest_neighbours(edges), "node")
+    return attached.select(node.alias("node"), F.col("lowest").alias("lower")).distinct()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node with an edge to a lower node has no other edge."""
+    ends = edges.select(F.posexplode(F.array("lower", "node")).alias("is_upper", "end"))
+    degrees = ends.groupBy("end").agg(F.max("is_upper").alias("is_upper"), F.count("*").alias("edges"))
+    return degrees.where((F.col("is_upper") == 1) & (F.col("edges") > 1)).isEmpty()
+
+
+def solve_linear_system(
+    constants: DataFrame, terms: DataFrame, tolerance: float = 1e-8, max_passes: int = 200
+) -> DataFrame:
+    """Solve ``value[node] = constant[node] + sum(weight * value[source])`` for all nodes together.
+
+    ``constants`` has one ``(node, value)`` row per node and ``terms`` has ``(node, source, weight)``.
+    Nothing may be negative, and repeated substitution must converge. It stops when a whole pass moves
+    no value by more than ``tolerance`` of itself, and raises rather than return unsettled values.
+    """
+    constants = stage(constants.select("node", "value"), "constants")
+    terms = stage(terms.select("node", "source", "weight"), "terms")
+    values = constants
+    for _ in range(max_passes):
+        improved = values
+        for _ in range(_STEPS_PER_PASS):
+            improved = _substitute(constants, terms, improved)
+        compared = stage(improved.join(values.withColumnRenamed("value", "before"), "node"), "solution")
+        values = compared.drop("before")
+        if compared.where(F.col("value") - F.col("before") > tolerance * F.col("value")).isEmpty():
+            return values
+    raise RuntimeError(f"The values have not settled after {max_passes} passes")
+
+
+def _substitute(constants: DataFrame, terms: DataFrame, values: DataFrame) -> DataFrame:
+    known = lookup(values.withColumnRenamed("node", "source"), terms, "source")
+    parts = known.select("node", (F.col("weight") * F.col("value")).alias("value")).unionByName(constants)
+    return parts.groupBy("node").agg(F.sum("value").alias("value"))
