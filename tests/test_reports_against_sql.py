@@ -8,7 +8,7 @@ from tests.support import assert_matches_sql
 
 MODULES = [
     (import_module(f"watchtally.plans.{name}"), import_module(f"watchtally.plans.{name}_sql"))
-    for name in ("core", "quality", "catalog", "viewing", "discovery")
+    for name in ("core", "quality", "catalog", "viewing", "discovery", "maintenance")
 ]
 
 CASES = [

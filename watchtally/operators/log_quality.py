@@ -20,11 +20,6 @@ BURST_FACTOR = 3
 BASELINE_DAYS = 7
 
 
-def delay_seconds(reported_s: Column) -> Column:
-    """The whole seconds from the time that a line reports to its arrival."""
-    return epoch_seconds(F.col("received_at")) - reported_s
-
-
 def _received_on() -> Column:
     return F.col("received_at").cast("date").alias("received_on")
 
@@ -60,7 +55,7 @@ def late_arrival_profile(lines: DataFrame) -> DataFrame:
     """
     delay, occurrences = F.col("delay_s"), F.col("occurrences")
     plays = timed_plays(parse_plays(lines, "server", "received_at"))
-    delays = plays.groupBy("server", delay_seconds(F.col("start_s")).alias("delay_s"))
+    delays = plays.groupBy("server", (epoch_seconds(F.col("received_at")) - F.col("start_s")).alias("delay_s"))
     histogram = stage(delays.agg(F.count("*").alias("occurrences")), "delays")
     counts = histogram.groupBy("server").agg(
         F.sum(occurrences).alias("plays"),

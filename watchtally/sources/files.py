@@ -35,6 +35,11 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     return drop_malformed(read_catalog_records(spark, path))
 
 
+def read_malformed_records(spark: SparkSession, path: str) -> DataFrame:
+    """The text records that :func:`read_catalog` drops."""
+    return read_catalog_records(spark, path).where(is_malformed())
+
+
 def is_malformed() -> Column:
     """Whether a text record has an id that is no 64-bit integer. A missing id is allowed."""
     return F.col("id").isNotNull() & strict_long(F.col("id")).isNull()

@@ -4,7 +4,7 @@ Both folder levels describe the title (its release year and catalog country), no
 viewer. Null and empty values share Spark's default partition and come back as null.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +12,12 @@ from pyspark.sql.types import StructType
 
 from watchtally.functions.columns import require_columns
 from watchtally.schemas import ENRICHED_PLAYS
+from watchtally.sources import storage
 
 PARTITION_COLUMNS = ("year", "country")
 
+Partition = tuple[str | None, str | None]
+
 
 def as_stored(rows: DataFrame) -> DataFrame:
     """``rows`` with the year and country that they would be read back with."""
@@ -48,14 +51,16 @@ def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]
     _overwriting(rows, partition_by, "dynamic").parquet(path)
 
 
-def overwrite_with_nothing(spark: SparkSession, path: str, partition: Mapping[str, str | None]) -> None:
-    """Overwrite one partition, or a whole year if no country is named, with no rows.
+def overwrite_with_nothing(
+    spark: SparkSession, path: str, partition: Mapping[str, object], schema: StructType = ENRICHED_PLAYS
+) -> None:
+    """Overwrite the partition with these values, or a whole year if only that is named, with no rows.
 
     Dynamic overwrite cannot express this, since it only visits partitions that receive a row.
     """
-    target = spark.read.schema(ENRICHED_PLAYS).option("partitionOverwriteMode", "static").parquet(path)
-    nothing = spark.createDataFrame([], ENRICHED_PLAYS).drop(*partition).limit(0)
-    spec = ", ".join(f"{name} = :{name}" if name in partition else name for name in PARTITION_COLUMNS)
+    target = spark.read.schema(schema).option("partitionOverwriteMode", "static").parquet(path)
+    nothing = spark.createDataFrame([], schema).drop(*partition).limit(0)
+    spec = ", ".join(f"{name} = :{name}" for name in partition)
     statement = f"INSERT OVERWRITE {{target}} PARTITION ({spec}) SELECT * FROM {{nothing}}"
     spark.sql(statement, args=dict(partition), target=target, nothing=nothing)
 
@@ -70,12 +75,32 @@ def read_warehouse(spark: SparkSession, path: str, schema: StructType = ENRICHED
     return spark.read.schema(schema).parquet(path)
 
 
+def read_for_rewrite(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`read_warehouse` for a job that will replace partitions; refuses layouts that this would damage."""
+    if storage.exists(spark, f"{path}/_spark_metadata"):
+        raise ValueError(f"{path} is written by a stream, whose log names the files; it cannot be rewritten")
+    if storage.any_match(spark, f"{path}/*/*/load_month=*"):
+        raise ValueError(f"{path} keeps each delivery in its own folders; load the deliveries again instead")
+    return read_warehouse(spark, path)
+
+
 def read_partition(spark: SparkSession, path: str, year: str, country: str) -> DataFrame:
     """The rows of one release year and country, compared as exact text; no other data file is opened."""
     return read_warehouse(spark, path).where((F.col("year") == year) & (F.col("country") == country))
 
 
-def in_partitions(partitions: Sequence[tuple[str | None, str | None]]) -> Column:
+def partitions_of(rows: DataFrame) -> set[Partition]:
+    """The ``(year, country)`` folders that ``rows`` belong in: one entry per folder, whatever its size."""
+    return {tuple(row) for row in as_stored(rows).select(*PARTITION_COLUMNS).distinct().collect()}
+
+
+def partition_totals(rows: DataFrame, *keys: str) -> DataFrame:
+    """``n_rows`` and ``total_minutes`` per ``keys`` and partition."""
+    totals = F.count("*").alias("n_rows"), F.try_sum("duration_minutes").alias("total_minutes")
+    return rows.groupBy(*keys, *PARTITION_COLUMNS).agg(*totals)
+
+
+def in_partitions(partitions: Iterable[Partition]) -> Column:
     """A filter on ``(year, country)`` pairs that Spark applies to folders, before reading any file."""
     stored = F.array(*(F.coalesce(name, F.lit("")) for name in PARTITION_COLUMNS))
     return stored.isin([F.lit([value or "" for value in partition]) for partition in partitions])
