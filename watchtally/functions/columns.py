@@ -5,8 +5,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_COPIES_PER_ARRAY = 10_000
-
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
     """Raise ``ValueError`` naming the first of ``names`` that is missing; case matters."""
@@ -23,17 +21,3 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select("*", F.inline(F.array(values)))
-
-
-def expand_copies(rows: DataFrame) -> DataFrame:
-    """Repeat each row ``copies`` times, numbered from 0 in ``copy``.
-
-    Two levels of generators keep the arrays small, however many copies one row stands for.
-    """
-    last = F.col("copies") - 1
-    first = F.col("_first_copy")
-    return (
-        rows.withColumn("_first_copy", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_ARRAY))))
-        .withColumn("copy", F.explode(F.sequence(first, F.least(first + _COPIES_PER_ARRAY - 1, last))))
-        .drop("_first_copy", "copies")
-    )

@@ -1,0 +1,26 @@
+"""What the catalog says about a title, for titles whose own viewing says too little."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from watchtally.operators.catalog import titles
+
+# "Harbour Lights 3: The Return" and "Harbour Lights" belong to the series "harbour lights".
+_INSTALMENT = r"(?s)(?: \d+)?:.*| \d+\z"
+
+
+def series_name() -> Column:
+    """A catalog row's name without instalment number and subtitle; null if nothing is left."""
+    return F.nullif(F.trim(F.regexp_replace(F.lower(F.trim("title")), _INSTALMENT, "")), F.lit(""))
+
+
+def main_genre() -> Column:
+    """A catalog row's first genre, unchanged; null if it has none."""
+    return F.nullif(F.regexp_extract("genres", "^[^|,]*", 0), F.lit(""))
+
+
+def title_traits(catalog: DataFrame) -> DataFrame:
+    """One row per ``movie_id`` with its ``series`` and ``main_genre``, the smallest if its rows disagree."""
+    return titles(catalog).groupBy("movie_id").agg(
+        F.min(series_name()).alias("series"), F.min(main_genre()).alias("main_genre")
+    )

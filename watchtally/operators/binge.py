@@ -13,9 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from watchtally.distributed.expansion import repeat_rows
 from watchtally.distributed.ordered import with_neighbours
 from watchtally.distributed.ranking import top_rows
-from watchtally.functions.columns import expand_copies
 from watchtally.functions.numbers import or_zero
 from watchtally.functions.times import MINUTE_S
 from watchtally.operators.plays import PLAY_COLUMNS, with_times
@@ -58,10 +58,12 @@ def play_gaps(plays: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES) -> DataF
     Equal rows travel through the sort as one; all but the first of them follow their own end.
     """
     distinct = with_times(plays.groupBy(*PLAY_COLUMNS).agg(F.sum(_copies(plays)).alias("copies")))
-    ordered = with_neighbours(distinct, "user_id", PLAY_ORDER, hour_stretch(), ["end_s"])
+    # Always true, but it makes both branches ask for the same aggregate, which is then computed only once.
+    firsts = with_neighbours(distinct.where(F.col("copies") > 0), "user_id", PLAY_ORDER, hour_stretch(), ["end_s"])
+    repeats = repeat_rows(distinct, F.col("copies") - 1, "repeat").withColumn("prev_end_s", F.col("end_s"))
     return (
-        expand_copies(ordered)
-        .withColumn("prev_end_s", F.when(F.col("copy") == 0, F.col("previous.end_s")).otherwise(F.col("end_s")))
+        firsts.withColumn("prev_end_s", F.col("previous.end_s"))
+        .unionByName(repeats, allowMissingColumns=True)
         .withColumn("gap_minutes", pause_minutes(F.col("prev_end_s"), F.col("start_s")))
         .withColumn("is_binge", is_binge_pause(F.col("gap_minutes"), max_gap_minutes))
         .select(*PLAYS.names, "end_s", "prev_end_s", "gap_minutes", "is_binge")
