@@ -1,4 +1,4 @@
-"""Iterative graph computations. Each runs until it has converged and stores its state as it goes."""
+"""Connected components. The edges are stored after each pass, so a lost executor costs one pass at most."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from watchtally.distributed.joins import lookup
 from watchtally.sources.workspace import stage
 
-_STEPS_PER_PASS = 12
-
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Group the nodes of undirected ``(a, b)`` links: ``node``, its smallest ``component`` mate and ``size``.
@@ -47,32 +45,3 @@ def _are_stars(edges: DataFrame) -> bool:
     ends = edges.select(F.posexplode(F.array("lower", "node")).alias("is_upper", "end"))
     degrees = ends.groupBy("end").agg(F.max("is_upper").alias("is_upper"), F.count("*").alias("edges"))
     return degrees.where((F.col("is_upper") == 1) & (F.col("edges") > 1)).isEmpty()
-
-
-def solve_linear_system(
-    constants: DataFrame, terms: DataFrame, tolerance: float = 1e-8, max_passes: int = 200
-) -> DataFrame:
-    """Solve ``value[node] = constant[node] + sum(weight * value[source])`` for all nodes together.
-
-    ``constants`` has one ``(node, value)`` row per node and ``terms`` has ``(node, source, weight)``.
-    Nothing may be negative, and repeated substitution must converge. It stops when a whole pass moves
-    no value by more than ``tolerance`` of itself, and raises rather than return unsettled values.
-    """
-    constants = stage(constants.select("node", "value"), "constants")
-    terms = stage(terms.select("node", "source", "weight"), "terms")
-    values = constants
-    for _ in range(max_passes):
-        improved = values
-        for _ in range(_STEPS_PER_PASS):
-            improved = _substitute(constants, terms, improved)
-        compared = stage(improved.join(values.withColumnRenamed("value", "before"), "node"), "solution")
-        values = compared.drop("before")
-        if compared.where(F.col("value") - F.col("before") > tolerance * F.col("value")).isEmpty():
-            return values
-    raise RuntimeError(f"The values have not settled after {max_passes} passes")
-
-
-def _substitute(constants: DataFrame, terms: DataFrame, values: DataFrame) -> DataFrame:
-    known = lookup(values.withColumnRenamed("node", "source"), terms, "source")
-    parts = known.select("node", (F.col("weight") * F.col("value")).alias("value")).unionByName(constants)
-    return parts.groupBy("node").agg(F.sum("value").alias("value"))

@@ -2,19 +2,21 @@
 
 from datetime import date
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchtally.distributed.joins import lookup
 from watchtally.functions.numbers import narrow, or_zero
-from watchtally.models.training import DEFAULT_CUTOFF, is_before
+from watchtally.models.training import DEFAULT_CUTOFF
 from watchtally.operators.genres import genre_totals
 from watchtally.operators.plays import timed_plays
 from watchtally.sources.workspace import stage
 
 _HISTORY_WEEKS = 12
 # Each week counts this much of the week after it.
-_WEEKLY_DECAY = 0.7
+_WEEKLY_DECAY = 0.75
+# A steeper trend than this is taken for a launch or an outage, which will not go on.
+_MAX_WEEKLY_GROWTH = 0.05
 
 
 def genre_demand_forecast(
@@ -22,36 +24,52 @@ def genre_demand_forecast(
 ) -> DataFrame:
     """Forecast and actual minutes on each day from the cutoff on, for every genre played before it.
 
-    The forecast is the genre's exponentially smoothed weekly total times the weekday's share of a week.
-    The shares are pooled over all genres, since a single genre's days are too noisy to show them.
+    The forecast is the genre's exponentially smoothed weekly total, carried along the trend, times the
+    weekday's share of a week. Trend and shares are pooled over all genres, since one genre's days are
+    too noisy to show them.
     """
+    day = F.col("day")
+    week = F.floor(day / 7).cast("int")
     watched = timed_plays(plays.where(F.col("duration_minutes") > 0))
-    daily = stage(genre_totals(watched, catalog, "play_date").drop("plays"), "genre-days")
-    weeks_ago = F.floor((F.datediff(F.lit(cutoff), "play_date") - 1) / 7)
-    past = daily.where(is_before(cutoff))
-    recent = past.where(weeks_ago < _HISTORY_WEEKS).withColumn("minutes", F.col("minutes").cast("double"))
-
-    # The weights of the weeks on record add up to 1, also when there are only a few of them.
-    all_weights = recent.agg((1 - F.pow(_WEEKLY_DECAY, F.max(weeks_ago) + 1)) / (1 - _WEEKLY_DECAY)).scalar()
-    levels = recent.groupBy("genre").agg(F.sum(F.col("minutes") * F.pow(_WEEKLY_DECAY, weeks_ago)).alias("level"))
-    weekdays = recent.groupBy(F.weekday("play_date").alias("weekday")).agg(F.sum("minutes").alias("weekday_minutes"))
-    weekday_share = F.col("weekday_minutes") / recent.agg(F.sum("minutes")).scalar()
-
-    days = (
-        past.select("genre")
-        .distinct()
-        .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1))))
-        .withColumn("play_date", F.date_add(F.lit(cutoff), "ahead"))
-        .withColumn("weekday", F.weekday("play_date"))
-    )
+    by_day = watched.withColumn("day", F.datediff("play_date", F.lit(cutoff)))
+    daily = stage(genre_totals(by_day, catalog, "day").drop("plays"), "genre-days")
+
+    week_weights, weekday_shares, growth = _fit_pattern(daily)
+    level = or_zero(F.sum(F.col("minutes") * F.get(F.lit(week_weights), week + _HISTORY_WEEKS)))
+    forecast = F.col("level") * F.exp(growth * week) * F.get(F.lit(weekday_shares), day % 7)
     return (
-        lookup(days, weekdays, "weekday", "left")
-        .join(levels, "genre", "left")
-        .join(daily, ["genre", "play_date"], "left")
+        daily.where(day < 0)
+        .groupBy("genre")
+        .agg(level.alias("level"))
+        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1))))
+        .join(daily, ["genre", "day"], "left")
         .select(
             "genre",
-            "play_date",
+            F.date_add(F.lit(cutoff), day).alias("play_date"),
             narrow(or_zero("minutes")).alias("actual_minutes"),
-            or_zero(F.col("level") / all_weights * weekday_share).alias("forecast_minutes"),
+            forecast.alias("forecast_minutes"),
         )
     )
+
+
+def _fit_pattern(daily: DataFrame) -> tuple[list[float], list[float], float]:
+    """Fit the pooled pattern to the 84 daily totals before the cutoff.
+
+    Returns the weights that turn those weeks' totals into the level of the cutoff's week, the share of
+    each of a week's days, and the growth rate per week.
+    """
+    recent = daily.where(F.col("day").between(-7 * _HISTORY_WEEKS, -1))
+    totals = np.zeros((_HISTORY_WEEKS, 7))
+    for day, minutes in recent.groupBy("day").agg(F.sum("minutes").cast("double")).collect():
+        totals.flat[day] = minutes
+    if not totals.any():
+        return [0.0] * _HISTORY_WEEKS, [0.0] * 7, 0.0
+
+    # A week with a silent day lies at the edge of the records or in an outage; use it only for want of others.
+    is_used = totals.all(axis=1) if totals.all(axis=1).any() else totals.any(axis=1)
+    weeks, used = np.arange(-_HISTORY_WEEKS, 0), totals[is_used]
+    slope = np.polyfit(weeks[is_used], np.log(used.sum(axis=1)), 1)[0] if len(used) > 2 else 0.0
+    growth = float(np.clip(slope, -_MAX_WEEKLY_GROWTH, _MAX_WEEKLY_GROWTH))
+    recency = is_used * _WEEKLY_DECAY**-weeks
+    week_weights = recency / recency.sum() * np.exp(-growth * weeks)
+    return week_weights.tolist(), (used.sum(axis=0) / used.sum()).tolist(), growth

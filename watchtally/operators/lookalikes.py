@@ -9,7 +9,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchtally.distributed.graphs import connected_components
+from watchtally.distributed.components import connected_components
 from watchtally.distributed.joins import lookup
 from watchtally.operators.catalog import has_proper_year
 from watchtally.sources.workspace import stage
