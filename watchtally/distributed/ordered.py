@@ -1,7 +1,7 @@
 """Window functions over sequences that may be too long for one task.
 
 A window partitioned by user would sort a shared guest account, with a large part of all plays, in a
-single task. Here each key's sequence is cut into *stretches*, such as clock hours, that are sorted
+single task. Here each key's sequence is cut into *stretches*, such as ten minutes, that are sorted
 independently; only a row or two per stretch is needed to connect them. The ``stretch`` expression
 must never be null and never decrease along the order. It affects the spread of work, not the result.
 """
@@ -17,27 +17,38 @@ from watchtally.sources.workspace import stage
 
 
 def with_neighbours(
-    rows: DataFrame, key: str, order: Sequence[Column | str], stretch: Column, values: Sequence[str]
+    rows: DataFrame,
+    key: str,
+    order: Sequence[Column | str],
+    stretch: Column,
+    *,
+    previous: Sequence[str] = (),
+    following: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the structs ``previous`` and ``next``: the ``values`` of the adjacent rows of the same key.
+    """Add ``previous_<name>`` and ``next_<name>``: the named columns of the adjacent rows of the same key.
 
     They are null at the ends of a key's sequence. No two rows of a key may be equal in ``order``.
     """
-    value = F.struct(*values)
+    is_first, is_last = F.col("_is_first"), F.col("_is_last")
     within = Window.partitionBy(key, "_stretch").orderBy(*order)
     # The second window gathers the first and last rows of a key's stretches and leaves the rest spread.
-    is_interior = F.col("previous").isNotNull() & F.col("next").isNotNull()
-    across = Window.partitionBy(key, F.when(is_interior, F.col("_stretch"))).orderBy(*order)
+    across = Window.partitionBy(key, "_interior_of").orderBy(*order)
+    wanted = {f"previous_{name}": (F.lag(name), is_first) for name in previous}
+    wanted |= {f"next_{name}": (F.lead(name), is_last) for name in following}
+
+    inside = {name: neighbour.over(within) for name, (neighbour, _) in wanted.items()}
+    inside["_is_first"] = F.lag(F.lit(False), default=True).over(within)
+    inside["_is_last"] = F.lead(F.lit(False), default=True).over(within)
+    connected = {
+        name: F.when(is_at_edge, neighbour.over(across)).otherwise(F.col(name))
+        for name, (neighbour, is_at_edge) in wanted.items()
+    }
     return (
         rows.withColumn("_stretch", stretch)
-        .withColumns({"previous": F.lag(value).over(within), "next": F.lead(value).over(within)})
-        .withColumns(
-            {
-                "previous": F.coalesce("previous", F.lag(value).over(across)),
-                "next": F.coalesce("next", F.lead(value).over(across)),
-            }
-        )
-        .drop("_stretch")
+        .withColumns(inside)
+        .withColumn("_interior_of", F.when(~is_first & ~is_last, F.col("_stretch")))
+        .withColumns(connected)
+        .select(*rows.columns, *wanted)
     )
 
 

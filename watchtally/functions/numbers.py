@@ -1,4 +1,4 @@
-"""Numbers out of text, and sums that survive overflow."""
+"""Numbers out of text, sums that survive overflow, and small sets kept as bits."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,8 +19,17 @@ def lenient_long(text: Column) -> Column:
 
     Exponents, units, empty text and values beyond 64 bits give null.
     """
-    whole_part = F.substring_index(text, ".", 1).try_cast("long")
-    return F.when(text.rlike(_DIGITS_THEN_FRACTION), whole_part).when(text.rlike(_ONLY_A_FRACTION), 0)
+    # Nearly all numbers are plain digits. The cast alone judges those, at a fraction of a pattern's cost.
+    is_plain = _starts_with_digit(text) & _starts_with_digit(F.substring(text, -1, 1)) & ~text.contains(".")
+    return (
+        F.when(is_plain, text.try_cast("long"))
+        .when(text.rlike(_DIGITS_THEN_FRACTION), F.substring_index(text, ".", 1).try_cast("long"))
+        .when(text.rlike(_ONLY_A_FRACTION), 0)
+    )
+
+
+def _starts_with_digit(text: Column) -> Column:
+    return (text >= "0") & (text < chr(ord("9") + 1))
 
 
 def dollar_amount(text: Column) -> Column:
@@ -41,3 +50,13 @@ def narrow(number: Column) -> Column:
 def or_zero(number: Column | str) -> Column:
     """Zero in place of null."""
     return F.coalesce(number, F.lit(0))
+
+
+def bit_at(position: Column) -> Column:
+    """The 64-bit integer in which only the bit at ``position``, counted from 0, is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
+
+
+def lowest_bit(bits: Column) -> Column:
+    """The position of the lowest bit that is set in a positive integer."""
+    return F.bit_count(bits.bitwiseAND(-bits) - 1)

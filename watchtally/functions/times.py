@@ -36,6 +36,11 @@ def time_at(seconds: Column) -> Column:
     return F.timestamp_add("SECOND", seconds, _epoch())
 
 
+def time_text(seconds: Column) -> Column:
+    """The given epoch seconds written ``yyyy-MM-dd HH:mm:ss``."""
+    return time_at(seconds).cast("string")
+
+
 def period_index(seconds: Column, length_s: int) -> Column:
     """Which hour, day or other period of ``length_s`` since 1970 the epoch seconds fall in."""
     return F.floor(seconds / length_s)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchtally.operators.plays import PLAY_COLUMNS, longest_reports, parse_plays, play_month_text
+from watchtally.operators.plays import PLAY_COLUMNS, parse_plays, play_month_text
 from watchtally.sources.warehouse import group_by_folder, overwrite_partitions
 from watchtally.sources.workspace import stage
 
@@ -24,8 +24,11 @@ class PlayArchive:
 
     def create(self, plays: DataFrame) -> None:
         """Store an existing history, keeping each play's greatest duration. ``path`` must not exist yet."""
-        rows = longest_reports(plays).withColumns(
-            {"received_at": F.lit(None).cast("timestamp_ntz"), "outcome": F.lit("inserted"), "play_month": play_month_text()}
+        rows = plays.groupBy(*_KEY).agg(
+            F.max("duration_minutes").alias("duration_minutes"),
+            F.lit(None).cast("timestamp_ntz").alias("received_at"),
+            F.lit("inserted").alias("outcome"),
+            play_month_text().alias("play_month"),
         )
         group_by_folder(rows, _PARTITIONS).write.partitionBy(*_PARTITIONS).parquet(self.path)
 

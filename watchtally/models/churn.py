@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from watchtally.functions.numbers import or_zero
 from watchtally.models.training import DEFAULT_CUTOFF, fit_probability
-from watchtally.operators.plays import distinct_plays, timed_plays
+from watchtally.operators.plays import distinct_timed_plays
 from watchtally.sources.workspace import stage
 
 # A viewer is active if they played in this many days before a date, and churns if not in as many after.
@@ -45,7 +45,7 @@ def _snapshots(plays: DataFrame, cutoff: date) -> DataFrame:
         return days_ago.between(first, last)
 
     return (
-        timed_plays(distinct_plays(plays))
+        distinct_timed_plays(plays)
         .groupBy("user_id", "play_date")
         .count()
         .withColumn("lookback", F.explode(F.lit([0, *_LOOKBACK_DAYS])))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from watchtally.distributed.joins import lookup
 from watchtally.functions.numbers import or_zero
-from watchtally.functions.times import DAY_S, MINUTE_S
+from watchtally.functions.times import DAY_S, MINUTE_S, time_text
 from watchtally.models.title_traits import title_traits
-from watchtally.models.training import DEFAULT_CUTOFF, fit_probability, is_before
+from watchtally.models.training import DEFAULT_CUTOFF, cutoff_seconds, fit_probability, is_before
 from watchtally.operators.binge import MAX_GAP_MINUTES
 from watchtally.operators.binge_paths import sequenced_plays
 from watchtally.operators.plays import LONGEST_PLAY_MINUTES, PLAY_COLUMNS
@@ -26,24 +26,35 @@ def binge_prediction(plays: DataFrame, catalog: DataFrame, cutoff: date = DEFAUL
     A logistic regression on the play's length and time of day and on how often its viewer, title and
     series led to another play. It learns only from plays whose outcome was decided before the cutoff.
     """
-    cutoff_s = F.unix_date(F.lit(cutoff)).cast("long") * DAY_S
-    is_decided = is_before(cutoff) & (F.col("end_s") <= cutoff_s - MAX_GAP_MINUTES * MINUTE_S)
-    label = F.when(is_decided, F.col("continued").cast("int")).alias("label")
-    described = lookup(sequenced_plays(plays), title_traits(catalog), "movie_id", "left").select(
-        *PLAY_COLUMNS, "play_date", "end_s", "continued", label, F.xxhash64("series").alias("series")
-    )
-    examples = stage(described, "sequenced-plays")
+    is_decided = is_before(cutoff) & (F.col("end_s") <= cutoff_seconds(cutoff) - MAX_GAP_MINUTES * MINUTE_S)
+    label = F.when(is_decided, F.col("continued").cast("int"))
+    examples = stage(sequenced_plays(plays).withColumn("label", label).drop("next_movie_id", "continues"), "examples")
     n_decided, n_continued = examples.agg(F.count("label"), or_zero(F.sum("label"))).first()
     overall_rate = (n_continued + 1) / (n_decided + 2)
 
-    with_habits = examples
-    for group in _PRIOR_PLAYS:
-        habits = examples.groupBy(group).agg(F.count("label").alias(f"{group}_n"), F.sum("label").alias(f"{group}_yes"))
-        with_habits = lookup(with_habits, habits, group)
-
+    of_titles = stage(_title_habits(examples, catalog), "title-habits")
+    with_habits = lookup(lookup(examples, of_titles, "movie_id"), _habits(examples, "user_id"), "user_id")
     features = [*(_habit_log_odds(group, overall_rate) for group in _PRIOR_PLAYS), *_play_features()]
     probability = fit_probability(with_habits.dropna(subset="label"), features, F.col("label"))
-    return with_habits.where(~is_before(cutoff)).select(*PLAY_COLUMNS, "continued", probability.alias("probability"))
+    return (
+        with_habits.where(~is_before(cutoff))
+        .withColumn("played_at", time_text(F.col("start_s")))
+        .select(*PLAY_COLUMNS, "continued", probability.alias("probability"))
+    )
+
+
+def _habits(examples: DataFrame, group: str) -> DataFrame:
+    """Each group's decided plays, ``<group>_n``, and how many of them were continued, ``<group>_yes``."""
+    return examples.groupBy(group).agg(F.count("label").alias(f"{group}_n"), F.sum("label").alias(f"{group}_yes"))
+
+
+def _title_habits(examples: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The habits of each title and of its series; titles without a series are pooled."""
+    of_titles = _habits(examples, "movie_id").join(title_traits(catalog), "movie_id", "left")
+    of_series = of_titles.groupBy("series").agg(
+        F.sum("movie_id_n").alias("series_n"), F.sum("movie_id_yes").alias("series_yes")
+    )
+    return lookup(of_titles, of_series, "series").drop("series", "main_genre")
 
 
 def _habit_log_odds(group: str, overall_rate: float) -> Column:

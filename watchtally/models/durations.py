@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from watchtally.distributed.joins import lookup
 from watchtally.functions.numbers import or_zero
+from watchtally.functions.times import time_text
 from watchtally.models.title_traits import title_traits
 from watchtally.models.training import DEFAULT_CUTOFF, is_before
-from watchtally.operators.plays import PLAY_COLUMNS, longest_reports, timed_plays
+from watchtally.operators.plays import LONGEST_PLAY_MINUTES, PLAY_COLUMNS, longest_timed_reports
 from watchtally.sources.workspace import stage
 
 # From broad to specific.
@@ -26,19 +27,27 @@ def watch_duration_prediction(plays: DataFrame, catalog: DataFrame, cutoff: date
     from all plays and moves towards the medians of the genre, the series and the title as far as their
     numbers of plays justify, so a new episode inherits the length of its series.
     """
-    usable = timed_plays(longest_reports(plays.where(F.col("duration_minutes") >= 0)))
-    described = lookup(usable.select(*PLAY_COLUMNS, "play_date"), title_traits(catalog), "movie_id", "left")
-    described = stage(described, "described-plays")
-    past, future = described.where(is_before(cutoff)), described.where(~is_before(cutoff))
-
-    estimate = or_zero(past.agg(_median_minutes()).scalar())
+    usable = longest_timed_reports(plays.where(F.col("duration_minutes") >= 0))
+    traits = stage(title_traits(catalog), "title-traits")
+    minutes = F.least("duration_minutes", F.lit(LONGEST_PLAY_MINUTES)).alias("minutes")
+    lengths = usable.where(is_before(cutoff)).groupBy("movie_id", minutes).count()
+    histogram = stage(lookup(lengths, traits, "movie_id", "left"), "play-lengths")
+
+    overall = estimate = or_zero(histogram.agg(_median_minutes()).scalar())
+    known = traits.join(histogram.select("movie_id").distinct(), "movie_id", "full")
     for level in _LEVELS:
         n, median = f"{level}_plays", f"{level}_median"
-        medians = past.dropna(subset=level).groupBy(level).agg(F.count("*").alias(n), _median_minutes().alias(median))
-        future = lookup(future, medians, level, "left")
+        groups = histogram.dropna(subset=level).groupBy(level)
+        known = lookup(known, groups.agg(F.sum("count").alias(n), _median_minutes().alias(median)), level, "left")
         estimate = (or_zero(F.col(n) * F.col(median)) + _PRIOR_PLAYS * estimate) / (or_zero(n) + _PRIOR_PLAYS)
-    return future.select(*PLAY_COLUMNS, estimate.alias("predicted_minutes"))
+    estimates = stage(known.select("movie_id", estimate.alias("estimate")), "title-lengths")
+    return (
+        lookup(usable.where(~is_before(cutoff)), estimates, "movie_id", "left")
+        .withColumn("played_at", time_text(F.col("start_s")))
+        .select(*PLAY_COLUMNS, F.coalesce("estimate", overall).alias("predicted_minutes"))
+    )
 
 
 def _median_minutes() -> Column:
-    return F.percentile_approx("duration_minutes", 0.5, 200).cast("double")
+    """The median of a histogram. Its state is one count per length, and lengths end at a day."""
+    return F.percentile("minutes", 0.5, F.col("count"))

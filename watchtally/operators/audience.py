@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from watchtally.distributed.joins import lookup
 from watchtally.functions.numbers import narrow, or_zero, widen
 from watchtally.operators.catalog import genre_listings
-from watchtally.operators.plays import distinct_plays, timed_plays
+from watchtally.operators.plays import distinct_timed_plays, timed_plays
 
 ACTIVE_SPANS_DAYS = (1, 7, 28)
 
@@ -23,7 +23,7 @@ def _active_days(plays: DataFrame) -> DataFrame:
 def viewer_profiles(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per viewer, from their distinct timed plays: volume, active days, longest streak and favourite genre."""
     per_title = (
-        timed_plays(distinct_plays(plays))
+        distinct_timed_plays(plays)
         .groupBy("user_id", "movie_id")
         .agg(F.count("*").alias("n"), F.sum(widen(F.col("duration_minutes"))).alias("minutes"))
     )

@@ -25,7 +25,7 @@ from watchtally.schemas import PLAYS
 MAX_GAP_MINUTES = 20
 SWEEP_LIMITS_MINUTES = (5, 10, 20, 30, 60, 120)
 
-PLAY_ORDER = ("played_at", "duration_minutes", "movie_id")
+_PLAY_ORDER = ("played_at", "duration_minutes", "movie_id")
 
 
 def is_binge_pause(minutes: Column, max_gap_minutes: int = MAX_GAP_MINUTES) -> Column:
@@ -38,9 +38,9 @@ def pause_minutes(end_s: Column, next_start_s: Column) -> Column:
     return F.try_subtract(next_start_s, end_s) / MINUTE_S
 
 
-def hour_stretch() -> Column:
-    """The clock hour of a play. Cut from the text, it follows the play order for invalid times too."""
-    return F.substring("played_at", 1, len("yyyy-MM-dd HH"))
+def _ten_minute_stretch() -> Column:
+    """The ten minutes in which a play starts. Cut from the text, they follow the order of invalid times too."""
+    return F.substring("played_at", 1, len("yyyy-MM-dd HH:m"))
 
 
 def ten_day_stretch() -> Column:
@@ -59,10 +59,11 @@ def play_gaps(plays: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES) -> DataF
     """
     distinct = with_times(plays.groupBy(*PLAY_COLUMNS).agg(F.sum(_copies(plays)).alias("copies")))
     # Always true, but it makes both branches ask for the same aggregate, which is then computed only once.
-    firsts = with_neighbours(distinct.where(F.col("copies") > 0), "user_id", PLAY_ORDER, hour_stretch(), ["end_s"])
+    firsts = distinct.where(F.col("copies") > 0)
     repeats = repeat_rows(distinct, F.col("copies") - 1, "repeat").withColumn("prev_end_s", F.col("end_s"))
     return (
-        firsts.withColumn("prev_end_s", F.col("previous.end_s"))
+        with_neighbours(firsts, "user_id", _PLAY_ORDER, _ten_minute_stretch(), previous=["end_s"])
+        .withColumnRenamed("previous_end_s", "prev_end_s")
         .unionByName(repeats, allowMissingColumns=True)
         .withColumn("gap_minutes", pause_minutes(F.col("prev_end_s"), F.col("start_s")))
         .withColumn("is_binge", is_binge_pause(F.col("gap_minutes"), max_gap_minutes))

@@ -55,9 +55,9 @@ def catalog_history(raw_catalog: DataFrame, changes: DataFrame) -> DataFrame:
     """
     kept = _deciding_changes(changes, "id", "changed_at")
     edited = (
-        with_neighbours(kept, "id", ["changed_at"], F.col("changed_at").cast("date"), ["changed_at"])
+        with_neighbours(kept, "id", ["changed_at"], F.col("changed_at").cast("date"), following=["changed_at"])
         .where(~F.col("is_deleted"))
-        .select(*RAW_CATALOG.names, F.col("changed_at").alias("valid_from"), F.col("next.changed_at").alias("valid_to"))
+        .select(*RAW_CATALOG.names, F.col("changed_at").alias("valid_from"), F.col("next_changed_at").alias("valid_to"))
     )
     first_changes = changes.groupBy("id").agg(F.min("changed_at").alias("valid_to"))
     original = lookup(raw_catalog.where(F.col("id").isNotNull()), first_changes, "id", "left")

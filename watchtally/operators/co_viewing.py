@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from watchtally.distributed.joins import lookup
 from watchtally.distributed.ranking import top_rows, top_rows_per
-from watchtally.functions.numbers import or_zero
+from watchtally.functions.numbers import bit_at, or_zero
 from watchtally.sources.workspace import stage
 
 MIN_COMMON_VIEWERS = 2
@@ -59,7 +59,7 @@ def _visits(plays: DataFrame, k: int, long_history: int) -> DataFrame:
     """
     watched = plays.select("user_id", "movie_id").distinct()
     lengths = watched.groupBy("user_id").count().where(F.col("count") > long_history)
-    bit = F.expr("shiftleft(1L, place - 1)").alias("bit")
+    bit = bit_at(F.col("place") - 1).alias("bit")
     masked_accounts = top_rows(lengths, [F.desc("count"), "user_id"], _MASK_BITS).select("user_id", bit)
     marked = stage(lookup(watched, masked_accounts, "user_id", "left"), "audiences")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from watchtally.distributed.ordered import with_running_totals
 from watchtally.functions.numbers import narrow, widen
 from watchtally.functions.times import DAY_S, HOUR_S, period_index, time_at
-from watchtally.operators.plays import LONGEST_PLAY_MINUTES, distinct_plays, longest_reports, timed_plays
+from watchtally.operators.plays import LONGEST_PLAY_MINUTES, distinct_timed_plays, longest_timed_reports
 
 _END_OF_TIME_S = 2**63 - 1
 
@@ -32,7 +32,7 @@ def hourly_concurrency(plays: DataFrame) -> DataFrame:
     Repeated lines and stuck players are left out. Plays are clipped to the hours that they cover, so
     every hour is swept on its own, over at most 3,601 rows.
     """
-    usable = timed_plays(distinct_plays(plays.where(F.col("duration_minutes").between(1, LONGEST_PLAY_MINUTES))))
+    usable = distinct_timed_plays(plays.where(F.col("duration_minutes").between(1, LONGEST_PLAY_MINUTES)))
     hour_s = F.col("hour") * HOUR_S
     changes = _net_changes(
         usable.withColumn("hour", F.explode(hours_covered())),
@@ -53,7 +53,7 @@ def hourly_concurrency(plays: DataFrame) -> DataFrame:
 
 def overlapping_streams(plays: DataFrame) -> DataFrame:
     """The accounts that ran several plays at once: their peak, and their time with one or more and two or more."""
-    usable = timed_plays(longest_reports(plays.where(F.col("duration_minutes") > 0)))
+    usable = longest_timed_reports(plays.where(F.col("duration_minutes") > 0))
     changes = _net_changes(usable, "user_id", F.col("start_s"), F.coalesce("end_s", F.lit(_END_OF_TIME_S)))
     week = period_index(F.col("second"), 7 * DAY_S)
     return (

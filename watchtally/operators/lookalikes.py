@@ -1,7 +1,7 @@
-"""Near-duplicates: accounts with nearly the same history, and films entered several times.
+"""Accounts with nearly the same viewing history.
 
-Both searches derive a few signatures per item that similar items are certain to share, and compare
-nothing else. Neither misses a match.
+Each history yields a few signatures of which similar histories are certain to share one, and nothing
+else is compared. No match is missed.
 """
 
 from fractions import Fraction
@@ -9,9 +9,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchtally.distributed.components import connected_components
 from watchtally.distributed.joins import lookup
-from watchtally.operators.catalog import has_proper_year
 from watchtally.sources.workspace import stage
 
 MIN_HISTORY_TITLES = 10
@@ -100,32 +98,3 @@ def _signatures(histories: DataFrame, as_shorter: bool) -> DataFrame:
         .where(F.col("one.movie_id") < F.col("two.movie_id"))
         .select(F.xxhash64("hands", "one.movie_id", "two.movie_id"), "user_id", "size", F.least("one.room", "two.room"))
     )
-
-
-def duplicate_title_groups(catalog: DataFrame) -> DataFrame:
-    """Group the ids whose names, in the same release year, are at most one character apart, transitively.
-
-    A signature is a name with one character, or one gap between characters, left open. All names with
-    the same signature match each other, so each is linked to the smallest id only, not to all others.
-    """
-    name = F.col("name")
-    names = (
-        catalog.where(F.col("id").isNotNull() & has_proper_year())
-        .select("id", "year", F.lower(F.trim("title")).alias("name"))
-        .where(name != "")
-        .distinct()
-    )
-    position, skipped = F.col("position"), F.col("skipped")
-    remainder = F.overlay(name, F.lit(""), position, skipped)
-    signatures = (
-        names.withColumn("skipped", F.explode(F.lit([0, 1])))
-        .withColumn("position", F.explode(F.sequence(F.lit(1), F.length(name) + 1 - skipped)))
-        .select("id", F.unhex(F.sha2(F.concat_ws(" ", "year", position, remainder), 256)).alias("signature"))
-    )
-    shared = (
-        signatures.groupBy("signature")
-        .agg(F.min("id").alias("b"), F.max("id").alias("greatest"))
-        .where(F.col("b") < F.col("greatest"))
-    )
-    links = lookup(signatures, stage(shared, "shared-names"), "signature").withColumnRenamed("id", "a")
-    return connected_components(links).toDF("id", "group_id", "group_size")

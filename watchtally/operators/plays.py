@@ -18,6 +18,7 @@ _TIME_WIDTH = 19
 _NUMBER_FIELDS = {"user_id": (1, ":"), "movie_id": (2, "_"), "duration_minutes": (3, ":")}
 
 PLAY_COLUMNS = ("played_at", "user_id", "movie_id", "duration_minutes")
+_TIMED_KEY = ("user_id", "movie_id", "start_s")
 
 # Anything longer is a stuck player rather than viewing.
 LONGEST_PLAY_MINUTES = 24 * 60
@@ -109,10 +110,12 @@ def play_month_text() -> Column:
 
 def with_times(plays: DataFrame) -> DataFrame:
     """Add ``start_s`` and ``end_s`` in epoch seconds and ``play_date``; all null for an invalid time."""
+    return _with_end_and_date(with_columns_once(plays, start_s=strict_epoch_seconds(F.col("played_at"))))
+
+
+def _with_end_and_date(plays: DataFrame) -> DataFrame:
     start_s = F.col("start_s")
-    return with_columns_once(plays, start_s=strict_epoch_seconds(F.col("played_at"))).withColumns(
-        {"end_s": end_seconds(start_s, F.col("duration_minutes")), "play_date": date_at(start_s)}
-    )
+    return plays.withColumns({"end_s": end_seconds(start_s, F.col("duration_minutes")), "play_date": date_at(start_s)})
 
 
 def timed_plays(plays: DataFrame) -> DataFrame:
@@ -125,6 +128,15 @@ def distinct_plays(plays: DataFrame) -> DataFrame:
     return plays.select(*PLAY_COLUMNS).distinct()
 
 
-def longest_reports(plays: DataFrame) -> DataFrame:
-    """One play per user, title and start, with the greatest duration reported for it."""
-    return plays.groupBy("played_at", "user_id", "movie_id").agg(F.max("duration_minutes").alias("duration_minutes"))
+def distinct_timed_plays(plays: DataFrame) -> DataFrame:
+    """Each of the :func:`timed_plays` once.
+
+    ``played_at`` is left behind, as it would double the bytes shuffled; ``time_text`` restores it.
+    """
+    return _with_end_and_date(timed_plays(plays).select(*_TIMED_KEY, "duration_minutes").distinct())
+
+
+def longest_timed_reports(plays: DataFrame) -> DataFrame:
+    """Like :func:`distinct_timed_plays`, but only the greatest duration reported for a user, title and start."""
+    longest = F.max("duration_minutes").alias("duration_minutes")
+    return _with_end_and_date(timed_plays(plays).groupBy(*_TIMED_KEY).agg(longest))

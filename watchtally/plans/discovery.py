@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchtally.operators import binge_paths, co_viewing, lookalikes
+from watchtally.operators import binge_paths, co_viewing, duplicate_titles, lookalikes
 from watchtally.plans.inputs import Inputs
 
 
@@ -49,4 +49,4 @@ def similar_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_title_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog ids that are the same film entered several times with small spelling differences."""
-    return lookalikes.duplicate_title_groups(Inputs(spark, data_dir).catalog)
+    return duplicate_titles.duplicate_title_groups(Inputs(spark, data_dir).catalog)

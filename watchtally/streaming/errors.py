@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from watchtally.distributed.joins import lookup
+from watchtally.functions.numbers import bit_at, lowest_bit
 from watchtally.functions.times import HOUR_S, MINUTE_S, period_index, strict_epoch_seconds
 from watchtally.operators.concurrency import hours_covered
 from watchtally.operators.plays import LONGEST_PLAY_MINUTES, PLAY_COLUMNS, parse_errors
@@ -62,22 +63,31 @@ class PlayErrors(StreamJob):
 def count_errors(events: DataFrame) -> DataFrame:
     """Give each play among distinct events its number of ``errors`` and the seconds until the first.
 
-    The error times of one user, title and hour form one list of at most 3,600 entries, which a play
-    looks up for each hour that it covers.
+    The error times of one user, title and minute are the bits of one number. A play therefore meets at
+    most 60 rows for each hour that it covers, however many errors there are.
     """
-    error_times = (
+    start_s, minute_s = F.col("start_s"), F.col("minute_s")
+    second = F.pmod(start_s, F.lit(MINUTE_S))
+    error_minutes = (
         events.where(F.col("end_s").isNull())
-        .groupBy("user_id", "movie_id", period_index(F.col("start_s"), HOUR_S).alias("hour"))
-        .agg(F.collect_list("start_s").alias("times"))
+        .groupBy("user_id", "movie_id", (start_s - second).alias("minute_s"))
+        .agg(F.bit_or(bit_at(second)).alias("seconds"))
+        .withColumn("hour", period_index(minute_s, HOUR_S))
     )
     by_hour = events.withColumn("hour", F.explode_outer(hours_covered()))
-    hits = F.filter("times", lambda time: (time >= F.col("start_s")) & (time < F.col("end_s")))
+    while_playing = _seconds_before(F.col("end_s") - minute_s) - _seconds_before(start_s - minute_s)
+    hits = F.col("hits")
     return (
-        lookup(by_hour, error_times, ["user_id", "movie_id", "hour"], "left")
-        .withColumn("hits", hits)
+        lookup(by_hour, error_minutes, ["user_id", "movie_id", "hour"], "left")
+        .withColumn("hits", F.col("seconds").bitwiseAND(while_playing))
         .groupBy(*_EVENT)
         .agg(
-            F.sum(F.array_size("hits")).alias("errors"),
-            (F.min(F.array_min("hits")) - F.col("start_s")).alias("first_error_s"),
+            F.sum(F.bit_count(hits)).alias("errors"),
+            (F.min(F.when(hits > 0, minute_s + lowest_bit(hits))) - start_s).alias("first_error_s"),
         )
     )
+
+
+def _seconds_before(offset_s: Column) -> Column:
+    """The bits of a minute's seconds that lie before an offset from its beginning."""
+    return bit_at(F.least(F.greatest(offset_s, F.lit(0)), F.lit(MINUTE_S))) - 1
