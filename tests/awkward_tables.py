@@ -37,8 +37,10 @@ OTHER_LINES = [
     "[INFO] 2026-01-01 00:00:00|User:1|Play:Movie_1|Dur:5m",
     "[INFO] 2026-01-01 00:00:00|User: 1\t|Play:Película_+02_hd|Dur:.5|📺",
     "[INFO]|||",
+    " [INFO] 2026-01-01 00:00:00||User=1|Play:Movie_1|Dur:5min",
 ]
 NAMES = ["Alpha", "alpha ", "Alphas", "Alpxa", "lpha", "Beta, The", 'Say "B"', "Bet😀", "Bet", "A", "B", " ", "", None]
+NAMES += ["Alpha 2: Return", "alpha 3", "Alpha 5", "Bet: Cut"]
 GENRES = ["Drama", "Drama|Action", "Action|Comedy", "Drama,Drama", "drama| Drama|", "Acción", "😀|￥", "|", "", None]
 PRICES = ["$4.99", "$5.00", "10", " $15 ", "$$1e1", "-$1.00", "free", "$1,049.00", "", None]
 DATES = ["2025-12-30", "2025-01-20", "2025-02-30", "2024-03-15", "2024", "01/01/2019", "invalid-date", "", None]

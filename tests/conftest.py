@@ -3,7 +3,9 @@ from pathlib import Path
 
 import pytest
 
+from tests import example
 from tests.awkward_tables import write_awkward_tables
+from tests.support import write_lines
 from watchtally.session import create_session
 
 
@@ -50,3 +52,19 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(scope="session", params=["sample_dir", "awkward_dir", "empty_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def example_logs(tmp_path):
+    return write_lines(tmp_path / "input" / "logs.txt", example.LOG_LINES)
+
+
+@pytest.fixture
+def example_catalog(tmp_path):
+    return write_lines(tmp_path / "input" / "catalog.csv", example.CATALOG_LINES)
+
+
+@pytest.fixture
+def folder(tmp_path):
+    """A path at which nothing exists yet."""
+    return str(tmp_path / "output")

@@ -3,6 +3,8 @@
 import contextlib
 import io
 import math
+from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -27,6 +29,12 @@ def lines_frame(spark, values):
     return frame(spark, [(value,) for value in values], "value STRING")
 
 
+def delivered_frame(spark, records):
+    """Log lines from ``(value, received_at)``, the time written as text."""
+    delivered = [(value, "server", datetime.fromisoformat(time)) for value, time in records]
+    return frame(spark, delivered, schemas.DELIVERED_LINES)
+
+
 def plays_frame(spark, records):
     """Plays from ``(user_id, movie_id, duration_minutes, played_at)``."""
     return frame(spark, records, schemas.PLAYS)
@@ -37,10 +45,27 @@ def catalog_frame(spark, records):
     return clean_catalog(frame(spark, records, schemas.RAW_CATALOG))
 
 
+def changes_frame(spark, records):
+    """Catalog edits from ``(change_id, day of January 2026, id, ...)``; an id alone is a withdrawal."""
+    changes = [(change_id, datetime(2026, 1, day), len(record) == 1, *record) for change_id, day, *record in records]
+    return frame(spark, changes, schemas.CATALOG_CHANGES)
+
+
 def play_line(played_at, user, movie, minutes):
     return f"[INFO] {played_at}|User:{user}|Play:Movie_{movie}|Dur:{minutes}"
 
 
+def write_lines(file, lines):
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(file)
+
+
+def data_files(folder):
+    """The Parquet files under ``folder``, relative to it."""
+    return {str(file.relative_to(folder)) for file in Path(folder).rglob("*.parquet")}
+
+
 def in_order(records):
     """Records sorted by their exact fields first, so that float noise cannot change the order."""
 

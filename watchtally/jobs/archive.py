@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchtally.operators.plays import PLAY_COLUMNS, parse_plays, play_month_text
+from watchtally.sources import storage
 from watchtally.sources.warehouse import group_by_folder, overwrite_partitions
 from watchtally.sources.workspace import stage
 
@@ -22,15 +23,18 @@ class PlayArchive:
     spark: SparkSession
     path: str
 
-    def create(self, plays: DataFrame) -> None:
-        """Store an existing history, keeping each play's greatest duration. ``path`` must not exist yet."""
+    def initialise(self, plays: DataFrame) -> None:
+        """Store a starting history with each play's greatest duration, unless there is a stored one already."""
+        if storage.exists(self.spark, self._marker):
+            return
         rows = plays.groupBy(*_KEY).agg(
             F.max("duration_minutes").alias("duration_minutes"),
             F.lit(None).cast("timestamp_ntz").alias("received_at"),
             F.lit("inserted").alias("outcome"),
             play_month_text().alias("play_month"),
         )
-        group_by_folder(rows, _PARTITIONS).write.partitionBy(*_PARTITIONS).parquet(self.path)
+        overwrite_partitions(group_by_folder(rows, _PARTITIONS), self.path, _PARTITIONS)
+        storage.touch(self.spark, self._marker)
 
     def merge(self, lines: DataFrame) -> DataFrame:
         """Upsert the plays in ``lines``, and return the whole history with this merge's ``outcome`` per play.
@@ -38,6 +42,8 @@ class PlayArchive:
         The line received last sets a play's duration, ties going to the greatest, so merging the same
         or older logs again changes no play. Only the months that the lines touch are rewritten.
         """
+        if not storage.exists(self.spark, self._marker):
+            raise ValueError(f"{self.path} holds no initialised play history")
         report = F.struct("received_at", "duration_minutes")
         latest = parse_plays(lines, "received_at").groupBy(*_KEY).agg(F.max(report).alias("new"))
         reports = stage(latest, "reports")
@@ -68,3 +74,7 @@ class PlayArchive:
 
     def _stored(self) -> DataFrame:
         return self.spark.read.schema(_SCHEMA).parquet(self.path)
+
+    @property
+    def _marker(self) -> str:
+        return f"{self.path}/_INITIALISED"

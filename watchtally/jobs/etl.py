@@ -14,9 +14,10 @@ from watchtally.operators.catalog import clean_catalog, listings
 from watchtally.operators.enrichment import enrich_plays, listed_plays
 from watchtally.operators.genres import DEFAULT_PERIOD, genre_watch_time, top_genres
 from watchtally.operators.plays import parse_plays
+from watchtally.sources import storage
 from watchtally.sources.files import read_catalog, read_logs
 from watchtally.sources.warehouse import read_warehouse, write_warehouse
-from watchtally.sources.workspace import stage
+from watchtally.sources.workspace import shared_folder, stage
 
 logger = logging.getLogger(__name__)
 
@@ -108,6 +109,7 @@ def run_etl(
     The write comes last, so a missing input or a failing stage leaves the old warehouse as it was.
     A run that is stopped while writing is repaired by running it again.
     """
+    storage.require_apart(spark, output_path, logs_path, catalog_path, shared_folder(spark))
     stages = run_stages(spark, logs_path, catalog_path, period=period, max_gap_minutes=max_gap_minutes)
     stage_counts = dict(stages.counts().collect())
     logger.info("Rows per stage: %s", stage_counts)
@@ -123,6 +125,7 @@ def run_etl(
 
 def build_warehouse(spark: SparkSession, logs_path: str, catalog_path: str, output_path: str) -> None:
     """Replace the warehouse straight from the raw files, without rankings or intermediate tables."""
+    storage.require_apart(spark, output_path, logs_path, catalog_path)
     plays = parse_plays(read_logs(spark, logs_path))
     catalog = clean_catalog(read_catalog(spark, catalog_path))
     write_warehouse(enrich_plays(plays, catalog), output_path)

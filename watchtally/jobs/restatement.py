@@ -30,12 +30,6 @@ def restate_warehouse(plays: DataFrame, catalog: DataFrame, changes: DataFrame,
 
     unchanged = stored.where(warehouse.in_partitions(losing | receiving) & stays).drop("is_changed")
     warehouse.overwrite_partitions(warehouse.group_by_folder(unchanged.unionByName(fresh)), path)
-    for partition in _left_empty(losing, keeping | receiving):
+    for partition in losing - keeping - receiving:
         warehouse.overwrite_with_nothing(spark, path, dict(zip(PARTITION_COLUMNS, partition)))
     return losing | receiving
-
-
-def _left_empty(losing: set[Partition], filled: set[Partition]) -> set[tuple[str | None, ...]]:
-    """The partitions without rows; just the year where that holds for all of its countries."""
-    filled_years = {year for year, _ in filled}
-    return {(year, country) if year in filled_years else (year,) for year, country in losing - filled}

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from watchtally.distributed.joins import lookup
 from watchtally.functions.numbers import or_zero
 from watchtally.functions.times import DAY_S, MINUTE_S, time_text
-from watchtally.models.title_traits import title_traits
 from watchtally.models.training import DEFAULT_CUTOFF, cutoff_seconds, fit_probability, is_before
 from watchtally.operators.binge import MAX_GAP_MINUTES
 from watchtally.operators.binge_paths import sequenced_plays
 from watchtally.operators.plays import LONGEST_PLAY_MINUTES, PLAY_COLUMNS
+from watchtally.operators.title_traits import title_traits
 from watchtally.sources.workspace import stage
 
 # The groups whose habits are features, each with the number of average plays that its rate is padded with.

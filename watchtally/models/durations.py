@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from watchtally.distributed.joins import lookup
 from watchtally.functions.numbers import or_zero
 from watchtally.functions.times import time_text
-from watchtally.models.title_traits import title_traits
 from watchtally.models.training import DEFAULT_CUTOFF, is_before
 from watchtally.operators.plays import LONGEST_PLAY_MINUTES, PLAY_COLUMNS, longest_timed_reports
+from watchtally.operators.title_traits import title_traits
 from watchtally.sources.workspace import stage
 
 # From broad to specific.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchtally.distributed.joins import lookup
-from watchtally.models.title_traits import title_traits
+from watchtally.operators.title_traits import title_traits
 from watchtally.sources.workspace import stage
 
 # A title's whole audience casts one vote. Instalments of a series nearly always share their genre.

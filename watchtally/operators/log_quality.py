@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from watchtally.distributed.joins import lookup
 from watchtally.distributed.ranking import percentile_of, ranked_histogram
-from watchtally.functions.numbers import or_zero, widen
-from watchtally.functions.times import HOUR_S, epoch_seconds
+from watchtally.functions.numbers import narrow, or_zero, widen
+from watchtally.functions.times import HOUR_S, date_at, epoch_seconds
 from watchtally.operators.catalog import listings
 from watchtally.operators.plays import ERROR, WARN, classify_lines, has_level, parse_plays, timed_plays
 from watchtally.sources.workspace import stage
@@ -19,6 +19,10 @@ BURST_MIN_ERRORS = 3
 BURST_FACTOR = 3
 BASELINE_DAYS = 7
 
+# A title is faulty if it has at least this many errors and lies this many standard deviations above the norm.
+FAULTY_MIN_ERRORS = 5
+FAULTY_DEVIATIONS = 4
+
 
 def _received_on() -> Column:
     return F.col("received_at").cast("date").alias("received_on")
@@ -88,3 +92,51 @@ def server_error_bursts(lines: DataFrame) -> DataFrame:
             "is_burst": F.coalesce((errors >= BURST_MIN_ERRORS) & far_above, F.lit(False)),
         }
     )
+
+
+def repeated_play_inflation(plays: DataFrame) -> DataFrame:
+    """Per day of play, how far repeated lines inflate the figures that every ranking is based on.
+
+    A play is a user, title and valid start. ``n_lines = plays + second_reports + redeliveries``: a second
+    report gives the play another duration, and a redelivery repeats a report. ``true_minutes`` counts
+    each play once, with its greatest duration.
+    """
+    minutes, n_lines, reports = widen(F.col("duration_minutes")), F.col("n_lines"), F.col("reports")
+    return (
+        timed_plays(plays)
+        .groupBy("user_id", "movie_id", "start_s")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.count_distinct("duration_minutes").alias("reports"),
+            F.sum(minutes).alias("logged"),
+            F.max("duration_minutes").alias("duration_minutes"),
+        )
+        .groupBy(date_at(F.col("start_s")).alias("play_date"))
+        .agg(
+            F.sum(n_lines).alias("n_lines"),
+            F.count("*").alias("plays"),
+            F.sum(reports - 1).alias("second_reports"),
+            F.sum(n_lines - reports).alias("redeliveries"),
+            narrow(F.sum("logged")).alias("logged_minutes"),
+            narrow(F.sum(minutes)).alias("true_minutes"),
+        )
+    )
+
+
+def title_error_rates(lines: DataFrame) -> DataFrame:
+    """Each title's play lines and error lines, flagging titles that fail far more often than the rest.
+
+    ``deviations`` is how many binomial standard deviations the errors lie above those expected at the
+    overall rate, so that a broken encode stands out and one unlucky play of a rare title does not.
+    """
+    is_play = F.col("reason").isNull()
+    is_error = has_level(ERROR) & F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
+    by_title = classify_lines(lines).where(is_play | is_error).groupBy("movie_id")
+    counts = stage(by_title.agg(F.count_if(~is_error).alias("plays"), F.count_if(is_error).alias("errors")), "errors")
+
+    errors, attempts = F.col("errors"), F.col("plays") + F.col("errors")
+    overall = counts.agg(F.sum(errors) / F.sum(attempts)).scalar()
+    deviations = F.try_divide(errors - attempts * overall, F.sqrt(attempts * overall * (1 - overall)))
+    is_faulty = (errors >= FAULTY_MIN_ERRORS) & (F.col("deviations") > FAULTY_DEVIATIONS)
+    rated = counts.withColumns({"error_rate": errors / attempts, "deviations": or_zero(deviations)})
+    return rated.withColumn("is_faulty", is_faulty)

@@ -6,18 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchtally.distributed.joins import lookup
-from watchtally.operators.plays import classify_lines
+from watchtally.operators.plays import rejected_lines
 from watchtally.sources.workspace import stage
 
 WILDCARD = "<*>"
 
+# A time however it is written, and one in the log's own format.
+_ANY_TIME = r"[\d?]{1,4}+[-/][\d?]{1,2}+[-/][\d?]{1,4}+[ T][\d?]{1,2}+:[\d?]{1,2}+:[\d?]{1,2}+(?:\.\d++)?"
+_REGULAR_TIME = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?!\.\d)"
+
 # Parts of a line that are values whatever their context, as Java patterns in order of application.
 # The last rule folds a list such as "hop<N>>hop<N>>hop<N>" so that its length does not matter.
 _MASKS = (
-    (r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", "<TIME>"),
+    (_ANY_TIME, "<TIME>"),
     (r"\b\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\b", "<ID>"),
     (r"\b(?:0x\p{XDigit}++|(?=\d*+[a-f])(?=[a-f]*+\d)[\da-f]{8,}+)\b", "<ID>"),
-    (r"\d++", "<N>"),
+    (r"\d++|[+-](?<=[:= ].)\d++", "<N>"),
     (r"(?<![A-Za-z])([A-Za-z]*+<N>)([>,;])\1(?:\2\1)*+", "$1$2..."),
 )
 
@@ -30,12 +34,15 @@ def log_message_templates(lines: DataFrame, min_variants: int = 8, new_within_da
 
     Times, numbers and ids are masked by pattern. Free-form values such as host names are learned: among
     messages of the same beginning and length, a position with ``min_variants`` different words becomes
-    ``<*>``. ``is_new`` marks templates first seen in the last ``new_within_days`` of the rejected lines.
+    ``<*>``. ``odd_times`` counts the lines whose time is in another format than the log's own, and
+    ``is_new`` marks templates first seen in the last ``new_within_days`` of the rejected lines.
     """
-    rejected = classify_lines(lines).where(F.col("reason").isNotNull())
     shape = reduce(lambda text, mask: F.regexp_replace(text, *mask), _MASKS, F.col("value"))
-    per_shape = rejected.groupBy("reason", shape.alias("shape"), "server").agg(
+    has_odd_time = F.col("shape").contains("<TIME>") & ~F.col("value").rlike(_REGULAR_TIME)
+    by_shape = rejected_lines(lines).withColumn("shape", shape).groupBy("reason", "shape", "server")
+    per_shape = by_shape.agg(
         F.count("*").alias("n_lines"),
+        F.count_if(has_odd_time).alias("odd_times"),
         F.min("received_at").alias("first_seen"),
         F.max("received_at").alias("last_seen"),
         F.min("value").alias("example"),
@@ -47,6 +54,7 @@ def log_message_templates(lines: DataFrame, min_variants: int = 8, new_within_da
         .groupBy("reason", "template")
         .agg(
             F.sum("n_lines").alias("n_lines"),
+            F.sum("odd_times").alias("odd_times"),
             F.count_distinct("server").alias("servers"),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),

@@ -94,6 +94,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return _with_numbers(lines).withColumns({"played_at": _time_text(INFO), "reason": reason})
 
 
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The lines that give no play, unchanged, with their ``reason``."""
+    return classify_lines(lines).where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
+
+
 def in_period(plays: DataFrame, period: str | None) -> DataFrame:
     """The plays whose time starts with the text ``period``, such as ``'2026'``; all if it is ``None``.
 

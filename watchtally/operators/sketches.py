@@ -103,12 +103,14 @@ def approx_heavy_hitters(plays: DataFrame, min_share: float = 0.005) -> DataFram
     ids = {"user": "user_id", "movie": "movie_id"}
     reported_share = 0.9 * min_share
     most = F.lit(math.ceil(1 / reported_share))
-    partial = plays.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("merge_group").agg(
-        F.count("*").alias("n"),
-        *(_top_k("accumulate", F.col(name), F.lit(_TRACKED_IDS)).alias(kind) for kind, name in ids.items()),
+    tracked = F.lit(_TRACKED_IDS)
+    by_tasks = plays.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("merge_group")
+    partial = by_tasks.agg(
+        F.count("*").alias("n"), *(_top_k("accumulate", F.col(name), tracked).alias(kind) for kind, name in ids.items())
     )
-    merged = partial.agg(
-        F.sum("n").alias("n"), *(_top_k("combine", F.col(kind), F.lit(_TRACKED_IDS)).alias(kind) for kind in ids)
+    # With a grouping key, a task without input hands on nothing. Spark fails on an empty combined sketch.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.sum("n").alias("n"), *(_top_k("combine", F.col(kind), tracked).alias(kind) for kind in ids)
     )
     frequent = [F.struct(F.lit(kind).alias("kind"), _top_k("estimate", F.col(kind), most).alias("top")) for kind in ids]
     return (

@@ -1,4 +1,4 @@
-"""What the catalog says about a title, for titles whose own viewing says too little."""
+"""What a title's name and genres say about it: its series, its place in the series and its main genre."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from watchtally.operators.catalog import titles
 
 # "Harbour Lights 3: The Return" and "Harbour Lights" belong to the series "harbour lights".
 _INSTALMENT = r"(?s)(?: \d+)?:.*| \d+\z"
+_EPISODE = r"^[^:]* (\d+)(?::|\z)"
 
 
 def series_name() -> Column:
@@ -14,6 +15,11 @@ def series_name() -> Column:
     return F.nullif(F.trim(F.regexp_replace(F.lower(F.trim("title")), _INSTALMENT, "")), F.lit(""))
 
 
+def episode_number() -> Column:
+    """The number that follows the series' name in a catalog row's name; null if there is none."""
+    return F.nullif(F.regexp_extract(F.trim("title"), _EPISODE, 1), F.lit("")).try_cast("int")
+
+
 def main_genre() -> Column:
     """A catalog row's first genre, unchanged; null if it has none."""
     return F.nullif(F.regexp_extract("genres", "^[^|,]*", 0), F.lit(""))
@@ -21,6 +27,5 @@ def main_genre() -> Column:
 
 def title_traits(catalog: DataFrame) -> DataFrame:
     """One row per ``movie_id`` with its ``series`` and ``main_genre``, the smallest if its rows disagree."""
-    return titles(catalog).groupBy("movie_id").agg(
-        F.min(series_name()).alias("series"), F.min(main_genre()).alias("main_genre")
-    )
+    traits = F.min(series_name()).alias("series"), F.min(main_genre()).alias("main_genre")
+    return titles(catalog).groupBy("movie_id").agg(*traits)

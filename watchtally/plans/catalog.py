@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from watchtally.jobs.catalog_store import CatalogStore, write_catalog_history
-from watchtally.operators import catalog_changes, enrichment
+from watchtally.operators import catalog_changes, enrichment, pricing
 from watchtally.operators.catalog import clean_catalog
 from watchtally.plans.inputs import Inputs
 from watchtally.sources.files import drop_malformed, split_catalog_lines
@@ -30,6 +30,11 @@ def enrich_plays_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.enrich_plays_as_of(Inputs(spark, data_dir).plays, clean_catalog(catalog_history(spark, data_dir)))
 
 
+def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change of a title's price, with its plays in the week before and the week after."""
+    return pricing.price_change_impact(Inputs(spark, data_dir).plays, clean_catalog(catalog_history(spark, data_dir)))
+
+
 def catalog_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles added, removed or changed between the stored catalog and the later CSV export."""
     inputs = Inputs(spark, data_dir)

@@ -26,6 +26,18 @@ SELECT user_id, movie_id, duration_minutes, played_at, title, genres, year, coun
 FROM ({timed_sql(f"({PARSE_PLAYS_SQL})")}) JOIN ({cleaned_sql(f"({CATALOG_HISTORY_SQL})")}) ON movie_id = id
 WHERE coalesce(valid_from <= started, true) AND coalesce(started < valid_to, true)"""
 
+PRICE_CHANGE_IMPACT_SQL = f"""
+WITH versions AS ({cleaned_sql(f"({CATALOG_HISTORY_SQL})")}),
+repricings AS (
+    SELECT id AS movie_id, valid_from AS changed_at,
+        (SELECT min(subscription_price) FROM versions o WHERE o.id = v.id AND o.valid_to = v.valid_from) AS old_price,
+        subscription_price AS new_price
+    FROM versions v)
+SELECT repricings.*, count(*) FILTER (changed_at::DATE - started::DATE BETWEEN 1 AND 7) AS plays_before,
+    count(*) FILTER (started::DATE - changed_at::DATE BETWEEN 1 AND 7) AS plays_after
+FROM repricings LEFT JOIN ({timed_sql(f"({PARSE_PLAYS_SQL})")}) USING (movie_id)
+WHERE old_price <> new_price GROUP BY ALL"""
+
 
 def _record_sets_sql(catalog: str) -> str:
     texts = "list_transform([title, genres, subscription_price, release_date, country], lambda t: coalesce(t, ''))"

@@ -38,19 +38,27 @@ def enriched_sql(plays: str, catalog: str) -> str:
         FROM {plays} JOIN {catalog} ON movie_id = id"""
 
 
-LINE_PIECES_SQL = """
-SELECT *, substr(value, 8, 19) AS played_at,
-    string_split(string_split(value, '|')[2], ':')[2] AS user_text,
-    string_split(string_split(value, '|')[3], '_')[2] AS movie_text,
-    string_split(string_split(value, '|')[4], ':')[2] AS duration_text
-FROM playback_logs"""
-
-LINE_NUMBERS_SQL = f"""
-SELECT *, starts_with(value, '[INFO]')
-        AND user_id IS NOT NULL AND movie_id IS NOT NULL AND duration_minutes IS NOT NULL AS is_play
-FROM (SELECT value, server, received_at, played_at, {number_sql("user_text")} AS user_id,
-        {number_sql("movie_text")} AS movie_id, {number_sql("duration_text")} AS duration_minutes
-    FROM ({LINE_PIECES_SQL}))"""
+def line_pieces_sql(lines: str) -> str:
+    """Log lines with the four pieces of text from which a play is read."""
+    return f"""SELECT *, substr(value, 8, 19) AS played_at,
+        string_split(string_split(value, '|')[2], ':')[2] AS user_text,
+        string_split(string_split(value, '|')[3], '_')[2] AS movie_text,
+        string_split(string_split(value, '|')[4], ':')[2] AS duration_text
+        FROM {lines}"""
+
+
+def line_numbers_sql(lines: str) -> str:
+    """Log lines with the play columns, and whether each ``is_play``."""
+    return f"""SELECT *, starts_with(value, '[INFO]')
+            AND user_id IS NOT NULL AND movie_id IS NOT NULL AND duration_minutes IS NOT NULL AS is_play
+        FROM (SELECT *, {number_sql("user_text")} AS user_id,
+                {number_sql("movie_text")} AS movie_id, {number_sql("duration_text")} AS duration_minutes
+            FROM ({line_pieces_sql(lines)}))"""
+
+
+LINE_PIECES_SQL = line_pieces_sql("playback_logs")
+
+LINE_NUMBERS_SQL = line_numbers_sql("playback_logs")
 
 PLAY_LINES_SQL = f"SELECT * FROM ({LINE_NUMBERS_SQL}) WHERE is_play"
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from watchtally.operators.catalog import clean_catalog
+from watchtally.operators.catalog_changes import apply_changes, current_records, start_tracking
 from watchtally.operators.enrichment import enrich_plays, listed_plays
 from watchtally.operators.plays import parse_plays
 from watchtally.sources.tables import read_table
@@ -45,6 +46,10 @@ class Inputs:
     def catalog(self) -> DataFrame:
         return clean_catalog(self.raw_catalog)
 
+    @property
+    def edited_catalog(self) -> DataFrame:
+        return clean_catalog(current_records(apply_changes(start_tracking(self.raw_catalog), self.changes)))
+
     @property
     def enriched(self) -> DataFrame:
         return enrich_plays(self.plays, self.catalog)

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchtally.jobs.archive import PlayArchive
+from watchtally.jobs.audit import audit_warehouse
 from watchtally.jobs.compaction import compact_warehouse
 from watchtally.jobs.deliveries import DailyGenreTotals, delivery, delivery_months, load_delivery, read_loads
 from watchtally.jobs.restatement import restate_warehouse
-from watchtally.operators.catalog import clean_catalog
-from watchtally.operators.catalog_changes import apply_changes, current_records, start_tracking
 from watchtally.operators.enrichment import enrich_plays
 from watchtally.operators.plays import parse_plays
 from watchtally.plans.inputs import Inputs
@@ -58,11 +57,16 @@ def warehouse_restate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and minutes per title record after the catalog's edits have been carried into the warehouse."""
     inputs = Inputs(spark, data_dir)
     path = _new_warehouse(inputs)
-    edited = current_records(apply_changes(start_tracking(inputs.raw_catalog), inputs.changes))
-    restate_warehouse(inputs.plays, clean_catalog(edited), inputs.changes, path)
+    restate_warehouse(inputs.plays, inputs.edited_catalog, inputs.changes, path)
     return warehouse.partition_totals(warehouse.read_warehouse(spark, path), "movie_id", "title", "genres")
 
 
+def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which partitions of a warehouse the catalog's edits have put out of date."""
+    inputs = Inputs(spark, data_dir)
+    return audit_warehouse(inputs.plays, inputs.edited_catalog, _new_warehouse(inputs))
+
+
 def warehouse_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, minutes and file counts per partition after compacting a warehouse that was appended to monthly."""
     inputs = Inputs(spark, data_dir)
@@ -75,8 +79,8 @@ def warehouse_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The play history after merging the logs into it, with what happened to each play."""
     inputs = Inputs(spark, data_dir)
-    archive = PlayArchive(spark, f"{work_folder(spark, 'archive')}/plays")
-    archive.create(inputs.archive)
+    archive = PlayArchive(spark, work_folder(spark, "archive"))
+    archive.initialise(inputs.archive)
     return archive.merge(inputs.logs)
 
 

@@ -34,9 +34,18 @@ FROM ({PLAY_LINES_SQL}) JOIN ({CLEAN_CATALOG_SQL}) ON movie_id = id""")
 
 _EDITED_CATALOG_SQL = cleaned_sql(f"({CATALOG_UPSERT_SQL})")
 
-WAREHOUSE_RESTATE_SQL = f"""
-SELECT movie_id, title, genres, year, country, {_TOTALS}
-FROM ({stored_sql(enriched_sql(f"({PARSE_PLAYS_SQL})", f"({_EDITED_CATALOG_SQL})"))}) GROUP BY ALL"""
+_RESTATED_SQL = stored_sql(enriched_sql(f"({PARSE_PLAYS_SQL})", f"({_EDITED_CATALOG_SQL})"))
+
+WAREHOUSE_RESTATE_SQL = f"SELECT movie_id, title, genres, year, country, {_TOTALS} FROM ({_RESTATED_SQL}) GROUP BY ALL"
+
+WAREHOUSE_AUDIT_SQL = f"""
+SELECT year, country, sum(stored)::BIGINT AS stored_rows, sum(expected)::BIGINT AS expected_rows,
+    CASE WHEN stored_rows = 0 THEN 'missing' WHEN expected_rows = 0 THEN 'surplus'
+        WHEN bool_or(stored <> expected) THEN 'differs' ELSE 'ok' END AS status
+FROM (SELECT * EXCLUDE (is_stored), count(*) FILTER (is_stored) AS stored, count(*) FILTER (NOT is_stored) AS expected
+    FROM (SELECT *, true AS is_stored FROM ({WAREHOUSE_ROUNDTRIP_SQL}) UNION ALL SELECT *, false FROM ({_RESTATED_SQL}))
+    GROUP BY ALL)
+GROUP BY year, country"""
 
 ARCHIVE_MERGE_SQL = f"""
 SELECT played_at, user_id, movie_id, coalesce(logged, archived) AS duration_minutes,

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from watchtally.jobs.quarantine import quarantine_logs, read_quarantine
-from watchtally.operators import catalog_quality, log_quality, log_templates
+from watchtally.operators import catalog_quality, log_quality, log_repair, log_templates
+from watchtally.operators.plays import rejected_lines
 from watchtally.plans.inputs import Inputs
 from watchtally.sources.workspace import work_folder
 
@@ -15,6 +16,11 @@ def log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_quarantine(spark, f"{folder}/rejected")
 
 
+def recovered_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plays that can be won back from dropped lines by repairs that guess nothing."""
+    return log_repair.recover_plays(rejected_lines(Inputs(spark, data_dir).logs), "server", "received_at", "reason")
+
+
 def log_message_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recurring message shapes among the dropped lines, so that new failures and formats stand out."""
     return log_templates.log_message_templates(Inputs(spark, data_dir).logs)
@@ -36,6 +42,16 @@ def server_error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_quality.server_error_bursts(Inputs(spark, data_dir).logs)
 
 
+def title_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title's share of error lines, flagging titles that fail far more often than the rest."""
+    return log_quality.title_error_rates(Inputs(spark, data_dir).logs)
+
+
+def repeated_play_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much redelivered lines and second reports inflate each day's plays and watch time."""
+    return log_quality.repeated_play_inflation(Inputs(spark, data_dir).plays)
+
+
 def catalog_csv_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the CSV export that loading silently drops, pads or cuts."""
     return catalog_quality.catalog_csv_audit(Inputs(spark, data_dir).catalog_lines)

@@ -1,6 +1,13 @@
 """DuckDB statements of the reports in ``quality``."""
 
-from watchtally.plans.core_sql import CLEAN_CATALOG_SQL, LINE_NUMBERS_SQL, PARSE_PLAYS_SQL, PLAY_LINES_SQL, timed_sql
+from watchtally.plans.core_sql import (
+    CLEAN_CATALOG_SQL,
+    LINE_NUMBERS_SQL,
+    PARSE_PLAYS_SQL,
+    PLAY_LINES_SQL,
+    line_numbers_sql,
+    timed_sql,
+)
 
 CSV_RECORDS_SQL = r"""
 SELECT *, fields[1] IS NOT NULL AND id IS NULL AS is_malformed
@@ -12,7 +19,8 @@ FROM (
         ) AS fields
     FROM catalog_csv WHERE trim(value) <> ''
     QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY line_no) > 1
-), LATERAL (SELECT CASE WHEN regexp_full_match(fields[1], '[+-]?[0-9]+') THEN TRY_CAST(fields[1] AS BIGINT) END AS id)"""
+), LATERAL (
+    SELECT CASE WHEN regexp_full_match(fields[1], '[+-]?[0-9]+') THEN TRY_CAST(fields[1] AS BIGINT) END AS id)"""
 
 CSV_CATALOG_SQL = f"""
 SELECT id, fields[2] AS title, fields[3] AS genres, fields[4] AS subscription_price, fields[5] AS release_date,
@@ -28,6 +36,20 @@ SELECT value, server, received_at, CASE
     ELSE 'bad_duration' END AS reason
 FROM ({LINE_NUMBERS_SQL}) WHERE NOT is_play"""
 
+_REPAIRED_LINES_SQL = rf"""
+SELECT * REPLACE (value
+    .regexp_replace('(?i)^\s*\[info\]', '[INFO]')
+    .regexp_replace('\|+', '|', 'g')
+    .regexp_replace('\|(User|Dur)[:=]\pZ*', '|\1:', 'g')
+    .regexp_replace('\|Play:Movie(\d)', '|Play:Movie_\1', 'g')
+    .regexp_replace('(\|Dur:[+-]?\d+) ?min(\||$)', '\1\2', 'g') AS value)
+FROM (SELECT * REPLACE (unnest(value.regexp_replace('(\d)(\[[A-Z]+\] )', '\1' || chr(10) || '\2', 'g')
+    .string_split(chr(10))) AS value) FROM ({LOG_QUARANTINE_SQL}))"""
+
+RECOVERED_PLAYS_SQL = f"""
+SELECT played_at, user_id, movie_id, duration_minutes, server, received_at, reason
+FROM ({line_numbers_sql(f"({_REPAIRED_LINES_SQL})")}) WHERE is_play"""
+
 DAILY_LOAD_RECONCILIATION_SQL = f"""
 SELECT received_at::DATE AS received_on, count(*) AS n_lines, count(*) FILTER (NOT is_play) AS rejected,
     count(*) FILTER (is_play) AS plays, count(*) FILTER (is_play AND pairs = 0) AS orphans,
@@ -55,6 +77,26 @@ FROM daily d LEFT JOIN daily e
     ON d.server IS NOT DISTINCT FROM e.server AND d.received_on - e.received_on BETWEEN 1 AND 7
 GROUP BY d.server, d.received_on, d.n_lines, d.errors, d.warnings"""
 
+TITLE_ERROR_RATES_SQL = f"""
+SELECT movie_id, n - errors AS plays, errors, errors / n AS error_rate,
+    coalesce((errors - n * overall) / nullif(sqrt(n * overall * (1 - overall)), 0), 0) AS deviations,
+    errors >= 5 AND deviations > 4 AS is_faulty
+FROM (SELECT movie_id, count(*) AS n, count(*) FILTER (NOT is_play) AS errors,
+        sum(errors) OVER () / sum(n) OVER () AS overall
+    FROM ({LINE_NUMBERS_SQL})
+    WHERE is_play OR starts_with(value, '[ERROR]') AND user_id IS NOT NULL AND movie_id IS NOT NULL
+    GROUP BY movie_id)"""
+
+REPEATED_PLAY_INFLATION_SQL = f"""
+SELECT started::DATE AS play_date, count(*) AS n_lines, count(*) FILTER (nth_line = 1) AS plays,
+    count(*) FILTER (nth_line > 1 AND nth_copy = 1) AS second_reports, count(*) FILTER (nth_copy > 1) AS redeliveries,
+    sum(duration_minutes)::BIGINT AS logged_minutes,
+    (sum(duration_minutes) FILTER (nth_line = 1))::BIGINT AS true_minutes
+FROM (SELECT *, row_number() OVER reports AS nth_line, nth_line - rank() OVER reports + 1 AS nth_copy
+    FROM ({timed_sql(f"({PARSE_PLAYS_SQL})")})
+    WINDOW reports AS (PARTITION BY user_id, movie_id, played_at ORDER BY duration_minutes DESC))
+GROUP BY play_date"""
+
 CATALOG_CSV_AUDIT_SQL = f"""
 SELECT file_name, line_no, CASE
     WHEN is_malformed THEN 'bad_id'

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchtally.operators import audience, concurrency, genres, titles
+from watchtally.operators import audience, concurrency, genres, series, titles
 from watchtally.plans.inputs import Inputs
 
 
@@ -58,6 +58,12 @@ def title_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return titles.title_concentration(Inputs(spark, data_dir).archive)
 
 
+def series_drop_off(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each episode of a series, how many of its viewers went on to the next."""
+    inputs = Inputs(spark, data_dir)
+    return series.series_drop_off(inputs.archive, inputs.catalog)
+
+
 def viewer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile per viewer: volume, active days, longest daily streak and favourite genre."""
     inputs = Inputs(spark, data_dir)

@@ -85,6 +85,18 @@ SELECT *, row_number() OVER ranking AS place,
 FROM (SELECT movie_id, {_MINUTES} AS total_minutes FROM play_archive WHERE duration_minutes > 0 GROUP BY movie_id)
 WINDOW ranking AS (ORDER BY total_minutes DESC, movie_id)"""
 
+SERIES_DROP_OFF_SQL = r"""
+WITH episodes AS (
+    SELECT id, trim(parts.series, ' ') AS series, TRY_CAST(parts.number AS INT) AS number
+    FROM (SELECT id, regexp_extract(lower(trim(title, ' ')), '^([^:]*?)(?: (\d+))?(?::|$)', ['series', 'number']) parts
+        FROM movie_catalog WHERE id IS NOT NULL)
+    WHERE series <> '' QUALIFY count(number) OVER (PARTITION BY series) > 0),
+seen AS (
+    SELECT DISTINCT user_id, series, coalesce(number, 1) AS episode FROM episodes JOIN play_archive ON movie_id = id)
+SELECT series, episode, count(*) AS viewers, count(*) FILTER (step = 1) AS went_on, went_on / viewers AS carry_over
+FROM (SELECT *, lead(episode) OVER (PARTITION BY user_id, series ORDER BY episode) - episode AS step FROM seen)
+GROUP BY series, episode"""
+
 VIEWER_PROFILES_SQL = f"""
 WITH plays AS (SELECT DISTINCT *, started::DATE AS play_date FROM ({TIMED_ARCHIVE_SQL})),
 days AS (SELECT DISTINCT user_id, play_date FROM plays),

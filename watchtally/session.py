@@ -1,8 +1,7 @@
-"""The Spark session used by the command line. Library functions never create or reconfigure one."""
+"""The Spark session used by the command line. Library functions never create one."""
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -17,5 +16,4 @@ DEFAULT_SETTINGS = {
 
 def create_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The master, memory and ``spark.checkpoint.dir`` come from ``spark-submit``."""
-    conf = SparkConf().setAppName(app_name).setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from watchtally.sources import storage
+from watchtally.sources.tables import empty_table
 
 _FOLDER_PREFIX = "version-"
 _MARKER = "_PUBLISHED"
@@ -34,7 +35,7 @@ class SnapshotTable:
         """The rows of the given or else the current version; none before the first."""
         version = self.version() if version is None else version
         if version < 0:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self._folder(version))
 
     def publish(self, rows: DataFrame, version: int | None = None) -> None:

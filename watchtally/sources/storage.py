@@ -22,6 +22,18 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def require_apart(spark: SparkSession, output: str, *kept: str) -> None:
+    """Raise ``ValueError`` if replacing the folder ``output`` would take one of the ``kept`` paths with it."""
+    for path in kept:
+        if _as_folder(spark, path).startswith(_as_folder(spark, output)):
+            raise ValueError(f"Replacing {output} would destroy {path}")
+
+
+def _as_folder(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    return f"{file_system.makeQualified(location).toString().rstrip('/')}/"
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it does not exist."""
     file_system, location = _locate(spark, folder)

@@ -1,8 +1,10 @@
-"""The five input tables, kept side by side in one folder as ``<name>.parquet``."""
+"""Reading Parquet tables. The five input tables are kept side by side in one folder as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from watchtally import schemas
+from watchtally.sources import storage
 
 TABLE_SCHEMAS = {
     "playback_logs": schemas.DELIVERED_LINES,
@@ -16,3 +18,13 @@ TABLE_SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table, which may be a single Parquet file or a folder of them."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """No rows. The limit lets Spark see that while planning, so no task is run to find out."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The table at ``path``, or no rows if nothing has been written there yet."""
+    return spark.read.schema(schema).parquet(path) if storage.exists(spark, path) else empty_table(spark, schema)

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from watchtally.functions.columns import require_columns
 from watchtally.schemas import ENRICHED_PLAYS
 from watchtally.sources import storage
+from watchtally.sources.tables import empty_table
 
 PARTITION_COLUMNS = ("year", "country")
 
@@ -54,12 +55,12 @@ def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]
 def overwrite_with_nothing(
     spark: SparkSession, path: str, partition: Mapping[str, object], schema: StructType = ENRICHED_PLAYS
 ) -> None:
-    """Overwrite the partition with these values, or a whole year if only that is named, with no rows.
+    """Overwrite the one partition with these values when its new content is no rows.
 
     Dynamic overwrite cannot express this, since it only visits partitions that receive a row.
     """
     target = spark.read.schema(schema).option("partitionOverwriteMode", "static").parquet(path)
-    nothing = spark.createDataFrame([], schema).drop(*partition).limit(0)
+    nothing = empty_table(spark, schema).drop(*partition)
     spec = ", ".join(f"{name} = :{name}" for name in partition)
     statement = f"INSERT OVERWRITE {{target}} PARTITION ({spec}) SELECT * FROM {{nothing}}"
     spark.sql(statement, args=dict(partition), target=target, nothing=nothing)

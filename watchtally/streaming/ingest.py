@@ -8,8 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from watchtally.operators.enrichment import enrich_plays
 from watchtally.operators.plays import PLAY_COLUMNS, parse_plays
-from watchtally.schemas import PLAYS
-from watchtally.sources import storage, warehouse
+from watchtally.schemas import ENRICHED_PLAYS, PLAYS
+from watchtally.sources import warehouse
+from watchtally.sources.tables import read_or_empty
 from watchtally.streaming.job import StreamJob
 from watchtally.streaming.timeliness import received_plays, watermarked_plays
 
@@ -29,7 +30,7 @@ class WarehouseIngest(StreamJob):
         return {"warehouse": files.option("path", f"{self.path}/warehouse")}
 
     def read(self) -> DataFrame:
-        return warehouse.read_warehouse(self.spark, f"{self.path}/warehouse")
+        return read_or_empty(self.spark, f"{self.path}/warehouse", ENRICHED_PLAYS)
 
 
 @dataclass(frozen=True)
@@ -66,7 +67,4 @@ class PlayDeduplication(StreamJob):
         return self._read("untimely")
 
     def _read(self, name: str) -> DataFrame:
-        folder = f"{self.path}/{name}"
-        if not storage.exists(self.spark, folder):
-            return self.spark.createDataFrame([], PLAYS).select(*PLAY_COLUMNS)
-        return self.spark.read.schema(PLAYS).parquet(folder).select(*PLAY_COLUMNS)
+        return read_or_empty(self.spark, f"{self.path}/{name}", PLAYS).select(*PLAY_COLUMNS)
