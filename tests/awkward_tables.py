@@ -97,7 +97,7 @@ def _catalog_lines(rng, count):
             if rng.random() < 0.2:
                 fields[0] = rng.choice(["mv12", "12.0", "+0012", " 7", "9" * 20, '""'])
             line = ",".join((fields + ["surplus", ""])[: rng.choice([1, 3, 6, 6, 6, 6, 7, 8])])
-            values.append(rng.choice([line] * 12 + ["", "  ", HEADER, '3,"back\\\\",Drama']))
+            values.append(rng.choice([line] * 12 + ["", " \t", HEADER, '3,"back\\\\",Drama']))
         yield from ((file_name, line_no, value) for line_no, value in enumerate(values, start=1))
 
 
@@ -110,7 +110,31 @@ def _changes(rng, count):
         yield from [change] * rng.choice([1, 1, 2])
 
 
-def write_awkward_tables(folder, seed, size=50):
+def _extremes(rng):
+    """Rows for each table at the limits of 64 bits, of the calendar and of what a field can hold."""
+    top = 2**63 - 1
+    ids, durations = [top, ~top, 0, 1, GUEST], [top, ~top, top // 61, -top // 61, 5, 10, 10]
+    days = ["0001-01-01", "9999-12-31", "1582-10-10", "2025-10-20", "2025-11-03", "2026-01-05", "😀"]
+    times = [f"{day} 10:{minute}:00" for day in days for minute in (10, 25)] + [""]
+    plays = [tuple(rng.choice(values) for values in (ids, ids, durations, times)) for _ in range(150)]
+    lines = [play_line(time, user, movie, minutes) for user, movie, minutes, time in plays] + ["\x00"]
+    titles = [
+        (top, "Max", "Drama", "NaN", "0001-01-01", "ES"),
+        (~top, "Max", "Action", "Infinity", "9999-12-31", "US"),
+        (0, "Max 2147483648", ",", "1e300", "-5", "%"),
+        (GUEST, "x" * 3_000, "Drama", "-0", " ", " "),
+    ]
+    csv_lines = {~top: HEADER, 0: "#1,a", 1: f"{top},a", 2: "1" + "," * 30_000, 10**9: ",,,,,", top: '""'}
+    return {
+        "playback_logs": [(line, "a", datetime(2026, 1, 5, 12)) for line in lines],
+        "play_archive": plays,
+        "movie_catalog": titles,
+        "catalog_csv": [("limits.csv", *line) for line in csv_lines.items()],
+        "catalog_changes": [(top - i, datetime(2026, 1, 5, 10, 10, 0, i), False, *titles[i % 4]) for i in range(8)],
+    }
+
+
+def write_awkward_tables(folder, seed, size=50, with_extremes=False):
     """Write all five tables into ``folder`` and return its path; with ``size=0`` they are empty."""
     rng = random.Random(seed)
     tables = {
@@ -120,7 +144,9 @@ def write_awkward_tables(folder, seed, size=50):
         "catalog_csv": list(_catalog_lines(rng, size // 2)),
         "catalog_changes": list(_changes(rng, size * 3 // 4)),
     }
+    extremes = _extremes(rng) if with_extremes else {}
     for name, records in tables.items():
+        records += extremes.get(name, [])
         rng.shuffle(records)
         pq.write_table(arrow_table(records, TABLE_SCHEMAS[name]), f"{folder}/{name}.parquet")
     return str(folder)

@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -44,6 +45,12 @@ def awkward_dir(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=7)
 
 
+@pytest.fixture(scope="session")
+def extreme_dir(tmp_path_factory):
+    """Other awkward tables, which also hold the largest and smallest numbers and dates."""
+    return write_awkward_tables(tmp_path_factory.mktemp("extreme"), seed=11, with_extremes=True)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("empty"), seed=7, size=0)

@@ -104,15 +104,19 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
 
 
 def _close(a, b, tolerance):
-    return math.isclose(a, b, rel_tol=tolerance) if isinstance(a, float) and isinstance(b, float) else a == b
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=tolerance) or (math.isnan(a) and math.isnan(b))
+    return a == b
 
 
 def assert_matches_sql(result, data_dir, statement):
     """The same column names, column types and rows, in any row order."""
-    actual, expected = result.toArrow(), run_sql(data_dir, statement)
-    columns = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]
+    actual, expected = tables = result.toArrow(), run_sql(data_dir, statement)
+    columns = [[(field.name, field.type) for field in table.schema] for table in tables]
     assert columns[0] == columns[1], columns
-    assert_same_rows(records_of(actual), records_of(expected))
+    order = [(name, "ascending") for name in actual.column_names]
+    if actual.sort_by(order).columns != expected.sort_by(order).columns:
+        assert_same_rows(records_of(actual), records_of(expected))
 
 
 def plan_of(result):

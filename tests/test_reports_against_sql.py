@@ -1,24 +1,41 @@
 """Every report that SQL can state is compared with its statement, on realistic, awkward and empty tables."""
 
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, settings
+from watchtally.plans.registry import REPORTS
 
-MODULES = [
-    (import_module(f"watchtally.plans.{name}"), import_module(f"watchtally.plans.{name}_sql"))
-    for name in ("core", "quality", "catalog", "viewing", "discovery", "maintenance")
-]
 
-CASES = [
-    pytest.param(report, getattr(statements, f"{name.upper()}_SQL"), id=name)
-    for reports, statements in MODULES
-    for name, report in vars(reports).items()
-    if getattr(report, "__module__", None) == reports.__name__ and hasattr(statements, f"{name.upper()}_SQL")
-]
+def statement_of(report):
+    module = f"{report.__module__}_sql"
+    return find_spec(module) and getattr(import_module(module), f"{report.__name__.upper()}_SQL", None)
 
 
-@pytest.mark.parametrize(("report", "statement"), CASES)
-def test_report_matches_its_statement(spark, data_dir, report, statement):
-    assert_matches_sql(report(spark, data_dir), data_dir, statement)
+STATED_REPORTS = [report for report in REPORTS.values() if statement_of(report)]
+
+
+@pytest.fixture
+def contrary_session(spark):
+    """A session that is configured against the library's habits."""
+    contrary = {
+        "spark.sql.session.timeZone": "Asia/Kolkata",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.caseSensitive": "true",
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.sql.shuffle.partitions": "3",
+    }
+    with settings(spark, contrary):
+        yield spark
+
+
+@pytest.mark.parametrize("report", STATED_REPORTS)
+def test_report_matches_its_statement(spark, data_dir, report):
+    assert_matches_sql(report(spark, data_dir), data_dir, statement_of(report))
+
+
+@pytest.mark.parametrize("report", STATED_REPORTS)
+def test_report_withstands_extreme_values_and_settings(contrary_session, extreme_dir, report):
+    assert_matches_sql(report(contrary_session, extreme_dir), extreme_dir, statement_of(report))

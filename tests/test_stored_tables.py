@@ -57,6 +57,15 @@ def test_a_failed_version_leaves_the_current_one_in_force(spark, folder):
         table.publish(spark.range(1), version=1)
 
 
+def test_a_much_published_table_takes_bounded_room(spark, folder):
+    table = SnapshotTable(spark, folder, "id LONG", slots=2)
+    for version in (0, 2, 4, 10, 11):
+        table.publish(table.read().union(spark.range(version, version + 1)), version)
+    assert rows(table.read()) == [(0,), (2,), (4,), (10,), (11,)]
+    assert table.read(10).count() == 4
+    assert len(list(Path(folder).iterdir())) == 2
+
+
 def test_late_and_repeated_edits_neither_override_nor_revive(spark, folder):
     store = CatalogStore(spark, folder)
     unedited = [(None, None), (0, "same"), (0, "same")]

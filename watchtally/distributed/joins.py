@@ -18,7 +18,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     The table is broadcast only if it is within ``spark.sql.autoBroadcastJoinThreshold``. Otherwise
     both sides are shuffled and adaptive execution splits the partitions of hot keys. It declines to
     do so for a join that shares its shuffle with a neighbouring aggregation; comparing null-safely
-    always gives the join a shuffle of its own.
+    gives the join a shuffle of its own. Two lookups in a row on the same keys would share one again,
+    so join such tables to each other first.
     """
     keys = [on] if isinstance(on, str) else list(on)
     renamed = {key: f"_lookup_{key}" for key in keys}

@@ -14,10 +14,10 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
 
 
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that a later filter on them does not compute them a second time.
+    """Add costly columns so that a later filter or lambda does not compute them again.
 
-    Spark pushes a filter through a projection by copying the projected expressions into it. It
-    cannot do that with the output of a generator, here one that yields exactly one row.
+    Spark copies a projected expression into the filters and lambdas that use it. It cannot do that with
+    the output of a generator, here one that yields exactly one row.
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select("*", F.inline(F.array(values)))

@@ -47,6 +47,16 @@ def narrow(number: Column) -> Column:
     return number.try_cast("long")
 
 
+def exact_sum(number: Column | str) -> Column:
+    """Aggregate 64-bit integers to their sum as a decimal, which no order of the rows can overflow.
+
+    The high and low halves are summed apart as plain integers, which is much faster than adding decimals.
+    """
+    number = F.col(number) if isinstance(number, str) else number
+    low = number % 2**32
+    return widen(F.try_sum(F.shiftright(number - low, 32))) * 2**32 + F.try_sum(low)
+
+
 def or_zero(number: Column | str) -> Column:
     """Zero in place of null."""
     return F.coalesce(number, F.lit(0))

@@ -2,10 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchtally.operators.plays import PLAY_COLUMNS, parse_plays, play_month_text
+from watchtally.operators.plays import PLAY_COLUMNS, parse_plays
 from watchtally.sources import storage
 from watchtally.sources.warehouse import group_by_folder, overwrite_partitions
 from watchtally.sources.workspace import stage
@@ -31,7 +31,7 @@ class PlayArchive:
             F.max("duration_minutes").alias("duration_minutes"),
             F.lit(None).cast("timestamp_ntz").alias("received_at"),
             F.lit("inserted").alias("outcome"),
-            play_month_text().alias("play_month"),
+            _month_folder().alias("play_month"),
         )
         overwrite_partitions(group_by_folder(rows, _PARTITIONS), self.path, _PARTITIONS)
         storage.touch(self.spark, self._marker)
@@ -47,7 +47,7 @@ class PlayArchive:
         report = F.struct("received_at", "duration_minutes")
         latest = parse_plays(lines, "received_at").groupBy(*_KEY).agg(F.max(report).alias("new"))
         reports = stage(latest, "reports")
-        months = [month for (month,) in reports.select(play_month_text()).distinct().collect()]
+        months = [month for (month,) in reports.select(_month_folder()).distinct().collect()]
         is_touched = F.col("play_month").isin(months)
 
         winner = F.greatest("old", "new")
@@ -62,7 +62,7 @@ class PlayArchive:
             .select(*_KEY, report.alias("old"))
             .join(reports, list(_KEY), "full")
             .select(*_KEY, winner.alias("winner"), outcome.alias("outcome"))
-            .select(*_KEY, "winner.*", "outcome", play_month_text().alias("play_month"))
+            .select(*_KEY, "winner.*", "outcome", _month_folder().alias("play_month"))
         )
         overwrite_partitions(group_by_folder(merged, _PARTITIONS), self.path, _PARTITIONS)
         this_outcome = F.when(is_touched, F.col("outcome")).otherwise("unchanged")
@@ -78,3 +78,9 @@ class PlayArchive:
     @property
     def _marker(self) -> str:
         return f"{self.path}/_INITIALISED"
+
+
+def _month_folder() -> Column:
+    """A folder name for the play's month: ``yyyy-MM`` as logged, or ``undated`` for other formats."""
+    month = F.substring("played_at", 1, len("yyyy-MM"))
+    return F.when(month.rlike(r"^\d{4}-\d\d"), month).otherwise("undated")

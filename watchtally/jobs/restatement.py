@@ -18,8 +18,8 @@ def restate_warehouse(plays: DataFrame, catalog: DataFrame, changes: DataFrame,
     """
     spark = plays.sparkSession
     changed = changes.select(F.col("id").alias("movie_id"), F.lit(True).alias("is_changed")).dropna().distinct()
-    changed_plays = lookup(plays, changed, "movie_id", "left_semi")
-    fresh = stage(warehouse.as_stored(enrich_plays(changed_plays, catalog)), "restated-plays")
+    changed_records = lookup(catalog, changed.withColumnRenamed("movie_id", "id"), "id", "left_semi")
+    fresh = stage(warehouse.as_stored(enrich_plays(plays, stage(changed_records, "changed-records"))), "restated-plays")
     stored = lookup(warehouse.read_for_rewrite(spark, path), changed, "movie_id", "left")
 
     stays = F.col("is_changed").isNull()

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchtally.distributed.joins import lookup
+from watchtally.functions.columns import with_columns_once
 from watchtally.operators.binge_paths import sequenced_plays
 from watchtally.sources.workspace import stage
 
@@ -53,12 +54,10 @@ def _neighbourhoods(successions: DataFrame, played: DataFrame) -> DataFrame:
 
 def _blend(graph: DataFrame, vectors: DataFrame, dimensions: int) -> DataFrame:
     sums = [F.expr(f"sum(weight * embedding[{axis}])") for axis in range(dimensions)]
-    blended = lookup(graph, vectors.toDF("neighbour", "embedding"), "neighbour").groupBy("movie_id")
-    return (
-        blended.agg(F.array(*sums).alias("blend"))
-        .withColumn("length", _length(F.col("blend")))
-        .select("movie_id", F.transform("blend", lambda x: (x / F.col("length")).cast("float")).alias("embedding"))
-    )
+    by_title = lookup(graph, vectors.toDF("neighbour", "embedding"), "neighbour").groupBy("movie_id")
+    blends = with_columns_once(by_title.agg(F.array(*sums).alias("blend")), length=_length(F.col("blend")))
+    unit_vector = F.transform("blend", lambda x: (x / F.col("length")).cast("float"))
+    return blends.select("movie_id", unit_vector.alias("embedding"))
 
 
 def _length(vector: Column) -> Column:

@@ -1,6 +1,6 @@
 """Suggesting a genre for titles that have none."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchtally.distributed.joins import lookup
@@ -43,7 +43,7 @@ def genre_imputation(raw_catalog: DataFrame, plays: DataFrame, hold_out_every: i
 def _votes(links: DataFrame, voter: str, labels: DataFrame, asked: DataFrame) -> DataFrame:
     """For each asked title, the mean over its voters of each genre's share among their labelled titles."""
     counts = lookup(links, labels, "movie_id").groupBy(voter, "genre").count()
-    profiles = lookup(counts, counts.groupBy(voter).agg(F.sum("count").alias("labelled")), voter)
+    profiles = counts.withColumn("labelled", F.sum("count").over(Window.partitionBy(voter)))
     ballots = lookup(links, asked.select("movie_id"), "movie_id")
     tallies = (
         lookup(ballots, profiles, voter)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from watchtally.distributed.joins import lookup
 from watchtally.distributed.ranking import top_rows
+from watchtally.functions.columns import with_columns_once
 from watchtally.functions.numbers import narrow, or_zero
 from watchtally.operators.genres import genre_totals
 from watchtally.sources.workspace import stage
@@ -37,14 +38,14 @@ def _cluster(tastes: DataFrame, k: int, restarts: int) -> DataFrame:
         return tastes.select("user_id", F.lit(0).alias("segment"))
 
     dense = F.transform(F.sequence(F.lit(0), F.lit(n_dimensions)), lambda place: or_zero(F.col("shares")[place]))
-    arrays = (
+    entries = (
         lookup(tastes, dimensions, "genre", "left")
         .groupBy("user_id", or_zero("place").alias("place"))
         .agg(F.sum("share").alias("share"))
         .groupBy("user_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("place", "share"))).alias("shares"))
-        .select("user_id", dense.alias("features"))
+        .agg(F.collect_list(F.struct("place", "share")).alias("entries"))
     )
+    arrays = with_columns_once(entries, shares=F.map_from_entries("entries")).select("user_id", dense.alias("features"))
     vectors = stage(arrays, "taste-vectors").withColumn("features", array_to_vector(F.col("features")))
     models = (KMeans(k=k, seed=seed, maxIter=100, tol=1e-3).fit(vectors) for seed in range(restarts))
     best = min(models, key=lambda model: model.summary.trainingCost)

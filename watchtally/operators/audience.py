@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchtally.distributed.joins import lookup
-from watchtally.functions.numbers import narrow, or_zero, widen
+from watchtally.functions.numbers import exact_sum, narrow, or_zero
 from watchtally.operators.catalog import genre_listings
 from watchtally.operators.plays import distinct_timed_plays, timed_plays
 
@@ -25,7 +25,7 @@ def viewer_profiles(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     per_title = (
         distinct_timed_plays(plays)
         .groupBy("user_id", "movie_id")
-        .agg(F.count("*").alias("n"), F.sum(widen(F.col("duration_minutes"))).alias("minutes"))
+        .agg(F.count("*").alias("n"), exact_sum("duration_minutes").alias("minutes"))
     )
     volume = per_title.groupBy("user_id").agg(
         F.sum("n").alias("plays"), F.count("*").alias("titles"), narrow(F.sum("minutes")).alias("total_minutes")

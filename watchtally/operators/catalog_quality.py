@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchtally.distributed.joins import lookup
-from watchtally.functions.numbers import narrow, or_zero, widen
+from watchtally.functions.numbers import exact_sum, narrow, or_zero
 from watchtally.operators.catalog import UNKNOWN_GENRE, has_proper_year, listings, titles
 from watchtally.schemas import RAW_CATALOG
 from watchtally.sources.files import is_malformed, split_catalog_lines
@@ -58,7 +58,7 @@ def orphan_plays(plays: DataFrame, catalog: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("plays"),
             F.count_distinct("user_id").alias("viewers"),
-            F.try_sum("duration_minutes").alias("total_minutes"),
+            narrow(exact_sum("duration_minutes")).alias("total_minutes"),
         )
     )
 
@@ -72,7 +72,7 @@ def repeated_id_inflation(plays: DataFrame, raw_catalog: DataFrame) -> DataFrame
         .where(F.col("catalog_rows") > 1)
     )
     viewing = plays.groupBy("movie_id").agg(
-        F.count("*").alias("plays"), F.sum(widen(F.col("duration_minutes"))).alias("minutes")
+        F.count("*").alias("plays"), exact_sum("duration_minutes").alias("minutes")
     )
     surplus = F.col("catalog_rows") - 1
     return repeated.join(viewing, "movie_id", "left").select(

@@ -66,9 +66,10 @@ def _visits(plays: DataFrame, k: int, long_history: int) -> DataFrame:
     audiences = marked.groupBy("movie_id").agg(F.count("*").alias("viewers"), or_zero(F.bit_or("bit")).alias("mask"))
     meets_by_mask = F.bit_count("mask") >= MIN_COMMON_VIEWERS
     smallest = top_rows_per(audiences.where(meets_by_mask), "mask", ["viewers", "movie_id"], k + 1)
+    titles = audiences.join(smallest.select("movie_id", "place"), "movie_id", "left")
     is_counted = F.col("bit").isNull()
-    described = lookup(marked, audiences, "movie_id").where(is_counted | meets_by_mask)
-    return lookup(described, smallest.select("movie_id", "place"), "movie_id", "left").select(
+    described = lookup(marked, titles, "movie_id").where(is_counted | meets_by_mask)
+    return described.select(
         "user_id",
         "movie_id",
         "viewers",
@@ -95,27 +96,34 @@ def _blocks(visits: DataFrame, slice_length: int, cells_per_block: int) -> DataF
     anchors = (
         lookup(sized, hits, "movie_id", "left")
         .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        .withColumn("is_split", F.col("parts").isNotNull())
         .groupBy("user_id", "slice", "weight", _deal(F.lit(n_blocks), "movie_id", part).alias("block"))
-        .agg(F.collect_list(F.struct(*title, F.col("parts").isNotNull().alias("is_split"))).alias("anchors"))
+        .agg(_parallel_lists(*title, "is_split").alias("anchors"))
     )
     slices = (
         sized.where("is_partner")
         .groupBy("user_id", _deal("slices", "movie_id").alias("slice"))
-        .agg(F.collect_list(F.struct(*title)).alias("partners"))
+        .agg(_parallel_lists(*title).alias("partners"))
     )
     return lookup(anchors, slices, ["user_id", "slice"]).select("block", "weight", "anchors", "partners")
 
 
+def _parallel_lists(*names: str) -> Column:
+    """Aggregate columns to a struct of aligned lists, which is far more compact than a list of structs."""
+    entries = F.collect_list(F.struct(*names))
+    return F.struct(*(entries[name].alias(name) for name in names))
+
+
 def _block_counter(k: int) -> Callable[[pa.Table], pa.Table]:
     """The work of one block, as a closure so that executors need only NumPy and Arrow to run it."""
 
-    def unpack(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
+    def unpack(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
         """The lists' lengths, their entries as indexes of distinct titles, and those titles' fields."""
-        lists = lists.combine_chunks()
-        entries = lists.flatten()
-        fields = {field.name: np.asarray(entries.field(field.name)) for field in entries.type}
+        lists = column.combine_chunks()
+        fields = {field.name: np.asarray(lists.field(field.name).flatten()) for field in lists.type}
         _, first, indexes = np.unique(fields["movie_id"], return_index=True, return_inverse=True)
-        return np.asarray(lists.value_lengths()), indexes, {name: values[first] for name, values in fields.items()}
+        lengths = np.asarray(lists.field("movie_id").value_lengths())
+        return lengths, indexes, {name: values[first] for name, values in fields.items()}
 
     def count(block: pa.Table) -> pa.Table:
         n_anchors, anchors, own = unpack(block["anchors"])

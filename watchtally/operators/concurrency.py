@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchtally.distributed.ordered import with_running_totals
-from watchtally.functions.numbers import narrow, widen
+from watchtally.functions.numbers import exact_sum, narrow
 from watchtally.functions.times import DAY_S, HOUR_S, period_index, time_at
 from watchtally.operators.plays import LONGEST_PLAY_MINUTES, distinct_timed_plays, longest_timed_reports
 
@@ -69,7 +69,7 @@ def overlapping_streams(plays: DataFrame) -> DataFrame:
 
 
 def _seconds_with_at_least(level: int) -> Column:
-    """The times at which the streams drop below ``level`` minus the times at which they reach it."""
+    """The times at which the streams drop below ``level`` minus those at which they reach it; null if endless."""
     before, after = F.col("streams") - F.col("change"), F.col("streams")
-    direction = (before >= level).cast("int") - (after >= level).cast("int")
-    return narrow(F.sum(widen(direction * F.col("second"))))
+    crossing = ((before >= level).cast("int") - (after >= level).cast("int")) * F.col("second")
+    return F.when(F.max(crossing) < _END_OF_TIME_S, narrow(exact_sum(crossing)))

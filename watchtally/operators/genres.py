@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from watchtally.distributed.joins import lookup
 from watchtally.distributed.ranking import top_rows
-from watchtally.functions.numbers import narrow, widen
+from watchtally.functions.numbers import exact_sum, narrow
 from watchtally.operators.catalog import UNKNOWN_GENRE, explode_genres, genre_listings, titles
 from watchtally.operators.plays import distinct_plays, in_period, timed_plays
 
@@ -20,7 +20,7 @@ def genre_totals(plays: DataFrame, catalog: DataFrame, *keys: str) -> DataFrame:
     catalog, so a hit contributes one row per key to the join.
     """
     per_title = plays.groupBy("movie_id", *keys).agg(
-        F.count("*").alias("plays"), F.sum(widen(F.col("duration_minutes"))).alias("minutes")
+        F.count("*").alias("plays"), exact_sum("duration_minutes").alias("minutes")
     )
     return (
         lookup(per_title, genre_listings(catalog), "movie_id")
@@ -37,7 +37,7 @@ def genre_watch_time(plays: DataFrame, catalog: DataFrame, period: str | None =
 
 def enriched_genre_watch_time(enriched: DataFrame, period: str | None = DEFAULT_PERIOD) -> DataFrame:
     """:func:`genre_watch_time` for rows that carry their genres already, such as the warehouse."""
-    total = narrow(F.sum(widen(F.col("duration_minutes"))))
+    total = narrow(exact_sum("duration_minutes"))
     return explode_genres(in_period(enriched, period)).groupBy("genre").agg(total.alias("total_minutes"))
 
 
@@ -68,7 +68,7 @@ def genre_apportioned_hours(plays: DataFrame, catalog: DataFrame, period: str |
     watched = distinct_plays(in_period(plays, period).where(F.col("duration_minutes") > 0))
     per_title = watched.groupBy("movie_id").agg(F.sum(F.col("duration_minutes").cast("double")).alias("minutes"))
     return (
-        lookup(_genre_shares(catalog), per_title, "movie_id")
+        per_title.join(_genre_shares(catalog), "movie_id")
         .groupBy("genre")
         .agg((F.sum(F.col("minutes") / F.col("shared_by")) / 60).alias("hours"))
     )
@@ -78,9 +78,8 @@ def _genre_shares(catalog: DataFrame) -> DataFrame:
     """Each title's distinct trimmed, lower-case genres, and by how many genres the title is ``shared_by``."""
     tidy = F.nullif(F.lower(F.trim("genre")), F.lit(""))
     pieces = explode_genres(titles(catalog)).select("movie_id", tidy.alias("genre")).distinct()
-    counts = pieces.groupBy("movie_id").agg(F.count("genre").alias("named"))
     return (
-        lookup(pieces, counts, "movie_id")
+        pieces.withColumn("named", F.count("genre").over(Window.partitionBy("movie_id")))
         .where(F.col("genre").isNotNull() | (F.col("named") == 0))
         .select(
             "movie_id",

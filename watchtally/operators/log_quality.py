@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from watchtally.distributed.joins import lookup
 from watchtally.distributed.ranking import percentile_of, ranked_histogram
-from watchtally.functions.numbers import narrow, or_zero, widen
+from watchtally.functions.numbers import exact_sum, narrow, or_zero, widen
 from watchtally.functions.times import HOUR_S, date_at, epoch_seconds
 from watchtally.operators.catalog import listings
 from watchtally.operators.plays import ERROR, WARN, classify_lines, has_level, parse_plays, timed_plays
@@ -101,14 +101,14 @@ def repeated_play_inflation(plays: DataFrame) -> DataFrame:
     report gives the play another duration, and a redelivery repeats a report. ``true_minutes`` counts
     each play once, with its greatest duration.
     """
-    minutes, n_lines, reports = widen(F.col("duration_minutes")), F.col("n_lines"), F.col("reports")
+    n_lines, reports = F.col("n_lines"), F.col("reports")
     return (
         timed_plays(plays)
         .groupBy("user_id", "movie_id", "start_s")
         .agg(
             F.count("*").alias("n_lines"),
             F.count_distinct("duration_minutes").alias("reports"),
-            F.sum(minutes).alias("logged"),
+            exact_sum("duration_minutes").alias("logged"),
             F.max("duration_minutes").alias("duration_minutes"),
         )
         .groupBy(date_at(F.col("start_s")).alias("play_date"))
@@ -118,7 +118,7 @@ def repeated_play_inflation(plays: DataFrame) -> DataFrame:
             F.sum(reports - 1).alias("second_reports"),
             F.sum(n_lines - reports).alias("redeliveries"),
             narrow(F.sum("logged")).alias("logged_minutes"),
-            narrow(F.sum(minutes)).alias("true_minutes"),
+            narrow(exact_sum("duration_minutes")).alias("true_minutes"),
         )
     )
 

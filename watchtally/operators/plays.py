@@ -107,12 +107,6 @@ def in_period(plays: DataFrame, period: str | None) -> DataFrame:
     return plays if period is None else plays.where(F.col("played_at").startswith(period))
 
 
-def play_month_text() -> Column:
-    """A folder name for the play's month: ``yyyy-MM`` as logged, or ``undated`` for other formats."""
-    month = F.substring("played_at", 1, len("yyyy-MM"))
-    return F.when(month.rlike(r"^\d{4}-\d\d"), month).otherwise("undated")
-
-
 def with_times(plays: DataFrame) -> DataFrame:
     """Add ``start_s`` and ``end_s`` in epoch seconds and ``play_date``; all null for an invalid time."""
     return _with_end_and_date(with_columns_once(plays, start_s=strict_epoch_seconds(F.col("played_at"))))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from watchtally.distributed.joins import lookup
 from watchtally.distributed.ordered import with_global_running_totals
 from watchtally.distributed.ranking import median_of, ranked_histogram, top_rows_per
-from watchtally.functions.numbers import or_zero, widen
+from watchtally.functions.numbers import exact_sum, narrow, or_zero, widen
 from watchtally.functions.times import strict_date
 from watchtally.operators.catalog import listings, titles
 from watchtally.operators.plays import distinct_plays, timed_plays
@@ -16,7 +16,7 @@ PRICE_BANDS = {"under_5": 5.0, "5_to_10": 10.0, "10_to_15": 15.0, "15_up": float
 
 
 def _total_minutes() -> Column:
-    return F.try_sum("duration_minutes").alias("total_minutes")
+    return narrow(exact_sum("duration_minutes")).alias("total_minutes")
 
 
 def _zero_if_unplayed(*names: str) -> dict[str, Column]:
@@ -35,10 +35,11 @@ def watch_time_cube(plays: DataFrame, catalog: DataFrame) -> DataFrame:
 
     ``grain`` tells a subtotal from a group whose year or country is really null.
     """
+    minutes = widen(F.col("duration_minutes")) * F.col("listings")
     per_viewer = (
         lookup(plays, listings(catalog, "year", "country"), "movie_id")
         .groupBy("year", "country", "user_id")
-        .agg(F.sum("listings").alias("n"), F.try_sum(F.try_multiply("duration_minutes", "listings")).alias("minutes"))
+        .agg(F.sum("listings").alias("n"), F.sum(minutes).alias("minutes"))
     )
     grain = F.get(F.lit(["year_country", "year", "country", "all"]), F.grouping_id().cast("int"))
     return (
@@ -47,7 +48,7 @@ def watch_time_cube(plays: DataFrame, catalog: DataFrame) -> DataFrame:
             grain.alias("grain"),
             F.sum("n").alias("plays"),
             F.count_distinct("user_id").alias("viewers"),
-            F.when(F.count("minutes") == F.count("*"), F.try_sum("minutes")).alias("total_minutes"),
+            narrow(F.sum("minutes")).alias("total_minutes"),
         )
         .select("grain", "year", "country", "plays", "viewers", "total_minutes")
     )
@@ -67,7 +68,7 @@ def title_scorecard(plays: DataFrame, catalog: DataFrame) -> DataFrame:
         ranked_histogram(histogram, "movie_id", "duration_minutes")
         .groupBy("movie_id")
         .agg(
-            F.sum(widen(F.col("duration_minutes")) * F.col("occurrences")).try_cast("long").alias("total_minutes"),
+            narrow(F.sum(widen(F.col("duration_minutes")) * F.col("occurrences"))).alias("total_minutes"),
             median_of("duration_minutes").alias("median_minutes"),
         )
     )
@@ -127,14 +128,14 @@ def release_age_curve(plays: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def title_concentration(plays: DataFrame) -> DataFrame:
     """All titles ranked by positive minutes, each with the share held by it and the titles above it."""
-    minutes = F.sum(widen(F.col("duration_minutes"))).alias("minutes")
+    minutes = exact_sum("duration_minutes").alias("minutes")
     totals = plays.where(F.col("duration_minutes") > 0).groupBy("movie_id").agg(minutes)
     ranked = with_global_running_totals(
         totals, [F.desc("minutes"), "movie_id"], place=F.lit(1), running=F.col("minutes")
     )
     return ranked.select(
         "movie_id",
-        F.col("minutes").try_cast("long").alias("total_minutes"),
+        narrow(F.col("minutes")).alias("total_minutes"),
         "place",
         (F.col("running").cast("double") / F.col("running_overall").cast("double")).alias("running_share"),
     )

@@ -56,6 +56,8 @@ def line_numbers_sql(lines: str) -> str:
             FROM ({line_pieces_sql(lines)}))"""
 
 
+MINUTES_SQL = "TRY_CAST(sum(duration_minutes) AS BIGINT)"
+
 LINE_PIECES_SQL = line_pieces_sql("playback_logs")
 
 LINE_NUMBERS_SQL = line_numbers_sql("playback_logs")
@@ -90,8 +92,7 @@ EXPLODE_GENRES_SQL = f"""
 SELECT user_id, movie_id, duration_minutes, played_at, unnest(string_split(genres, ',')) AS genre
 FROM ({FILTER_PLAY_PERIOD_SQL})"""
 
-GENRE_WATCH_TIME_SQL = f"""
-SELECT genre, TRY_CAST(sum(duration_minutes) AS BIGINT) AS total_minutes FROM ({EXPLODE_GENRES_SQL}) GROUP BY genre"""
+GENRE_WATCH_TIME_SQL = f"SELECT genre, {MINUTES_SQL} AS total_minutes FROM ({EXPLODE_GENRES_SQL}) GROUP BY genre"
 
 TOP_GENRES_SQL = f"""
 SELECT (row_number() OVER (ORDER BY total_minutes DESC NULLS LAST, genre))::INT AS place, genre, total_minutes

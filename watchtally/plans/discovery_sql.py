@@ -1,6 +1,6 @@
 """DuckDB statements of the reports in ``discovery``, except those that iterate to a tolerance."""
 
-from watchtally.plans.core_sql import CLEAN_CATALOG_SQL, TITLE_GENRES_SQL
+from watchtally.plans.core_sql import CLEAN_CATALOG_SQL, MINUTES_SQL, TITLE_GENRES_SQL
 from watchtally.plans.viewing_sql import TIMED_ARCHIVE_SQL
 
 
@@ -14,9 +14,9 @@ SELECT origin AS {node}, min(node) AS {component}, count(*) AS {size} FROM reach
 
 SEQUENCED_PLAYS_SQL = f"""
 SELECT *, lead(movie_id) OVER timeline AS next_movie_id,
-    coalesce(start_s - lag(start_s + 60 * duration_minutes) OVER timeline BETWEEN 1 AND 1199, false) AS continues,
-    coalesce(lead(start_s) OVER timeline - start_s - 60 * duration_minutes BETWEEN 1 AND 1199, false) AS continued
-FROM (SELECT DISTINCT * FROM ({TIMED_ARCHIVE_SQL}))
+    coalesce(start_s - lag(end_s) OVER timeline BETWEEN 1 AND 1199, false) AS continues,
+    coalesce(lead(start_s) OVER timeline - end_s BETWEEN 1 AND 1199, false) AS continued
+FROM (SELECT DISTINCT *, start_s + 60 * duration_minutes::HUGEINT AS end_s FROM ({TIMED_ARCHIVE_SQL}))
 WINDOW timeline AS (PARTITION BY user_id ORDER BY start_s, duration_minutes, movie_id)"""
 
 TITLE_TRANSITIONS_SQL = f"""
@@ -25,7 +25,7 @@ FROM ({SEQUENCED_PLAYS_SQL}) WHERE continued AND movie_id <> next_movie_id GROUP
 
 BINGE_SESSIONS_SQL = f"""
 SELECT user_id, session_no, min(played_at) AS first_played_at, max(played_at) AS last_played_at, count(*) AS plays,
-    count(DISTINCT movie_id) AS titles, sum(duration_minutes)::BIGINT AS total_minutes
+    count(DISTINCT movie_id) AS titles, {MINUTES_SQL} AS total_minutes
 FROM (SELECT *, count(*) FILTER (NOT continues)
         OVER (PARTITION BY user_id ORDER BY start_s, duration_minutes, movie_id) AS session_no
     FROM ({SEQUENCED_PLAYS_SQL}) WHERE continues OR continued)

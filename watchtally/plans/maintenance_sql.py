@@ -5,6 +5,7 @@ from watchtally.plans.core_sql import (
     CATALOG_PIECES_SQL,
     CLEAN_CATALOG_SQL,
     ENRICH_PLAYS_SQL,
+    MINUTES_SQL,
     PARSE_PLAYS_SQL,
     PLAY_LINES_SQL,
     cleaned_sql,
@@ -18,7 +19,7 @@ def stored_sql(enriched: str) -> str:
     return f"SELECT * REPLACE (nullif(year, '') AS year, nullif(country, '') AS country) FROM ({enriched})"
 
 
-_TOTALS = "count(*) AS n_rows, sum(duration_minutes)::BIGINT AS total_minutes"
+_TOTALS = f"count(*) AS n_rows, {MINUTES_SQL} AS total_minutes"
 
 WAREHOUSE_ROUNDTRIP_SQL = stored_sql(ENRICH_PLAYS_SQL)
 
@@ -57,5 +58,5 @@ FULL JOIN (
 ) USING (played_at, user_id, movie_id)"""
 
 GENRE_DAILY_INCREMENTAL_SQL = f"""
-SELECT started::DATE AS play_date, genre, count(*) AS plays, sum(duration_minutes)::BIGINT AS total_minutes
+SELECT started::DATE AS play_date, genre, count(*) AS plays, {MINUTES_SQL} AS total_minutes
 FROM ({timed_sql(f"({PARSE_PLAYS_SQL})")}) JOIN ({CATALOG_PIECES_SQL}) ON movie_id = id GROUP BY ALL"""

@@ -3,6 +3,7 @@
 from watchtally.plans.core_sql import (
     CLEAN_CATALOG_SQL,
     LINE_NUMBERS_SQL,
+    MINUTES_SQL,
     PARSE_PLAYS_SQL,
     PLAY_LINES_SQL,
     line_numbers_sql,
@@ -17,7 +18,7 @@ FROM (
             regexp_extract_all(value || ',', '("(?:[^"\\]|\\.)*"|[^,]*),', 1),
             lambda f: nullif(if(starts_with(f, '"'), regexp_replace(f[2:-2], '\\(["\\])', '\1', 'g'), f), '')
         ) AS fields
-    FROM catalog_csv WHERE trim(value) <> ''
+    FROM catalog_csv WHERE regexp_matches(value, '[^\x00-\x20]')
     QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY line_no) > 1
 ), LATERAL (
     SELECT CASE WHEN regexp_full_match(fields[1], '[+-]?[0-9]+') THEN TRY_CAST(fields[1] AS BIGINT) END AS id)"""
@@ -90,8 +91,8 @@ FROM (SELECT movie_id, count(*) AS n, count(*) FILTER (NOT is_play) AS errors,
 REPEATED_PLAY_INFLATION_SQL = f"""
 SELECT started::DATE AS play_date, count(*) AS n_lines, count(*) FILTER (nth_line = 1) AS plays,
     count(*) FILTER (nth_line > 1 AND nth_copy = 1) AS second_reports, count(*) FILTER (nth_copy > 1) AS redeliveries,
-    sum(duration_minutes)::BIGINT AS logged_minutes,
-    (sum(duration_minutes) FILTER (nth_line = 1))::BIGINT AS true_minutes
+    {MINUTES_SQL} AS logged_minutes,
+    TRY_CAST(sum(duration_minutes) FILTER (nth_line = 1) AS BIGINT) AS true_minutes
 FROM (SELECT *, row_number() OVER reports AS nth_line, nth_line - rank() OVER reports + 1 AS nth_copy
     FROM ({timed_sql(f"({PARSE_PLAYS_SQL})")})
     WINDOW reports AS (PARTITION BY user_id, movie_id, played_at ORDER BY duration_minutes DESC))
@@ -122,12 +123,12 @@ CATALOG_QUALITY_PROFILE_SQL = " UNION ALL ".join(
 )
 
 ORPHAN_PLAYS_SQL = f"""
-SELECT movie_id, count(*) AS plays, count(DISTINCT user_id) AS viewers, sum(duration_minutes)::BIGINT AS total_minutes
+SELECT movie_id, count(*) AS plays, count(DISTINCT user_id) AS viewers, {MINUTES_SQL} AS total_minutes
 FROM ({PARSE_PLAYS_SQL}) ANTI JOIN movie_catalog ON movie_id = id GROUP BY movie_id"""
 
 REPEATED_ID_INFLATION_SQL = f"""
 SELECT id, catalog_rows, versions, count(movie_id) AS plays, count(movie_id) * (catalog_rows - 1) AS extra_plays,
-    (coalesce(sum(duration_minutes), 0) * (catalog_rows - 1))::BIGINT AS extra_minutes
+    TRY_CAST(coalesce(sum(duration_minutes), 0) * (catalog_rows - 1) AS BIGINT) AS extra_minutes
 FROM (SELECT id, count(*) AS catalog_rows, count(DISTINCT movie_catalog) AS versions
     FROM movie_catalog WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
 LEFT JOIN ({PARSE_PLAYS_SQL}) ON movie_id = id GROUP BY id, catalog_rows, versions"""

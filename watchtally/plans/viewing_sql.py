@@ -3,6 +3,7 @@
 from watchtally.plans.core_sql import (
     CATALOG_PIECES_SQL,
     CLEAN_CATALOG_SQL,
+    MINUTES_SQL,
     PARSE_PLAYS_SQL,
     TITLE_GENRES_SQL,
     time_sql,
@@ -11,11 +12,10 @@ from watchtally.plans.core_sql import (
 
 TIMED_ARCHIVE_SQL = timed_sql("play_archive")
 
-_MINUTES = "sum(duration_minutes)::BIGINT"
 
 GENRE_MONTHLY_TREND_SQL = f"""
 WITH monthly AS (
-    SELECT date_trunc('month', started)::DATE AS play_month, genre, {_MINUTES} AS total_minutes
+    SELECT date_trunc('month', started)::DATE AS play_month, genre, {MINUTES_SQL} AS total_minutes
     FROM ({TIMED_ARCHIVE_SQL}) JOIN ({CATALOG_PIECES_SQL}) ON movie_id = id GROUP BY ALL)
 SELECT m.*, (rank() OVER (PARTITION BY m.play_month ORDER BY m.total_minutes DESC))::INT AS month_rank,
     m.total_minutes - p.total_minutes AS change_minutes
@@ -32,19 +32,19 @@ FROM (SELECT unnest(names) AS genre, duration_minutes / len(names) AS minutes
 GROUP BY genre"""
 
 TOP_TITLES_PER_COUNTRY_SQL = f"""
-SELECT country, (row_number() OVER (PARTITION BY country ORDER BY {_MINUTES} DESC, movie_id))::INT AS place, movie_id,
-    {_MINUTES} AS total_minutes, count(DISTINCT user_id) AS viewers
+SELECT country, (row_number() OVER (PARTITION BY country ORDER BY {MINUTES_SQL} DESC, movie_id))::INT AS place, movie_id,
+    {MINUTES_SQL} AS total_minutes, count(DISTINCT user_id) AS viewers
 FROM play_archive JOIN (SELECT DISTINCT id, country FROM movie_catalog) ON movie_id = id
 GROUP BY country, movie_id QUALIFY place <= 10"""
 
 WATCH_TIME_CUBE_SQL = f"""
 SELECT ['year_country', 'year', 'country', 'all'][grouping(year, country) + 1] AS grain, year, country,
-    count(*) AS plays, count(DISTINCT user_id) AS viewers, {_MINUTES} AS total_minutes
+    count(*) AS plays, count(DISTINCT user_id) AS viewers, {MINUTES_SQL} AS total_minutes
 FROM play_archive JOIN ({CLEAN_CATALOG_SQL}) ON movie_id = id GROUP BY CUBE (year, country) HAVING count(*) > 0"""
 
 TITLE_SCORECARD_SQL = f"""
 SELECT id, title, count(movie_id) AS plays, count(DISTINCT user_id) AS viewers,
-    count(DISTINCT user_id) FILTER (starts > 1) AS repeat_viewers, coalesce({_MINUTES}, 0) AS total_minutes,
+    count(DISTINCT user_id) FILTER (starts > 1) AS repeat_viewers, if(plays = 0, 0, {MINUTES_SQL}) AS total_minutes,
     median(duration_minutes) AS median_minutes
 FROM (SELECT id, min(title) AS title FROM movie_catalog WHERE id IS NOT NULL GROUP BY id)
 LEFT JOIN (SELECT *, count(DISTINCT played_at) OVER (PARTITION BY user_id, movie_id) AS starts
@@ -66,24 +66,24 @@ PRICE_BAND_ENGAGEMENT_SQL = f"""
 SELECT CASE WHEN price IS NULL THEN 'unknown' WHEN price < 5 THEN 'under_5' WHEN price < 10 THEN '5_to_10'
         WHEN price < 15 THEN '10_to_15' ELSE '15_up' END AS price_band,
     count(DISTINCT id) AS titles, count(movie_id) AS plays, count(DISTINCT user_id) AS viewers,
-    coalesce({_MINUTES}, 0) AS total_minutes
+    if(plays = 0, 0, {MINUTES_SQL}) AS total_minutes
 FROM (SELECT id, min(subscription_price) FILTER (isfinite(subscription_price) AND subscription_price >= 0) AS price
     FROM ({CLEAN_CATALOG_SQL}) WHERE id IS NOT NULL GROUP BY id)
 LEFT JOIN play_archive ON movie_id = id GROUP BY price_band"""
 
 RELEASE_AGE_CURVE_SQL = f"""
 SELECT floor((started::DATE - released::DATE) / 7)::INT AS age_weeks, count(DISTINCT movie_id) AS titles,
-    count(*) AS plays, {_MINUTES} AS total_minutes
+    count(*) AS plays, {MINUTES_SQL} AS total_minutes
 FROM ({TIMED_ARCHIVE_SQL})
 JOIN (SELECT id, min({time_sql("release_date || ' 00:00:00'")}) AS released FROM movie_catalog GROUP BY id)
     ON movie_id = id
 WHERE released IS NOT NULL GROUP BY age_weeks"""
 
 TITLE_CONCENTRATION_SQL = f"""
-SELECT *, row_number() OVER ranking AS place,
-    sum(total_minutes) OVER ranking / sum(total_minutes) OVER () AS running_share
-FROM (SELECT movie_id, {_MINUTES} AS total_minutes FROM play_archive WHERE duration_minutes > 0 GROUP BY movie_id)
-WINDOW ranking AS (ORDER BY total_minutes DESC, movie_id)"""
+SELECT movie_id, TRY_CAST(exact AS BIGINT) AS total_minutes, row_number() OVER ranking AS place,
+    sum(exact) OVER ranking / sum(exact) OVER () AS running_share
+FROM (SELECT movie_id, sum(duration_minutes) AS exact FROM play_archive WHERE duration_minutes > 0 GROUP BY movie_id)
+WINDOW ranking AS (ORDER BY exact DESC, movie_id)"""
 
 SERIES_DROP_OFF_SQL = r"""
 WITH episodes AS (
@@ -108,8 +108,8 @@ streaks AS (
     GROUP BY user_id),
 favourites AS (
     SELECT user_id, genre AS top_genre FROM plays JOIN ({TITLE_GENRES_SQL}) ON movie_id = id GROUP BY user_id, genre
-    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY {_MINUTES} DESC, genre) = 1)
-SELECT user_id, count(*) AS plays, count(DISTINCT movie_id) AS titles, {_MINUTES} AS total_minutes,
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY sum(duration_minutes) DESC, genre) = 1)
+SELECT user_id, count(*) AS plays, count(DISTINCT movie_id) AS titles, {MINUTES_SQL} AS total_minutes,
     count(DISTINCT play_date) AS active_days, max(play_date) AS last_day, longest_streak, top_genre
 FROM plays JOIN streaks USING (user_id) LEFT JOIN favourites USING (user_id) GROUP BY ALL"""
 
@@ -146,12 +146,13 @@ GROUP BY ALL"""
 
 OVERLAPPING_STREAMS_SQL = f"""
 WITH plays AS (
-    SELECT user_id, start_s, start_s + 60 * max(duration_minutes) AS end_s FROM ({TIMED_ARCHIVE_SQL})
+    SELECT user_id, start_s, start_s + 60 * max(duration_minutes)::HUGEINT AS end_s FROM ({TIMED_ARCHIVE_SQL})
     WHERE duration_minutes > 0 GROUP BY user_id, movie_id, start_s),
 spans AS (
     SELECT user_id, sum(sum(change)) OVER timeline AS streams, lead(instant) OVER timeline - instant AS seconds
     FROM (SELECT user_id, start_s AS instant, 1 AS change FROM plays UNION ALL SELECT user_id, end_s, -1 FROM plays)
     GROUP BY user_id, instant WINDOW timeline AS (PARTITION BY user_id ORDER BY instant))
-SELECT user_id, max(streams)::BIGINT AS peak_streams, (sum(seconds) FILTER (streams >= 1))::BIGINT AS active_seconds,
-    (sum(seconds) FILTER (streams >= 2))::BIGINT AS overlap_seconds
+SELECT user_id, max(streams)::BIGINT AS peak_streams,
+    TRY_CAST(sum(seconds) FILTER (streams >= 1) AS BIGINT) AS active_seconds,
+    TRY_CAST(sum(seconds) FILTER (streams >= 2) AS BIGINT) AS overlap_seconds
 FROM spans GROUP BY user_id HAVING peak_streams >= 2"""

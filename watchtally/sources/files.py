@@ -11,7 +11,8 @@ from watchtally.schemas import RAW_CATALOG
 # Every field is read as text and judged afterwards. Spark's DROPMALFORMED mode judges only the
 # columns that a query happens to use, so the same file would give different rows to different jobs.
 _CSV_FIELDS = ", ".join(f"{name} STRING" for name in RAW_CATALOG.names)
-_CSV_DIALECT = {"sep": ",", "quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
+# A record with more fields than maxColumns fails the read instead of being cut, so the limit is generous.
+_CSV_DIALECT = {"sep": ",", "quote": '"', "escape": "\\", "mode": "PERMISSIVE", "maxColumns": "1000000"}
 _QUOTED_FIELD = r'(?s)(?<![^,])"(?:[^"\\]++|\\.)*+"'
 _NOT_BLANK = r"[^\x00-\x20]"
 

@@ -8,44 +8,52 @@ from pyspark.sql.types import StructType
 from watchtally.sources import storage
 from watchtally.sources.tables import empty_table
 
-_FOLDER_PREFIX = "version-"
-_MARKER = "_PUBLISHED"
+_MARKER_PREFIX = "_VERSION-"
 
 
 @dataclass(frozen=True)
 class SnapshotTable:
-    """Numbered Parquet folders, of which the highest finished one is the table.
+    """A few Parquet folders that are written in turn. The one marked with the highest version is the table.
 
-    A new version may be computed from the current one, readers never see half of it, and a crash
-    leaves the current one in force. There is one writer at a time. Older versions are never read
-    again; expire them with the storage's retention rules.
+    A new version may be computed from the current one, readers never see half of it, and a crash leaves
+    the current one in force. There is one writer at a time. A version stays readable until its folder's
+    turn comes again, so a table that is published for years takes no more room than ``slots`` copies.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | str
+    slots: int = 5
 
     def version(self) -> int:
         """The number of the current version, or -1 before the first."""
-        folders = (name for name in storage.list_names(self.spark, self.path) if name.startswith(_FOLDER_PREFIX))
-        numbers = sorted((int(name.removeprefix(_FOLDER_PREFIX)) for name in folders), reverse=True)
-        return next((n for n in numbers if storage.exists(self.spark, f"{self._folder(n)}/{_MARKER}")), -1)
+        return max(self._slot_of_versions())
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the given or else the current version; none before the first."""
-        version = self.version() if version is None else version
+        slot_of = self._slot_of_versions()
+        version = max(slot_of) if version is None else version
         if version < 0:
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._folder(version))
+        return self.spark.read.schema(self.schema).parquet(self._folder(slot_of[version]))
 
     def publish(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the table, under the given or else the next number."""
-        current = self.version()
+        current, slot = max(self._slot_of_versions().items())
         version = current + 1 if version is None else version
         if version <= current:
             raise ValueError(f"Cannot publish version {version} of {self.path}: it is at version {current}")
-        rows.write.mode("overwrite").parquet(self._folder(version))
-        storage.touch(self.spark, f"{self._folder(version)}/{_MARKER}")
-
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/{_FOLDER_PREFIX}{version:010d}"
+        folder = self._folder((slot + 1) % self.slots)
+        rows.write.mode("overwrite").parquet(folder)
+        storage.touch(self.spark, f"{folder}/{_MARKER_PREFIX}{version}")
+
+    def _slot_of_versions(self) -> dict[int, int]:
+        published = {
+            int(name.removeprefix(_MARKER_PREFIX)): slot
+            for slot in range(self.slots)
+            for name in storage.list_names(self.spark, self._folder(slot), f"{_MARKER_PREFIX}*")
+        }
+        return published | {-1: -1}
+
+    def _folder(self, slot: int) -> str:
+        return f"{self.path}/slot-{slot}"

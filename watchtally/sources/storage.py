@@ -34,12 +34,13 @@ def _as_folder(spark: SparkSession, path: str) -> str:
     return f"{file_system.makeQualified(location).toString().rstrip('/')}/"
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside ``folder``; none if it does not exist."""
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The names directly inside ``folder`` that match the glob ``pattern``; none if it does not exist."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    return [status.getPath().getName() for status in file_system.listStatus(location, matching)]
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from watchtally.functions.columns import require_columns
+from watchtally.functions.numbers import exact_sum, narrow
 from watchtally.schemas import ENRICHED_PLAYS
 from watchtally.sources import storage
 from watchtally.sources.tables import empty_table
@@ -97,7 +98,7 @@ def partitions_of(rows: DataFrame) -> set[Partition]:
 
 def partition_totals(rows: DataFrame, *keys: str) -> DataFrame:
     """``n_rows`` and ``total_minutes`` per ``keys`` and partition."""
-    totals = F.count("*").alias("n_rows"), F.try_sum("duration_minutes").alias("total_minutes")
+    totals = F.count("*").alias("n_rows"), narrow(exact_sum("duration_minutes")).alias("total_minutes")
     return rows.groupBy(*keys, *PARTITION_COLUMNS).agg(*totals)
 
 

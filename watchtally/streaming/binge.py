@@ -2,22 +2,20 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from watchtally.distributed.joins import lookup
 from watchtally.operators import binge
 from watchtally.operators.enrichment import listed_plays
-from watchtally.operators.plays import parse_plays, play_month_text
+from watchtally.operators.plays import parse_plays
 from watchtally.sources.snapshots import SnapshotTable
-from watchtally.sources.warehouse import write_warehouse
-from watchtally.streaming.job import StreamJob
+from watchtally.sources.warehouse import group_by_folder, overwrite_partitions
+from watchtally.streaming.job import StreamJob, cached
 
-_SCHEMAS = {
-    "moments": "user_id LONG, played_at STRING, duration_minutes LONG, early_ends LONG, batch LONG, play_month STRING",
-    "stretches": "user_id LONG, stretch STRING, binges LONG, start_s LONG, end_s LONG, batch LONG",
-}
+_MOMENTS = "user_id LONG, played_at STRING, duration_minutes LONG, early_ends LONG"
+_STRETCHES = "user_id LONG, stretch STRING, binges LONG, start_s LONG, end_s LONG"
 
 
 @dataclass(frozen=True)
@@ -26,7 +24,7 @@ class BingeCounts(StreamJob):
 
     A late play can create or cancel a binge anywhere in a viewer's past, so no state can expire and a
     viewer's state has no bound. It is therefore kept in tables, at the three levels of the batch
-    computation. A batch recomputes only the stretches that it has plays in, and their viewers' counts.
+    computation. A batch reads and sorts only the ten-day stretches that it has plays in.
     """
 
     catalog: DataFrame
@@ -35,44 +33,41 @@ class BingeCounts(StreamJob):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"counts": parse_plays(stream).writeStream.foreachBatch(self._update)}
 
-    def _update(self, plays: DataFrame, batch_id: int) -> None:
-        if self._counts.version() >= batch_id:
-            return
-        self._store_moments(plays, batch_id)
-        self._revise_stretches(batch_id)
-        self._publish_counts(batch_id)
-
-    def _store_moments(self, plays: DataFrame, batch_id: int) -> None:
-        moments = binge.start_moments(listed_plays(plays, self.catalog), self.max_gap_minutes)
-        filed = moments.withColumn("play_month", play_month_text())
-        write_warehouse(filed, f"{self.path}/moments/batch={batch_id}", ["play_month"])
-
-    def _revise_stretches(self, batch_id: int) -> None:
-        moments = self._stored("moments").withColumn("stretch", binge.ten_day_stretch())
-        new = moments.where(F.col("batch") == batch_id)
-        months = [month for (month,) in new.select("play_month").distinct().collect()]
-        touched = new.select("user_id", "stretch").distinct()
-        affected = lookup(moments.where(F.col("play_month").isin(months)), touched, touched.columns, "left_semi")
-        revised = binge.summarise_stretches(binge.merge_moments(affected), self.max_gap_minutes)
-        revised.write.mode("overwrite").parquet(f"{self.path}/stretches/batch={batch_id}")
-
-    def _publish_counts(self, batch_id: int) -> None:
-        stretches = self._stored("stretches")
-        viewers = stretches.where(F.col("batch") == batch_id).select("user_id").distinct()
-        current = (
-            lookup(stretches, viewers, "user_id", "left_semi")
-            .groupBy("user_id", "stretch")
-            .agg(*(F.max_by(name, "batch").alias(name) for name in ("binges", "start_s", "end_s")))
-        )
-        others = self._counts.read().join(viewers, "user_id", "left_anti")
-        self._counts.publish(binge.count_binges(current, self.max_gap_minutes).unionByName(others), batch_id)
-
     def read(self) -> DataFrame:
         return self._counts.read()
 
-    def _stored(self, name: str) -> DataFrame:
-        return self.spark.read.schema(_SCHEMAS[name]).parquet(f"{self.path}/{name}")
+    def _update(self, plays: DataFrame, batch_id: int) -> None:
+        if self._stretches.version() < batch_id:
+            with cached(binge.start_moments(listed_plays(plays, self.catalog), self.max_gap_minutes)) as arrived:
+                self._stretches.publish(self._revised_stretches(arrived, self._file(arrived, batch_id)), batch_id)
+        if self._counts.version() < batch_id:
+            self._counts.publish(binge.count_binges(self._stretches.read(), self.max_gap_minutes), batch_id)
+
+    def _file(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's moments by stretch, and return all moments in the folders that they went to."""
+        path, filed = f"{self.path}/moments", arrived.withColumn("days", _stretch_folder())
+        of_batch = group_by_folder(filed, ["days"]).withColumn("batch", F.lit(batch_id))
+        overwrite_partitions(of_batch, path, ["days", "batch"])
+        folders = [f"{path}/days={days}" for (days,) in filed.select("days").distinct().collect()]
+        return self.spark.read.schema(_MOMENTS).parquet(*folders, recursiveFileLookup=True)
+
+    def _revised_stretches(self, arrived: DataFrame, moments: DataFrame) -> DataFrame:
+        stretch = binge.ten_day_stretch()
+        touched = arrived.select("user_id", stretch.alias("stretch")).distinct()
+        affected = lookup(moments.withColumn("stretch", stretch), touched, touched.columns, "left_semi")
+        revised = binge.summarise_stretches(binge.merge_moments(affected), self.max_gap_minutes)
+        return self._stretches.read().join(touched, touched.columns, "left_anti").unionByName(revised)
+
+    @property
+    def _stretches(self) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.path}/stretches", _STRETCHES)
 
     @property
     def _counts(self) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.path}/counts", "user_id LONG, binge_count LONG")
+
+
+def _stretch_folder() -> Column:
+    """The stretch as a folder name. Garbled times share one folder."""
+    stretch = binge.ten_day_stretch()
+    return F.when(stretch.rlike(r"^\d{4}-\d\d-\d"), stretch).otherwise("undated")
