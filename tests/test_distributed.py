@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows
+from tests.support import frame, rows, settings
 from watchtally.distributed.components import connected_components
 from watchtally.distributed.expansion import repeat_rows
-from watchtally.distributed.joins import lookup
+from watchtally.distributed.joins import lookup, salted_lookup
 from watchtally.distributed.linear_system import solve_linear_system
 from watchtally.distributed.ordered import with_global_running_totals, with_neighbours, with_running_totals
 from watchtally.distributed.ranking import median_of, percentile_of, ranked_histogram
@@ -63,6 +63,13 @@ def test_a_lookup_matches_null_keys_but_does_not_mistake_them_for_zero(spark):
     assert rows(lookup(keys, table, "key", "left")) == [(None, "none"), (0, None), (1, "one"), (1, "uno")]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_never_changes_what_a_join_gives(spark, sequences, how):
+    table = frame(spark, [(1, "one"), (1, "uno"), (3, "three"), (4, "four")], "key LONG, name STRING")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows(salted_lookup(sequences, table, "key", how)) == rows(sequences.join(table, "key", how))
+
+
 def test_counts_unfold_into_numbered_rows(spark):
     counts = frame(spark, [(-1,), (0,), (1,), (20_001,)], "n LONG")
     assert rows(repeat_rows(counts, F.col("n"), "number")) == [(n, i + 1) for n in (1, 20_001) for i in range(n)]

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from tests.support import plan_of, settings
 from watchtally import clean_catalog, enrich_plays, play_gaps
+from watchtally.distributed.joins import lookup
 from watchtally.jobs.deliveries import delivery
 from watchtally.operators.binge import start_moments, summarise_stretches
 from watchtally.operators.binge_paths import sequenced_plays
 from watchtally.plans import core
 from watchtally.plans.inputs import Inputs
-from watchtally.schemas import RAW_CATALOG
+from watchtally.schemas import PLAYS, RAW_CATALOG
 from watchtally.sources.warehouse import group_by_folder
 
 N_PLAYS = 300_000
@@ -78,16 +79,30 @@ def test_a_small_catalog_is_broadcast_and_the_plays_stay_where_they_are(spark, s
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
-def test_a_large_catalog_is_shuffled_and_a_hit_is_split(like_a_cluster):
+@pytest.mark.parametrize("hot", [["movie_id"], PLAYS.names], ids=["hit", "copies"])
+def test_a_large_catalog_is_shuffled_and_its_hot_title_is_split(like_a_cluster, hot):
     texts = (F.col("id").cast("string").alias(name) for name in RAW_CATALOG.names[1:])
     catalog = clean_catalog(like_a_cluster.range(2_000).select("id", *texts))
-    enriched = enrich_plays(skewed_plays(like_a_cluster, "movie_id"), catalog)
-    assert "Broadcast" not in plan_of(enriched)
-    assert largest_share(enriched) < 0.1
-    assert largest_share(group_by_folder(enriched)) < 0.1
+    with settings(like_a_cluster, {"spark.sql.adaptive.enabled": "false"}):
+        enriched = enrich_plays(skewed_plays(like_a_cluster, *hot), catalog)
+        assert "SortMergeJoin" in plan_of(enriched)
+        assert enriched.count() == N_PLAYS
+        assert largest_share(enriched) < 0.15
 
 
-@pytest.mark.parametrize("hot", [["user_id"], ["user_id", "movie_id", "duration_minutes", "played_at"]], ids=len)
+def test_a_lookup_that_feeds_an_aggregation_is_still_split(like_a_cluster):
+    table = like_a_cluster.range(2_000).select(F.col("id").alias("movie_id"), F.col("id").alias("weight"))
+    joined = lookup(skewed_plays(like_a_cluster, "movie_id"), table, "movie_id")
+    totals = joined.groupBy("movie_id").agg(F.sum(F.col("user_id") * F.col("weight")))
+    totals.collect()
+    assert "skew=true" in plan_of(totals)
+
+
+def test_a_large_folder_is_written_by_several_tasks(like_a_cluster):
+    assert largest_share(group_by_folder(skewed_plays(like_a_cluster, "movie_id"), ["movie_id"])) < 0.1
+
+
+@pytest.mark.parametrize("hot", [["user_id"], PLAYS.names], ids=["account", "copies"])
 def test_neither_a_shared_account_nor_a_much_repeated_line_falls_to_one_task(like_a_cluster, hot):
     plays = skewed_plays(like_a_cluster, *hot)
     assert largest_share(play_gaps(plays)) < 0.15

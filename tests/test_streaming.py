@@ -1,12 +1,22 @@
 """The streaming jobs. Each is stopped after every batch and resumes from its saved progress."""
 
+import os
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from tests import example
-from tests.support import catalog_frame, changes_frame, delivered_frame, lines_frame, play_line, rows, settings
+from tests.support import (
+    catalog_frame,
+    changes_frame,
+    delivered_frame,
+    lines_frame,
+    play_line,
+    rows,
+    settings,
+    write_lines,
+)
 from watchtally import clean_catalog, enrich_plays, parse_plays, read_catalog
 from watchtally.streaming.binge import BingeCounts
 from watchtally.streaming.catalog import CatalogUpsert
@@ -14,7 +24,7 @@ from watchtally.streaming.errors import PlayErrors
 from watchtally.streaming.ingest import PlayDeduplication, WarehouseIngest
 from watchtally.streaming.rankings import GenreWatchTime, TrendingTitles
 from watchtally.streaming.sessions import ViewingSessions
-from watchtally.streaming.sources import catalog_change_stream, delivered_line_stream
+from watchtally.streaming.sources import catalog_change_stream, delivered_line_stream, log_file_stream
 
 
 def deliver(job, batch, source=delivered_line_stream):
@@ -67,6 +77,24 @@ def test_genre_totals_count_a_replayed_batch_once(spark, folder, catalog):
     assert receive(job, at(2, "00:00"), *example.LOG_LINES[1:]) == sorted(row[1:] for row in example.TOP_GENRES)
 
 
+def test_a_file_that_was_written_weeks_ago_still_counts(spark, tmp_path, folder, catalog):
+    job, inbox = GenreWatchTime(spark, folder, catalog), tmp_path / "inbox"
+    for age_days in (0, 60):
+        written = datetime.now().timestamp() - age_days * 86_400
+        os.utime(write_lines(inbox / f"{age_days}.txt", example.LOG_LINES[:1]), (written, written))
+        job.run(log_file_stream(spark, str(inbox)))
+    assert rows(job.read()) == [("Action", 80), ("Sci-Fi", 80)]
+
+
+def test_a_backlog_can_be_worked_off_file_by_file(spark, tmp_path, folder, catalog):
+    for part in range(3):
+        write_lines(tmp_path / "inbox" / f"{part}.txt", example.LOG_LINES[part::3])
+    job = BingeCounts(spark, folder, catalog)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        job.run(log_file_stream(spark, str(tmp_path / "inbox"), files_per_batch=1))
+    assert rows(job.read()) == [row[1:] for row in example.TOP_BINGE_WATCHERS]
+
+
 def test_a_late_play_can_create_a_binge_or_cancel_one(spark, folder, catalog):
     job = BingeCounts(spark, folder, catalog)
     first = [play_line("2025-12-31 23:30:00", 1, 1, 25), play_line(at(1, "10:00"), 2, 1, 10)]

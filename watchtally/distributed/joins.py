@@ -1,10 +1,13 @@
-"""The join used wherever many rows may share a key."""
+"""The joins used wherever many rows may share a key."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A hot key is cut into pieces this much smaller than a shuffle partition, as several may land in the same one.
+_PIECES_PER_PARTITION = 4
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the size of ``table``, derived from its files, is within the session's broadcast limit."""
@@ -28,3 +31,34 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
         other = F.broadcast(other)
     matches = [F.col(key).eqNullSafe(F.col(other_key)) for key, other_key in renamed.items()]
     return rows.join(other, matches, how).drop(*renamed.values())
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """:func:`lookup` for raw rows, many of which may be exact copies. ``how`` is ``inner`` or a left join.
+
+    Adaptive execution measures compressed bytes and so overlooks a heap of copies. If the table is too
+    large to broadcast, the rows are therefore first counted per key, in a pass of their own. A hot key's
+    rows are then dealt to several tasks, each of which gets that key's part of the table.
+    """
+    if rows.isStreaming or fits_broadcast(table):
+        return lookup(rows, table, on, how)
+    keys = [on] if isinstance(on, str) else list(on)
+    hot_keys, salts = F.broadcast(_hot_keys(rows, keys)), F.coalesce("_salts", F.lit(1))
+    # Copies differ only in the task that reads them. Unlike a random number, that is the same on a retry.
+    ticket = F.xxhash64(*rows.columns, F.spark_partition_id())
+    dealt = rows.join(hot_keys, keys, "left").select(*rows.columns, F.pmod(ticket, salts).alias("_salt"))
+    copied = table.join(hot_keys, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(dealt, copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with more rows than one piece holds, and their ``_salts``.
+
+    There are fewer such keys than pieces, whatever the data, so they are safe to collect and broadcast.
+    """
+    spark = rows.sparkSession
+    pieces = _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.groupBy(*keys).count()
+    salts = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * pieces)
+    hot_keys = counts.select(*keys, salts.alias("_salts")).where(F.col("_salts") > 1)
+    return spark.createDataFrame(hot_keys.toArrow(), hot_keys.schema)

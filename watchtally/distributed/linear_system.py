@@ -59,9 +59,8 @@ def _run_pass(system: DataFrame, state: DataFrame) -> DataFrame:
     for _ in range(_STEPS_PER_PASS):
         values = lookup(values.toDF("source", "value"), system, "source").groupBy("node").agg(substituted)
     latest = {"results": F.col("value"), "moves": F.col("value") - F.col("guess")}
-    return lookup(values, state, "node").select(
-        "node", *(F.slice(F.array_prepend(name, new), 1, _REMEMBERED_PASSES).alias(name) for name, new in latest.items())
-    )
+    remembered = [F.slice(F.array_prepend(name, new), 1, _REMEMBERED_PASSES) for name, new in latest.items()]
+    return lookup(values, state, "node").select("node", *remembered).toDF("node", *latest)
 
 
 def _assess(state: DataFrame, moves: Sequence[Column]) -> tuple[float, list[float]]:

@@ -46,7 +46,8 @@ def load_delivery(lines: DataFrame, catalog: DataFrame, month: date, path: str)
     if storage.any_match(spark, f"{path}/*/*/load_month={month}"):
         earlier_attempt = read_loads(spark, path).where(F.col("load_month") == month)
         for partition in warehouse.partitions_of(earlier_attempt) - warehouse.partitions_of(enriched):
-            warehouse.overwrite_with_nothing(spark, path, dict(zip(_LOAD_PARTITIONS, (*partition, month))), LOADED_PLAYS)
+            vacated = dict(zip(_LOAD_PARTITIONS, (*partition, month)))
+            warehouse.overwrite_with_nothing(spark, path, vacated, LOADED_PLAYS)
     rows = warehouse.group_by_folder(enriched).withColumn("load_month", F.lit(month))
     warehouse.overwrite_partitions(rows, path, _LOAD_PARTITIONS)
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchtally.distributed.joins import lookup
+from watchtally.distributed.joins import fits_broadcast, lookup
 from watchtally.functions.numbers import or_zero
 from watchtally.operators.binge import MAX_GAP_MINUTES, binge_counts, top_binge_watchers
 from watchtally.operators.catalog import clean_catalog, listings
@@ -124,8 +124,11 @@ def run_etl(
 
 
 def build_warehouse(spark: SparkSession, logs_path: str, catalog_path: str, output_path: str) -> None:
-    """Replace the warehouse straight from the raw files, without rankings or intermediate tables."""
-    storage.require_apart(spark, output_path, logs_path, catalog_path)
+    """Replace the warehouse from the raw files, without the rankings."""
+    storage.require_apart(spark, output_path, logs_path, catalog_path, shared_folder(spark))
     plays = parse_plays(read_logs(spark, logs_path))
-    catalog = clean_catalog(read_catalog(spark, catalog_path))
+    catalog = stage(clean_catalog(read_catalog(spark, catalog_path)), "catalog")
+    if not fits_broadcast(catalog):
+        # The join will read the plays twice, and storing them costs less than parsing them again.
+        plays = stage(plays, "plays")
     write_warehouse(enrich_plays(plays, catalog), output_path)

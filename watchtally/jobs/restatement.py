@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchtally.distributed.joins import lookup
+from watchtally.distributed.joins import lookup, salted_lookup
 from watchtally.operators.enrichment import enrich_plays
 from watchtally.sources import warehouse
 from watchtally.sources.warehouse import PARTITION_COLUMNS, Partition
@@ -19,8 +19,8 @@ def restate_warehouse(plays: DataFrame, catalog: DataFrame, changes: DataFrame,
     spark = plays.sparkSession
     changed = changes.select(F.col("id").alias("movie_id"), F.lit(True).alias("is_changed")).dropna().distinct()
     changed_records = lookup(catalog, changed.withColumnRenamed("movie_id", "id"), "id", "left_semi")
-    fresh = stage(warehouse.as_stored(enrich_plays(plays, stage(changed_records, "changed-records"))), "restated-plays")
-    stored = lookup(warehouse.read_for_rewrite(spark, path), changed, "movie_id", "left")
+    fresh = stage(warehouse.as_stored(enrich_plays(plays, stage(changed_records, "records"))), "restated-plays")
+    stored = salted_lookup(warehouse.read_for_rewrite(spark, path), changed, "movie_id", "left")
 
     stays = F.col("is_changed").isNull()
     contents = stored.select(*PARTITION_COLUMNS, stays).distinct().collect()

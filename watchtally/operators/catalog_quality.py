@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchtally.distributed.joins import lookup
+from watchtally.distributed.joins import salted_lookup
 from watchtally.functions.numbers import exact_sum, narrow, or_zero
 from watchtally.operators.catalog import UNKNOWN_GENRE, has_proper_year, listings, titles
 from watchtally.schemas import RAW_CATALOG
@@ -53,7 +53,7 @@ def catalog_quality_profile(catalog: DataFrame) -> DataFrame:
 def orphan_plays(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """The played titles that are missing from the catalog, with the viewing that enrichment loses."""
     return (
-        lookup(plays, listings(catalog).select("movie_id"), "movie_id", "left_anti")
+        salted_lookup(plays.drop("played_at"), listings(catalog).select("movie_id"), "movie_id", "left_anti")
         .groupBy("movie_id")
         .agg(
             F.count("*").alias("plays"),

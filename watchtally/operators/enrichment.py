@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchtally.distributed.joins import lookup
+from watchtally.distributed.joins import lookup, salted_lookup
 from watchtally.functions.times import epoch_seconds, time_at
 from watchtally.operators.catalog import listings, titles
 from watchtally.operators.plays import timed_plays
-from watchtally.schemas import ENRICHED_PLAYS
+from watchtally.schemas import ENRICHED_PLAYS, PLAYS
+from watchtally.sources.workspace import stage
 
 TITLE_ATTRIBUTES = ("title", "genres", "year", "country")
 
@@ -18,12 +19,12 @@ def enrich_plays(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     A play of an unlisted title vanishes, and an id that is listed twice doubles its plays.
     """
     attributes = titles(catalog).select("movie_id", *TITLE_ATTRIBUTES)
-    return lookup(plays, attributes, "movie_id").select(ENRICHED_PLAYS.names)
+    return salted_lookup(plays, attributes, "movie_id").select(ENRICHED_PLAYS.names)
 
 
 def listed_plays(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """The plays that enrichment keeps, each once, with the number of ``copies`` it would make."""
-    return lookup(plays, listings(catalog), "movie_id").withColumnRenamed("listings", "copies")
+    return salted_lookup(plays, listings(catalog), "movie_id").withColumnRenamed("listings", "copies")
 
 
 def enrich_plays_as_of(plays: DataFrame, history: DataFrame) -> DataFrame:
@@ -45,11 +46,13 @@ def enrich_plays_as_of(plays: DataFrame, history: DataFrame) -> DataFrame:
         F.when(to_s.isNull(), F.col("last_cell")).otherwise(_cell(to_s)),
     )
     placed_versions = lookup(versions, timelines, "movie_id").select(*versions.columns, F.explode(cells).alias("cell"))
-    placed_plays = lookup(timed_plays(plays), timelines, "movie_id").withColumn("cell", _cell(F.col("start_s")))
+    timed = timed_plays(plays).select(*PLAYS.names, "start_s")
+    cell = _cell(F.col("start_s")).alias("cell")
+    placed_plays = salted_lookup(timed, timelines, "movie_id").select(*timed.columns, cell)
 
     start = time_at(F.col("start_s"))
     return (
-        lookup(placed_plays, placed_versions, ["movie_id", "cell"])
+        salted_lookup(placed_plays, stage(placed_versions, "version-cells"), ["movie_id", "cell"])
         .where(F.col("valid_from").isNull() | (F.col("valid_from") <= start))
         .where(F.col("valid_to").isNull() | (start < F.col("valid_to")))
         .select(*ENRICHED_PLAYS.names, "subscription_price")

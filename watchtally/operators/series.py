@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchtally.distributed.joins import lookup
+from watchtally.distributed.joins import lookup, salted_lookup
 from watchtally.operators.catalog import titles
 from watchtally.operators.title_traits import episode_number, series_name
 
@@ -15,7 +15,7 @@ def series_drop_off(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     self-join. The last episode's ``carry_over`` is 0.
     """
     return (
-        lookup(plays, _episodes(catalog), "movie_id")
+        salted_lookup(plays.select("user_id", "movie_id"), _episodes(catalog), "movie_id")
         .withColumn("is_next", F.explode(F.lit([0, 1])))
         .groupBy("series", (F.col("episode") - F.col("is_next")).alias("episode"), "user_id")
         .agg(F.min("is_next").alias("skipped"), F.max("is_next").alias("went_on"))

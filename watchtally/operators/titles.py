@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchtally.distributed.joins import lookup
+from watchtally.distributed.joins import lookup, salted_lookup
 from watchtally.distributed.ordered import with_global_running_totals
 from watchtally.distributed.ranking import median_of, ranked_histogram, top_rows_per
 from watchtally.functions.numbers import exact_sum, narrow, or_zero, widen
@@ -37,7 +37,7 @@ def watch_time_cube(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     minutes = widen(F.col("duration_minutes")) * F.col("listings")
     per_viewer = (
-        lookup(plays, listings(catalog, "year", "country"), "movie_id")
+        salted_lookup(plays.drop("played_at"), listings(catalog, "year", "country"), "movie_id")
         .groupBy("year", "country", "user_id")
         .agg(F.sum("listings").alias("n"), F.sum(minutes).alias("minutes"))
     )
@@ -103,7 +103,7 @@ def price_band_engagement(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     band = F.coalesce(*(F.when(lowest < bound, name) for name, bound in PRICE_BANDS.items()), F.lit("unknown"))
     banded = titles(catalog).groupBy("movie_id").agg(band.alias("price_band"))
     viewing = (
-        lookup(plays, banded, "movie_id")
+        salted_lookup(plays.drop("played_at"), banded, "movie_id")
         .groupBy("price_band")
         .agg(F.count("*").alias("plays"), F.count_distinct("user_id").alias("viewers"), _total_minutes())
     )
@@ -119,10 +119,16 @@ def release_age_curve(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """Viewing by whole weeks since a title's earliest real release date; previews have negative ages."""
     releases = titles(catalog).groupBy("movie_id").agg(F.min(strict_date(F.col("release_date"))).alias("released"))
     age_weeks = F.floor(F.datediff("play_date", "released") / 7).cast("int")
+    by_day = timed_plays(plays).groupBy("movie_id", "play_date")
+    daily = by_day.agg(F.count("*").alias("n"), exact_sum("duration_minutes").alias("minutes"))
     return (
-        lookup(timed_plays(plays), releases.dropna(), "movie_id")
+        lookup(daily, releases.dropna(), "movie_id")
         .groupBy(age_weeks.alias("age_weeks"))
-        .agg(F.count_distinct("movie_id").alias("titles"), F.count("*").alias("plays"), _total_minutes())
+        .agg(
+            F.count_distinct("movie_id").alias("titles"),
+            F.sum("n").alias("plays"),
+            narrow(F.sum("minutes")).alias("total_minutes"),
+        )
     )
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchtally.operators import binge, catalog, genres, plays
+from watchtally.operators import binge, catalog, enrichment, genres, plays
 from watchtally.plans.inputs import Inputs
 from watchtally.schemas import PLAYS
 
@@ -49,7 +49,8 @@ def enrich_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_play_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched plays that the genre ranking reports on."""
-    return plays.in_period(Inputs(spark, data_dir).enriched, genres.DEFAULT_PERIOD)
+    inputs = Inputs(spark, data_dir)
+    return enrichment.enrich_plays(plays.in_period(inputs.plays, genres.DEFAULT_PERIOD), inputs.catalog)
 
 
 def explode_genres(spark: SparkSession, data_dir: str) -> DataFrame:

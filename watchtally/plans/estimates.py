@@ -29,7 +29,7 @@ def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated distribution of pauses between plays by hour of day, to judge the binge limit."""
+    """The estimated distribution of pauses between plays by hour of day, for choosing the binge limit."""
     return sketches.approx_gap_quantiles(play_gaps(spark, data_dir))
 
 

@@ -32,7 +32,8 @@ FROM (SELECT unnest(names) AS genre, duration_minutes / len(names) AS minutes
 GROUP BY genre"""
 
 TOP_TITLES_PER_COUNTRY_SQL = f"""
-SELECT country, (row_number() OVER (PARTITION BY country ORDER BY {MINUTES_SQL} DESC, movie_id))::INT AS place, movie_id,
+SELECT country, (row_number() OVER (PARTITION BY country ORDER BY {MINUTES_SQL} DESC, movie_id))::INT AS place,
+    movie_id,
     {MINUTES_SQL} AS total_minutes, count(DISTINCT user_id) AS viewers
 FROM play_archive JOIN (SELECT DISTINCT id, country FROM movie_catalog) ON movie_id = id
 GROUP BY country, movie_id QUALIFY place <= 10"""

@@ -1,4 +1,7 @@
-"""Folders into which files keep arriving, as streams. Files must appear whole, for example by a rename."""
+"""Folders into which files keep arriving, as streams. Files must appear whole, for example by a rename.
+
+A batch takes the oldest ``files_per_batch`` new files, or all of them if that is ``None``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -7,21 +10,29 @@ from watchtally.schemas import CATALOG_CHANGES, DELIVERED_LINES
 
 FILES_PER_BATCH = 10_000
 
+# By default Spark skips a file that was last modified a week before the newest, as a late one may well be.
+_OLDEST_FILE = "3650d"
+
 
-def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.options(maxFileAge=_OLDEST_FILE, recursiveFileLookup=True)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def log_file_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def log_file_stream(spark: SparkSession, path: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Raw log lines from text files."""
     return _reader(spark, files_per_batch).text(path)
 
 
-def delivered_line_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Log lines with ``server`` and ``received_at`` from Parquet files, which arrive in order of receipt."""
+def delivered_line_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Log lines with ``server`` and ``received_at`` from Parquet files, which arrive in order of receipt.
+
+    The jobs that read these forget old state as time moves on. Limit the batches only if the files'
+    modification times follow ``received_at``, which those of a bulk export do not.
+    """
     return _reader(spark, files_per_batch).schema(DELIVERED_LINES).parquet(path)
 
 
-def catalog_change_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def catalog_change_stream(spark: SparkSession, path: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Catalog edits from Parquet files."""
     return _reader(spark, files_per_batch).schema(CATALOG_CHANGES).parquet(path)

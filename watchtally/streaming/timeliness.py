@@ -30,8 +30,8 @@ def watermarked_plays(lines: DataFrame) -> DataFrame:
 
     They are filtered first, so that a wrong time far in the future cannot advance the watermark.
     """
-    timely = received_plays(lines).where("is_timely")
-    return timely.withColumn("started", F.timestamp_seconds("start_s")).withWatermark("started", f"{RETENTION_S} seconds")
+    timely = received_plays(lines).where("is_timely").withColumn("started", F.timestamp_seconds("start_s"))
+    return timely.withWatermark("started", f"{RETENTION_S} seconds")
 
 
 @dataclass(frozen=True)
