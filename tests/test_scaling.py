@@ -12,7 +12,7 @@ from watchtally.distributed.joins import lookup
 from watchtally.jobs.deliveries import delivery
 from watchtally.operators.binge import start_moments, summarise_stretches
 from watchtally.operators.binge_paths import sequenced_plays
-from watchtally.plans import core
+from watchtally.plans import core, estimates, viewing
 from watchtally.plans.inputs import Inputs
 from watchtally.schemas import PLAYS, RAW_CATALOG
 from watchtally.sources.warehouse import group_by_folder
@@ -69,6 +69,12 @@ def test_lines_outside_the_period_are_dropped_before_they_are_parsed(spark, samp
     assert re.search(r"Filter .*StartsWith\(substring\(value#\d+, 8, 19\), 2026\).*\n.*FileScan", plan)
 
 
+@pytest.mark.parametrize("report", [core.play_gaps, estimates.approx_gap_quantiles, viewing.title_scorecard])
+def test_branches_of_a_report_share_one_scan_of_the_plays(spark, sample_dir, report):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert len(re.findall("ReadSchema: struct<(?:value|user_id)", plan_of(report(spark, sample_dir)))) == 1
+
+
 def test_a_delivery_is_selected_inside_the_scan(spark, sample_dir):
     plan = plan_of(delivery(Inputs(spark, sample_dir).logs, date(2026, 1, 1)))
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(received_at,2026-01-01", plan)

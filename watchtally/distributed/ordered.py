@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchtally.distributed.joins import lookup
 from watchtally.functions.numbers import or_zero
 from watchtally.sources.workspace import stage
 
@@ -60,6 +59,8 @@ def with_running_totals(
     ``rows`` is read twice, so it should be stored or come straight out of an aggregation.
     """
     cut = rows.withColumn("_stretch", stretch)
+    # The join and the window share one shuffle. The struct lets null keys match, and the hash sorts quickly.
+    group = {"_group_hash": F.xxhash64(*keys, "_stretch"), "_group": F.struct(*keys, "_stretch")}
     stretches = Window.partitionBy(*keys).orderBy("_stretch")
     earlier = stretches.rowsBetween(Window.unboundedPreceding, -1)
     whole = stretches.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -67,14 +68,13 @@ def with_running_totals(
         cut.groupBy(*keys, "_stretch")
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
         .select(
-            *keys,
-            "_stretch",
+            *(column.alias(name) for name, column in group.items()),
             *(or_zero(F.sum(name).over(earlier)).alias(f"_before_{name}") for name in amounts),
             *(F.sum(name).over(whole).alias(f"{name}_overall") for name in amounts),
         )
     )
-    so_far = Window.partitionBy(*keys, "_stretch").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return lookup(cut, offsets, [*keys, "_stretch"]).select(
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return cut.withColumns(group).join(offsets, list(group)).select(
         *rows.columns,
         *((F.col(f"_before_{name}") + F.sum(amount).over(so_far)).alias(name) for name, amount in amounts.items()),
         *(f"{name}_overall" for name in amounts),

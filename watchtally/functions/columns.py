@@ -1,6 +1,8 @@
 """Helpers for shaping the columns and rows of a DataFrame."""
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,11 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
             raise ValueError(f"Required column '{name}' is missing; the rows have {rows.columns}")
 
 
+def all_present(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this tells the optimizer so for later steps."""
+    return reduce(and_, (F.col(name).isNotNull() for name in names))
+
+
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that a later filter or lambda does not compute them again.
 

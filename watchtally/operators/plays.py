@@ -7,7 +7,7 @@ read by position: labels are not checked, and surplus fields and pieces are igno
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchtally.functions.columns import with_columns_once
+from watchtally.functions.columns import all_present, with_columns_once
 from watchtally.functions.numbers import lenient_long
 from watchtally.functions.times import date_at, end_seconds, strict_epoch_seconds
 
@@ -68,7 +68,7 @@ def parse_plays(lines: DataFrame, *keep: str) -> DataFrame:
     """
     return (
         _with_numbers(info_lines(lines).withColumn("played_at", _time_text(INFO)))
-        .dropna(subset=list(_NUMBER_FIELDS))
+        .where(all_present(*_NUMBER_FIELDS))
         .select(*PLAY_COLUMNS, *keep)
     )
 
@@ -77,7 +77,7 @@ def parse_errors(lines: DataFrame, *keep: str) -> DataFrame:
     """``failed_at``, ``user_id`` and ``movie_id`` of each ``[ERROR]`` line that names a user and a title."""
     return (
         _with_numbers(lines.where(has_level(ERROR)).withColumn("failed_at", _time_text(ERROR)))
-        .dropna(subset=["user_id", "movie_id"])
+        .where(all_present("user_id", "movie_id"))
         .select("failed_at", "user_id", "movie_id", *keep)
     )
 

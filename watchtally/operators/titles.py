@@ -56,7 +56,8 @@ def watch_time_cube(plays: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def title_scorecard(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """Audience, repeat viewing and exact median watch length of every listed title, played or not."""
-    distinct = distinct_plays(plays)
+    # The joins below imply this filter for one branch only; stating it lets both share one shuffle.
+    distinct = distinct_plays(plays.where(F.col("movie_id").isNotNull()))
     audience = (
         distinct.groupBy("movie_id", "user_id")
         .agg(F.count("*").alias("n"), (F.min("played_at") < F.max("played_at")).alias("returned"))
