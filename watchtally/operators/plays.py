@@ -33,7 +33,8 @@ def _fields() -> Column:
     return F.split("value", r"\|", len(_NUMBER_FIELDS) + 2)
 
 
-def _time_text(level: str) -> Column:
+def logged_time(level: str) -> Column:
+    """The unchecked text that stands where a line of this level has its time."""
     return F.substring("value", len(level) + 2, _TIME_WIDTH)
 
 
@@ -58,7 +59,7 @@ def info_lines(lines: DataFrame) -> DataFrame:
 def extract_fields(lines: DataFrame) -> DataFrame:
     """The four pieces of text from which a play would be read; a missing piece is null."""
     pieces = (text.alias(name) for name, text in _number_texts().items())
-    return info_lines(lines).select(_time_text(INFO).alias("played_at"), *pieces)
+    return info_lines(lines).select(logged_time(INFO).alias("played_at"), *pieces)
 
 
 def parse_plays(lines: DataFrame, *keep: str) -> DataFrame:
@@ -67,7 +68,7 @@ def parse_plays(lines: DataFrame, *keep: str) -> DataFrame:
     ``played_at`` stays unchecked text. Repeated lines and zero or negative durations are kept.
     """
     return (
-        _with_numbers(info_lines(lines).withColumn("played_at", _time_text(INFO)))
+        _with_numbers(info_lines(lines).withColumn("played_at", logged_time(INFO)))
         .where(all_present(*_NUMBER_FIELDS))
         .select(*PLAY_COLUMNS, *keep)
     )
@@ -76,7 +77,7 @@ def parse_plays(lines: DataFrame, *keep: str) -> DataFrame:
 def parse_errors(lines: DataFrame, *keep: str) -> DataFrame:
     """``failed_at``, ``user_id`` and ``movie_id`` of each ``[ERROR]`` line that names a user and a title."""
     return (
-        _with_numbers(lines.where(has_level(ERROR)).withColumn("failed_at", _time_text(ERROR)))
+        _with_numbers(lines.where(has_level(ERROR)).withColumn("failed_at", logged_time(ERROR)))
         .where(all_present("user_id", "movie_id"))
         .select("failed_at", "user_id", "movie_id", *keep)
     )
@@ -91,7 +92,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("movie_id").isNull(), "bad_movie")
         .when(F.col("duration_minutes").isNull(), "bad_duration")
     )
-    return _with_numbers(lines).withColumns({"played_at": _time_text(INFO), "reason": reason})
+    return _with_numbers(lines).withColumns({"played_at": logged_time(INFO), "reason": reason})
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

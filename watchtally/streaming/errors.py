@@ -12,9 +12,10 @@ from watchtally.functions.times import HOUR_S, MINUTE_S, period_index, strict_ep
 from watchtally.operators.concurrency import hours_covered
 from watchtally.operators.plays import LONGEST_PLAY_MINUTES, PLAY_COLUMNS, parse_errors
 from watchtally.streaming.job import StreamJob, cached
-from watchtally.streaming.timeliness import SettlingTable, horizon, is_timely, received_plays
+from watchtally.streaming.timeliness import SettlingTable, horizon, is_timely, timely_plays
 
 # An event is a play or an error. An error has only a user, a title and its time, in start_s.
+# The job's table holds the open events and, with the last two columns filled, the plays that were hit.
 _EVENT = (*PLAY_COLUMNS, "start_s", "end_s")
 _MATCHED_EVENT = """played_at STRING, user_id LONG, movie_id LONG, duration_minutes LONG, start_s LONG, end_s LONG,
     errors LONG, first_error_s LONG"""
@@ -29,8 +30,7 @@ class PlayErrors(StreamJob):
     """
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        is_usable = F.col("is_timely") & F.col("duration_minutes").between(1, LONGEST_PLAY_MINUTES)
-        plays = received_plays(stream).where(is_usable).select(*_EVENT)
+        plays = timely_plays(stream).where(F.col("duration_minutes").between(1, LONGEST_PLAY_MINUTES)).select(*_EVENT)
         errors = (
             parse_errors(stream, "received_at")
             .withColumn("start_s", strict_epoch_seconds(F.col("failed_at")))
@@ -48,9 +48,8 @@ class PlayErrors(StreamJob):
             # An error matters until every play that it may have hit is over.
             matters_until = F.coalesce("end_s", F.col("start_s") + LONGEST_PLAY_MINUTES * MINUTE_S)
             is_over = matters_until <= horizon(events, "start_s")
-            table.advance(
-                batch_id, settled=matched.where(is_over & (F.col("errors") > 0)), still_open=matched.where(~is_over)
-            )
+            still_open = matched.unionByName(events, allowMissingColumns=True).where(~is_over)
+            table.advance(batch_id, settled=matched.where(is_over), still_open=still_open)
 
     def read(self) -> DataFrame:
         return self._events.read().where(F.col("errors") > 0).select(*PLAY_COLUMNS, "errors", "first_error_s")
@@ -61,7 +60,7 @@ class PlayErrors(StreamJob):
 
 
 def count_errors(events: DataFrame) -> DataFrame:
-    """Give each play among distinct events its number of ``errors`` and the seconds until the first.
+    """The plays among distinct events that errors hit, with the number of ``errors`` and the seconds to the first.
 
     The error times of one user, title and minute are the bits of one number. A play therefore meets at
     most 60 rows for each hour that it covers, however many errors there are.
@@ -74,16 +73,17 @@ def count_errors(events: DataFrame) -> DataFrame:
         .agg(F.bit_or(bit_at(second)).alias("seconds"))
         .withColumn("hour", period_index(minute_s, HOUR_S))
     )
-    by_hour = events.withColumn("hour", F.explode_outer(hours_covered()))
+    by_hour = events.where(F.col("end_s").isNotNull()).withColumn("hour", F.explode(hours_covered()))
     while_playing = _seconds_before(F.col("end_s") - minute_s) - _seconds_before(start_s - minute_s)
     hits = F.col("hits")
     return (
-        lookup(by_hour, error_minutes, ["user_id", "movie_id", "hour"], "left")
+        lookup(by_hour, error_minutes, ["user_id", "movie_id", "hour"])
         .withColumn("hits", F.col("seconds").bitwiseAND(while_playing))
+        .where(hits > 0)
         .groupBy(*_EVENT)
         .agg(
             F.sum(F.bit_count(hits)).alias("errors"),
-            (F.min(F.when(hits > 0, minute_s + lowest_bit(hits))) - start_s).alias("first_error_s"),
+            (F.min(minute_s + lowest_bit(hits)) - start_s).alias("first_error_s"),
         )
     )
 

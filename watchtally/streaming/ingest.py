@@ -12,7 +12,7 @@ from watchtally.schemas import ENRICHED_PLAYS, PLAYS
 from watchtally.sources import warehouse
 from watchtally.sources.tables import read_or_empty
 from watchtally.streaming.job import StreamJob
-from watchtally.streaming.timeliness import received_plays, watermarked_plays
+from watchtally.streaming.timeliness import untimely_plays, watermarked_plays
 
 
 @dataclass(frozen=True)
@@ -50,10 +50,9 @@ class PlayDeduplication(StreamJob):
             .where("is_new")
             .select(*PLAY_COLUMNS)
         )
-        untimely = received_plays(stream).where(~F.col("is_timely")).select(*PLAY_COLUMNS, "received_at")
         return {
             "plays": first_sightings.writeStream.outputMode("update").foreachBatch(self._write_batch),
-            "untimely": untimely.writeStream.format("parquet").option("path", f"{self.path}/untimely"),
+            "untimely": untimely_plays(stream).writeStream.format("parquet").option("path", f"{self.path}/untimely"),
         }
 
     def _write_batch(self, plays: DataFrame, batch_id: int) -> None:

@@ -10,7 +10,7 @@ from watchtally.functions.times import DAY_S, MINUTE_S, period_index, time_at
 from watchtally.operators.binge import MAX_GAP_MINUTES
 from watchtally.operators.plays import LONGEST_PLAY_MINUTES
 from watchtally.streaming.job import StreamJob, cached
-from watchtally.streaming.timeliness import SettlingTable, horizon, received_plays
+from watchtally.streaming.timeliness import SettlingTable, horizon, timely_plays
 
 _SESSION = "user_id LONG, start_s LONG, last_start_s LONG, end_s LONG, plays LONG, total_minutes LONG"
 
@@ -26,8 +26,7 @@ class ViewingSessions(StreamJob):
     max_gap_minutes: int = MAX_GAP_MINUTES
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        is_usable = F.col("is_timely") & F.col("duration_minutes").between(0, LONGEST_PLAY_MINUTES)
-        plays = received_plays(stream).where(is_usable)
+        plays = timely_plays(stream).where(F.col("duration_minutes").between(0, LONGEST_PLAY_MINUTES))
         sessions = plays.select(
             "user_id",
             "start_s",

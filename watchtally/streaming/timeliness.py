@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchtally.functions.times import HOUR_S, time_at
+from watchtally.functions.times import HOUR_S, strict_epoch_seconds, time_at
 from watchtally.operators.log_quality import LATE_AFTER_S
-from watchtally.operators.plays import parse_plays, with_times
+from watchtally.operators.plays import INFO, logged_time, parse_plays, with_times
 from watchtally.sources.snapshots import SnapshotTable
 
 # State is kept an hour longer than a line may be late, since files from different servers overtake each other.
@@ -16,13 +16,18 @@ RETENTION_S = LATE_AFTER_S + HOUR_S
 
 def is_timely(reported_s: Column) -> Column:
     """Whether a line arrived 0 to 48 hours after the valid time that it reports."""
-    in_time = F.col("received_at").between(time_at(reported_s), time_at(reported_s + LATE_AFTER_S))
-    return F.coalesce(in_time, F.lit(False))
+    delay = F.col("received_at") - time_at(reported_s)
+    return F.coalesce(delay.between(F.make_dt_interval(), F.make_dt_interval(secs=F.lit(LATE_AFTER_S))), F.lit(False))
 
 
-def received_plays(lines: DataFrame) -> DataFrame:
-    """The plays in delivered lines, with their times and ``is_timely``."""
-    return with_times(parse_plays(lines, "received_at")).withColumn("is_timely", is_timely(F.col("start_s")))
+def timely_plays(lines: DataFrame) -> DataFrame:
+    """The plays that were delivered in time, with their start and end."""
+    return with_times(parse_plays(lines, "received_at")).where(is_timely(F.col("start_s")))
+
+
+def untimely_plays(lines: DataFrame) -> DataFrame:
+    """All other plays. They are few, so the time is tested before the rest of the line is parsed."""
+    return parse_plays(lines.where(~is_timely(strict_epoch_seconds(logged_time(INFO)))), "received_at")
 
 
 def watermarked_plays(lines: DataFrame) -> DataFrame:
@@ -30,7 +35,7 @@ def watermarked_plays(lines: DataFrame) -> DataFrame:
 
     They are filtered first, so that a wrong time far in the future cannot advance the watermark.
     """
-    timely = received_plays(lines).where("is_timely").withColumn("started", F.timestamp_seconds("start_s"))
+    timely = timely_plays(lines).withColumn("started", F.timestamp_seconds("start_s"))
     return timely.withWatermark("started", f"{RETENTION_S} seconds")
 
 
@@ -47,9 +52,11 @@ class SettlingTable:
     schema: str
 
     def has_applied(self, batch_id: int) -> bool:
+        """Whether this batch was recorded before a restart."""
         return self._open.version() >= batch_id
 
     def open_rows(self) -> DataFrame:
+        """The rows that the next batch may still change."""
         return self._open.read()
 
     def advance(self, batch_id: int, settled: DataFrame, still_open: DataFrame) -> None:
