@@ -121,6 +121,27 @@ def test_each_timely_play_is_written_once_and_the_others_are_set_aside(spark, fo
     assert rows(job.read_untimely()) == [(time, 1, 1, 40) for time in untimely]
 
 
+def test_a_job_that_cannot_start_whole_leaves_nothing_running(spark, tmp_path, folder):
+    write_lines(Path(folder, "progress", "untimely"), ["a file where the second query needs a folder"])
+    (tmp_path / "inbox").mkdir()
+    with pytest.raises(Exception, match="untimely"):
+        PlayDeduplication(spark, folder, interval="1 hour").start(delivered_line_stream(spark, str(tmp_path / "inbox")))
+    assert spark.streams.active == []
+
+
+def test_a_running_job_picks_up_files_as_they_arrive(spark, tmp_path, folder, catalog):
+    job, inbox = GenreWatchTime(spark, folder, catalog, interval="100 milliseconds"), tmp_path / "inbox"
+    inbox.mkdir()
+    (query,) = job.start(log_file_stream(spark, str(inbox)))
+    try:
+        for n_files in (1, 2):
+            Path(write_lines(tmp_path / "upload", example.LOG_LINES[1:2])).rename(inbox / f"{n_files}.txt")
+            query.processAllAvailable()
+            assert rows(job.read()) == [("Drama", 30 * n_files)]
+    finally:
+        query.stop()
+
+
 def test_a_title_can_climb_into_open_windows_which_are_aligned_to_utc(spark, folder):
     job, line = TrendingTitles(spark, folder, k=1), play_line(at(10, "05:59"), 1, "{}", 5)
     starts = [moment(9, "06:00"), moment(9, "12:00"), moment(9, "18:00"), moment(10, "00:00")]

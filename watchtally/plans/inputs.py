@@ -20,40 +20,50 @@ class Inputs:
 
     @property
     def logs(self) -> DataFrame:
+        """The raw log lines with their server and time of receipt."""
         return read_table(self.spark, self.data_dir, "playback_logs")
 
     @property
     def archive(self) -> DataFrame:
+        """The plays kept from earlier logs."""
         return read_table(self.spark, self.data_dir, "play_archive")
 
     @property
     def raw_catalog(self) -> DataFrame:
+        """The catalog as it was loaded."""
         return read_table(self.spark, self.data_dir, "movie_catalog")
 
     @property
     def catalog_lines(self) -> DataFrame:
+        """The numbered lines of the catalog's CSV export."""
         return read_table(self.spark, self.data_dir, "catalog_csv")
 
     @property
     def changes(self) -> DataFrame:
+        """The feed of catalog edits and withdrawals."""
         return read_table(self.spark, self.data_dir, "catalog_changes")
 
     @property
     def plays(self) -> DataFrame:
+        """The plays in the logs."""
         return parse_plays(self.logs)
 
     @property
     def catalog(self) -> DataFrame:
+        """The cleaned catalog."""
         return clean_catalog(self.raw_catalog)
 
     @property
     def edited_catalog(self) -> DataFrame:
+        """The cleaned catalog after all changes."""
         return clean_catalog(current_records(apply_changes(start_tracking(self.raw_catalog), self.changes)))
 
     @property
     def enriched(self) -> DataFrame:
+        """The plays in the logs with their titles' attributes."""
         return enrich_plays(self.plays, self.catalog)
 
     @property
     def listed(self) -> DataFrame:
+        """The plays that enrichment keeps, each once, with its number of ``copies``."""
         return listed_plays(self.plays, self.catalog)

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import KW_ONLY, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,12 +31,15 @@ class StreamJob(ABC):
         """The results as of the last finished batch."""
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
-        """Start the job in the background."""
+        """Start the job in the background: all of its queries, or none if one of them cannot start."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return [
-            writer.trigger(**trigger).option("checkpointLocation", f"{self.path}/progress/{name}").start()
-            for name, writer in self.writers(stream).items()
-        ]
+        queries = []
+        with ExitStack() as on_failure:
+            for name, writer in self.writers(stream).items():
+                queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{self.path}/progress/{name}"))
+                on_failure.callback(queries[-1].stop)
+            on_failure.pop_all()
+        return queries
 
     def run(self, stream: DataFrame) -> None:
         """Run the job to its end. If one of its queries fails, stop the others and raise its error."""
