@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchtally.distributed.joins import lookup
-from watchtally.sources.workspace import stage
+from watchtally.sources.workspace import restage, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     downhill = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("lower"))
     edges = stage(downhill.where(F.col("node") != F.col("lower")).distinct(), "components")
     while not _are_stars(edges):
-        edges = stage(_small_star(_large_star(edges)), "components")
+        edges = restage(edges, _small_star(_large_star(edges)), "components")
 
     sizes = edges.groupBy("lower").agg((F.count("*") + 1).alias("size"))
     members = lookup(edges, sizes, "lower").unionByName(sizes.withColumn("node", F.col("lower")))

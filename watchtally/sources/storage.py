@@ -25,13 +25,14 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
 def require_apart(spark: SparkSession, output: str, *kept: str) -> None:
     """Raise ``ValueError`` if replacing the folder ``output`` would take one of the ``kept`` paths with it."""
     for path in kept:
-        if _as_folder(spark, path).startswith(_as_folder(spark, output)):
+        if f"{qualified(spark, path)}/".startswith(f"{qualified(spark, output)}/"):
             raise ValueError(f"Replacing {output} would destroy {path}")
 
 
-def _as_folder(spark: SparkSession, path: str) -> str:
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of ``path``, with the scheme of its file system and no closing slash."""
     file_system, location = _locate(spark, path)
-    return f"{file_system.makeQualified(location).toString().rstrip('/')}/"
+    return file_system.makeQualified(location).toString().rstrip("/")
 
 
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
@@ -49,10 +50,24 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a folder with a new, unique name. That folder alone is removed when the application ends."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+def make_empty_folder(spark: SparkSession, path: str) -> str:
+    """Create the folder ``path`` and return it with its scheme; ``FileExistsError`` if it holds anything."""
+    if list_names(spark, path):
+        raise FileExistsError(f"{path} is not empty")
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+    return qualified(spark, path)
+
+
+class TemporaryFolder:
+    """A new folder with a unique name. That folder alone is removed, at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

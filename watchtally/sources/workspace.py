@@ -1,6 +1,7 @@
 """Intermediate results, kept in shared storage so that they outlive any executor."""
 
 import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,11 +9,13 @@ from watchtally.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_staged_folders: WeakKeyDictionary[DataFrame, storage.TemporaryFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset; it is then given a temporary folder.
+    Only a session that runs on one machine may leave it unset; it then works in the temporary folder.
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -20,22 +23,37 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="watchtally-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in shared storage that lasts as long as the application."""
-    return storage.make_temporary_folder(spark, shared_folder(spark), purpose)
+    return storage.TemporaryFolder(spark, shared_folder(spark), purpose).path
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
+def stage(rows: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Compute ``rows`` once into a Parquet table and continue from that table.
 
     Unlike a cache, the table cuts the lineage, survives lost executors, lets readers prune columns
-    and has a known size on which later broadcasts can be decided.
+    and has a known size on which later broadcasts can be decided. It lasts until it is given to
+    :func:`release` or the application ends.
     """
     spark = rows.sparkSession
-    path = f"{work_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = storage.TemporaryFolder(spark, shared_folder(spark), purpose)
+    rows.write.parquet(f"{folder.path}/rows", compression=compression)
+    staged = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _staged_folders[staged] = folder
+    return staged
+
+
+def release(*staged: DataFrame) -> None:
+    """Free tables that :func:`stage` returned and that nothing will read again."""
+    for table in staged:
+        _staged_folders.pop(table).remove()
+
+
+def restage(superseded: DataFrame, rows: DataFrame, purpose: str) -> DataFrame:
+    """Stage the next pass of an iteration, then free the table of the pass before."""
+    staged = stage(rows, purpose)
+    release(superseded)
+    return staged
