@@ -1,21 +1,25 @@
 """Turning a count back into rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ROWS_PER_CHUNK = 10_000
 
 
-def repeat_rows(rows: DataFrame, times: Column, number: str) -> DataFrame:
+def repeat_rows(rows: DataFrame, times: Column, number: str, spread_by: Sequence[str] | None = None) -> DataFrame:
     """Repeat each row ``times`` times, counting from 1 in the column ``number``.
 
-    A row is first cut into chunks, which are dealt to all cores before they are unfolded, so a huge
-    count builds no huge array and does not fall to one task.
+    A row is first cut into chunks, which are dealt out by ``spread_by``, or else by all columns, before
+    they are unfolded, so a huge count builds no huge array and does not fall to one task.
     """
     first = F.col("_first")
     chunks = rows.where(times > 0).withColumn("_first", F.explode(F.sequence(F.lit(1), times, F.lit(_ROWS_PER_CHUNK))))
+    # The count is named because adaptive execution would merge partitions that look small before they unfold.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *chunks.columns)
+        chunks.repartition(partitions, *(spread_by or rows.columns), first)
         .withColumn(number, F.explode(F.sequence(first, F.least(first + _ROWS_PER_CHUNK - 1, times))))
         .drop("_first")
     )
