@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchtally.distributed.components import connected_components
-from watchtally.distributed.joins import lookup, salted_lookup
+from watchtally.distributed.joins import lookup
 from watchtally.llm.documents import (
     broadcast_if_small,
     document_key,
@@ -52,7 +52,7 @@ def near_duplicate_groups(
     placed = stage(placed.withColumn("component", F.coalesce("component", "fingerprint")), "components")
     keepers = placed.groupBy("component").agg(F.min("first").key.alias("keeper"))
     by_fingerprint = stage(lookup(placed, keepers, "component").select("fingerprint", "keeper"), "keepers")
-    grouped = salted_lookup(prints, by_fingerprint, "fingerprint")
+    grouped = lookup(prints, by_fingerprint, "fingerprint")
     return grouped.select("key", "key.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"), "keeper")
 
 
