@@ -32,8 +32,9 @@ def any_session(spark, request):
 def test_logged_numbers_lose_their_fraction(any_session):
     whole = {"40": 40, "+40": 40, "-5": -5, "007": 7, " 4\t": 4, str(LARGEST): LARGEST, str(~LARGEST): ~LARGEST}
     fractions = {"40.9": 40, "-1.9": -1, "40.": 40, ".5": 0, "-.5": 0, ".": 0}
-    junk = ["", " ", "+", "1e2", "40m", "4 0", "1.2.3", "1,5", "--1", "٤٠", "1٤1", "\xa040", "4\x01", str(LARGEST + 1)]
-    assert_gives(any_session, lenient_long, whole | fractions, junk)
+    junk = ["", " ", "+", "1e2", "40m", "4 0", "1.2.3", "1,5", "--1", "٤٠", "1٤1", "\xa040", "4\x85", str(LARGEST + 1)]
+    padded = {"4\x01": 4, "\x00\x7f-4.5\x1f": -4, "\x1b.5": 0}
+    assert_gives(any_session, lenient_long, whole | fractions | padded, junk)
 
 
 def test_catalog_ids_are_plain_integers(any_session):

@@ -3,10 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java patterns: \d and \s are ASCII only, and \z is the very end of the text.
+# Java patterns: \d is ASCII only, and \z is the very end of the text.
 _INTEGER = r"^[+-]?\d+\z"
-_DIGITS_THEN_FRACTION = r"^\s*[+-]?\d+(?:\.\d*)?\s*\z"
-_ONLY_A_FRACTION = r"^\s*[+-]?\.\d*\s*\z"
+_PADDING = r"[\x00-\x20\x7F]*"
+_DIGITS_THEN_FRACTION = rf"^{_PADDING}[+-]?\d+(?:\.\d*)?{_PADDING}\z"
+_ONLY_A_FRACTION = rf"^{_PADDING}[+-]?\.\d*{_PADDING}\z"
 
 
 def strict_long(text: Column) -> Column:
@@ -17,7 +18,8 @@ def strict_long(text: Column) -> Column:
 def lenient_long(text: Column) -> Column:
     """A decimal number with its fraction cut off: ``' 40.9'`` is 40 and ``'.5'`` is 0.
 
-    Exponents, units, empty text and values beyond 64 bits give null.
+    ASCII white space and control characters around it are ignored. Exponents, units, empty text and
+    values beyond 64 bits give null.
     """
     # Nearly all numbers are plain digits. The cast alone judges those, at a fraction of a pattern's cost.
     is_plain = _starts_with_digit(text) & _starts_with_digit(F.substring(text, -1, 1)) & ~text.contains(".")

@@ -3,7 +3,7 @@
 
 def number_sql(text: str) -> str:
     """A logged number with its fraction cut off."""
-    blank = r"[ \t\n\x0B\f\r]*"
+    blank = r"[\x00-\x20\x7F]*"
     return rf"""CASE
         WHEN regexp_full_match({text}, '{blank}[+-]?[0-9]+(\.[0-9]*)?{blank}')
             THEN TRY_CAST(regexp_extract({text}, '[+-]?[0-9]+') AS BIGINT)
