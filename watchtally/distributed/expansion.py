@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchtally.distributed.joins import shuffle_partitions
+
 _ROWS_PER_CHUNK = 10_000
 
 
@@ -17,7 +19,7 @@ def repeat_rows(rows: DataFrame, times: Column, number: str, spread_by: Sequence
     first = F.col("_first")
     chunks = rows.where(times > 0).withColumn("_first", F.explode(F.sequence(F.lit(1), times, F.lit(_ROWS_PER_CHUNK))))
     # The count is named because adaptive execution would merge partitions that look small before they unfold.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     return (
         chunks.repartition(partitions, *(spread_by or rows.columns), first)
         .withColumn(number, F.explode(F.sequence(first, F.least(first + _ROWS_PER_CHUNK - 1, times))))

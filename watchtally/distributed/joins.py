@@ -2,17 +2,32 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A hot key is cut into pieces this much smaller than a shuffle partition, as several may land in the same one.
-_PIECES_PER_PARTITION = 4
+# Measured as stored, compressed. That is some three million titles, which take up to 500 MB on an executor.
+CATALOG_BROADCAST_BYTES = 64 * 1024 * 1024
 
+_BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
+_MIN_SALTS = 8
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the size of ``table``, derived from its files, is within the session's broadcast limit."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """The size of ``table`` as Spark derives it from its files. No job is run."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def row_ticket(rows: DataFrame) -> Column:
+    """A number by which to deal out rows evenly, exact copies included.
+
+    Copies differ only in the task that reads them. Unlike a random number, that is the same on a retry.
+    """
+    return F.hash(*rows.columns).cast("long") + F.spark_partition_id()
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -24,41 +39,43 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     gives the join a shuffle of its own. Two lookups in a row on the same keys would share one again,
     so join such tables to each other first.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    other = table.withColumnsRenamed(renamed)
-    if fits_broadcast(table):
-        other = F.broadcast(other)
-    matches = [F.col(key).eqNullSafe(F.col(other_key)) for key, other_key in renamed.items()]
-    return rows.join(other, matches, how).drop(*renamed.values())
+    return _join(rows, table, _as_list(on), how, broadcast=estimated_bytes(table) <= _session_limit(table.sparkSession))
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """:func:`lookup` for raw rows, many of which may be exact copies. ``how`` is ``inner`` or a left join.
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", broadcast_bytes: int | None = None
+) -> DataFrame:
+    """:func:`lookup` of raw rows, read once, in a table of the catalog's size. ``how`` is ``inner`` or a left join.
 
-    Adaptive execution measures compressed bytes and so overlooks a heap of copies. If the table is too
-    large to broadcast, the rows are therefore first counted per key, in a pass of their own. A hot key's
-    rows are then dealt to several tasks, each of which gets that key's part of the table.
+    The table is broadcast if it is within ``broadcast_bytes``. That defaults to the session's limit where one has
+    been set, and otherwise to ``CATALOG_BROADCAST_BYTES``. Beyond it the rows of every key are dealt to several
+    tasks, each of which gets that key's part of the table. This needs no pass to find the hot keys, and it splits
+    the heaps of copies that adaptive execution overlooks because it measures compressed bytes.
     """
-    if rows.isStreaming or fits_broadcast(table):
-        return lookup(rows, table, on, how)
-    keys = [on] if isinstance(on, str) else list(on)
-    hot_keys, salts = F.broadcast(_hot_keys(rows, keys)), F.coalesce("_salts", F.lit(1))
-    # Copies differ only in the task that reads them. Unlike a random number, that is the same on a retry.
-    ticket = F.xxhash64(*rows.columns, F.spark_partition_id())
-    dealt = rows.join(hot_keys, keys, "left").select(*rows.columns, F.pmod(ticket, salts).alias("_salt"))
-    copied = table.join(hot_keys, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(dealt, copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    spark, keys, table_bytes = table.sparkSession, _as_list(on), estimated_bytes(table)
+    if broadcast_bytes is None:
+        broadcast_bytes = _session_limit(spark) if spark.conf.get(_BROADCAST_SETTING, None) else CATALOG_BROADCAST_BYTES
+    if table_bytes <= broadcast_bytes:
+        return _join(rows, table, keys, how, broadcast=True)
 
+    # Enough to level a key with a third of the rows, as long as the table's copies stay small beside them.
+    affordable = 0 if rows.isStreaming else estimated_bytes(rows) // (4 * max(table_bytes, 1))
+    salts = max(_MIN_SALTS, min(affordable, shuffle_partitions(spark) // 3))
+    dealt = rows.withColumn("_salt", F.pmod(row_ticket(rows), F.lit(salts)).cast("int"))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return _join(dealt, copied.hint("merge"), [*keys, "_salt"], how, broadcast=False).drop("_salt")
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with more rows than one piece holds, and their ``_salts``.
 
-    There are fewer such keys than pieces, whatever the data, so they are safe to collect and broadcast.
-    """
-    spark = rows.sparkSession
-    pieces = _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(*keys).count()
-    salts = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * pieces)
-    hot_keys = counts.select(*keys, salts.alias("_salts")).where(F.col("_salts") > 1)
-    return spark.createDataFrame(hot_keys.toArrow(), hot_keys.schema)
+def _session_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _as_list(keys: str | Sequence[str]) -> list[str]:
+    return [keys] if isinstance(keys, str) else list(keys)
+
+
+def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, broadcast: bool) -> DataFrame:
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    other = table.withColumnsRenamed(renamed)
+    matches = [F.col(key).eqNullSafe(F.col(other_key)) for key, other_key in renamed.items()]
+    return rows.join(F.broadcast(other) if broadcast else other, matches, how).drop(*renamed.values())

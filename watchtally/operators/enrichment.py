@@ -13,30 +13,40 @@ from watchtally.sources.workspace import stage
 TITLE_ATTRIBUTES = ("title", "genres", "year", "country")
 
 
-def enrich_plays(plays: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per pair of a play and a cleaned catalog row with its id.
+def enrich_plays(plays: DataFrame, catalog: DataFrame, *keep: str, broadcast_bytes: int | None = None) -> DataFrame:
+    """One row per pair of a play and a cleaned catalog row with its id, with the play's ``keep`` columns.
 
-    A play of an unlisted title vanishes, and an id that is listed twice doubles its plays.
+    A play of an unlisted title vanishes, and an id that is listed twice doubles its plays. The plays are not
+    shuffled if the catalog is within ``broadcast_bytes``; see :func:`salted_lookup`.
     """
     attributes = titles(catalog).select("movie_id", *TITLE_ATTRIBUTES)
-    return salted_lookup(plays, attributes, "movie_id").select(ENRICHED_PLAYS.names)
+    joined = salted_lookup(plays, attributes, "movie_id", broadcast_bytes=broadcast_bytes)
+    return joined.select(*ENRICHED_PLAYS.names, *keep)
 
 
-def listed_plays(plays: DataFrame, catalog: DataFrame) -> DataFrame:
+def listed_plays(plays: DataFrame, catalog: DataFrame, broadcast_bytes: int | None = None) -> DataFrame:
     """The plays that enrichment keeps, each once, with the number of ``copies`` it would make."""
-    return salted_lookup(plays, listings(catalog), "movie_id").withColumnRenamed("listings", "copies")
+    joined = salted_lookup(plays, listings(catalog), "movie_id", broadcast_bytes=broadcast_bytes)
+    return joined.withColumnRenamed("listings", "copies")
 
 
 def enrich_plays_as_of(plays: DataFrame, history: DataFrame) -> DataFrame:
-    """Enrich each validly timed play with the cleaned record, price included, in force at its start.
+    """Enrich each validly timed play with the cleaned record, price included, in force at its start."""
+    versions = titles(history).select("movie_id", *TITLE_ATTRIBUTES, "subscription_price", "valid_from", "valid_to")
+    timed = timed_plays(plays).select(*PLAYS.names, "start_s")
+    return join_periods(timed, versions, time_at(F.col("start_s"))).select(*ENRICHED_PLAYS.names, "subscription_price")
+
+
+def join_periods(rows: DataFrame, periods: DataFrame, time: Column) -> DataFrame:
+    """Pair each row with the periods of its ``movie_id`` that hold its ``time``.
 
-    Joining on the id alone would compare every play of a hit with all of its many versions. Each
-    title's timeline is therefore cut into as many equal cells as it has changes, and a play meets
-    only the versions that reach into its cell. All versions together take about two rows each.
+    A period runs from ``valid_from`` up to ``valid_to``, without end where either is null. Joining on the id
+    alone would compare every play of a hit with all of its many periods. Each title's timeline is therefore
+    cut into as many equal cells as it has changes, and a row meets only the periods that reach into its
+    cell. All periods together take about two rows each.
     """
-    versions = titles(history).select("movie_id", *TITLE_ATTRIBUTES, "subscription_price", "valid_from", "valid_to")
     from_s, to_s = epoch_seconds(F.col("valid_from")), epoch_seconds(F.col("valid_to"))
-    timelines = versions.groupBy("movie_id").agg(
+    timelines = periods.groupBy("movie_id").agg(
         F.min(F.least(from_s, to_s)).alias("first_change_s"),
         F.max(F.greatest(from_s, to_s)).alias("last_change_s"),
         F.count("valid_from").alias("last_cell"),
@@ -45,17 +55,14 @@ def enrich_plays_as_of(plays: DataFrame, history: DataFrame) -> DataFrame:
         F.when(from_s.isNull(), 0).otherwise(_cell(from_s)),
         F.when(to_s.isNull(), F.col("last_cell")).otherwise(_cell(to_s)),
     )
-    placed_versions = lookup(versions, timelines, "movie_id").select(*versions.columns, F.explode(cells).alias("cell"))
-    timed = timed_plays(plays).select(*PLAYS.names, "start_s")
-    cell = _cell(F.col("start_s")).alias("cell")
-    placed_plays = salted_lookup(timed, timelines, "movie_id").select(*timed.columns, cell)
-
-    start = time_at(F.col("start_s"))
+    placed_periods = lookup(periods, timelines, "movie_id").select(*periods.columns, F.explode(cells).alias("cell"))
+    cell = _cell(epoch_seconds(time)).alias("cell")
+    placed_rows = salted_lookup(rows, timelines, "movie_id").select(*rows.columns, cell)
     return (
-        salted_lookup(placed_plays, stage(placed_versions, "version-cells"), ["movie_id", "cell"])
-        .where(F.col("valid_from").isNull() | (F.col("valid_from") <= start))
-        .where(F.col("valid_to").isNull() | (start < F.col("valid_to")))
-        .select(*ENRICHED_PLAYS.names, "subscription_price")
+        salted_lookup(placed_rows, stage(placed_periods, "period-cells"), ["movie_id", "cell"])
+        .where(F.col("valid_from").isNull() | (F.col("valid_from") <= time))
+        .where(F.col("valid_to").isNull() | (time < F.col("valid_to")))
+        .drop("cell")
     )
 
 
