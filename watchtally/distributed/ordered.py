@@ -1,7 +1,7 @@
 """Window functions over sequences that may be too long for one task.
 
 A window partitioned by user would sort a shared guest account, with a large part of all plays, in a
-single task. Here each key's sequence is cut into *stretches*, such as ten minutes, that are sorted
+single task. Here each key's sequence is cut into *stretches*, such as days, that are sorted
 independently; only a row or two per stretch is needed to connect them. The ``stretch`` expression
 must never be null and never decrease along the order. It affects the spread of work, not the result.
 """
@@ -27,11 +27,11 @@ def with_neighbours(
     """Add ``previous_<name>`` and ``next_<name>``: the named columns of the adjacent rows of the same key.
 
     They are null at the ends of a key's sequence. No two rows of a key may be equal in ``order``.
+    The rows are shuffled once, by key and stretch. Only the first and last of each stretch travel on.
     """
     is_first, is_last = F.col("_is_first"), F.col("_is_last")
     within = Window.partitionBy(key, "_stretch").orderBy(*order)
-    # The second window gathers the first and last rows of a key's stretches and leaves the rest spread.
-    across = Window.partitionBy(key, "_interior_of").orderBy(*order)
+    across = Window.partitionBy(key).orderBy(*order)
     wanted = {f"previous_{name}": (F.lag(name), is_first) for name in previous}
     wanted |= {f"next_{name}": (F.lead(name), is_last) for name in following}
 
@@ -42,13 +42,9 @@ def with_neighbours(
         name: F.when(is_at_edge, neighbour.over(across)).otherwise(F.col(name))
         for name, (neighbour, is_at_edge) in wanted.items()
     }
-    return (
-        rows.withColumn("_stretch", stretch)
-        .withColumns(inside)
-        .withColumn("_interior_of", F.when(~is_first & ~is_last, F.col("_stretch")))
-        .withColumns(connected)
-        .select(*rows.columns, *wanted)
-    )
+    stretches = rows.withColumn("_stretch", stretch).withColumns(inside)
+    seams = stretches.where(is_first | is_last).withColumns(connected)
+    return stretches.where(~is_first & ~is_last).union(seams).select(*rows.columns, *wanted)
 
 
 def with_running_totals(

@@ -38,9 +38,9 @@ def pause_minutes(end_s: Column, next_start_s: Column) -> Column:
     return F.try_subtract(next_start_s, end_s) / MINUTE_S
 
 
-def _ten_minute_stretch() -> Column:
-    """The ten minutes in which a play starts. Cut from the text, they follow the order of invalid times too."""
-    return F.substring("played_at", 1, len("yyyy-MM-dd HH:m"))
+def _day_stretch() -> Column:
+    """The day on which a play starts. Cut from the text, it follows the order of invalid times too."""
+    return F.substring("played_at", 1, len("yyyy-MM-dd"))
 
 
 def ten_day_stretch() -> Column:
@@ -62,7 +62,7 @@ def play_gaps(plays: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES) -> DataF
     firsts = distinct.where(F.col("copies") > 0)
     repeats = repeat_rows(distinct, F.col("copies") - 1, "repeat").withColumn("prev_end_s", F.col("end_s"))
     return (
-        with_neighbours(firsts, "user_id", _PLAY_ORDER, _ten_minute_stretch(), previous=["end_s"])
+        with_neighbours(firsts, "user_id", _PLAY_ORDER, _day_stretch(), previous=["end_s"])
         .withColumnRenamed("previous_end_s", "prev_end_s")
         .unionByName(repeats, allowMissingColumns=True)
         .withColumn("gap_minutes", pause_minutes(F.col("prev_end_s"), F.col("start_s")))
