@@ -11,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows, settings
+from watchtally.distributed import linear_system as solver
 from watchtally.distributed.components import connected_components
 from watchtally.distributed.expansion import repeat_rows
 from watchtally.distributed.joins import lookup, salted_lookup
@@ -100,6 +101,17 @@ def test_a_slowly_converging_system_is_solved_to_its_tolerance(spark):
     assert solution == pytest.approx(np.linalg.solve(np.eye(30) - weights, constants), rel=1e-6)
 
 
+def test_a_long_chain_is_solved_in_logarithmically_many_passes(spark, monkeypatch):
+    passes, without_loops = [], solver._without_loops
+    monkeypatch.setattr(solver, "_without_loops", lambda system: passes.append(1) or without_loops(system))
+    nodes = spark.range(10_000).toDF("node")
+    onward = nodes.where("node < 9999").selectExpr("node", "node + 1 AS source", "0.5D AS weight")
+    terms = onward.union(nodes.selectExpr("node", "node", "0.5D"))
+    solution = solve_linear_system(nodes.withColumn("value", F.lit(1.0)), terms, max_passes=2, has_long_chains=True)
+    assert rows(solution) == [(node, 2.0 * (10_000 - node)) for node in range(10_000)]
+    assert len(passes) <= 15
+
+
 def test_values_that_do_not_settle_are_an_error(spark):
     with pytest.raises(RuntimeError, match="not settled"):
         solve_linear_system(*linear_system(spark, 1 - np.eye(2), [1.0, 1.0]), max_passes=1)

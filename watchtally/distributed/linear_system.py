@@ -1,20 +1,25 @@
 """Values that are defined through each other along the edges of a graph, such as PageRank."""
 
 from collections.abc import Sequence
+from itertools import count, islice
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchtally.distributed.joins import lookup
-from watchtally.sources.workspace import stage
+from watchtally.sources.workspace import release, restage, stage
 
 _STEPS_PER_PASS = 8
 _REMEMBERED_PASSES = 4
 
 
 def solve_linear_system(
-    constants: DataFrame, terms: DataFrame, tolerance: float = 1e-7, max_passes: int = 1_000
+    constants: DataFrame,
+    terms: DataFrame,
+    tolerance: float = 1e-7,
+    max_passes: int | None = None,
+    has_long_chains: bool = False,
 ) -> DataFrame:
     """Solve ``value[node] = constant[node] + sum(weight * value[source])`` for all nodes together.
 
@@ -22,19 +27,28 @@ def solve_linear_system(
     Nothing may be negative, and repeated substitution must converge. Each pass substitutes several
     times and is stored; the next starts from a blend of the latest ones (Anderson acceleration), which
     skips most of the slow geometric tail. It ends when a pass moves no value by more than ``tolerance``
-    of itself, and raises rather than return values that have not settled.
+    of itself. With ``max_passes`` it raises rather than return values that have not settled by then.
+
+    A value travels one edge per substitution. Where it can do so undamped, say that the system
+    ``has_long_chains``; they are then contracted first, in passes that grow with the logarithm of their length.
     """
     system = stage(_with_constants_as_terms(constants, terms), "linear-system")
+    if has_long_chains:
+        system = _contract_chains(system)
     no_passes = F.array().cast("array<double>")
     state = system.where(F.col("source").isNull()).select(
         "node", F.col("weight").alias("guess"), no_passes.alias("results"), no_passes.alias("moves")
     )
-    for passes in range(1, max_passes + 1):
+    superseded = []
+    for passes in islice(count(1), max_passes):
         state = stage(_run_pass(system, state), "solution")
+        release(*superseded)
+        superseded = [state]
         results = [F.col("results")[age] for age in range(min(passes, _REMEMBERED_PASSES))]
         moves = [F.try_divide(F.col("moves")[age], results[0]) for age in range(len(results))]
         largest_move, shares = _assess(state, moves)
         if largest_move <= tolerance:
+            release(system)
             return state.dropna(subset="node").select("node", results[0].alias("value"))
         blend = sum(result * share for result, share in zip(results, shares))
         state = state.withColumn("guess", F.greatest(blend, F.lit(0.0)))
@@ -52,6 +66,34 @@ def _with_constants_as_terms(constants: DataFrame, terms: DataFrame) -> DataFram
     )
 
 
+def _contract_chains(system: DataFrame) -> DataFrame:
+    """An equivalent system, no larger, in which nothing hangs on a chain of nodes that have one source each.
+
+    Such a node's equation is substituted wherever the node is a source, in its own chain too, which doubles the
+    reach of each pass (pointer jumping). A ring never ends, so the passes stop once they span all nodes.
+    """
+    is_edge = F.col("source").isNotNull() & (F.col("source") != F.col("node"))
+    for _ in range(system.count().bit_length()):
+        system = restage(system, _without_loops(system), "linear-system")
+        links = system.where(is_edge).groupBy("node").count().where(F.col("count") == 1)
+        rules = lookup(system, links, "node", "left_semi")
+        if lookup(rules, links.withColumnRenamed("node", "source"), "source", "left_semi").isEmpty():
+            break
+        expanded = lookup(system, rules.toDF("source", "onward", "factor"), "source", "left")
+        source = F.when(F.col("factor").isNull(), F.col("source")).otherwise(F.col("onward"))
+        weight = F.sum(F.col("weight") * F.coalesce("factor", F.lit(1.0))).alias("weight")
+        system = restage(system, expanded.groupBy("node", source.alias("source")).agg(weight), "linear-system")
+    return system
+
+
+def _without_loops(system: DataFrame) -> DataFrame:
+    """Solve each equation for its own node where that is also one of its sources."""
+    is_loop = F.coalesce((F.col("source") == F.col("node")) & (F.col("weight") < 1), F.lit(False))
+    loops = system.where(is_loop).select("node", F.col("weight").alias("loop"))
+    weight = F.col("weight") / (1 - F.coalesce("loop", F.lit(0.0)))
+    return lookup(system.where(~is_loop), loops, "node", "left").select("node", "source", weight.alias("weight"))
+
+
 def _run_pass(system: DataFrame, state: DataFrame) -> DataFrame:
     """Substitute from the ``guess`` on, and put the result and how far it moved in front of the earlier ones."""
     substituted = F.sum(F.col("weight") * F.col("value")).alias("value")
