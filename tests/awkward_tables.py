@@ -135,7 +135,7 @@ def _extremes(rng):
 
 
 def write_awkward_tables(folder, seed, size=50, with_extremes=False):
-    """Write all five tables into ``folder`` and return its path; with ``size=0`` they are empty."""
+    """Write all six tables into ``folder`` and return its path; with ``size=0`` they are empty."""
     rng = random.Random(seed)
     tables = {
         "playback_logs": list(_logs(rng, 12 * size)),
@@ -143,6 +143,7 @@ def write_awkward_tables(folder, seed, size=50, with_extremes=False):
         "movie_catalog": [record for _ in range(size * 3 // 4) for record in [_record(rng)] * rng.choice([1, 1, 2])],
         "catalog_csv": list(_catalog_lines(rng, size // 2)),
         "catalog_changes": list(_changes(rng, size * 3 // 4)),
+        "erasure_requests": [(user, datetime(2026, 1, 1)) for user in (2, 2, 7, None, 404, 2**63 - 1)[:size]],
     }
     extremes = _extremes(rng) if with_extremes else {}
     for name, records in tables.items():

@@ -1,6 +1,7 @@
 """The properties of the query plans on which large inputs depend."""
 
 import re
+import shutil
 from datetime import date
 
 import pytest
@@ -12,6 +13,7 @@ from watchtally.distributed.joins import lookup
 from watchtally.jobs.deliveries import delivery
 from watchtally.operators.binge import start_moments, summarise_stretches
 from watchtally.operators.binge_paths import sequenced_plays
+from watchtally.plans import catalog as catalog_reports
 from watchtally.plans import core, estimates, viewing
 from watchtally.plans.inputs import Inputs
 from watchtally.schemas import PLAYS, RAW_CATALOG
@@ -96,6 +98,36 @@ def test_a_large_catalog_is_shuffled_and_its_hot_title_is_split(like_a_cluster,
         assert largest_share(enriched) < 0.15
 
 
+@pytest.mark.parametrize("report", [core.enrich_plays, core.top_binge_watchers, catalog_reports.enrich_plays_as_of])
+def test_the_logs_are_scanned_once_when_the_catalog_is_not_broadcast(spark, awkward_dir, tmp_path, report):
+    shutil.copytree(awkward_dir, tmp_path / "tables")
+    (tmp_path / "tables" / "playback_logs.parquet").write_text("Made up for the test: planning must not read this.")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(report(spark, str(tmp_path / "tables")))
+    assert plan.count("ReadSchema: struct<value:string>") == 1 and "_salt" in plan and "Broadcast" not in plan
+
+
+def test_the_broadcast_budget_is_checked_against_the_catalog(spark, sample_dir):
+    plays = Inputs(spark, sample_dir).plays
+    texts = [F.col("id").cast("string").alias(name) for name in RAW_CATALOG.names[1:]]
+    large, huge = (clean_catalog(spark.range(n_titles).select("id", *texts)) for n_titles in (10**6, 10**7))
+    assert "BroadcastHashJoin" in plan_of(enrich_plays(plays, large))
+    assert "BroadcastHashJoin" not in plan_of(enrich_plays(plays, large, broadcast_bytes=10**6))
+    assert "BroadcastHashJoin" not in plan_of(enrich_plays(plays, huge))
+
+
+def test_only_the_ends_of_a_day_pass_a_second_window(spark, sample_dir):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = plan_of(sequenced_plays(Inputs(spark, sample_dir).archive))
+    assert plan.count("- Exchange") == 3 and plan.count("ReusedExchange") == 1
+    assert re.search(r"Exchange hashpartitioning\(user_id#\d+L, \d+\).*\n(.*Project.*\n)?.*Filter \(_is_first", plan)
+
+
+def test_a_folder_of_copies_is_split_by_rows_however_well_it_compresses(like_a_cluster):
+    with settings(like_a_cluster, {"spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "false"}):
+        assert largest_share(group_by_folder(skewed_plays(like_a_cluster, *PLAYS.names), ["movie_id"])) < 0.15
+
+
 def test_a_lookup_that_feeds_an_aggregation_is_still_split(like_a_cluster):
     table = like_a_cluster.range(2_000).select(F.col("id").alias("movie_id"), F.col("id").alias("weight"))
     joined = lookup(skewed_plays(like_a_cluster, "movie_id"), table, "movie_id")

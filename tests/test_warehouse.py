@@ -1,8 +1,10 @@
 """Writing, reading and maintaining the partitioned warehouse."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,16 +20,18 @@ from tests.support import (
     rows,
     settings,
 )
-from watchtally import enrich_plays, read_partition, read_warehouse, write_warehouse
+from watchtally import enrich_plays, parse_plays, read_partition, read_warehouse, write_warehouse
+from watchtally.jobs.archive import PlayArchive
 from watchtally.jobs.audit import audit_warehouse
 from watchtally.jobs.compaction import compact_warehouse, file_inventory
 from watchtally.jobs.deliveries import load_delivery, read_loads
+from watchtally.jobs.erasure import erase_viewers
 from watchtally.jobs.restatement import restate_warehouse
 from watchtally.schemas import ENRICHED_PLAYS
-from watchtally.sources.warehouse import append_to_warehouse, as_stored
+from watchtally.sources.warehouse import append_files, as_stored
 
 NOON = "2026-01-10 12:00:00"
-JANUARY, FEBRUARY = date(2026, 1, 1), date(2026, 2, 1)
+JANUARY, FEBRUARY, MARCH = (date(2026, month, 1) for month in (1, 2, 3))
 
 
 def one_row_per(spark, partitions):
@@ -66,6 +70,18 @@ def test_a_missing_partition_column_is_refused_before_the_output_is_touched(spar
     assert rows(read_warehouse(spark, folder)) == rows(stored)
 
 
+@pytest.mark.parametrize("year", ["9" * 251, "é" * 126, "/" * 84, "20\x0025"], ids=["long", "wide", "escaped", "nul"])
+def test_a_value_that_cannot_name_a_folder_is_refused_before_the_output_is_touched(spark, folder, year):
+    stored = one_row_per(spark, [("9" * 250, "ES")])
+    write_warehouse(stored, folder)
+    with pytest.raises(ValueError, match="'country': 'FR'} cannot be named"):
+        write_warehouse(one_row_per(spark, [("2025", "ES"), (year, "FR")]), folder)
+    lines = delivered_frame(spark, [(play_line(NOON, 1, 1, 10), NOON)])
+    with pytest.raises(ValueError, match="cannot be named"):
+        load_delivery(lines, catalog_frame(spark, [title(1, year, "FR")]), JANUARY, folder)
+    assert rows(read_warehouse(spark, folder)) == rows(stored)
+
+
 def test_one_partition_is_read_without_opening_the_others(spark, folder):
     write_warehouse(one_row_per(spark, [("2025", "ES"), ("2025", "es"), ("2024", "ES")]), folder)
     for name in data_files(folder):
@@ -86,13 +102,29 @@ def test_a_load_can_be_retried_after_a_crash_and_after_a_catalog_edit(spark, fol
     load_delivery(lines, catalog, JANUARY, folder)
     january_files = data_files(folder)
     load_delivery(lines.where(F.col("value").contains("Movie_1")).distinct(), catalog, FEBRUARY, folder)
+    assert january_files < data_files(folder)
     for _ in range(2):
         load_delivery(lines, catalog, FEBRUARY, folder)
         assert stored() == [(JANUARY, 1, "2024"), (FEBRUARY, 1, "2024"), (FEBRUARY, 1, "2024"), (FEBRUARY, 2, "2025")]
 
+    complete_files = data_files(folder)
+    load_delivery(lines, catalog, JANUARY, folder)
+    assert data_files(folder) == complete_files
+
     load_delivery(lines, catalog_frame(spark, [title(2, "1999", "FR")]), FEBRUARY, folder)
     assert stored() == [(JANUARY, 1, "2024"), (FEBRUARY, 2, "1999")]
-    assert january_files <= data_files(folder)
+
+
+def test_what_a_killed_load_left_behind_does_not_come_back_with_the_next(spark, folder):
+    lines = delivered_frame(spark, [(play_line(NOON, 1, 1, 10), time) for time in ("2026-01-10", "2026-02-10")])
+    catalog = catalog_frame(spark, [title(1, "2024", "ES")])
+    load_delivery(lines, catalog, JANUARY, folder)
+    shutil.copytree(Path(folder, "year=2024"), Path(folder, "_temporary/0/task_1_0001_m_000000/year=2024"))
+    for file in Path(folder, "_temporary").rglob("part-*"):
+        file.rename(file.with_name("part-unfinished.parquet"))
+    load_delivery(lines, catalog, JANUARY, folder)
+    load_delivery(lines, catalog, FEBRUARY, folder)
+    assert rows(read_loads(spark, folder).select("load_month")) == [(JANUARY,), (FEBRUARY,)]
 
 
 def test_restating_equals_a_fresh_build_and_spares_other_partitions(spark, folder):
@@ -113,11 +145,44 @@ def test_restating_equals_a_fresh_build_and_spares_other_partitions(spark, folde
     assert len(list(Path(folder).glob("year=*/country=*"))) == 4
 
 
-def test_a_warehouse_of_separate_loads_is_not_restated(spark, folder):
-    catalog = catalog_frame(spark, [title(1, "2024", "ES")])
-    load_delivery(delivered_frame(spark, [(play_line(NOON, 1, 1, 10), NOON)]), catalog, JANUARY, folder)
-    with pytest.raises(ValueError, match="load the deliveries again"):
-        restate_warehouse(plays_frame(spark, []), catalog, changes_frame(spark, [(1, 1, 1)]), folder)
+def test_every_job_works_on_what_the_others_left(spark, folder):
+    arrivals = [(user, movie, month) for user in (1, 2) for movie in (1, 2, 3) for month in (JANUARY, FEBRUARY, MARCH)]
+    lines = delivered_frame(spark, [(play_line(NOON, user, movie, 10), str(month)) for user, movie, month in arrivals])
+    plays, catalog = parse_plays(lines, "received_at"), catalog_frame(spark, [title(1, "2024", "ES"), title(2, "", "")])
+    edits = [title(2, "2025", "US"), title(3, "2024", "ES")]
+    edited = catalog_frame(spark, [title(1, "2024", "ES"), *edits])
+
+    load_delivery(lines, catalog, JANUARY, folder)
+    load_delivery(lines, catalog, FEBRUARY, folder)
+    assert rows(compact_warehouse(spark, folder).select("files_before", "files_after")) == [(2, 1), (2, 1)]
+    load_delivery(lines, catalog, JANUARY, folder)
+    erase_viewers(frame(spark, [(2,)], "user_id LONG"), folder)
+    restate_warehouse(plays, edited, changes_frame(spark, [(1, 1, *edit) for edit in edits]), folder)
+    load_delivery(lines, edited, FEBRUARY, folder)
+
+    expected = [(1, movie, month) for movie in (1, 2, 3) for month in (JANUARY, FEBRUARY)]
+    assert rows(read_loads(spark, folder).select("user_id", "movie_id", "load_month")) == expected
+    assert rows(audit_warehouse(plays, edited, folder).select("status")) == [("ok",), ("ok",)]
+
+
+def test_erasure_leaves_no_play_in_any_file_and_spares_other_partitions(spark, folder):
+    plays = plays_frame(spark, [(1, 1, 10, NOON), (1, 2, 10, "2025-12"), (7, 2, 10, NOON), (7, 3, 10, "garbled")])
+    catalog = catalog_frame(spark, [title(1, "2020", "ES"), title(2, "2021", "ES"), title(3, "2022", None)])
+    warehouse, archive = f"{folder}/warehouse", PlayArchive(spark, f"{folder}/archive")
+    write_warehouse(enrich_plays(plays, catalog), warehouse)
+    archive.initialise(plays)
+    spared = {name for name in data_files(folder) if "year=2020" in name or "2025-12" in name}
+
+    requests = frame(spark, [(7,), (7,), (None,), (404,)], "user_id LONG")
+    assert erase_viewers(requests, warehouse) == {("2021", "ES"), ("2022", None)}
+    assert erase_viewers(requests, warehouse) == set()
+    archive.erase(requests)
+    archive.merge(delivered_frame(spark, [(play_line(NOON, 7, 1, 10), NOON)]))
+
+    files = [pq.ParquetFile(Path(folder, name)).read() for name in data_files(folder)]
+    assert [play["user_id"] for file in files for play in file.to_pylist() if "movie_id" in play] == [1] * 4
+    assert len(spared) == 2 and spared <= data_files(folder)
+    assert not list(Path(warehouse).glob("year=2022/*")) and not Path(archive.path, "play_month=undated").exists()
 
 
 def test_an_audit_names_what_is_wrong_with_each_partition(spark, folder):
@@ -137,7 +202,8 @@ def test_compaction_merges_small_files_splits_large_ones_and_keeps_every_row(spa
     def append(n_rows, year, country):
         noise = F.xxhash64(F.lit(len(data_files(folder))), "id")
         texts = (F.lit(text).cast("string") for text in (NOON, "a", "Drama", year, country))
-        append_to_warehouse(spark.range(n_rows).select(noise, noise, noise, *texts).toDF(*ENRICHED_PLAYS.names), folder)
+        added = spark.range(n_rows, numPartitions=1).select(noise, noise, noise, *texts)
+        append_files(added.toDF(*ENRICHED_PLAYS.names), folder)
 
     for n_rows, year, country in [(3, "small", None), (800, "many", "ES"), (800, "many", "ES")] * 4:
         append(n_rows, year, country)
@@ -154,3 +220,10 @@ def test_compaction_merges_small_files_splits_large_ones_and_keeps_every_row(spa
     for partition in file_inventory(spark, folder).where("year IN ('many', 'huge')").collect():
         assert 1 < partition.files <= 2 * partition.bytes / target + 1
         assert partition.largest <= 2 * target
+
+
+def test_a_compaction_that_cannot_finish_says_so(spark, folder):
+    write_warehouse(one_row_per(spark, [("2025", "ES")]), folder)
+    with pytest.raises(RuntimeError, match="'year': '2025'"):
+        compact_warehouse(spark, folder, target_bytes=400)
+    assert partitions(read_warehouse(spark, folder)) == [("2025", "ES")]

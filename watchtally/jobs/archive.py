@@ -4,11 +4,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from watchtally.jobs.erasure import erase_viewers
+from watchtally.jobs.ledger import Ledger
 from watchtally.operators.plays import PLAY_COLUMNS, parse_plays
 from watchtally.sources import storage
-from watchtally.sources.warehouse import group_by_folder, overwrite_partitions
-from watchtally.sources.workspace import stage
+from watchtally.sources.warehouse import overwrite_partitions, write_warehouse
+from watchtally.sources.workspace import release, stage
 
 _KEY = ("played_at", "user_id", "movie_id")
 _PARTITIONS = ("play_month",)
@@ -33,9 +36,17 @@ class PlayArchive:
             F.lit("inserted").alias("outcome"),
             _month_folder().alias("play_month"),
         )
-        overwrite_partitions(group_by_folder(rows, _PARTITIONS), self.path, _PARTITIONS)
+        overwrite_partitions(rows.hint("rebalance", *_PARTITIONS), self.path, _PARTITIONS)
         storage.touch(self.spark, self._marker)
 
+    def store_as_given(self, plays: DataFrame) -> None:
+        """Replace the folder with ``plays`` unchanged, repeats included. They can be read and erased, not merged."""
+        write_warehouse(plays.withColumn("play_month", _month_folder()), self.path, _PARTITIONS)
+
+    def erase(self, requests: DataFrame) -> None:
+        """Remove the plays of closed accounts, for good; see :func:`erase_viewers`."""
+        erase_viewers(requests, self.path, StructType.fromDDL(_SCHEMA), _PARTITIONS)
+
     def merge(self, lines: DataFrame) -> DataFrame:
         """Upsert the plays in ``lines``, and return the whole history with this merge's ``outcome`` per play.
 
@@ -45,7 +56,8 @@ class PlayArchive:
         if not storage.exists(self.spark, self._marker):
             raise ValueError(f"{self.path} holds no initialised play history")
         report = F.struct("received_at", "duration_minutes")
-        latest = parse_plays(lines, "received_at").groupBy(*_KEY).agg(F.max(report).alias("new"))
+        plays = Ledger(self.spark, self.path).without_erased(parse_plays(lines, "received_at"))
+        latest = plays.groupBy(*_KEY).agg(F.max(report).alias("new"))
         reports = stage(latest, "reports")
         months = [month for (month,) in reports.select(_month_folder()).distinct().collect()]
         is_touched = F.col("play_month").isin(months)
@@ -64,7 +76,8 @@ class PlayArchive:
             .select(*_KEY, winner.alias("winner"), outcome.alias("outcome"))
             .select(*_KEY, "winner.*", "outcome", _month_folder().alias("play_month"))
         )
-        overwrite_partitions(group_by_folder(merged, _PARTITIONS), self.path, _PARTITIONS)
+        overwrite_partitions(merged.hint("rebalance", *_PARTITIONS), self.path, _PARTITIONS)
+        release(reports)
         this_outcome = F.when(is_touched, F.col("outcome")).otherwise("unchanged")
         return self._stored().select(*PLAY_COLUMNS, this_outcome.alias("outcome"))
 

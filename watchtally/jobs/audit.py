@@ -4,18 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchtally.functions.numbers import widen
+from watchtally.jobs.ledger import Ledger
 from watchtally.operators.enrichment import enrich_plays
 from watchtally.schemas import ENRICHED_PLAYS
 from watchtally.sources.warehouse import PARTITION_COLUMNS, as_stored, read_warehouse
 
 
 def audit_warehouse(plays: DataFrame, catalog: DataFrame, path: str) -> DataFrame:
+    """Compare the warehouse with a fresh build from the plays that belong in it; see :func:`compare_partitions`."""
+    spark = plays.sparkSession
+    expected = enrich_plays(Ledger(spark, path).expected_plays(plays), catalog)
+    return compare_partitions(read_warehouse(spark, path), as_stored(expected))
+
+
+def compare_partitions(stored: DataFrame, expected: DataFrame) -> DataFrame:
     """Each partition's ``stored_rows``, ``expected_rows`` and ``status``: ok, missing, surplus or differs.
 
     No row is shuffled. Stored rows add their 64-bit hash to the partition's balance and expected rows
     subtract theirs, so equal contents cancel out whatever their order or files, and repeats count.
     """
-    expected, stored = as_stored(enrich_plays(plays, catalog)), read_warehouse(plays.sparkSession, path)
     # The hash skips nulls, so it is also told where they are.
     row_hash = F.xxhash64(*ENRICHED_PLAYS.names, *(F.isnull(name) for name in ENRICHED_PLAYS.names))
     stored_hashes, expected_hashes = (

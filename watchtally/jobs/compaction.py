@@ -1,18 +1,18 @@
-"""Merging the small files that repeated appends leave in the warehouse."""
+"""Merging the small files that repeated loads leave in the warehouse."""
+
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchtally.distributed.joins import lookup
+from watchtally.schemas import STORED_PLAYS
 from watchtally.sources import warehouse
 from watchtally.sources.warehouse import PARTITION_COLUMNS
 from watchtally.sources.workspace import stage
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-# Merged rows compress differently, so a partition can miss its target and need another pass.
-_MAX_PASSES = 4
-
 _LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY, year STRING, country STRING"
 
 
@@ -30,13 +30,21 @@ def compact_warehouse(spark: SparkSession, path: str, target_bytes: int = TARGET
     A partition under the target ends as one file. A larger one ends with at most one file per started
     half target and none above twice the target. Partitions that already comply are not touched.
     Returns each partition's rows and minutes as read back, with ``files_before`` and ``files_after``.
+
+    Merged rows compress differently, so a partition can miss its target and need another pass. Passes go on
+    while they make progress; ``RuntimeError`` is raised if that ends with a partition still fragmented.
     """
     before = inventory = stage(file_inventory(spark, path), "inventory")
-    for _ in range(_MAX_PASSES):
+    earlier_faults = (math.inf,)
+    while True:
         fragmented = _fragmented(inventory, target_bytes)
-        (files_to_write,) = fragmented.agg(F.sum("wanted_files")).first()
+        files_to_write, *faults = fragmented.agg(F.sum("wanted_files"), F.count("*"), F.sum("excess")).first()
         if not files_to_write:
             break
+        if tuple(faults) >= earlier_faults:
+            example = fragmented.select(*PARTITION_COLUMNS).first().asDict()
+            raise RuntimeError(f"{faults[0]} partitions, such as {example}, do not fit files of {target_bytes} bytes")
+        earlier_faults = tuple(faults)
         _rewrite(spark, path, fragmented, files_to_write)
         inventory = stage(file_inventory(spark, path), "inventory")
 
@@ -49,9 +57,9 @@ def compact_warehouse(spark: SparkSession, path: str, target_bytes: int = TARGET
 def _fragmented(inventory: DataFrame, target_bytes: int) -> DataFrame:
     size = F.col("bytes")
     allowed_files = F.when(size < target_bytes, 1).otherwise(F.ceil(2 * size / target_bytes))
-    return inventory.where((F.col("files") > allowed_files) | (F.col("largest") > 2 * target_bytes)).select(
-        *PARTITION_COLUMNS, F.ceil(size / target_bytes).alias("wanted_files")
-    )
+    excess = F.greatest(F.col("files") / allowed_files, F.col("largest") / (2 * target_bytes))
+    wanted_files = F.ceil(size / target_bytes).alias("wanted_files")
+    return inventory.where(excess > 1).select(*PARTITION_COLUMNS, wanted_files, excess.alias("excess"))
 
 
 def _rewrite(spark: SparkSession, path: str, fragmented: DataFrame, n_tasks: int) -> None:
@@ -59,7 +67,7 @@ def _rewrite(spark: SparkSession, path: str, fragmented: DataFrame, n_tasks: int
 
     A row's task follows from its position in its file, so a retried task gets the same rows.
     """
-    stored = warehouse.read_for_rewrite(spark, path)
+    stored = warehouse.read_warehouse(spark, path, STORED_PLAYS)
     chosen = stored.where(warehouse.in_partitions(warehouse.partitions_of(fragmented)))
     numbered = chosen.withColumn("ticket", F.hash("_metadata.file_path") + F.col("_metadata.row_index"))
     task = F.pmod(F.hash(*PARTITION_COLUMNS) + F.pmod("ticket", "wanted_files"), F.lit(n_tasks)).cast("int")

@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchtally.functions.numbers import narrow
+from watchtally.jobs.audit import compare_partitions
+from watchtally.jobs.ledger import Ledger
 from watchtally.operators.enrichment import enrich_plays
 from watchtally.operators.genres import genre_totals
 from watchtally.operators.plays import parse_plays, timed_plays
-from watchtally.schemas import LOADED_PLAYS
-from watchtally.sources import storage, warehouse
+from watchtally.schemas import ENRICHED_PLAYS, STORED_PLAYS
+from watchtally.sources import warehouse
 from watchtally.sources.snapshots import SnapshotTable
-
-_LOAD_PARTITIONS = (*warehouse.PARTITION_COLUMNS, "load_month")
+from watchtally.sources.workspace import release, stage
 
 _DAILY_TOTALS = """play_date DATE, genre STRING, plays BIGINT, total_minutes BIGINT,
     by_delivery ARRAY<STRUCT<delivery: DATE, plays: BIGINT, minutes: DECIMAL(38, 0)>>"""
@@ -35,26 +36,41 @@ def delivery(lines: DataFrame, month: date) -> DataFrame:
 
 
 def load_delivery(lines: DataFrame, catalog: DataFrame, month: date, path: str) -> None:
-    """Add one delivery's enriched plays to the warehouse at ``path``, keeping all other loads.
+    """Add one delivery's enriched plays to the warehouse at ``path``, as :func:`load_plays` does."""
+    load_plays(parse_plays(delivery(lines, month)), catalog, month.isoformat().removesuffix("-01"), path)
+
+
+def load_plays(plays: DataFrame, catalog: DataFrame, load_id: str, path: str) -> None:
+    """Add the enriched plays to the warehouse as the load ``load_id``, keeping all other rows.
 
-    A load owns the ``load_month=...`` subfolder of each partition and replaces it whole. Running it
-    again, after a success or a crash, therefore leaves no row twice, even if the catalog has moved
-    titles to other partitions in the meantime.
+    A new load only appends files. Run again, after a success or a crash, it compares its stored rows with
+    the right ones and rewrites just the partitions that differ. No row is then left twice, even if the
+    warehouse has been compacted or the catalog has moved titles in the meantime. Erased accounts stay out.
     """
-    spark = lines.sparkSession
-    enriched = warehouse.as_stored(enrich_plays(parse_plays(delivery(lines, month)), catalog))
-    if storage.any_match(spark, f"{path}/*/*/load_month={month}"):
-        earlier_attempt = read_loads(spark, path).where(F.col("load_month") == month)
-        for partition in warehouse.partitions_of(earlier_attempt) - warehouse.partitions_of(enriched):
-            vacated = dict(zip(_LOAD_PARTITIONS, (*partition, month)))
-            warehouse.overwrite_with_nothing(spark, path, vacated, LOADED_PLAYS)
-    rows = warehouse.group_by_folder(enriched).withColumn("load_month", F.lit(month))
-    warehouse.overwrite_partitions(rows, path, _LOAD_PARTITIONS)
+    spark, ledger = plays.sparkSession, Ledger(plays.sparkSession, path)
+    plays = stage(ledger.without_erased(plays), "plays")
+    rows = warehouse.as_stored(enrich_plays(plays, catalog)).withColumn("load_id", F.lit(load_id))
+    if ledger.has_begun(load_id):
+        warehouse.settle_appends(spark, path)
+        _repair_load(rows, warehouse.read_warehouse(spark, path, STORED_PLAYS), load_id, path)
+    else:
+        grouped = warehouse.group_by_folder(rows)
+        ledger.begin(load_id)
+        warehouse.append_files(grouped, path)
+    release(plays)
+
+
+def _repair_load(rows: DataFrame, stored: DataFrame, load_id: str, path: str) -> None:
+    is_own = F.col("load_id").eqNullSafe(load_id)
+    wrong = warehouse.partitions_of(compare_partitions(stored.where(is_own), rows).where(F.col("status") != "ok"))
+    content = stored.where(~is_own).unionByName(rows).where(warehouse.in_partitions(wrong))
+    warehouse.rewrite_partitions(content, path, wrong)
 
 
 def read_loads(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of an incrementally loaded warehouse, with their ``load_month``."""
-    return warehouse.read_warehouse(spark, path, LOADED_PLAYS)
+    """All rows of the warehouse with the ``load_month`` of their delivery, null if they came another way."""
+    load_month = F.concat("load_id", F.lit("-01")).try_cast("date").alias("load_month")
+    return warehouse.read_warehouse(spark, path, STORED_PLAYS).select(*ENRICHED_PLAYS.names, load_month)
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchtally.distributed.joins import fits_broadcast, lookup
+from watchtally.distributed.joins import lookup
 from watchtally.functions.numbers import or_zero
 from watchtally.operators.binge import MAX_GAP_MINUTES, binge_counts, top_binge_watchers
 from watchtally.operators.catalog import clean_catalog, listings
@@ -17,7 +17,7 @@ from watchtally.operators.plays import parse_plays
 from watchtally.sources import storage
 from watchtally.sources.files import read_catalog, read_logs
 from watchtally.sources.warehouse import read_warehouse, write_warehouse
-from watchtally.sources.workspace import shared_folder, stage
+from watchtally.sources.workspace import release, shared_folder, stage
 
 logger = logging.getLogger(__name__)
 
@@ -78,6 +78,7 @@ def run_stages(
     *,
     period: str | None = DEFAULT_PERIOD,
     max_gap_minutes: int = MAX_GAP_MINUTES,
+    broadcast_bytes: int | None = None,
 ) -> Stages:
     """Do everything but write the warehouse. The raw files are read and parsed exactly once.
 
@@ -86,11 +87,12 @@ def run_stages(
     lines, raw_catalog = read_logs(spark, logs_path), read_catalog(spark, catalog_path)
     plays = stage(parse_plays(lines), "plays")
     catalog = stage(clean_catalog(raw_catalog), "catalog")
+    listed = listed_plays(plays, catalog, broadcast_bytes)
     return Stages(
         plays=plays,
         catalog=catalog,
         genre_watch_time=stage(genre_watch_time(plays, catalog, period), "genre-watch-time"),
-        binge_counts=stage(binge_counts(listed_plays(plays, catalog), max_gap_minutes), "binge-counts"),
+        binge_counts=stage(binge_counts(listed, max_gap_minutes), "binge-counts"),
     )
 
 
@@ -103,17 +105,22 @@ def run_etl(
     period: str | None = DEFAULT_PERIOD,
     max_gap_minutes: int = MAX_GAP_MINUTES,
     k: int = 10,
+    broadcast_bytes: int | None = None,
 ) -> EtlResult:
     """Rank genres and binge watchers, log the size of each stage and replace the warehouse.
 
     The write comes last, so a missing input or a failing stage leaves the old warehouse as it was.
-    A run that is stopped while writing is repaired by running it again.
+    A run that is stopped while writing is repaired by running it again. The plays meet the catalog
+    without a shuffle if it is within ``broadcast_bytes``.
     """
     storage.require_apart(spark, output_path, logs_path, catalog_path, shared_folder(spark))
-    stages = run_stages(spark, logs_path, catalog_path, period=period, max_gap_minutes=max_gap_minutes)
+    stages = run_stages(
+        spark, logs_path, catalog_path, period=period, max_gap_minutes=max_gap_minutes, broadcast_bytes=broadcast_bytes
+    )
     stage_counts = dict(stages.counts().collect())
     logger.info("Rows per stage: %s", stage_counts)
-    write_warehouse(enrich_plays(stages.plays, stages.catalog), output_path)
+    write_warehouse(enrich_plays(stages.plays, stages.catalog, broadcast_bytes=broadcast_bytes), output_path)
+    release(stages.plays, stages.catalog)
     logger.info("Wrote the warehouse to %s", output_path)
     return EtlResult(
         stage_counts=stage_counts,
@@ -126,9 +133,12 @@ def run_etl(
 def build_warehouse(spark: SparkSession, logs_path: str, catalog_path: str, output_path: str) -> None:
     """Replace the warehouse from the raw files, without the rankings."""
     storage.require_apart(spark, output_path, logs_path, catalog_path, shared_folder(spark))
-    plays = parse_plays(read_logs(spark, logs_path))
-    catalog = stage(clean_catalog(read_catalog(spark, catalog_path)), "catalog")
-    if not fits_broadcast(catalog):
-        # The join will read the plays twice, and storing them costs less than parsing them again.
-        plays = stage(plays, "plays")
+    lines, raw_catalog = read_logs(spark, logs_path), read_catalog(spark, catalog_path)
+    store_enriched(parse_plays(lines), clean_catalog(raw_catalog), output_path)
+
+
+def store_enriched(plays: DataFrame, catalog: DataFrame, output_path: str) -> None:
+    """Replace the warehouse with the enriched ``plays``, which are computed once although the write reads twice."""
+    plays = stage(plays, "plays")
     write_warehouse(enrich_plays(plays, catalog), output_path)
+    release(plays)

@@ -4,32 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchtally.distributed.joins import lookup, salted_lookup
+from watchtally.jobs.ledger import Ledger
 from watchtally.operators.enrichment import enrich_plays
+from watchtally.schemas import STORED_PLAYS
 from watchtally.sources import warehouse
-from watchtally.sources.warehouse import PARTITION_COLUMNS, Partition
-from watchtally.sources.workspace import stage
+from watchtally.sources.warehouse import Partition
+from watchtally.sources.workspace import release, stage
 
 
 def restate_warehouse(plays: DataFrame, catalog: DataFrame, changes: DataFrame, path: str) -> set[Partition]:
     """Bring the warehouse to what a fresh build from ``plays`` and the edited, cleaned ``catalog`` would hold.
 
     Only partitions that hold or receive plays of an id in ``changes`` are rewritten; they are returned.
-    ``plays`` are needed because the warehouse lacks those of titles that have only now been listed.
+    ``plays`` are needed because the warehouse lacks those of titles that have only now been listed. Erased
+    accounts and deliveries that have not been loaded stay out; see :meth:`Ledger.expected_plays`.
     """
     spark = plays.sparkSession
-    changed = changes.select(F.col("id").alias("movie_id"), F.lit(True).alias("is_changed")).dropna().distinct()
-    changed_records = lookup(catalog, changed.withColumnRenamed("movie_id", "id"), "id", "left_semi")
-    fresh = stage(warehouse.as_stored(enrich_plays(plays, stage(changed_records, "records"))), "restated-plays")
-    stored = salted_lookup(warehouse.read_for_rewrite(spark, path), changed, "movie_id", "left")
+    changed = changes.select(F.col("id").alias("movie_id")).dropna().distinct()
+    records = stage(lookup(catalog, changed.withColumnRenamed("movie_id", "id"), "id", "left_semi"), "records")
+    enriched = enrich_plays(Ledger(spark, path).expected_plays(plays), records, "load_id")
+    fresh = stage(warehouse.as_stored(enriched), "restated-plays")
 
-    stays = F.col("is_changed").isNull()
-    contents = stored.select(*PARTITION_COLUMNS, stays).distinct().collect()
-    losing = {(year, country) for year, country, has_staying_rows in contents if not has_staying_rows}
-    keeping = {(year, country) for year, country, has_staying_rows in contents if has_staying_rows}
-    receiving = warehouse.partitions_of(fresh)
-
-    unchanged = stored.where(warehouse.in_partitions(losing | receiving) & stays).drop("is_changed")
-    warehouse.overwrite_partitions(warehouse.group_by_folder(unchanged.unionByName(fresh)), path)
-    for partition in losing - keeping - receiving:
-        warehouse.overwrite_with_nothing(spark, path, dict(zip(PARTITION_COLUMNS, partition)))
-    return losing | receiving
+    stored = warehouse.read_warehouse(spark, path, STORED_PLAYS)
+    concerned = warehouse.partitions_of(salted_lookup(stored, changed, "movie_id", "left_semi").unionByName(fresh))
+    unchanged = salted_lookup(stored.where(warehouse.in_partitions(concerned)), changed, "movie_id", "left_anti")
+    warehouse.rewrite_partitions(unchanged.unionByName(fresh), path, concerned)
+    release(records, fresh)
+    return concerned

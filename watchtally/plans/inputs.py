@@ -43,6 +43,16 @@ class Inputs:
         """The feed of catalog edits and withdrawals."""
         return read_table(self.spark, self.data_dir, "catalog_changes")
 
+    @property
+    def erasure_requests(self) -> DataFrame:
+        """The closed accounts whose plays must be deleted."""
+        return read_table(self.spark, self.data_dir, "erasure_requests")
+
+    @property
+    def received_plays(self) -> DataFrame:
+        """The plays in the logs, each with its line's ``received_at``."""
+        return parse_plays(self.logs, "received_at")
+
     @property
     def plays(self) -> DataFrame:
         """The plays in the logs."""

@@ -4,24 +4,28 @@ Each builds its table from the inputs in a fresh work folder, runs the job on it
 stored afterwards, so the effect of a job can be seen before it is run on the real table.
 """
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchtally.functions.numbers import exact_sum, narrow
 from watchtally.jobs.archive import PlayArchive
 from watchtally.jobs.audit import audit_warehouse
 from watchtally.jobs.compaction import compact_warehouse
-from watchtally.jobs.deliveries import DailyGenreTotals, delivery, delivery_months, load_delivery, read_loads
+from watchtally.jobs.deliveries import DailyGenreTotals, delivery_months, load_delivery, read_loads
+from watchtally.jobs.erasure import erase_viewers
+from watchtally.jobs.etl import store_enriched
 from watchtally.jobs.restatement import restate_warehouse
-from watchtally.operators.enrichment import enrich_plays
-from watchtally.operators.plays import parse_plays
 from watchtally.plans.inputs import Inputs
 from watchtally.sources import warehouse
-from watchtally.sources.workspace import work_folder
+from watchtally.sources.workspace import stage, work_folder
 
 
 def _new_warehouse(inputs: Inputs) -> str:
     path = work_folder(inputs.spark, "warehouse")
-    warehouse.write_warehouse(inputs.enriched, path)
+    store_enriched(inputs.plays, inputs.catalog, path)
     return path
 
 
@@ -39,7 +43,7 @@ def warehouse_overwrite(spark: SparkSession, data_dir: str, country: str = "ES")
     """The partitions that are left after a full warehouse is rewritten with one country's plays."""
     inputs = Inputs(spark, data_dir)
     path = _new_warehouse(inputs)
-    warehouse.write_warehouse(inputs.enriched.where(F.col("country") == country), path)
+    store_enriched(inputs.plays, inputs.catalog.where(F.col("country") == country), path)
     return warehouse.partition_totals(warehouse.read_warehouse(spark, path))
 
 
@@ -68,14 +72,55 @@ def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, minutes and file counts per partition after compacting a warehouse that was appended to monthly."""
+    """Rows, minutes and file counts per partition after compacting a warehouse that was loaded monthly."""
     inputs = Inputs(spark, data_dir)
     path = work_folder(spark, "warehouse")
     for month in delivery_months(inputs.logs):
-        warehouse.append_to_warehouse(enrich_plays(parse_plays(delivery(inputs.logs, month)), inputs.catalog), path)
+        load_delivery(inputs.logs, inputs.catalog, month, path)
     return compact_warehouse(spark, path)
 
 
+def warehouse_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One warehouse's partitions after each of: loading, compacting, erasing, restating, a further load and a retry."""
+    inputs, path, reports = Inputs(spark, data_dir), work_folder(spark, "warehouse"), []
+    months, edited_catalog = delivery_months(inputs.logs), stage(inputs.edited_catalog, "catalog")
+    earlier_plays = inputs.received_plays.where(F.trunc(F.col("received_at").cast("date"), "month").isin(months[:-1]))
+
+    def load(deliveries: list[date], catalog: DataFrame) -> None:
+        for month in deliveries:
+            load_delivery(inputs.logs, catalog, month, path)
+
+    steps = {
+        "loaded": lambda: load(months[:-1], inputs.catalog),
+        "compacted": lambda: compact_warehouse(spark, path),
+        "erased": lambda: erase_viewers(inputs.erasure_requests, path),
+        "restated": lambda: restate_warehouse(earlier_plays, edited_catalog, inputs.changes, path),
+        "extended": lambda: load(months[-1:], edited_catalog),
+        "retried": lambda: load(months[:1], edited_catalog),
+    }
+    for name, step in steps.items():
+        step()
+        partitions = warehouse.read_warehouse(spark, path).groupBy(F.lit(name).alias("stage"), "year", "country")
+        totals = partitions.agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("user_id").alias("viewers"),
+            narrow(exact_sum("duration_minutes")).alias("total_minutes"),
+        )
+        reports.append(stage(totals, "partition-totals"))
+    return reduce(DataFrame.union, reports)
+
+
+def viewer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plays left in a warehouse and an archive after those of closed accounts have been taken out."""
+    inputs = Inputs(spark, data_dir)
+    path, archive = _new_warehouse(inputs), PlayArchive(spark, work_folder(spark, "archive"))
+    archive.store_as_given(inputs.archive)
+    erase_viewers(inputs.erasure_requests, path)
+    archive.erase(inputs.erasure_requests)
+    in_warehouse = warehouse.read_warehouse(spark, path).select(F.lit("warehouse").alias("store"), "*")
+    return in_warehouse.unionByName(archive.read().withColumn("store", F.lit("archive")), allowMissingColumns=True)
+
+
 def archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The play history after merging the logs into it, with what happened to each play."""
     inputs = Inputs(spark, data_dir)

@@ -48,6 +48,25 @@ FROM (SELECT * EXCLUDE (is_stored), count(*) FILTER (is_stored) AS stored, count
     GROUP BY ALL)
 GROUP BY year, country"""
 
+_IS_KEPT = "user_id NOT IN (SELECT user_id FROM erasure_requests WHERE user_id IS NOT NULL)"
+
+VIEWER_ERASURE_SQL = f"""
+SELECT 'warehouse' AS store, * FROM ({WAREHOUSE_ROUNDTRIP_SQL}) WHERE {_IS_KEPT}
+UNION ALL BY NAME SELECT 'archive' AS store, * FROM play_archive WHERE {_IS_KEPT}"""
+
+WAREHOUSE_LIFECYCLE_SQL = f"""
+WITH stages(stage, is_erased, is_edited, is_whole) AS (VALUES
+    ('loaded', false, false, false), ('compacted', false, false, false), ('erased', true, false, false),
+    ('restated', true, true, false), ('extended', true, true, true), ('retried', true, true, true)),
+catalogs AS (
+    SELECT false AS is_edited, * FROM ({CLEAN_CATALOG_SQL}) UNION ALL SELECT true, * FROM ({_EDITED_CATALOG_SQL}))
+SELECT stage, nullif(year, '') AS year, nullif(country, '') AS country, count(*) AS n_rows,
+    count(DISTINCT user_id) AS viewers, {MINUTES_SQL} AS total_minutes
+FROM ({PLAY_LINES_SQL}) JOIN catalogs ON movie_id = id JOIN stages USING (is_edited)
+WHERE (NOT is_erased OR {_IS_KEPT})
+    AND (is_whole OR received_at < (SELECT date_trunc('month', max(received_at)) FROM playback_logs))
+GROUP BY ALL"""
+
 ARCHIVE_MERGE_SQL = f"""
 SELECT played_at, user_id, movie_id, coalesce(logged, archived) AS duration_minutes,
     CASE WHEN archived IS NULL THEN 'inserted' WHEN logged <> archived THEN 'updated' ELSE 'unchanged' END AS outcome

@@ -3,7 +3,6 @@
 from pyspark.sql.types import (
     BooleanType,
     DataType,
-    DateType,
     LongType,
     StringType,
     StructField,
@@ -36,4 +35,6 @@ CATALOG_CHANGES = StructType(
 
 ENRICHED_PLAYS = StructType(PLAYS.fields + _fields(title=_TEXT, genres=_TEXT, year=_TEXT, country=_TEXT))
 
-LOADED_PLAYS = StructType(ENRICHED_PLAYS.fields + _fields(load_month=DateType()))
+STORED_PLAYS = StructType(ENRICHED_PLAYS.fields + _fields(load_id=_TEXT))
+
+ERASURE_REQUESTS = StructType(_fields(user_id=_LONG, requested_at=_UTC_TIME))

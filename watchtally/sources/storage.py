@@ -16,12 +16,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any file or folder matches the glob ``pattern``."""
-    file_system, location = _locate(spark, pattern)
-    return bool(file_system.globStatus(location))
-
-
 def require_apart(spark: SparkSession, output: str, *kept: str) -> None:
     """Raise ``ValueError`` if replacing the folder ``output`` would take one of the ``kept`` paths with it."""
     for path in kept:

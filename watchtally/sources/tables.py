@@ -1,4 +1,4 @@
-"""Reading Parquet tables. The five input tables are kept side by side in one folder as ``<name>.parquet``."""
+"""Reading Parquet tables. The six input tables are kept side by side in one folder as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,6 +12,7 @@ TABLE_SCHEMAS = {
     "movie_catalog": schemas.RAW_CATALOG,
     "catalog_csv": schemas.CATALOG_LINES,
     "catalog_changes": schemas.CATALOG_CHANGES,
+    "erasure_requests": schemas.ERASURE_REQUESTS,
 }
 
 

@@ -1,24 +1,37 @@
 """The warehouse: enriched plays as Parquet under ``year=.../country=...``.
 
 Both folder levels describe the title (its release year and catalog country), not the play or the
-viewer. Null and empty values share Spark's default partition and come back as null.
+viewer. Null and empty values share Spark's default partition and come back as null. Every job uses this
+one layout. Rows that were added by a load name it in the column ``load_id``.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence, Set
+from functools import reduce
+from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from watchtally.distributed.joins import lookup, row_ticket, shuffle_partitions
 from watchtally.functions.columns import require_columns
 from watchtally.functions.numbers import exact_sum, narrow
-from watchtally.schemas import ENRICHED_PLAYS
+from watchtally.schemas import ENRICHED_PLAYS, STORED_PLAYS
 from watchtally.sources import storage
 from watchtally.sources.tables import empty_table
 
 PARTITION_COLUMNS = ("year", "country")
 
-Partition = tuple[str | None, str | None]
+Partition = tuple[str | None, ...]
+
+# The longest name that file systems accept, the characters that Spark writes there as three bytes,
+# and the name that it keeps for null.
+_MAX_FOLDER_BYTES = 255
+_ESCAPED = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+_MIN_ROWS_PER_PIECE = 25_000
 
 
 def as_stored(rows: DataFrame) -> DataFrame:
@@ -27,22 +40,59 @@ def as_stored(rows: DataFrame) -> DataFrame:
 
 
 def group_by_folder(rows: DataFrame, partition_by: Sequence[str] = PARTITION_COLUMNS) -> DataFrame:
-    """Bring each folder's rows together for writing; Spark splits a large folder over several tasks."""
+    """Bring each folder's rows together for writing, a large folder's in several pieces.
+
+    The rows are counted per folder first, so store them if they are costly. A missing column, or a value that
+    cannot name a folder, raises ``ValueError`` here, before anything is written.
+    """
     require_columns(rows, partition_by)
-    return rows.hint("rebalance", *partition_by)
+    spark = rows.sparkSession
+    n_tasks = shuffle_partitions(spark)
+    is_unwritable = reduce(or_, map(_cannot_name_folder, partition_by))
+    sizes = rows.groupBy(*partition_by).count().withColumn("is_unwritable", is_unwritable)
+    # No more folders than there are tasks can hold more than one task's share.
+    largest = sizes.orderBy(F.desc("is_unwritable"), F.desc("count")).limit(n_tasks).toArrow()
+    if refused := largest.filter(largest["is_unwritable"]).select(list(partition_by)).to_pylist():
+        raise ValueError(f"The partition {refused[0]} cannot be named as a folder")
+
+    counts = largest["count"].to_numpy()
+    pieces = -(-counts // max(counts.sum() // n_tasks, _MIN_ROWS_PER_PIECE))
+    if (pieces <= 1).all():
+        return rows.hint("rebalance", *partition_by)
+    split = spark.createDataFrame(largest.select(list(partition_by)).append_column("_pieces", pa.array(pieces)))
+    dealt = lookup(rows, F.broadcast(split), partition_by, "left")
+    piece = F.pmod(row_ticket(rows), "_pieces").alias("_piece")
+    return dealt.select(*rows.columns, piece).hint("rebalance", *partition_by, "_piece").drop("_piece")
+
+
+def _cannot_name_folder(name: str) -> Column:
+    value = F.coalesce(F.col(name).cast("string"), F.lit(""))
+    folder_bytes = len(f"{name}=") + F.octet_length(value) + 2 * F.regexp_count(value, F.lit(_ESCAPED))
+    return (folder_bytes > _MAX_FOLDER_BYTES) | value.contains("\x00") | (value == _NULL_FOLDER)
 
 
 def write_warehouse(rows: DataFrame, path: str, partition_by: Sequence[str] = PARTITION_COLUMNS) -> None:
     """Replace everything at ``path`` with ``rows``, including partitions that get no new rows.
 
-    A missing partition column is refused by name before the output is touched.
+    What :func:`group_by_folder` refuses is refused before the output is touched.
     """
     _overwriting(group_by_folder(rows, partition_by), partition_by, "static").parquet(path)
 
 
-def append_to_warehouse(rows: DataFrame, path: str) -> None:
-    """Add ``rows`` as new files. Not safe to retry: a second call stores them again."""
-    group_by_folder(rows).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(path)
+def append_files(rows: DataFrame, path: str, partition_by: Sequence[str] = PARTITION_COLUMNS) -> None:
+    """Add ``rows`` in one new file per task and partition. Not safe to retry: a second call stores them again."""
+    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
+def settle_appends(
+    spark: SparkSession, path: str, schema: StructType = STORED_PLAYS, partition_by: Sequence[str] = PARTITION_COLUMNS
+) -> None:
+    """Bring to light what a killed append has left in Spark's hidden folder, by appending nothing.
+
+    The next append would do that anyway, unnoticed, after the table has been checked.
+    """
+    if storage.exists(spark, f"{path}/_temporary"):
+        append_files(empty_table(spark, schema), path, partition_by)
 
 
 def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str] = PARTITION_COLUMNS) -> None:
@@ -53,18 +103,21 @@ def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]
     _overwriting(rows, partition_by, "dynamic").parquet(path)
 
 
-def overwrite_with_nothing(
-    spark: SparkSession, path: str, partition: Mapping[str, object], schema: StructType = ENRICHED_PLAYS
+def rewrite_partitions(
+    rows: DataFrame, path: str, partitions: Set[Partition], partition_by: Sequence[str] = PARTITION_COLUMNS
 ) -> None:
-    """Overwrite the one partition with these values when its new content is no rows.
-
-    Dynamic overwrite cannot express this, since it only visits partitions that receive a row.
-    """
-    target = spark.read.schema(schema).option("partitionOverwriteMode", "static").parquet(path)
-    nothing = empty_table(spark, schema).drop(*partition)
-    spec = ", ".join(f"{name} = :{name}" for name in partition)
+    """Make ``rows`` the whole content of ``partitions``. Those that get no row are left without a folder."""
+    if not partitions:
+        return
+    spark, emptied = rows.sparkSession, partitions - partitions_of(rows, partition_by)
+    overwrite_partitions(group_by_folder(rows, partition_by), path, partition_by)
+    # Dynamic overwrite visits only the partitions that receive a row.
+    spec = ", ".join(f"{name} = :{name}" for name in partition_by)
     statement = f"INSERT OVERWRITE {{target}} PARTITION ({spec}) SELECT * FROM {{nothing}}"
-    spark.sql(statement, args=dict(partition), target=target, nothing=nothing)
+    nothing = empty_table(spark, rows.schema).drop(*partition_by)
+    for partition in emptied:
+        target = spark.read.schema(rows.schema).option("partitionOverwriteMode", "static").parquet(path)
+        spark.sql(statement, args=dict(zip(partition_by, partition)), target=target, nothing=nothing)
 
 
 def _overwriting(rows: DataFrame, partition_by: Sequence[str], scope: str) -> DataFrameWriter:
@@ -77,23 +130,14 @@ def read_warehouse(spark: SparkSession, path: str, schema: StructType = ENRICHED
     return spark.read.schema(schema).parquet(path)
 
 
-def read_for_rewrite(spark: SparkSession, path: str) -> DataFrame:
-    """:func:`read_warehouse` for a job that will replace partitions; refuses layouts that this would damage."""
-    if storage.exists(spark, f"{path}/_spark_metadata"):
-        raise ValueError(f"{path} is written by a stream, whose log names the files; it cannot be rewritten")
-    if storage.any_match(spark, f"{path}/*/*/load_month=*"):
-        raise ValueError(f"{path} keeps each delivery in its own folders; load the deliveries again instead")
-    return read_warehouse(spark, path)
-
-
 def read_partition(spark: SparkSession, path: str, year: str, country: str) -> DataFrame:
     """The rows of one release year and country, compared as exact text; no other data file is opened."""
     return read_warehouse(spark, path).where((F.col("year") == year) & (F.col("country") == country))
 
 
-def partitions_of(rows: DataFrame) -> set[Partition]:
-    """The ``(year, country)`` folders that ``rows`` belong in: one entry per folder, whatever its size."""
-    return {tuple(row) for row in as_stored(rows).select(*PARTITION_COLUMNS).distinct().collect()}
+def partitions_of(rows: DataFrame, partition_by: Sequence[str] = PARTITION_COLUMNS) -> set[Partition]:
+    """The folders that ``rows`` belong in: one entry per folder, whatever its size."""
+    return set(map(tuple, rows.select(*(F.nullif(name, F.lit("")) for name in partition_by)).distinct().collect()))
 
 
 def partition_totals(rows: DataFrame, *keys: str) -> DataFrame:
@@ -102,7 +146,8 @@ def partition_totals(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys, *PARTITION_COLUMNS).agg(*totals)
 
 
-def in_partitions(partitions: Iterable[Partition]) -> Column:
-    """A filter on ``(year, country)`` pairs that Spark applies to folders, before reading any file."""
-    stored = F.array(*(F.coalesce(name, F.lit("")) for name in PARTITION_COLUMNS))
-    return stored.isin([F.lit([value or "" for value in partition]) for partition in partitions])
+def in_partitions(partitions: Iterable[Partition], partition_by: Sequence[str] = PARTITION_COLUMNS) -> Column:
+    """A filter on partitions that Spark applies to folders, before reading any file."""
+    # No folder name holds this separator.
+    stored = F.concat_ws("\x00", *(F.coalesce(name, F.lit("")) for name in partition_by))
+    return stored.isin(["\x00".join(value or "" for value in partition) for partition in partitions])

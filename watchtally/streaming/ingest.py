@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from watchtally.operators.enrichment import enrich_plays
+from watchtally.jobs.deliveries import load_plays
 from watchtally.operators.plays import PLAY_COLUMNS, parse_plays
 from watchtally.schemas import ENRICHED_PLAYS, PLAYS
-from watchtally.sources import warehouse
 from watchtally.sources.tables import read_or_empty
 from watchtally.streaming.job import StreamJob
 from watchtally.streaming.timeliness import untimely_plays, watermarked_plays
@@ -19,15 +18,17 @@ from watchtally.streaming.timeliness import untimely_plays, watermarked_plays
 class WarehouseIngest(StreamJob):
     """Parse and enrich log lines into ``<path>/warehouse``, against a cleaned ``catalog``.
 
-    Spark's file sink logs the files of each finished batch, so a restart neither loses nor adds a row.
+    Each batch is a load of its own, so a restart neither loses nor adds a row. Once the stream has ended after
+    a finished batch, its warehouse can be compacted, restated or erased from like any other.
     """
 
     catalog: DataFrame
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        rows = warehouse.group_by_folder(enrich_plays(parse_plays(stream), self.catalog))
-        files = rows.writeStream.format("parquet").partitionBy(*warehouse.PARTITION_COLUMNS)
-        return {"warehouse": files.option("path", f"{self.path}/warehouse")}
+        return {"warehouse": parse_plays(stream).writeStream.foreachBatch(self._load)}
+
+    def _load(self, plays: DataFrame, batch_id: int) -> None:
+        load_plays(plays, self.catalog, f"batch-{batch_id}", f"{self.path}/warehouse")
 
     def read(self) -> DataFrame:
         return read_or_empty(self.spark, f"{self.path}/warehouse", ENRICHED_PLAYS)
