@@ -25,8 +25,8 @@ from watchtally.jobs.catalog_store import CatalogStore
 from watchtally.jobs.deliveries import DailyGenreTotals
 from watchtally.jobs.quarantine import quarantine_logs, read_quarantine
 from watchtally.schemas import RAW_CATALOG
-from watchtally.sources.snapshots import SnapshotTable
-from watchtally.sources.workspace import CHECKPOINT_SETTING, shared_folder, stage
+from watchtally.sources.snapshots import RevisedTable, SnapshotTable
+from watchtally.sources.workspace import CHECKPOINT_SETTING, release, restage, shared_folder, stage
 
 NOON = "2026-01-10 12:00:00"
 
@@ -37,6 +37,16 @@ def test_intermediate_tables_lie_in_the_sessions_shared_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in file for file in stored.inputFiles())
 
 
+def test_a_superseded_table_is_freed_and_nothing_else_can_be(spark, folder):
+    first = stage(spark.range(3), "numbers")
+    files = [Path(file.removeprefix("file://")) for file in first.inputFiles()]
+    assert rows(restage(first, first.where("id > 1"), "numbers")) == [(2,)]
+    assert files and not any(file.exists() for file in files)
+    spark.range(1).write.parquet(folder)
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(folder))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
@@ -66,6 +76,16 @@ def test_a_much_published_table_takes_bounded_room(spark, folder):
     assert len(list(Path(folder).iterdir())) == 2
 
 
+def test_revisions_are_folded_and_their_folders_used_again(spark, folder):
+    table, expected = RevisedTable(spark, folder, "id LONG, value LONG", ("id",), fold_every=2), {}
+    for key, version in zip([1, 2, 3, 2, 4, 2, 3], [0, 1, 2, 3, 7, 8, 9]):
+        table.revise(frame(spark, [(key, version)], "id LONG, value LONG"), version)
+        expected[key] = version
+        assert (table.version(), dict(rows(table.read()))) == (version, expected)
+    assert rows(table.read(only=spark.range(2))) == [(1, 0)]
+    assert len(list(Path(folder).glob("*/slot-*"))) == 6
+
+
 def test_late_and_repeated_edits_neither_override_nor_revive(spark, folder):
     store = CatalogStore(spark, folder)
     unedited = [(None, None), (0, "same"), (0, "same")]

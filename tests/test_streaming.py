@@ -4,13 +4,16 @@ import os
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import example
 from tests.support import (
     catalog_frame,
     changes_frame,
+    data_files,
     delivered_frame,
+    frame,
     lines_frame,
     play_line,
     rows,
@@ -18,10 +21,13 @@ from tests.support import (
     write_lines,
 )
 from watchtally import clean_catalog, enrich_plays, parse_plays, read_catalog
+from watchtally.jobs.compaction import compact_warehouse
+from watchtally.schemas import RAW_CATALOG
 from watchtally.streaming.binge import BingeCounts
 from watchtally.streaming.catalog import CatalogUpsert
 from watchtally.streaming.errors import PlayErrors
 from watchtally.streaming.ingest import PlayDeduplication, WarehouseIngest
+from watchtally.streaming.orphans import OrphanRelease
 from watchtally.streaming.rankings import GenreWatchTime, TrendingTitles
 from watchtally.streaming.sessions import ViewingSessions
 from watchtally.streaming.sources import catalog_change_stream, delivered_line_stream, log_file_stream
@@ -69,6 +75,10 @@ def test_ingest_stores_every_row_exactly_once(spark, folder, catalog):
     lines = lines_frame(spark, example.LOG_LINES[:8] + example.LOG_LINES[7:])
     assert stored == rows(enrich_plays(parse_plays(lines), catalog))
 
+    assert set(rows(compact_warehouse(spark, f"{folder}/warehouse").select("files_after"))) == {(1,)}
+    crash_before_commit(job)
+    assert receive(job, at(3, "00:00"), "no play at all") == stored
+
 
 def test_genre_totals_count_a_replayed_batch_once(spark, folder, catalog):
     job = GenreWatchTime(spark, folder, catalog)
@@ -77,13 +87,12 @@ def test_genre_totals_count_a_replayed_batch_once(spark, folder, catalog):
     assert receive(job, at(2, "00:00"), *example.LOG_LINES[1:]) == sorted(row[1:] for row in example.TOP_GENRES)
 
 
-def test_a_file_that_was_written_weeks_ago_still_counts(spark, tmp_path, folder, catalog):
-    job, inbox = GenreWatchTime(spark, folder, catalog), tmp_path / "inbox"
-    for age_days in (0, 60):
-        written = datetime.now().timestamp() - age_days * 86_400
-        os.utime(write_lines(inbox / f"{age_days}.txt", example.LOG_LINES[:1]), (written, written))
+def test_a_file_counts_however_long_ago_it_was_written(spark, tmp_path, folder, catalog):
+    job, inbox, now = GenreWatchTime(spark, folder, catalog), tmp_path / "inbox", datetime.now().timestamp()
+    for written in (now, now - 60 * 86_400, 0):
+        os.utime(write_lines(inbox / f"{written}.txt", example.LOG_LINES[:1]), (written, written))
         job.run(log_file_stream(spark, str(inbox)))
-    assert rows(job.read()) == [("Action", 80), ("Sci-Fi", 80)]
+    assert rows(job.read()) == [("Action", 120), ("Sci-Fi", 120)]
 
 
 def test_a_backlog_can_be_worked_off_file_by_file(spark, tmp_path, folder, catalog):
@@ -107,6 +116,36 @@ def test_a_late_play_can_create_a_binge_or_cancel_one(spark, folder, catalog):
     assert receive(job, at(30, "00:00"), *late) == [(2, 1), (3, 1)]
 
 
+def test_a_one_line_batch_writes_only_its_own_viewers_state(spark, folder, catalog):
+    job = BingeCounts(spark, folder, catalog)
+    earlier = [play_line(at(day, "10:00"), user, 1, 10) for user in range(50) for day in (1, 15, 25)]
+    assert receive(job, at(26, "00:00"), *earlier) == []
+    before = data_files(folder)
+    assert receive(job, at(27, "00:00"), play_line(at(15, "10:15"), 7, 1, 10)) == [(7, 1)]
+    written = [pq.ParquetFile(Path(folder, name)).read() for name in data_files(folder) - before]
+    assert before <= data_files(folder)
+    assert [user for file in written for user in file["user_id"].to_pylist()] == [7] * 3
+
+
+def test_a_held_play_is_released_once_by_the_next_listing(spark, tmp_path, folder):
+    def edit(*changes):
+        changes_frame(spark, changes).write.mode("append").parquet(str(tmp_path / "edits"))
+
+    def outcomes(day, *movies):
+        receive(job, at(day, "00:00"), *(play_line(at(day, "00:00"), day, movie, 5) for movie in movies))
+        return rows(job.read().select("user_id", "movie_id", "status", "title", "released_at"))
+
+    edit((1, 2, 1))
+    edits = catalog_change_stream(spark, str(tmp_path / "edits"))
+    job = OrphanRelease(spark, folder, frame(spark, [(1, "withdrawn"), (2, "listed")], RAW_CATALOG), edits)
+    direct, never_listed = (2, 2, "direct", "listed", None), (2, 3, "waiting", None, None)
+    assert outcomes(2, 1, 2, 3) == [(2, 1, "waiting", None, None), direct, never_listed]
+    crash_before_commit(job)
+    edit((2, 5, 1, "back"), (3, 6, 1, "renamed"), (4, 6, 2))
+    released = (2, 1, "released", "back", moment(5, "00:00"))
+    assert outcomes(6, 1) == [released, direct, never_listed, (6, 1, "direct", "renamed", None)]
+
+
 def test_each_timely_play_is_written_once_and_the_others_are_set_aside(spark, folder):
     job, noon = PlayDeduplication(spark, folder), at(10, "12:00")
     untimely = ["2026-01-08 11:59:59", "2037-01-01 00:00:00", "????-??-?? ??:??:??"]

@@ -11,6 +11,7 @@ from watchtally.jobs.archive import PlayArchive
 from watchtally.jobs.audit import audit_warehouse
 from watchtally.jobs.compaction import TARGET_FILE_BYTES, compact_warehouse
 from watchtally.jobs.deliveries import DailyGenreTotals, load_delivery
+from watchtally.jobs.erasure import erase_viewers
 from watchtally.jobs.etl import run_etl
 from watchtally.jobs.quarantine import quarantine_logs
 from watchtally.jobs.restatement import restate_warehouse
@@ -25,6 +26,7 @@ from watchtally.streaming.binge import BingeCounts
 from watchtally.streaming.catalog import CatalogUpsert
 from watchtally.streaming.errors import PlayErrors
 from watchtally.streaming.ingest import PlayDeduplication, WarehouseIngest
+from watchtally.streaming.orphans import OrphanRelease
 from watchtally.streaming.rankings import GenreWatchTime, TrendingTitles
 from watchtally.streaming.sessions import ViewingSessions
 from watchtally.streaming.sources import catalog_change_stream, delivered_line_stream, log_file_stream
@@ -58,11 +60,14 @@ _ARGUMENTS = {
     "tables": {"help": "folder of the input tables"},
     "folder": {"help": "folder in which the job keeps its results"},
     "inbox": {"help": "folder into which files arrive"},
+    "edits": {"help": "folder into which files of catalog edits arrive"},
     "name": {"choices": REPORTS, "metavar": "name", "help": "one of the names that 'reports' lists"},
     "month": {"type": month, "help": "month in which the lines were received, as yyyy-MM"},
     "--period": {"default": DEFAULT_PERIOD, "help": "how the play times of the genre ranking begin"},
     "--max-gap-minutes": {"type": int, "default": MAX_GAP_MINUTES, "help": "a shorter pause is a binge"},
     "--top": {"type": int, "default": 10, "help": "length of the rankings"},
+    "--broadcast-bytes": {"type": int, "help": "largest catalog that is joined without shuffling the plays"},
+    "--history": {"help": "folder of the stored play history"},
     "--output": {"help": "new folder for the whole result as Parquet; without it the first rows are shown"},
     "--target-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "file size to aim for"},
     "--interval": {"help": "keep running with a batch this often, such as '1 minute'; else catch up and end"},
@@ -72,7 +77,7 @@ _ARGUMENTS = {
 def _etl(spark: SparkSession, args: Namespace) -> None:
     """Rank genres and binge watchers from the raw files, and replace the warehouse."""
     options = {"period": args.period, "max_gap_minutes": args.max_gap_minutes, "k": args.top}
-    result = run_etl(spark, args.logs, args.catalog, args.warehouse, **options)
+    result = run_etl(spark, args.logs, args.catalog, args.warehouse, broadcast_bytes=args.broadcast_bytes, **options)
     result.top_genres.show(args.top, truncate=False)
     result.top_binge_watchers.show(args.top, truncate=False)
 
@@ -83,7 +88,7 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
-    """Add one month's delivery to an incrementally loaded warehouse."""
+    """Add one month's delivery to the warehouse."""
     inputs = Inputs(spark, args.tables)
     load_delivery(inputs.logs, inputs.catalog, args.month, args.warehouse)
 
@@ -97,14 +102,23 @@ def _daily_genres(spark: SparkSession, args: Namespace) -> None:
 def _restate(spark: SparkSession, args: Namespace) -> None:
     """Carry the catalog's edits into the warehouse."""
     inputs = Inputs(spark, args.tables)
-    rewritten = restate_warehouse(inputs.plays, inputs.edited_catalog, inputs.changes, args.warehouse)
+    rewritten = restate_warehouse(inputs.received_plays, inputs.edited_catalog, inputs.changes, args.warehouse)
     logger.info("Rewrote %d partitions", len(rewritten))
 
 
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """List the partitions that differ from a fresh build with the edited catalog."""
     inputs = Inputs(spark, args.tables)
-    _deliver(audit_warehouse(inputs.plays, inputs.edited_catalog, args.warehouse).where("status != 'ok'"), args.output)
+    audit = audit_warehouse(inputs.received_plays, inputs.edited_catalog, args.warehouse)
+    _deliver(audit.where("status != 'ok'"), args.output)
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Take the plays of closed accounts out of the warehouse and the play history."""
+    requests = Inputs(spark, args.tables).erasure_requests
+    logger.info("Rewrote %d partitions", len(erase_viewers(requests, args.warehouse)))
+    if args.history:
+        PlayArchive(spark, args.history).erase(requests)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -130,6 +144,12 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     job(spark, args.folder, interval=args.interval, **options).run(source(spark, args.inbox))
 
 
+def _stream_orphans(spark: SparkSession, args: Namespace) -> None:
+    catalog, edits = read_catalog(spark, args.catalog), catalog_change_stream(spark, args.edits, files_per_batch=None)
+    job = OrphanRelease(spark, args.folder, catalog, edits, interval=args.interval)
+    job.run(delivered_line_stream(spark, args.inbox))
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -152,19 +172,21 @@ def build_parser() -> ArgumentParser:
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
 
-    add("etl", _etl, "logs", "catalog", "warehouse", "--period", "--max-gap-minutes", "--top")
+    add("etl", _etl, "logs", "catalog", "warehouse", "--period", "--max-gap-minutes", "--top", "--broadcast-bytes")
     commands.add_parser("reports", help="List the ready-made reports.")
     add("report", _report, "name", "tables", "--output")
     add("load", _load, "tables", "month", "warehouse")
     add("daily-genres", _daily_genres, "tables", "month", "folder")
     add("restate", _restate, "tables", "warehouse")
     add("audit", _audit, "tables", "warehouse", "--output")
+    add("erase", _erase, "tables", "warehouse", "--history")
     add("compact", _compact, "warehouse", "--target-bytes", "--output")
     add("archive", _archive, "tables", "folder")
     add("quarantine", _quarantine, "tables", "folder")
     for name, (job, _) in _STREAMS.items():
         inputs = ["inbox", "catalog"] if name in _STREAMS_WITH_CATALOG else ["inbox"]
         add(name, _stream, *inputs, "folder", "--interval", about=job)
+    add("stream-orphans", _stream_orphans, "inbox", "edits", "catalog", "folder", "--interval", about=OrphanRelease)
     return parser
 
 

@@ -1,13 +1,16 @@
-"""Tables that change by publishing whole new versions."""
+"""Tables that change by publishing whole new versions, or just the rows that changed."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from watchtally.distributed.joins import lookup
 from watchtally.sources import storage
 from watchtally.sources.tables import empty_table
 
+_SLOT_PREFIX = "slot-"
 _MARKER_PREFIX = "_VERSION-"
 
 
@@ -37,6 +40,13 @@ class SnapshotTable:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self._folder(slot_of[version]))
 
+    def read_after(self, version: int) -> DataFrame:
+        """The rows of all versions after the given one that are still kept."""
+        folders = [self._folder(slot) for number, slot in self._slot_of_versions().items() if number > version]
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
     def publish(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the table, under the given or else the next number."""
         current, slot = max(self._slot_of_versions().items())
@@ -49,11 +59,58 @@ class SnapshotTable:
 
     def _slot_of_versions(self) -> dict[int, int]:
         published = {
-            int(name.removeprefix(_MARKER_PREFIX)): slot
-            for slot in range(self.slots)
-            for name in storage.list_names(self.spark, self._folder(slot), f"{_MARKER_PREFIX}*")
+            int(marker.removeprefix(_MARKER_PREFIX)): int(folder.removeprefix(_SLOT_PREFIX))
+            for folder in storage.list_names(self.spark, self.path, f"{_SLOT_PREFIX}*")
+            for marker in storage.list_names(self.spark, f"{self.path}/{folder}", f"{_MARKER_PREFIX}*")
         }
         return published | {-1: -1}
 
     def _folder(self, slot: int) -> str:
-        return f"{self.path}/slot-{slot}"
+        return f"{self.path}/{_SLOT_PREFIX}{slot}"
+
+
+@dataclass(frozen=True)
+class RevisedTable:
+    """A table with one row per ``keys``, to which each version adds only the rows that it changes.
+
+    Reading takes the latest row of each key. After ``fold_every`` versions the revisions are folded into a
+    snapshot, which keeps both the files to read and the room they take bounded.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    keys: tuple[str, ...]
+    fold_every: int = 32
+
+    def version(self) -> int:
+        """The number of the current version, or -1 before the first."""
+        return self._revisions.version()
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``only``, those that match one of its rows in its columns."""
+        folded = self._snapshots.version()
+        rows = self._snapshots.read(folded).union(self._revisions.read_after(folded))
+        if only is not None:
+            rows = lookup(rows, only, only.columns, "left_semi")
+        latest = F.max_by(F.struct(*rows.drop(*self.keys, "revision").columns), "revision").alias("latest")
+        return rows.groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*")
+
+    def revise(self, rows: DataFrame, version: int) -> None:
+        """Insert or replace ``rows``, all at once, as the given version."""
+        current = self.version()
+        if current - self._snapshots.version() >= self.fold_every:
+            self._publish(self._snapshots, self.read(), current)
+        self._publish(self._revisions, rows, version)
+
+    def _publish(self, table: SnapshotTable, rows: DataFrame, version: int) -> None:
+        numbered = rows.withColumn("revision", F.lit(version).cast("long"))
+        table.publish(numbered.sortWithinPartitions(*self.keys), version)
+
+    @property
+    def _snapshots(self) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.path}/folded", f"{self.schema}, revision LONG", slots=2)
+
+    @property
+    def _revisions(self) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.path}/revisions", f"{self.schema}, revision LONG", 2 * self.fold_every)

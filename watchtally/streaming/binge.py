@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from watchtally.distributed.joins import lookup
+from watchtally.functions.numbers import or_zero
 from watchtally.operators import binge
 from watchtally.operators.enrichment import listed_plays
 from watchtally.operators.plays import parse_plays
-from watchtally.sources.snapshots import SnapshotTable
-from watchtally.sources.warehouse import group_by_folder, overwrite_partitions
-from watchtally.streaming.job import StreamJob, cached
+from watchtally.sources.snapshots import RevisedTable
+from watchtally.sources.warehouse import overwrite_partitions
+from watchtally.sources.workspace import release, stage
+from watchtally.streaming.job import StreamJob
 
-_MOMENTS = "user_id LONG, played_at STRING, duration_minutes LONG, early_ends LONG"
-_STRETCHES = "user_id LONG, stretch STRING, binges LONG, start_s LONG, end_s LONG"
+_MOMENTS = "bucket INT, user_id LONG, played_at STRING, duration_minutes LONG, early_ends LONG"
+_STRETCHES = "bucket INT, user_id LONG, stretch STRING, binges LONG, start_s LONG, end_s LONG"
+_COUNTS = "user_id LONG, binge_count LONG"
+_BUCKETS = 256
 
 
 @dataclass(frozen=True)
@@ -24,7 +28,9 @@ class BingeCounts(StreamJob):
 
     A late play can create or cancel a binge anywhere in a viewer's past, so no state can expire and a
     viewer's state has no bound. It is therefore kept in tables, at the three levels of the batch
-    computation. A batch reads and sorts only the ten-day stretches that it has plays in.
+    computation. A batch summarises anew only the ten-day stretches in which a viewer has new plays,
+    recounts only those viewers, and adds only those rows to the tables. Files are sorted by a bucket of
+    viewers, so that a small batch skips most of what it does not need.
     """
 
     catalog: DataFrame
@@ -34,37 +40,52 @@ class BingeCounts(StreamJob):
         return {"counts": parse_plays(stream).writeStream.foreachBatch(self._update)}
 
     def read(self) -> DataFrame:
-        return self._counts.read()
+        return self._counts.read().where(F.col("binge_count") > 0)
 
     def _update(self, plays: DataFrame, batch_id: int) -> None:
-        if self._stretches.version() < batch_id:
-            with cached(binge.start_moments(listed_plays(plays, self.catalog), self.max_gap_minutes)) as arrived:
-                self._stretches.publish(self._revised_stretches(arrived, self._file(arrived, batch_id)), batch_id)
-        if self._counts.version() < batch_id:
-            self._counts.publish(binge.count_binges(self._stretches.read(), self.max_gap_minutes), batch_id)
-
-    def _file(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's moments by stretch, and return all moments in the folders that they went to."""
-        path, filed = f"{self.path}/moments", arrived.withColumn("days", _stretch_folder())
-        of_batch = group_by_folder(filed, ["days"]).withColumn("batch", F.lit(batch_id))
-        overwrite_partitions(of_batch, path, ["days", "batch"])
-        folders = [f"{path}/days={days}" for (days,) in filed.select("days").distinct().collect()]
-        return self.spark.read.schema(_MOMENTS).parquet(*folders, recursiveFileLookup=True)
-
-    def _revised_stretches(self, arrived: DataFrame, moments: DataFrame) -> DataFrame:
+        if self._counts.version() >= batch_id:
+            return
+        moments = binge.start_moments(listed_plays(plays, self.catalog), self.max_gap_minutes)
+        arrived = stage(moments.withColumns({"bucket": _bucket(), "days": _stretch_folder()}), "moments")
+        folders, buckets = arrived.agg(F.collect_set("days"), F.collect_set("bucket")).first()
+        if folders:
+            is_nearby = F.col("bucket").isin(buckets) if len(buckets) < _BUCKETS / 2 else F.lit(True)
+            if self._stretches.version() < batch_id:
+                nearby_moments = self._file(arrived, folders, batch_id).where(is_nearby)
+                self._stretches.revise(self._summarise(arrived, nearby_moments), batch_id)
+            self._counts.revise(self._recount(arrived.select("user_id").distinct(), is_nearby), batch_id)
+        release(arrived)
+
+    def _file(self, arrived: DataFrame, folders: list[str], batch_id: int) -> DataFrame:
+        """Store a batch's moments by stretch, and return all moments in the ``folders`` that they went to."""
+        path = f"{self.path}/moments"
+        of_batch = arrived.withColumn("batch", F.lit(batch_id)).repartitionByRange("days", "bucket", "played_at")
+        overwrite_partitions(of_batch.sortWithinPartitions("days", "batch", "bucket"), path, ["days", "batch"])
+        paths = [f"{path}/days={days}" for days in folders]
+        return self.spark.read.schema(_MOMENTS).parquet(*paths, recursiveFileLookup=True)
+
+    def _summarise(self, arrived: DataFrame, moments: DataFrame) -> DataFrame:
         stretch = binge.ten_day_stretch()
         touched = arrived.select("user_id", stretch.alias("stretch")).distinct()
         affected = lookup(moments.withColumn("stretch", stretch), touched, touched.columns, "left_semi")
-        revised = binge.summarise_stretches(binge.merge_moments(affected), self.max_gap_minutes)
-        return self._stretches.read().join(touched, touched.columns, "left_anti").unionByName(revised)
+        summaries = binge.summarise_stretches(binge.merge_moments(affected), self.max_gap_minutes)
+        return summaries.withColumn("bucket", _bucket())
+
+    def _recount(self, viewers: DataFrame, is_nearby: Column) -> DataFrame:
+        counts = binge.count_binges(self._stretches.read(only=viewers).where(is_nearby), self.max_gap_minutes)
+        return viewers.join(counts, "user_id", "left").withColumn("binge_count", or_zero("binge_count"))
 
     @property
-    def _stretches(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.path}/stretches", _STRETCHES)
+    def _stretches(self) -> RevisedTable:
+        return RevisedTable(self.spark, f"{self.path}/stretches", _STRETCHES, ("bucket", "user_id", "stretch"))
 
     @property
-    def _counts(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.path}/counts", "user_id LONG, binge_count LONG")
+    def _counts(self) -> RevisedTable:
+        return RevisedTable(self.spark, f"{self.path}/counts", _COUNTS, ("user_id",))
+
+
+def _bucket() -> Column:
+    return F.pmod(F.hash("user_id"), F.lit(_BUCKETS))
 
 
 def _stretch_folder() -> Column:

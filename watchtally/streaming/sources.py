@@ -10,12 +10,13 @@ from watchtally.schemas import CATALOG_CHANGES, DELIVERED_LINES
 
 FILES_PER_BATCH = 10_000
 
-# By default Spark skips a file that was last modified a week before the newest, as a late one may well be.
-_OLDEST_FILE = "3650d"
+# By default Spark skips a file that was last modified a week before the newest, as a late or unpacked one may be.
+# That cannot be turned off, but no two time stamps lie this far apart.
+_ANY_AGE = f"{2**62}ms"
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.options(maxFileAge=_OLDEST_FILE, recursiveFileLookup=True)
+    reader = spark.readStream.options(maxFileAge=_ANY_AGE, recursiveFileLookup=True)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
