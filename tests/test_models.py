@@ -1,18 +1,19 @@
 """The models: their fixed columns, their accuracy on held-out data, and that they never see the future."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, rows, run_sql
-from watchtally.models.churn import churn_prediction
+from tests.support import assert_matches_sql, assert_same_rows, catalog_frame, plays_frame, rows, run_sql
+from watchtally.models.churn import churn_prediction, viewer_snapshots
 from watchtally.models.continuation import binge_prediction
 from watchtally.models.durations import watch_duration_prediction
 from watchtally.models.forecast import genre_demand_forecast
 from watchtally.models.imputation import genre_imputation
 from watchtally.models.recommendations import recommend_titles
+from watchtally.models.segments import viewer_segments
 from watchtally.operators.title_traits import title_traits
 from watchtally.plans import predictions
 from watchtally.plans.core_sql import CATALOG_PIECES_SQL
@@ -187,3 +188,35 @@ def test_imputation_ignores_the_genres_of_held_out_titles(spark, awkward_dir):
         for catalog in (inputs.raw_catalog, inputs.raw_catalog.withColumn("genres", disguise))
     )
     assert_same_rows(honest, disguised)
+
+
+def days_from_cutoff(days):
+    return f"{CUTOFF + timedelta(days)} 12:00:00"
+
+
+def test_tastes_are_told_apart_by_rare_genres_among_hundreds(spark):
+    catalog = [(8, "", "|".join(f"common {n}" for n in range(300))), *((n, "", f"taste {n}") for n in range(8))]
+    plays = [play for user in range(200) for play in [(user, 8, 1, ""), (user, user % 8, 900, "")]]
+    found = rows(viewer_segments(plays_frame(spark, plays), catalog_frame(spark, catalog)))
+    assert len({segment for _, _, segment, _ in found}) == 8 and max(distance for *_, distance in found) < 1e-6
+
+
+def test_a_title_that_is_watched_for_days_is_predicted_so(spark):
+    plays = plays_frame(spark, [(user, 1, 3_000, days_from_cutoff(-user)) for user in range(20)])
+    predicted = watch_duration_prediction(plays, catalog_frame(spark, [(1, "Marathon")]))
+    assert rows(predicted.select("predicted_minutes")) == [(3_000.0,)]
+
+
+def test_the_forecast_follows_a_steep_trend_and_remembers_old_genres(spark):
+    plays = [(1, 1, round(10_000 * 1.15 ** (day / 7)), days_from_cutoff(day)) for day in range(-140, 0)]
+    catalog = catalog_frame(spark, [(1, "", "rising"), (2, "", "old")])
+    forecast = genre_demand_forecast(plays_frame(spark, [*plays, (1, 2, 60, days_from_cutoff(-120))]), catalog)
+    minutes = {(genre, (day - CUTOFF).days): value for genre, day, _, value in rows(forecast)}
+    assert minutes["rising", 13] / minutes["rising", 6] > 1.1 and minutes["rising", 0] == pytest.approx(10_000, rel=0.1)
+    assert 0 < minutes["old", 0] < 1
+
+
+def test_churn_learns_from_every_snapshot_that_saw_a_play(spark):
+    plays = plays_frame(spark, [(1, 1, 5, days_from_cutoff(days)) for days in (-400, -380)])
+    snapshots = viewer_snapshots(plays, CUTOFF).select("lookback", "recent_plays", "earlier_days", "churned")
+    assert rows(snapshots) == [(364, 1, 1, True), (378, 2, 0, True), (392, 1, 0, False)]

@@ -13,13 +13,13 @@ from watchtally.sources.workspace import stage
 # A viewer is active if they played in this many days before a date, and churns if not in as many after.
 SPAN_DAYS = 28
 
-# The model learns from the same question asked this many days earlier, when its answer was already known.
-_LOOKBACK_DAYS = tuple(SPAN_DAYS + 14 * step for step in range(5))
+# The model learns from the same question asked at this interval, as far back as the plays go.
+_SNAPSHOT_DAYS = 14
 
 
 def churn_prediction(plays: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """For each viewer active before the cutoff: whether they ``churned``, and the probability given beforehand."""
-    snapshots = stage(_snapshots(plays, cutoff), "churn-snapshots")
+    snapshots = stage(viewer_snapshots(plays, cutoff), "churn-snapshots")
     idle_days, recent_days = F.col("idle_days"), F.col("recent_days")
     features = [
         idle_days,
@@ -31,15 +31,21 @@ def churn_prediction(plays: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFra
         # A silence says more about someone who used to watch every day.
         F.log1p((idle_days - 1) * (recent_days + F.col("earlier_days")) / (2 * SPAN_DAYS)),
     ]
-    probability = fit_probability(snapshots.where(F.col("lookback") > 0), features, F.col("churned"), penalty=0.01)
+    answered, recency = snapshots.where(F.col("lookback") > 0), SPAN_DAYS / F.col("lookback")
+    probability = fit_probability(answered, features, F.col("churned"), penalty=0.01, weight=recency)
     return snapshots.where(F.col("lookback") == 0).select(
         "user_id", "recent_plays", "churned", probability.alias("churn_probability")
     )
 
 
-def _snapshots(plays: DataFrame, cutoff: date) -> DataFrame:
-    """Each active viewer's past and outcome as seen at the cutoff and at each ``lookback`` before it."""
-    days_ago = F.col("days_ago")
+def viewer_snapshots(plays: DataFrame, cutoff: date) -> DataFrame:
+    """Each active viewer's past and outcome as seen at the cutoff and at each ``lookback`` before it.
+
+    The earlier snapshots are those whose outcome was known at the cutoff. A day joins only the few that see it.
+    """
+    days_ago, age = F.col("days_ago"), F.datediff(F.lit(cutoff), "play_date")
+    steps = [F.floor(age / _SNAPSHOT_DAYS) - back for back in range(3 * SPAN_DAYS // _SNAPSHOT_DAYS + 1)]
+    lookbacks = F.array(F.lit(0), *(F.when(step >= 0, SPAN_DAYS + step * _SNAPSHOT_DAYS) for step in steps))
 
     def ago(first: int, last: int) -> Column:
         return days_ago.between(first, last)
@@ -48,8 +54,8 @@ def _snapshots(plays: DataFrame, cutoff: date) -> DataFrame:
         distinct_timed_plays(plays)
         .groupBy("user_id", "play_date")
         .count()
-        .withColumn("lookback", F.explode(F.lit([0, *_LOOKBACK_DAYS])))
-        .withColumn("days_ago", F.datediff(F.lit(cutoff), "play_date") - F.col("lookback"))
+        .withColumn("lookback", F.explode(lookbacks))
+        .withColumn("days_ago", age - F.col("lookback"))
         .where(ago(1 - SPAN_DAYS, 2 * SPAN_DAYS))
         .groupBy("user_id", "lookback")
         .agg(

@@ -12,7 +12,7 @@ from watchtally.functions.times import DAY_S, MINUTE_S, time_text
 from watchtally.models.training import DEFAULT_CUTOFF, cutoff_seconds, fit_probability, is_before
 from watchtally.operators.binge import MAX_GAP_MINUTES
 from watchtally.operators.binge_paths import sequenced_plays
-from watchtally.operators.plays import LONGEST_PLAY_MINUTES, PLAY_COLUMNS
+from watchtally.operators.plays import PLAY_COLUMNS
 from watchtally.operators.title_traits import title_traits
 from watchtally.sources.workspace import stage
 
@@ -66,6 +66,6 @@ def _habit_log_odds(group: str, overall_rate: float) -> Column:
 
 def _play_features() -> list[Column]:
     minutes = F.col("duration_minutes")
-    plausible_minutes = F.least(F.greatest(minutes, F.lit(0)), F.lit(LONGEST_PLAY_MINUTES))
+    log_minutes = F.log1p(F.greatest(minutes, F.lit(0)))
     clock = 2 * math.pi * F.pmod(or_zero("end_s"), F.lit(DAY_S)) / DAY_S
-    return [minutes <= 0, plausible_minutes, F.log1p(plausible_minutes), F.sin(clock), F.cos(clock)]
+    return [minutes <= 0, log_minutes, log_minutes**2, F.sin(clock), F.cos(clock)]

@@ -2,14 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchtally.distributed.joins import lookup
+from watchtally.distributed.ranking import median_of, ranked_histogram
 from watchtally.functions.numbers import or_zero
 from watchtally.functions.times import time_text
 from watchtally.models.training import DEFAULT_CUTOFF, is_before
-from watchtally.operators.plays import LONGEST_PLAY_MINUTES, PLAY_COLUMNS, longest_timed_reports
+from watchtally.operators.plays import PLAY_COLUMNS, longest_timed_reports
 from watchtally.operators.title_traits import title_traits
 from watchtally.sources.workspace import stage
 
@@ -29,16 +30,16 @@ def watch_duration_prediction(plays: DataFrame, catalog: DataFrame, cutoff: date
     """
     usable = longest_timed_reports(plays.where(F.col("duration_minutes") >= 0))
     traits = stage(title_traits(catalog), "title-traits")
-    minutes = F.least("duration_minutes", F.lit(LONGEST_PLAY_MINUTES)).alias("minutes")
-    lengths = usable.where(is_before(cutoff)).groupBy("movie_id", minutes).count()
-    histogram = stage(lookup(lengths, traits, "movie_id", "left"), "play-lengths")
+    lengths = usable.where(is_before(cutoff)).groupBy("movie_id", "duration_minutes").count()
+    medians = stage(_medians(lookup(lengths, traits, "movie_id", "left")), "median-lengths")
 
-    overall = estimate = or_zero(histogram.agg(_median_minutes()).scalar())
-    known = traits.join(histogram.select("movie_id").distinct(), "movie_id", "full")
+    overall = estimate = or_zero(medians.where(F.col("level") == "all").agg(F.max("median")).scalar())
+    played = medians.where(F.col("level") == "movie_id").select(F.col("group").try_cast("long").alias("movie_id"))
+    known = traits.join(played, "movie_id", "full")
     for level in _LEVELS:
         n, median = f"{level}_plays", f"{level}_median"
-        groups = histogram.dropna(subset=level).groupBy(level)
-        known = lookup(known, groups.agg(F.sum("count").alias(n), _median_minutes().alias(median)), level, "left")
+        groups = medians.where(F.col("level") == level).select("group", "plays", "median").toDF("group", n, median)
+        known = lookup(known.withColumn("group", F.col(level).cast("string")), groups, "group", "left")
         estimate = (or_zero(F.col(n) * F.col(median)) + _PRIOR_PLAYS * estimate) / (or_zero(n) + _PRIOR_PLAYS)
     estimates = stage(known.select("movie_id", estimate.alias("estimate")), "title-lengths")
     return (
@@ -48,6 +49,16 @@ def watch_duration_prediction(plays: DataFrame, catalog: DataFrame, cutoff: date
     )
 
 
-def _median_minutes() -> Column:
-    """The median of a histogram. Its state is one count per length, and lengths end at a day."""
-    return F.percentile("minutes", 0.5, F.col("count"))
+def _medians(lengths: DataFrame) -> DataFrame:
+    """The ``plays`` and exact ``median`` length of each ``group`` of each ``level``, and of all plays."""
+    groups = {"all": F.lit(""), **{level: F.col(level).cast("string") for level in _LEVELS}}
+    keys = F.array([F.struct(F.lit(level).alias("level"), group.alias("group")) for level, group in groups.items()])
+    histograms = (
+        lengths.withColumn("key", F.explode(keys))
+        .where(F.col("key.group").isNotNull())
+        .groupBy("key", "duration_minutes")
+        .agg(F.sum("count").alias("occurrences"))
+    )
+    ranked = ranked_histogram(histograms, "key", "duration_minutes")
+    figures = F.sum("occurrences").alias("plays"), median_of("duration_minutes").alias("median")
+    return ranked.groupBy("key").agg(*figures).select("key.*", "plays", "median")

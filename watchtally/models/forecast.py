@@ -1,5 +1,6 @@
 """Forecasting each genre's daily watch time."""
 
+from dataclasses import dataclass
 from datetime import date
 
 import numpy as np
@@ -12,11 +13,21 @@ from watchtally.operators.genres import genre_totals
 from watchtally.operators.plays import timed_plays
 from watchtally.sources.workspace import stage
 
-_HISTORY_WEEKS = 12
-# Each week counts this much of the week after it.
-_WEEKLY_DECAY = 0.75
-# A steeper trend than this is taken for a launch or an outage, which will not go on.
-_MAX_WEEKLY_GROWTH = 0.05
+# Each week counts this much of the week after it: for a genre's level, and for the slower pattern.
+_LEVEL_DECAY = 0.75
+_PATTERN_DECAY = 0.9
+# With each week away from the latest day, forwards or backwards, the trend keeps this much of its pace.
+_TREND_DAMPING = 0.95
+
+
+@dataclass(frozen=True)
+class _Pattern:
+    """What all genres share. ``exposure`` is the decayed sum that a genre of level 1 would have shown."""
+
+    latest_day: int
+    weekday_factors: list[float]
+    growth: float
+    exposure: float
 
 
 def genre_demand_forecast(
@@ -24,19 +35,19 @@ def genre_demand_forecast(
 ) -> DataFrame:
     """Forecast and actual minutes on each day from the cutoff on, for every genre played before it.
 
-    The forecast is the genre's exponentially smoothed weekly total, carried along the trend, times the
-    weekday's share of a week. Trend and shares are pooled over all genres, since one genre's days are
-    too noisy to show them.
+    The forecast is the genre's level, exponentially smoothed over its whole history, times a damped trend and
+    the weekday's factor. Trend and factors are pooled over all genres, since one genre's days are too noisy to
+    show them. A day without any play lies outside the records or in an outage, and does not lower a level.
     """
     day = F.col("day")
-    week = F.floor(day / 7).cast("int")
     watched = timed_plays(plays.where(F.col("duration_minutes") > 0))
     by_day = watched.withColumn("day", F.datediff("play_date", F.lit(cutoff)))
     daily = stage(genre_totals(by_day, catalog, "day").drop("plays"), "genre-days")
 
-    week_weights, weekday_shares, growth = _fit_pattern(daily)
-    level = or_zero(F.sum(F.col("minutes") * F.get(F.lit(week_weights), week + _HISTORY_WEEKS)))
-    forecast = F.col("level") * F.exp(growth * week) * F.get(F.lit(weekday_shares), day % 7)
+    pattern = _fit_pattern(daily.where(day < 0))
+    weeks = (day - pattern.latest_day) / 7
+    level = F.sum(F.col("minutes") * _LEVEL_DECAY**-weeks) / pattern.exposure
+    forecast = F.col("level") * F.exp(pattern.growth * _damped(weeks)) * F.get(F.lit(pattern.weekday_factors), day % 7)
     return (
         daily.where(day < 0)
         .groupBy("genre")
@@ -52,24 +63,25 @@ def genre_demand_forecast(
     )
 
 
-def _fit_pattern(daily: DataFrame) -> tuple[list[float], list[float], float]:
-    """Fit the pooled pattern to the 84 daily totals before the cutoff.
+def _damped[Weeks](weeks: Weeks) -> Weeks:
+    """How many weeks of undamped trend add up over this many weeks, given as a column or an array."""
+    return (1 - _TREND_DAMPING**weeks) / (1 - _TREND_DAMPING)
 
-    Returns the weights that turn those weeks' totals into the level of the cutoff's week, the share of
-    each of a week's days, and the growth rate per week.
-    """
-    recent = daily.where(F.col("day").between(-7 * _HISTORY_WEEKS, -1))
-    totals = np.zeros((_HISTORY_WEEKS, 7))
-    for day, minutes in recent.groupBy("day").agg(F.sum("minutes").cast("double")).collect():
-        totals.flat[day] = minutes
-    if not totals.any():
-        return [0.0] * _HISTORY_WEEKS, [0.0] * 7, 0.0
-
-    # A week with a silent day lies at the edge of the records or in an outage; use it only for want of others.
-    is_used = totals.all(axis=1) if totals.all(axis=1).any() else totals.any(axis=1)
-    weeks, used = np.arange(-_HISTORY_WEEKS, 0), totals[is_used]
-    slope = np.polyfit(weeks[is_used], np.log(used.sum(axis=1)), 1)[0] if len(used) > 2 else 0.0
-    growth = float(np.clip(slope, -_MAX_WEEKLY_GROWTH, _MAX_WEEKLY_GROWTH))
-    recency = is_used * _WEEKLY_DECAY**-weeks
-    week_weights = recency / recency.sum() * np.exp(-growth * weeks)
-    return week_weights.tolist(), (used.sum(axis=0) / used.sum()).tolist(), growth
+
+def _fit_pattern(history: DataFrame) -> _Pattern:
+    """Fit the pooled pattern to the total of every calendar day with a play."""
+    totals = history.groupBy("day").agg(F.sum("minutes").cast("double").alias("minutes")).toArrow().sort_by("day")
+    if not len(totals):
+        return _Pattern(-1, [1.0] * 7, 0.0, 1.0)
+    days, minutes = totals["day"].to_numpy(), totals["minutes"].to_numpy()
+    weeks_ago, weekdays = (days[-1] - days) / 7, days % 7
+
+    # A regression of the logarithm on trend and weekday. Busy days say more, so that stray dates say little.
+    weights = _PATTERN_DECAY**weeks_ago * minutes / minutes[-1]
+    design = np.column_stack([np.ones(len(days)), -_damped(weeks_ago), np.eye(7)[weekdays]])
+    # Without evidence, there is no trend and all weekdays are alike.
+    prior = np.diag([0.0, 1.0, *[0.05] * 7]) * weights.max()
+    _, growth, *effects = np.linalg.solve(design.T * weights @ design + prior, design.T * weights @ np.log(minutes))
+    factors = np.exp(effects)
+    exposure = _LEVEL_DECAY**weeks_ago @ (factors[weekdays] * np.exp(growth * design[:, 1]))
+    return _Pattern(int(days[-1]), factors.tolist(), float(growth), float(exposure))

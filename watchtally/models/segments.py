@@ -1,21 +1,17 @@
 """Dividing viewers into taste segments."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from watchtally.distributed.joins import lookup
-from watchtally.distributed.ranking import top_rows
-from watchtally.functions.columns import with_columns_once
-from watchtally.functions.numbers import narrow, or_zero
+from watchtally.distributed.ordered import with_global_running_totals
+from watchtally.functions.numbers import narrow
 from watchtally.operators.genres import genre_totals
 from watchtally.sources.workspace import stage
 
-# Every task holds the cluster centres, so their size is fixed: the genres beyond these, which are
-# misspellings in any real catalog, share one last dimension. Distances are exact over all genres.
-_GENRE_DIMENSIONS = 255
-
 
 def viewer_segments(plays: DataFrame, catalog: DataFrame, k: int = 8, restarts: int = 3) -> DataFrame:
     """Assign each viewer to one of ``k`` segments by k-means on their shares of watch time per genre.
@@ -31,22 +27,17 @@ def viewer_segments(plays: DataFrame, catalog: DataFrame, k: int = 8, restarts:
 
 
 def _cluster(tastes: DataFrame, k: int, restarts: int) -> DataFrame:
-    weights = tastes.groupBy("genre").agg(F.count("*").alias("viewers"))
-    dimensions = top_rows(weights, [F.desc("viewers"), "genre"], _GENRE_DIMENSIONS).select("genre", "place")
-    n_dimensions = dimensions.count()
-    if n_dimensions == 0:
+    """Every genre is a dimension. Viewers are sparse vectors, so only the ``k`` centres grow with the genres."""
+    genres = with_global_running_totals(tastes.select("genre").distinct(), ["genre"], place=F.lit(1))
+    entries = F.sort_array(F.collect_list(F.struct((F.col("place") - 1).alias("index"), "share")))
+    # The fields in which Spark stores a sparse vector. It has no function that builds one.
+    stored = {"type": F.lit(0), "size": F.max("place_overall"), "indices": entries["index"], "values": entries["share"]}
+    fields = F.struct(*(value.alias(name) for name, value in stored.items()))
+    parsed = F.from_json(F.to_json(F.struct(fields.alias("features"))), StructType().add("features", VectorUDT()))
+    by_viewer = lookup(tastes, stage(genres, "genres"), "genre").groupBy("user_id")
+    vectors = stage(by_viewer.agg(parsed["features"].alias("features")), "taste-vectors")
+    if vectors.isEmpty():
         return tastes.select("user_id", F.lit(0).alias("segment"))
-
-    dense = F.transform(F.sequence(F.lit(0), F.lit(n_dimensions)), lambda place: or_zero(F.col("shares")[place]))
-    entries = (
-        lookup(tastes, dimensions, "genre", "left")
-        .groupBy("user_id", or_zero("place").alias("place"))
-        .agg(F.sum("share").alias("share"))
-        .groupBy("user_id")
-        .agg(F.collect_list(F.struct("place", "share")).alias("entries"))
-    )
-    arrays = with_columns_once(entries, shares=F.map_from_entries("entries")).select("user_id", dense.alias("features"))
-    vectors = stage(arrays, "taste-vectors").withColumn("features", array_to_vector(F.col("features")))
     models = (KMeans(k=k, seed=seed, maxIter=100, tol=1e-3).fit(vectors) for seed in range(restarts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(vectors).select("user_id", F.col("prediction").alias("segment"))
