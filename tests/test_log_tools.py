@@ -27,6 +27,18 @@ def test_variants_of_a_message_share_a_template_and_new_ones_stand_out(spark):
     ]
 
 
+def test_a_message_may_begin_with_a_value(spark):
+    names = [first + second for first in "abcde" for second in "uvwxyz"]
+    lines = [f"[ERROR] {NOON} {host} refused the connection" for host in names]
+    lines += [f"[WARN] {NOON} {host} was reset by {host[::-1]}" for host in names]
+    lines += [f"[INFO] {NOON} {name} {name}ing" for name in names[:9]]
+    templates = log_message_templates(delivered_frame(spark, [(line, NOON) for line in lines]))
+    found = dict(rows(templates.select("template", "n_lines")))
+    assert found.pop("[ERROR] <TIME> <*> refused the connection") == 30
+    assert found.pop("[WARN] <TIME> <*> was reset by <*>") == 30
+    assert len(found) == 9
+
+
 def test_templates_account_for_every_rejected_line(spark, data_dir):
     per_reason = quality.log_message_templates(spark, data_dir).groupBy("reason").sum("n_lines")
     assert rows(per_reason) == sql_rows(data_dir, f"SELECT reason, count(*) FROM ({LOG_QUARANTINE_SQL}) GROUP BY ALL")

@@ -25,8 +25,11 @@ _MASKS = (
     (r"(?<![A-Za-z])([A-Za-z]*+<N>)([>,;])\1(?:\2\1)*+", "$1$2..."),
 )
 
-# Messages are compared only if they begin with the same tokens: usually the level, the time and a word.
-_HEAD_TOKENS = 3
+# The words that name a message: usually the level, the time and one more. Where one of them is a value, the
+# next few words name it instead.
+_HEAD_WORDS = 3
+_NECK_WORDS = 2
+_WORD = r"[^\s|:=]+"
 
 
 def log_message_templates(lines: DataFrame, min_variants: int = 8, new_within_days: int = 7) -> DataFrame:
@@ -34,8 +37,9 @@ def log_message_templates(lines: DataFrame, min_variants: int = 8, new_within_da
 
     Times, numbers and ids are masked by pattern. Free-form values such as host names are learned: among
     messages of the same beginning and length, a position with ``min_variants`` different words becomes
-    ``<*>``. ``odd_times`` counts the lines whose time is in another format than the log's own, and
-    ``is_new`` marks templates first seen in the last ``new_within_days`` of the rejected lines.
+    ``<*>``, and so does one in the beginning itself among messages that go on alike. ``odd_times`` counts the
+    lines whose time is in another format than the log's own, and ``is_new`` marks templates first seen in the
+    last ``new_within_days`` of the rejected lines.
     """
     shape = reduce(lambda text, mask: F.regexp_replace(text, *mask), _MASKS, F.col("value"))
     has_odd_time = F.col("shape").contains("<TIME>") & ~F.col("value").rlike(_REGULAR_TIME)
@@ -66,27 +70,26 @@ def log_message_templates(lines: DataFrame, min_variants: int = 8, new_within_da
 
 
 def _with_template(shapes: DataFrame, min_variants: int) -> DataFrame:
-    tokenised = shapes.withColumn("tokens", _tokens(F.col("shape"))).withColumn("family", _family(F.col("shape")))
+    words = F.regexp_extract_all("shape", F.lit(_WORD), 0)
+    split = shapes.withColumns({"words": words, "separators": F.split("shape", _WORD)})
+    neck, is_in_head = F.slice("words", _HEAD_WORDS + 1, _NECK_WORDS), F.col("position") < _HEAD_WORDS
+    with_heads = stage(_generalise(split, neck, is_in_head, min_variants), "message-heads")
+    generalised = _generalise(with_heads, F.slice("words", 1, _HEAD_WORDS), ~is_in_head, min_variants)
+    pieces = F.zip_with("separators", "words", lambda separator, word: F.concat_ws("", separator, word))
+    return generalised.withColumn("template", F.array_join(pieces, ""))
+
+
+def _generalise(shapes: DataFrame, name: Column, may_vary: Column, min_variants: int) -> DataFrame:
+    """Put wildcards among the ``words`` that vary within a family: the shapes with one name and equal separators."""
+    families = shapes.withColumn("family", F.xxhash64(name, "separators"))
     variable_positions = (
-        tokenised.select("family", F.posexplode("tokens").alias("position", "token"))
+        families.select("family", F.posexplode("words").alias("position", "word"))
+        .where(may_vary)
         .groupBy("family", "position")
-        .agg(F.count_distinct("token").alias("variants"))
+        .agg(F.count_distinct("word").alias("variants"))
         .where(F.col("variants") >= min_variants)
         .groupBy("family")
         .agg(F.collect_list("position").alias("variable"))
     )
-    generalised = F.transform(
-        "tokens", lambda token, position: F.when(F.array_contains("variable", position), WILDCARD).otherwise(token)
-    )
-    return lookup(tokenised, variable_positions, "family", "left").withColumn("template", F.array_join(generalised, ""))
-
-
-def _tokens(shape: Column) -> Column:
-    """Words and the separators between them, which together spell the shape."""
-    return F.regexp_extract_all(shape, F.lit(r"[\s|:=]+|[^\s|:=]+"), 0)
-
-
-def _family(shape: Column) -> Column:
-    """What the variants of one message share: their first words and all of their separators."""
-    words = F.regexp_extract_all(shape, F.lit(r"[^\s|:=]+"), 0)
-    return F.xxhash64(F.slice(words, 1, _HEAD_TOKENS), F.regexp_replace(shape, r"[^\s|:=]+", "w"))
+    words = F.transform("words", lambda word, at: F.when(F.array_contains("variable", at), WILDCARD).otherwise(word))
+    return lookup(families, variable_positions, "family", "left").withColumn("words", words).select(shapes.columns)
