@@ -5,14 +5,17 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.support import assert_same_rows, catalog_frame, plays_frame, rows, sql_rows
 from watchtally.operators.co_viewing import co_watched_titles
 from watchtally.operators.duplicate_titles import duplicate_title_groups
-from watchtally.operators.lookalikes import similar_viewers
+from watchtally.operators.lookalikes import meetings, rarest_first, similar_viewers
+from watchtally.operators.mask_neighbours import tree_search
 from watchtally.plans import discovery
 from watchtally.plans.discovery_sql import SEQUENCED_PLAYS_SQL, TITLE_TRANSITIONS_SQL
+from watchtally.sources.workspace import stage
 
 
 def plays_of(spark, histories):
@@ -34,6 +37,37 @@ def test_co_watched_titles_do_not_depend_on_how_the_work_is_cut(spark, long_hist
     assert_same_rows(rows(co_watched_titles(plays_of(spark, histories), 3, long_history, cells_per_block)), expected)
 
 
+def test_titles_that_share_only_bots_are_matched_without_comparing_all_pairs():
+    work = []
+    for n_titles in (4_000, 16_000):
+        generator = np.random.default_rng(n_titles)
+        ids, masks = np.arange(n_titles), generator.integers(0, 2**20, n_titles)
+        viewers = np.bitwise_count(masks) + generator.integers(0, 2, n_titles)
+        columns = {"movie_id": ids, "viewers": viewers, "mask": masks}
+        task = pa.concat_tables(pa.table(columns | {"is_leaf": [is_leaf] * n_titles}) for is_leaf in (True, False))
+        pairs, n_judged = tree_search(10, 2)(task)
+        found = set(zip(pairs["movie_id"].to_pylist(), pairs["other_movie_id"].to_pylist()))
+        for movie in range(200):
+            common = np.bitwise_count(masks & masks[movie]) * (ids != movie)
+            best = np.argsort(-(common / (viewers + viewers[movie] - common)), kind="stable")[:10]
+            assert all((movie, other) in found for other in best.tolist())
+        work.append(n_judged)
+    assert work[1] < 8 * work[0], "Four times the titles have 16 times the pairs"
+
+
+def test_accounts_on_a_small_catalog_meet_about_as_often_each_however_many_there_are(spark):
+    rng = random.Random(6)
+    histories = [rng.sample(range(200), 18) for _ in range(6_000)]
+    for twin in range(0, 400, 2):
+        histories[twin + 1] = histories[twin][:12] + rng.sample(sorted(set(range(200)) - set(histories[twin])), 6)
+    plays = plays_of(spark, histories)
+    few, many = (meetings(stage(rarest_first(plays.where(f"user_id < {n}")), "histories"), 32) for n in (1_500, 6_000))
+    assert many.count() < 8 * few.count(), "Four times the accounts have 16 times the pairs"
+    twins = {(twin, twin + 1, 12, 0.5) for twin in range(0, 400, 2)}
+    found = set(rows(similar_viewers(plays)))
+    assert found <= twins and len(found) >= 0.9 * len(twins)
+
+
 def test_no_similar_pair_of_viewers_is_missed_even_right_at_the_threshold(spark):
     rng, histories = random.Random(4), [set(range(400))]
     for size in (9, 10, 15, 16, 17, 31, 32, 33, 64, 100):

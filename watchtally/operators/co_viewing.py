@@ -4,9 +4,11 @@ Common viewers are the cells of a sparse matrix product. Titles are dealt into b
 a block receives the histories of its titles' viewers in bounded slices, counts in memory and hands on
 only each title's best neighbours. Two kinds of outlier get extra care:
 
-* A hit with too many viewers for one block is split over several, whose counts are then added.
+* A hit with too many viewers for one block gets its best neighbours from the blocks of the other titles.
+  Only its meetings with other hits are split over several blocks, whose counts are then added.
 * A shared account or bot may have seen most of the catalog. The longest histories therefore take no
-  part in the counting. Each is one bit in a ``mask`` per title, and two masks give their overlap.
+  part in the counting. Each is one bit in a ``mask`` per title, two masks give their overlap, and titles
+  that have nothing else in common are found by a bounded search.
 """
 
 import math
@@ -20,12 +22,12 @@ from pyspark.sql import functions as F
 from watchtally.distributed.joins import lookup
 from watchtally.distributed.ranking import top_rows, top_rows_per
 from watchtally.functions.numbers import bit_at, or_zero
-from watchtally.sources.workspace import stage
+from watchtally.operators.mask_neighbours import PAIRS, mask_neighbours
+from watchtally.sources.workspace import restage, stage
 
 MIN_COMMON_VIEWERS = 2
 
 _MASK_BITS = 63
-_BLOCK_RESULT = "movie_id LONG, other_movie_id LONG, both_audiences LONG, masked LONG, counted LONG"
 
 
 def co_watched_titles(
@@ -36,12 +38,13 @@ def co_watched_titles(
     Every viewer counts, and a pair needs two common viewers. ``long_history`` and ``cells_per_block``
     shape the work, never the result.
     """
-    visits = stage(_visits(plays, k, long_history), "visits")
+    visits, titles = _visits(plays, long_history)
     blocks = _blocks(visits, long_history, cells_per_block)
     common = F.col("common_viewers")
     neighbours = (
         blocks.groupBy("block")
-        .applyInArrow(_block_counter(k), _BLOCK_RESULT)
+        .applyInArrow(_block_counter(k), PAIRS)
+        .union(mask_neighbours(titles, k, MIN_COMMON_VIEWERS))
         .groupBy("movie_id", "other_movie_id", "both_audiences")
         .agg((F.sum("counted") + F.max("masked")).alias("common_viewers"))
         .where(common >= MIN_COMMON_VIEWERS)
@@ -50,33 +53,16 @@ def co_watched_titles(
     return top_rows_per(neighbours, "movie_id", [F.desc("jaccard"), "other_movie_id"], k)
 
 
-def _visits(plays: DataFrame, k: int, long_history: int) -> DataFrame:
-    """The viewer and title pairs that take part, with the title's ``viewers`` and ``mask``.
-
-    Titles that share only masked accounts must still meet. Among titles with the same mask, those with
-    the fewest viewers are the most similar to anything, so a masked account introduces its titles to
-    just the ``k + 1`` smallest of each mask (``is_partner``), and with a ``weight`` of zero.
-    """
+def _visits(plays: DataFrame, long_history: int) -> tuple[DataFrame, DataFrame]:
+    """The viewer and title pairs that are counted, and all titles, both with the title's ``viewers`` and ``mask``."""
     watched = plays.select("user_id", "movie_id").distinct()
     lengths = watched.groupBy("user_id").count().where(F.col("count") > long_history)
     bit = bit_at(F.col("place") - 1).alias("bit")
     masked_accounts = top_rows(lengths, [F.desc("count"), "user_id"], _MASK_BITS).select("user_id", bit)
     marked = stage(lookup(watched, masked_accounts, "user_id", "left"), "audiences")
-
     audiences = marked.groupBy("movie_id").agg(F.count("*").alias("viewers"), or_zero(F.bit_or("bit")).alias("mask"))
-    meets_by_mask = F.bit_count("mask") >= MIN_COMMON_VIEWERS
-    smallest = top_rows_per(audiences.where(meets_by_mask), "mask", ["viewers", "movie_id"], k + 1)
-    titles = audiences.join(smallest.select("movie_id", "place"), "movie_id", "left")
-    is_counted = F.col("bit").isNull()
-    described = lookup(marked, titles, "movie_id").where(is_counted | meets_by_mask)
-    return described.select(
-        "user_id",
-        "movie_id",
-        "viewers",
-        "mask",
-        is_counted.cast("long").alias("weight"),
-        (is_counted | F.col("place").isNotNull()).alias("is_partner"),
-    )
+    titles = stage(audiences, "titles")
+    return restage(marked, lookup(marked.where(F.isnull("bit")).drop("bit"), titles, "movie_id"), "visits"), titles
 
 
 def _deal(parts: Column | str, *keys: Column | str) -> Column:
@@ -85,27 +71,34 @@ def _deal(parts: Column | str, *keys: Column | str) -> Column:
 
 def _blocks(visits: DataFrame, slice_length: int, cells_per_block: int) -> DataFrame:
     """Per block and slice of a history: the viewer's titles in the block (``anchors``) and in the slice."""
-    histories = visits.groupBy("user_id").agg(F.count_if("is_partner").alias("length"))
-    sized = lookup(visits, histories, "user_id").withColumn("slices", F.ceil(F.col("length") / slice_length))
+    sized = _with_lengths(visits)
     work = stage(sized.groupBy("movie_id").agg(F.sum("length").alias("cells")), "title-work")
-    n_blocks = math.ceil((work.agg(F.sum("cells")).first()[0] or 1) / cells_per_block)
+    all_cells, most_cells = work.agg(or_zero(F.sum("cells")), or_zero(F.max("cells"))).first()
+    n_blocks = F.lit(max(1, math.ceil(all_cells / cells_per_block)))
     hits = work.select("movie_id", F.ceil(F.col("cells") / cells_per_block).alias("parts")).where(F.col("parts") > 1)
+    flagged = lookup(sized, hits, "movie_id", "left").withColumn("is_split", F.col("parts").isNotNull())
 
-    title = ["movie_id", "viewers", "mask"]
-    part = _deal(F.coalesce("parts", F.lit(1)), "user_id", "slice")
-    anchors = (
-        lookup(sized, hits, "movie_id", "left")
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        .withColumn("is_split", F.col("parts").isNotNull())
-        .groupBy("user_id", "slice", "weight", _deal(F.lit(n_blocks), "movie_id", part).alias("block"))
-        .agg(_parallel_lists(*title, "is_split").alias("anchors"))
-    )
-    slices = (
-        sized.where("is_partner")
-        .groupBy("user_id", _deal("slices", "movie_id").alias("slice"))
-        .agg(_parallel_lists(*title).alias("partners"))
+    blocks = _meetings(flagged.where(~F.col("is_split")), flagged, slice_length, _deal(n_blocks, "movie_id"))
+    if most_cells <= cells_per_block:
+        return blocks
+    of_hits = _with_lengths(flagged.where("is_split").drop("length"))
+    block_of_part = _deal(n_blocks, "movie_id", _deal("parts", "user_id", "slice"))
+    return blocks.union(_meetings(of_hits, of_hits, slice_length, block_of_part))
+
+
+def _with_lengths(visits: DataFrame) -> DataFrame:
+    return lookup(visits, visits.groupBy("user_id").agg(F.count("*").alias("length")), "user_id")
+
+
+def _meetings(anchors: DataFrame, partners: DataFrame, slice_length: int, block: Column) -> DataFrame:
+    slices, titles = F.ceil(F.col("length") / slice_length), _parallel_lists("movie_id", "viewers", "mask", "is_split")
+    anchor_lists = (
+        anchors.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+        .groupBy("user_id", "slice", block.alias("block"))
+        .agg(titles.alias("anchors"))
     )
-    return lookup(anchors, slices, ["user_id", "slice"]).select("block", "weight", "anchors", "partners")
+    partner_lists = partners.groupBy("user_id", _deal(slices, "movie_id").alias("slice")).agg(titles.alias("partners"))
+    return lookup(anchor_lists, partner_lists, ["user_id", "slice"]).select("block", "anchors", "partners")
 
 
 def _parallel_lists(*names: str) -> Column:
@@ -133,29 +126,28 @@ def _block_counter(k: int) -> Callable[[pa.Table], pa.Table]:
         row = np.repeat(np.arange(len(block)), n_anchors)
         reach = n_partners[row]
         met = partners[np.arange(reach.sum()) + np.repeat(n_partners.cumsum()[row] - reach.cumsum(), reach)]
-        meetings = np.repeat(anchors, reach) * len(other["movie_id"]) + met
-        cells, counted = np.unique(meetings, return_counts=True)
-        introductions = meetings[np.repeat(np.asarray(block["weight"])[row] == 0, reach)]
-        np.subtract.at(counted, np.searchsorted(cells, introductions), 1)
+        cells, counted = np.unique(np.repeat(anchors, reach) * len(other["movie_id"]) + met, return_counts=True)
 
         a, b = np.divmod(cells, len(other["movie_id"]))
-        masked = np.bitwise_count(own["mask"][a] & other["mask"][b]).astype(np.int64)
-        common, both = counted + masked, own["viewers"][a] + other["viewers"][b]
-        is_pair, is_split = own["movie_id"][a] != other["movie_id"][b], own["is_split"][a]
-
-        # Cells are in order of id, which the stable sort keeps among equal similarities.
-        final = np.flatnonzero(is_pair & ~is_split & (common >= MIN_COMMON_VIEWERS))
-        ranked = final[np.lexsort((-common[final] / (both[final] - common[final]), a[final]))]
-        place = np.arange(len(ranked)) - np.searchsorted(a[ranked], a[ranked])
-        kept = np.concatenate([ranked[place < k], np.flatnonzero(is_pair & is_split)])
-        return pa.table(
-            {
-                "movie_id": own["movie_id"][a[kept]],
-                "other_movie_id": other["movie_id"][b[kept]],
-                "both_audiences": both[kept],
-                "masked": masked[kept],
-                "counted": counted[kept],
-            }
-        )
+        pairs = {
+            "movie_id": own["movie_id"][a],
+            "other_movie_id": other["movie_id"][b],
+            "both_audiences": own["viewers"][a] + other["viewers"][b],
+            "masked": np.bitwise_count(own["mask"][a] & other["mask"][b]).astype(np.int64),
+            "counted": counted,
+        }
+        common = counted + pairs["masked"]
+        similarity = common / (pairs["both_audiences"] - common)
+        is_pair, is_partial = pairs["movie_id"] != pairs["other_movie_id"], own["is_split"][a]
+        is_final = is_pair & ~is_partial & (common >= MIN_COMMON_VIEWERS)
+
+        def best(is_candidate: np.ndarray, title: np.ndarray) -> np.ndarray:
+            """Cells are in order of id, which the stable sort keeps among equal similarities."""
+            ranked = np.flatnonzero(is_candidate)[np.lexsort((-similarity[is_candidate], title[is_candidate]))]
+            return ranked[np.arange(len(ranked)) - np.searchsorted(title[ranked], title[ranked]) < k]
+
+        forwards = pa.table(pairs).take(np.concatenate([best(is_final, a), np.flatnonzero(is_pair & is_partial)]))
+        reversed_pairs = pa.table(pairs | {"movie_id": pairs["other_movie_id"], "other_movie_id": pairs["movie_id"]})
+        return pa.concat_tables([forwards, reversed_pairs.take(best(is_final & other["is_split"][b], b))])
 
     return count

@@ -1,9 +1,12 @@
 """Accounts with nearly the same viewing history.
 
 Each history yields a few signatures of which similar histories are certain to share one, and nothing
-else is compared. No match is missed.
+else is compared. Where a small catalog makes many accounts share a signature, those accounts are paired
+by MinHash bands instead, which miss a few percent of the matches right at the threshold and fewer above.
 """
 
+import math
+import random
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,24 +18,22 @@ from watchtally.sources.workspace import stage
 MIN_HISTORY_TITLES = 10
 MIN_JACCARD = Fraction(1, 2)
 
+_MINHASHES = 96
+# In how many bands a pair right at the threshold is expected to meet.
+_EXPECTED_BANDS = 5
 
-def similar_viewers(plays: DataFrame) -> DataFrame:
+
+def similar_viewers(plays: DataFrame, crowd_size: int = 32) -> DataFrame:
     """The pairs of accounts, of ten or more titles each, whose histories have a Jaccard similarity of 0.5 or more.
 
     A signature is two rare titles (Wang et al., 2016). With titles ordered from rarest to commonest,
     similar histories share ``g + 1`` titles near their front; dealt into ``g`` hands, two of those fall
     in the same hand. Hits stand at the back and are in no signature, so they bring no accounts together.
+    A pair can be missed only if each signature that it shares is held by over ``crowd_size`` accounts.
     """
-    histories = stage(_rarest_first(plays), "histories")
-    shorter = _signatures(histories, as_shorter=True).toDF("signature", "shorter", "shorter_size", "shorter_room")
-    longer = _signatures(histories, as_shorter=False).toDF("signature", "longer", "longer_size", "longer_room")
-    candidates = (
-        lookup(longer, shorter, "signature")
-        .where(F.array("shorter_size", "shorter") < F.array("longer_size", "longer"))
-        .where(_is_similar(F.least("shorter_room", "longer_room")))
-        .select("shorter", "longer", "shorter_size", "longer_size")
-        .distinct()
-    )
+    histories = stage(rarest_first(plays), "histories")
+    is_in_order = F.array("shorter_size", "shorter") < F.array("longer_size", "longer")
+    candidates = meetings(histories, crowd_size).where(is_in_order & _is_similar(F.col("room"))).drop("room").distinct()
     watched = histories.select("user_id", "movie_id")
     titles_to_check = lookup(candidates, watched.toDF("shorter", "movie_id"), "shorter")
     common = F.col("common_titles")
@@ -50,6 +51,36 @@ def similar_viewers(plays: DataFrame) -> DataFrame:
     )
 
 
+def meetings(histories: DataFrame, crowd_size: int) -> DataFrame:
+    """Every time that two accounts are brought together, with their sizes and the ``room`` for common titles."""
+    shorter = _signatures(histories, as_shorter=True).toDF("signature", "shorter", "shorter_size", "shorter_room")
+    longer = _signatures(histories, as_shorter=False).toDF("signature", "longer", "longer_size", "longer_room")
+    crowded = stage(longer.groupBy("signature").count().where(F.col("count") > crowd_size), "crowded-signatures")
+    columns = ["shorter", "longer", "shorter_size", "longer_size"]
+    exact = lookup(longer, lookup(shorter, crowded, "signature", "left_anti"), "signature")
+    exact = exact.select(*columns, F.least("shorter_room", "longer_room").alias("room"))
+    if crowded.isEmpty():
+        return exact
+
+    # An account has all its signatures in the role of the longer one.
+    in_crowds = lookup(longer, crowded, "signature", "left_semi").select(F.col("longer").alias("user_id")).distinct()
+    bands = _bands(lookup(histories, in_crowds, "user_id", "left_semi"))
+    banded = lookup(bands.toDF("band", "longer", "longer_size"), bands.toDF("band", "shorter", "shorter_size"), "band")
+    return exact.union(banded.select(*columns, "shorter_size"))
+
+
+def _bands(histories: DataFrame) -> DataFrame:
+    """Each account's MinHash bands. They grow with the number of accounts, so chance meetings stay as rare."""
+    minima = F.array([F.min(F.xxhash64(F.lit(seed), "movie_id")) for seed in range(_MINHASHES)])
+    sketches = stage(histories.groupBy("user_id", "size").agg(minima.alias("minima")), "minhashes")
+    width = max(3, math.ceil(math.log10(sketches.count())))
+    n_bands = math.ceil(_EXPECTED_BANDS / MIN_JACCARD**width)
+    choices = [random.Random(band).sample(range(_MINHASHES), width) for band in range(n_bands)]
+    chosen = sketches.withColumn("choice", F.explode(F.from_json(F.lit(str(choices)), "ARRAY<ARRAY<INT>>")))
+    band = F.xxhash64(*(F.get("minima", F.get("choice", place)) for place in range(width)))
+    return chosen.select(band, "user_id", "size")
+
+
 def _union_size(common: Column) -> Column:
     return F.col("shorter_size") + F.col("longer_size") - common
 
@@ -58,7 +89,7 @@ def _is_similar(common: Column) -> Column:
     return common * MIN_JACCARD.denominator >= _union_size(common) * MIN_JACCARD.numerator
 
 
-def _rarest_first(plays: DataFrame) -> DataFrame:
+def rarest_first(plays: DataFrame) -> DataFrame:
     """Each title of each long enough history, with the history's ``size`` and its number of ``rarer`` titles.
 
     The window runs over an account's distinct audience sizes, of which there are few for any account.
