@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from watchtally.distributed.joins import lookup
 from watchtally.functions.numbers import or_zero
 from watchtally.operators.catalog import titles
-from watchtally.operators.plays import timed_plays
+from watchtally.operators.plays import longest_timed_reports
+from watchtally.sources.workspace import stage
 
 
 def price_changes(history: DataFrame) -> DataFrame:
@@ -22,22 +23,31 @@ def price_changes(history: DataFrame) -> DataFrame:
 
 
 def price_change_impact(plays: DataFrame, history: DataFrame, days: int = 7) -> DataFrame:
-    """Each price change with the title's timed plays in the ``days`` before and after the day of the change.
+    """Each price change with the title's plays in the ``days`` before and after the day of the change.
+
+    A play counts once however often it was reported, so ``plays`` may unite overlapping sources. Near the ends
+    of the records a week is cut short: ``days_before`` and ``days_after`` count the days on which any play at all
+    is recorded, and only plays per such day can be compared.
 
     Changes never meet plays: both are reduced to one row per title and day, over which a window slides.
     """
     changes = price_changes(history).withColumn("day", F.col("changed_at").cast("date"))
-    played = timed_plays(plays).select("movie_id", F.col("play_date").alias("day"), F.lit(1).alias("plays"))
+    per_day = longest_timed_reports(plays).groupBy("movie_id", F.col("play_date").alias("day"))
+    played = stage(per_day.agg(F.count("*").alias("plays")), "title-days")
     calendar = Window.partitionBy("movie_id").orderBy(F.unix_date("day"))
     around = (
-        played.unionByName(changes.select("movie_id", "day", F.lit(0).alias("plays")))
-        .groupBy("movie_id", "day")
-        .agg(F.sum("plays").alias("plays"))
-        .select(
-            "movie_id",
-            "day",
-            or_zero(F.sum("plays").over(calendar.rangeBetween(-days, -1))).alias("plays_before"),
-            or_zero(F.sum("plays").over(calendar.rangeBetween(1, days))).alias("plays_after"),
-        )
+        played.unionByName(changes.select("movie_id", "day", F.lit(0).alias("plays")).distinct())
+        .withColumn("plays_before", or_zero(F.sum("plays").over(calendar.rangeBetween(-days, -1))))
+        .withColumn("plays_after", or_zero(F.sum("plays").over(calendar.rangeBetween(1, days))))
+        .where(F.col("plays") == 0)
+    )
+    offset = F.col("offset")
+    recorded = (
+        played.select("day")
+        .distinct()
+        .withColumn("offset", F.explode(F.sequence(F.lit(-days), F.lit(days))))
+        .groupBy(F.date_sub("day", offset).alias("day"))
+        .agg(F.count_if(offset < 0).alias("days_before"), F.count_if(offset > 0).alias("days_after"))
     )
-    return lookup(changes, around, ["movie_id", "day"]).drop("day")
+    impact = lookup(lookup(changes, around, ["movie_id", "day"]), recorded, "day", "left")
+    return impact.fillna({"days_before": 0, "days_after": 0}).drop("day", "plays")

@@ -4,26 +4,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchtally.distributed.joins import lookup, salted_lookup
+from watchtally.distributed.ordered import with_neighbours
 from watchtally.operators.catalog import titles
 from watchtally.operators.title_traits import episode_number, series_name
+from watchtally.sources.workspace import stage
 
 
 def series_drop_off(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per watched episode of a numbered series: its ``viewers``, and how many of them also played the next one.
 
-    Each viewing is also booked against the episode before it, so two aggregations do the work of a
-    self-join. The last episode's ``carry_over`` is 0.
+    ``next_episode`` is the next that the catalog lists, whatever gaps the numbering has. For a finale it is
+    null, as are ``went_on`` and ``carry_over``. Each viewing is also booked against the episode before it, so
+    two aggregations do the work of a self-join.
     """
-    return (
-        salted_lookup(plays.select("user_id", "movie_id"), _episodes(catalog), "movie_id")
-        .withColumn("is_next", F.explode(F.lit([0, 1])))
-        .groupBy("series", (F.col("episode") - F.col("is_next")).alias("episode"), "user_id")
+    episodes, key = _episodes(catalog), ["series", "episode"]
+    numbers, stretch = episodes.select(key).distinct(), F.shiftright("episode", 12)
+    order = stage(with_neighbours(numbers, "series", key[1:], stretch, previous=key[1:], following=key[1:]), "episodes")
+    booked_against = F.posexplode(F.array("episode", "previous_episode")).alias("is_next", "episode")
+    audiences = (
+        salted_lookup(plays.select("user_id", "movie_id"), stage(episodes.join(order, key), "episodes"), "movie_id")
+        .select("series", "user_id", booked_against)
+        .dropna(subset="episode")
+        .groupBy(*key, "user_id")
         .agg(F.min("is_next").alias("skipped"), F.max("is_next").alias("went_on"))
         .where(F.col("skipped") == 0)
-        .groupBy("series", "episode")
+        .groupBy(key)
         .agg(F.count("*").alias("viewers"), F.sum("went_on").alias("went_on"))
-        .withColumn("carry_over", F.col("went_on") / F.col("viewers"))
     )
+    went_on = F.when(F.col("next_episode").isNotNull(), F.col("went_on"))
+    carry_over = (went_on / F.col("viewers")).alias("carry_over")
+    return audiences.join(order, key).select(*key, "next_episode", "viewers", went_on.alias("went_on"), carry_over)
 
 
 def _episodes(catalog: DataFrame) -> DataFrame:

@@ -31,8 +31,10 @@ def enrich_plays_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each change of a title's price, with its plays in the week before and the week after."""
-    return pricing.price_change_impact(Inputs(spark, data_dir).plays, clean_catalog(catalog_history(spark, data_dir)))
+    """Each change of a title's price, with its logged and archived plays in the week before and the week after."""
+    inputs = Inputs(spark, data_dir)
+    plays = inputs.plays.unionByName(inputs.archive)
+    return pricing.price_change_impact(plays, clean_catalog(catalog_history(spark, data_dir)))
 
 
 def catalog_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

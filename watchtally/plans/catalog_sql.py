@@ -32,11 +32,16 @@ repricings AS (
     SELECT id AS movie_id, valid_from AS changed_at,
         (SELECT min(subscription_price) FROM versions o WHERE o.id = v.id AND o.valid_to = v.valid_from) AS old_price,
         subscription_price AS new_price
-    FROM versions v)
-SELECT repricings.*, count(*) FILTER (changed_at::DATE - started::DATE BETWEEN 1 AND 7) AS plays_before,
-    count(*) FILTER (started::DATE - changed_at::DATE BETWEEN 1 AND 7) AS plays_after
-FROM repricings LEFT JOIN ({timed_sql(f"({PARSE_PLAYS_SQL})")}) USING (movie_id)
-WHERE old_price <> new_price GROUP BY ALL"""
+    FROM versions v),
+plays AS (
+    SELECT DISTINCT user_id, movie_id, started
+    FROM ({timed_sql(f"({PARSE_PLAYS_SQL} UNION ALL BY NAME FROM play_archive)")})),
+days AS (SELECT DISTINCT started::DATE AS day FROM plays)
+SELECT *, (SELECT count(*) FROM days WHERE changed_at::DATE - day BETWEEN 1 AND 7) AS days_before,
+    (SELECT count(*) FROM days WHERE day - changed_at::DATE BETWEEN 1 AND 7) AS days_after
+FROM (SELECT repricings.*, count(*) FILTER (changed_at::DATE - started::DATE BETWEEN 1 AND 7) AS plays_before,
+        count(*) FILTER (started::DATE - changed_at::DATE BETWEEN 1 AND 7) AS plays_after
+    FROM repricings LEFT JOIN plays USING (movie_id) WHERE old_price <> new_price GROUP BY ALL)"""
 
 
 def _record_sets_sql(catalog: str) -> str:

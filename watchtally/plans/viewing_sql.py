@@ -94,9 +94,14 @@ WITH episodes AS (
     WHERE series <> '' QUALIFY count(number) OVER (PARTITION BY series) > 0),
 seen AS (
     SELECT DISTINCT user_id, series, coalesce(number, 1) AS episode FROM episodes JOIN play_archive ON movie_id = id)
-SELECT series, episode, count(*) AS viewers, count(*) FILTER (step = 1) AS went_on, went_on / viewers AS carry_over
-FROM (SELECT *, lead(episode) OVER (PARTITION BY user_id, series ORDER BY episode) - episode AS step FROM seen)
-GROUP BY series, episode"""
+SELECT series, episode, next_episode, count(*) AS viewers,
+    CASE WHEN next_episode IS NOT NULL THEN count(*) FILTER (next_seen = next_episode) END AS went_on,
+    went_on / viewers AS carry_over
+FROM (SELECT *, lead(episode) OVER (PARTITION BY user_id, series ORDER BY episode) AS next_seen,
+        (SELECT min(coalesce(number, 1)) FROM episodes e
+            WHERE e.series = seen.series AND coalesce(number, 1) > episode) AS next_episode
+    FROM seen)
+GROUP BY series, episode, next_episode"""
 
 VIEWER_PROFILES_SQL = f"""
 WITH plays AS (SELECT DISTINCT *, started::DATE AS play_date FROM ({TIMED_ARCHIVE_SQL})),
@@ -157,3 +162,13 @@ SELECT user_id, max(streams)::BIGINT AS peak_streams,
     TRY_CAST(sum(seconds) FILTER (streams >= 1) AS BIGINT) AS active_seconds,
     TRY_CAST(sum(seconds) FILTER (streams >= 2) AS BIGINT) AS overlap_seconds
 FROM spans GROUP BY user_id HAVING peak_streams >= 2"""
+
+TITLE_ACQUISITION_SQL = f"""
+WITH plays AS (
+    SELECT *, start_s - lag(start_s) OVER history AS pause_s, row_number() OVER history AS number
+    FROM (SELECT DISTINCT * FROM ({TIMED_ARCHIVE_SQL}))
+    WINDOW history AS (PARTITION BY user_id ORDER BY start_s, duration_minutes, movie_id)),
+openers AS (SELECT user_id, number, movie_id FROM plays WHERE coalesce(pause_s >= 28 * 86400, true))
+SELECT o.movie_id, count(*) FILTER (pause_s IS NULL) AS new_viewers,
+    count(*) FILTER (pause_s >= 28 * 86400) AS comebacks, count(*) AS spell_plays, {MINUTES_SQL} AS spell_minutes
+FROM plays p ASOF JOIN openers o ON p.user_id = o.user_id AND p.number >= o.number GROUP BY o.movie_id"""
