@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from watchtally.jobs.quarantine import quarantine_logs, read_quarantine
-from watchtally.operators import catalog_quality, log_quality, log_repair, log_templates
+from watchtally.operators import catalog_quality, log_quality, log_repair, log_templates, outages
 from watchtally.operators.plays import rejected_lines
 from watchtally.plans.inputs import Inputs
 from watchtally.sources.workspace import work_folder
@@ -37,6 +37,11 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_quality.late_arrival_profile(Inputs(spark, data_dir).logs)
 
 
+def delivery_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which a server delivered nothing, with the lines expected meanwhile and the backlog."""
+    return outages.delivery_outages(Inputs(spark, data_dir).logs)
+
+
 def server_error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's daily errors, flagging days far above its previous week."""
     return log_quality.server_error_bursts(Inputs(spark, data_dir).logs)

@@ -132,3 +132,20 @@ SELECT id, catalog_rows, versions, count(movie_id) AS plays, count(movie_id) * (
 FROM (SELECT id, count(*) AS catalog_rows, count(DISTINCT movie_catalog) AS versions
     FROM movie_catalog WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
 LEFT JOIN ({PARSE_PLAYS_SQL}) ON movie_id = id GROUP BY id, catalog_rows, versions"""
+
+DELIVERY_OUTAGES_SQL = """
+WITH deliveries AS (
+    SELECT server, received_at, count(*) AS n FROM playback_logs WHERE server IS NOT NULL GROUP BY ALL),
+silences AS (
+    SELECT server, received_at AS silent_from, lead(received_at) OVER own AS resumed_at,
+        coalesce(lead(n) OVER own, 0) AS backlog_lines, sum(n) OVER (PARTITION BY server) AS own_lines
+    FROM deliveries WINDOW own AS (PARTITION BY server ORDER BY received_at)),
+measured AS (
+    SELECT *, (epoch_us(until) - epoch_us(silent_from)) // 1000000 AS silent_seconds
+    FROM (SELECT *, coalesce(resumed_at, (SELECT max(received_at) FROM playback_logs)) AS until FROM silences))
+SELECT server, silent_from, resumed_at, silent_seconds, lines_elsewhere,
+    lines_elsewhere * own_lines / nullif((SELECT count(*) FROM playback_logs) - own_lines, 0) AS expected_lines,
+    backlog_lines
+FROM (SELECT *,
+        (SELECT count(*) FROM playback_logs WHERE received_at > silent_from AND received_at < until) AS lines_elsewhere
+    FROM measured WHERE silent_seconds >= 4 * 3600)"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchtally.operators import audience, concurrency, genres, series, titles
+from watchtally.operators import acquisition, audience, concurrency, genres, series, titles
 from watchtally.plans.inputs import Inputs
 
 
@@ -58,6 +58,17 @@ def title_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return titles.title_concentration(Inputs(spark, data_dir).archive)
 
 
+def title_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The viewers that each title brings in or wins back, with all the viewing that follows."""
+    return acquisition.title_acquisition(Inputs(spark, data_dir).archive)
+
+
+def title_bundle_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty titles, each adding the most viewers not yet reached."""
+    inputs = Inputs(spark, data_dir)
+    return acquisition.title_bundle_reach(inputs.archive, inputs.raw_catalog)
+
+
 def series_drop_off(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each episode of a series, how many of its viewers went on to the next."""
     inputs = Inputs(spark, data_dir)
