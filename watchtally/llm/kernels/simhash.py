@@ -4,10 +4,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from watchtally.llm.kernels.arrays import offsets_of, ranges, text_slices
+from watchtally.llm.kernels.arrays import ranges, text_slices
 from watchtally.llm.kernels.words import Words
 
 _SEED = 42
+_BITS_OF_BYTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float64)
 
 
 def fingerprint_texts(shingle_words: int, texts: pa.Array) -> pa.Array:
@@ -21,12 +22,9 @@ def _fingerprints(words: Words, shingle_words: int) -> np.ndarray:
     begins, owners = ranges(words.first[:-1], words.first[:-1] + n_shingles)
     hashes = words.digests(begins, np.minimum(begins + shingle_words, words.first[1:][owners]), _SEED)
 
-    has_words = n_shingles > 0
-    first_shingles, half = offsets_of(n_shingles)[:-1][has_words], n_shingles[has_words] // 2
-    majorities = np.zeros(len(half), np.uint64)
-    for bit in range(64):
-        votes = np.add.reduceat(hashes >> bit & 1, first_shingles)
-        majorities |= (votes > half).astype(np.uint64) << bit
-    fingerprints = np.zeros(len(n_shingles), np.uint64)
-    fingerprints[has_words] = majorities
-    return fingerprints.view(np.int64)
+    # A histogram of each byte's values gives the votes for eight bits at once.
+    cells, majorities = owners * 256, []
+    for byte in hashes.astype("<u8").view(np.uint8).reshape(-1, 8).T:
+        votes = np.bincount(cells + byte, minlength=256 * len(n_shingles)).reshape(-1, 256) @ _BITS_OF_BYTES
+        majorities.append(np.packbits(2 * votes > n_shingles[:, None], axis=1))
+    return np.hstack(majorities).view("<i8").ravel()
