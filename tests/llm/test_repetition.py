@@ -21,11 +21,12 @@ def brute_force(text):
     repeated_lines = [line for place, line in enumerate(lines) if line in lines[:place]]
     word_chars = sum(map(len, words))
 
-    def covers(n):
+    def covers(n, skipped=0):
         starts = defaultdict(list)
         for start in range(len(words) - n + 1):
             starts[tuple(words[start : start + n])].append(start)
-        return [{start + step for start in own for step in range(n)} for own in starts.values() if len(own) > 1]
+        duplicated = [own[skipped:] for own in starts.values() if len(own) > 1]
+        return [{start + step for start in own for step in range(n)} for own in duplicated]
 
     def share(places):
         return sum(len(words[place]) for place in places) / max(word_chars, 1)
@@ -39,7 +40,7 @@ def brute_force(text):
         "dup_line_share": len(repeated_lines) / max(len(lines), 1),
         "dup_line_char_share": sum(map(len, words_of(" ".join(repeated_lines)))) / max(word_chars, 1),
         **{f"top_{n}gram_share": max(map(share, covers(n)), default=0.0) for n in TOP},
-        **{f"dup_{n}gram_share": share(set().union(*covers(n))) for n in COVERING},
+        **{f"dup_{n}gram_share": share(set().union(*covers(n, skipped=1))) for n in COVERING},
     }
 
 

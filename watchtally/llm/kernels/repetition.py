@@ -28,12 +28,13 @@ def _measure(texts: pa.Array, top_lengths: Collection[int], covering_lengths: Co
 
     top_shares, covered_shares = {}, {}
     for n, begins, ngram_ids in _duplicated_ngrams(words, max([_REPEAT_WINDOW, *top_lengths, *covering_lengths])):
-        ends = _ends_without_overlap(begins, n, owners[begins])
         if n == _REPEAT_WINDOW:
+            ends = _ends_without_overlap(begins, n, owners[begins])
             n_repeat_words = sums_by(owners[begins], ends - begins, len(texts))
         if n in covering_lengths:
-            inside = characters_before[ends] - characters_before[begins]
-            covered_shares[n] = sums_by(owners[begins], inside, len(texts)) / divisor
+            later = np.delete(begins, np.unique(ngram_ids, return_index=True)[1])
+            inside = characters_before[_ends_without_overlap(later, n, owners[later])] - characters_before[later]
+            covered_shares[n] = sums_by(owners[later], inside, len(texts)) / divisor
         if n in top_lengths:
             top_shares[n] = _top_coverage(begins, ngram_ids, n, owners, characters_before, len(texts)) / divisor
 

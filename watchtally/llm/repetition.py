@@ -45,8 +45,8 @@ def with_repetition(documents: DataFrame, limits: RepetitionLimits = RepetitionL
     - ``n_dup_lines``: lines with a word that equal an earlier line. ``dup_line_share`` is their share
       of the lines with a word, ``dup_line_char_share`` their share of ``word_chars``.
     - ``n_repeat_words``: words inside three-word windows that occur twice or more.
-    - ``dup_<n>gram_share``: the share of ``word_chars`` inside any n-gram that occurs twice or more, and
-      ``top_<n>gram_share`` inside the one that covers most. First occurrences count, overlaps once.
+    - ``dup_<n>gram_share``: the share of ``word_chars`` inside n-grams that duplicate an earlier one.
+      ``top_<n>gram_share``: that inside all occurrences of the duplicated n-gram which covers most.
     - ``base_failed``: too few words, or too many repeated ones. ``kept``: not that, and no share over its limit.
 
     Every row is judged by its text alone, so repeated rows agree and ids may be null. A null or empty
