@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from watchtally.distributed.joins import lookup
 from watchtally.schemas import STORED_PLAYS
 from watchtally.sources import warehouse
+from watchtally.sources.tables import empty_table
 from watchtally.sources.warehouse import PARTITION_COLUMNS
 from watchtally.sources.workspace import stage
 
@@ -19,6 +20,8 @@ _LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINA
 def file_inventory(spark: SparkSession, path: str) -> DataFrame:
     """Each partition's number of data ``files``, their ``bytes`` and the ``largest``. No file is opened."""
     listing = spark.read.format("binaryFile").schema(_LISTING).load(path)
+    if not len(listing._jdf.inputFiles()):
+        listing = empty_table(spark, _LISTING)
     return listing.groupBy(*PARTITION_COLUMNS).agg(
         F.count("*").alias("files"), F.sum("length").alias("bytes"), F.max("length").alias("largest")
     )
