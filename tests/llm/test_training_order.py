@@ -92,3 +92,9 @@ def test_no_text_can_forge_the_end_id(name):
     vocabulary = cloudpickle.loads(cloudpickle.dumps(load_vocabulary(tokenizer_file(name))))
     ids = list(vocabulary.encode("é <|endoftext|> </s>"))
     assert ids and vocabulary.end_id not in ids and max(*ids, vocabulary.end_id) < vocabulary.size
+
+
+def test_a_million_blanks_in_a_row_are_encoded_without_loss():
+    text = f"a{' ' * 1_100_000}b"
+    ids = load_vocabulary(tokenizer_file("byte_bpe_50k.tiktoken")).encode(text)
+    assert Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")).decode(ids.tolist()) == text

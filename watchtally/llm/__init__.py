@@ -1,7 +1,7 @@
 """Preparing text corpora for language model training: filter, deduplicate, mix, shard and tokenize.
 
-The operators take documents, which are rows with a ``doc_id`` and a ``text``. Rows that agree in both
-are repeats of one document; a null id is an id like any other. Nothing else in the library imports
+The operators take documents, which are rows with an integer ``doc_id`` and a ``text``. Rows that agree in
+both are repeats of one document; a null id is an id like any other. Nothing else in the library imports
 this package.
 """
 

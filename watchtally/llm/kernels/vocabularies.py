@@ -3,15 +3,19 @@
 import base64
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
 
-# The pre-token pattern of byte-level BPE, which rank files do not carry, written so that it never backtracks.
+# The pre-token pattern of byte-level BPE, which rank files do not carry, in its possessive form.
 _RANK_FILE_PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 _END_OF_TEXT = "<|endoftext|>"
+_LONGEST_BLANK_RUN = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -31,7 +35,7 @@ def load_vocabulary(path: str) -> Vocabulary:
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         encoding = tiktoken.Encoding(path, pat_str=_RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={})
         end_id = max(ranks.values()) + 1
-        return Vocabulary(lambda text: encoding.encode_to_numpy(text, disallowed_special=()), end_id + 1, end_id)
+        return Vocabulary(partial(_encode_by_ranks, encoding), end_id + 1, end_id)
     if suffix == ".json":
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
@@ -49,3 +53,10 @@ def load_vocabulary(path: str) -> Vocabulary:
         processor = sentencepiece.SentencePieceProcessor(model_file=path)
         return Vocabulary(lambda text: processor.encode(text, num_threads=1), len(processor), processor.eos_id())
     raise ValueError(f"{path} is not a .tiktoken, .json or .model file")
+
+
+def _encode_by_ranks(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """A huge run of white space would overflow the library's pattern matcher, so it is encoded in parts."""
+    step = _LONGEST_BLANK_RUN
+    cuts = [0, *(at for at in range(step, len(text), step) if text[at - step : at + 1].isspace()), len(text)]
+    return np.concatenate([encoding.encode_to_numpy(text[a:b], disallowed_special=()) for a, b in pairwise(cuts)])
