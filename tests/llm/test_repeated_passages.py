@@ -9,6 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents_frame, edited, numbered, prose, records, words_of
+from tests.support import plan_of
+from tests.support import settings as session_settings
 from watchtally.llm.kernels.fm_index import SEPARATOR, FMIndex
 from watchtally.llm.kernels.passages import Windows
 from watchtally.llm.repeated_passages import remove_repeated_passages
@@ -101,3 +103,9 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(numbered(spark, [])).count() == 0
+
+
+def test_the_texts_are_shuffled_once(spark, sample_dir, without_broadcasts):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = plan_of(remove_repeated_passages(spark.read.parquet(f"{sample_dir}/documents.parquet")))
+    assert plan.count("ReusedExchange") == 1 and "hashpartitioning(cast(" not in plan

@@ -24,7 +24,8 @@ def document_key(documents: DataFrame, *content: str) -> Column:
     """
     values = [documents[name] for name in ("text", *content)]
     digest = F.xxhash64(*values, *(value.isNull() for value in values))
-    return F.struct(documents["doc_id"].cast("long").alias("doc_id"), digest.alias("digest"))
+    # With the very type of a stored key, a join needs no cast, which would cost the texts a second shuffle.
+    return F.struct(documents["doc_id"], digest).cast(KEY_TYPE)
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:
