@@ -2,9 +2,9 @@
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_64_intdigest, xxh64_intdigest
+from xxhash import xxh64_intdigest
 
-from watchtally.llm.kernels.arrays import cut_bytes, offsets_of, raw_texts
+from watchtally.llm.kernels.arrays import cut_bytes, offsets_of, raw_texts, scramble
 
 _SPACE = ord(" ")
 
@@ -47,10 +47,13 @@ class Words:
         return cut_bytes(self._data, self._offsets).dictionary_encode().indices.to_numpy().astype(np.int64)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, the same in every task."""
-        encoded = cut_bytes(self._data, self._offsets).dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))[encoded.indices.to_numpy()]
+        """A hash of each word's length and of its first and last eight bytes, the same in every task."""
+        eight_bytes = np.ndarray(len(self._data) + 1, "<u8", self._data + bytes(8), strides=1)
+        lengths = np.diff(self._offsets) - 1
+        heads = eight_bytes[self._offsets[:-1]] << (8 * np.maximum(8 - lengths, 0)).view(np.uint64)
+        longer = np.flatnonzero(lengths > 8)
+        heads[longer] ^= scramble(eight_bytes[self._offsets[longer + 1] - 9])
+        return scramble(heads + lengths.view(np.uint64))
 
     def joined(self, begins: np.ndarray, ends: np.ndarray) -> list[bytes]:
         """Each non-empty range of words, with one space between them."""
