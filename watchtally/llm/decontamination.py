@@ -12,14 +12,14 @@ that no item holds has full weight.
 4. The weighted Jaccard similarity of window and item decides.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from watchtally.distributed.joins import lookup
+from watchtally.distributed.joins import lookup, shuffle_partitions
+from watchtally.functions.columns import with_columns_once
 from watchtally.llm.documents import broadcast_if_small, document_key, keyed_texts, without_documents
 from watchtally.sources.workspace import stage
 
@@ -55,16 +55,16 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: MatchRule = Mat
     and an empty table on either side gives no rows.
     """
     item_shingles = stage(_weighted_item_shingles(benchmark, rule), "item-shingles")
-    bags = item_shingles.groupBy("item", "item_id", "length").agg(
-        F.collect_list(F.struct("shingle", "weight", "count")).alias("item_bag")
-    )
-    items = stage(bags.withColumn("item_print", _simhash("item_bag")), "items")
+    item_bag = F.collect_list(F.struct("shingle", "weight", "count")).alias("item_bag")
+    by_item = item_shingles.groupBy("item", "item_id", "length")
+    items = _with_simhash(by_item, F.col("weight") * F.col("count"), item_bag)
+    items = stage(items.withColumnsRenamed({"print": "item_print", "weight": "item_weight"}), "items")
     vocabulary = stage(item_shingles.select("shingle", "length", "weight").distinct(), "vocabulary")
 
     shingles = _shingles(keyed_texts(documents).select("key", _words()), rule)
     hits = shingles.join(broadcast_if_small(vocabulary), "shingle")
-    windows = _windows(hits, rule).withColumn("print", _simhash("bag"))
-    candidates = lookup(_within_radius(windows, items, rule), items.select("item", "item_id", "item_bag"), "item")
+    windows = _with_simhash(_windows(hits, rule), F.col("weight"), F.collect_list("shingle").alias("bag"))
+    candidates = lookup(_within_radius(windows, items, rule), items.drop("length", "item_print"), "item")
 
     window = F.struct(
         _similarity().alias("similarity"),
@@ -120,14 +120,16 @@ def _weighted_item_shingles(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
     return lookup(counts, counts.groupBy("shingle").agg(weight.alias("weight")), "shingle")
 
 
-def _windows(hits: DataFrame, rule: MatchRule) -> DataFrame:
-    """The windows that could match an item of their ``length``: ``start``, ``span`` and the ``bag`` of their hits.
+def _windows(hits: DataFrame, rule: MatchRule) -> GroupedData:
+    """The hits grouped into the windows, from ``start`` over ``span``, that could match an item of that ``length``.
 
     A hit weighs at most as much as a miss, so a window's similarity is at most its share of hits. Each
     window is listed once, under its first hit. No group is larger than one document.
     """
-    hit = F.struct("position", "shingle", "weight", F.lit(1).alias("count"))
-    grouped = hits.groupBy("key", "n_shingles", "length").agg(F.sort_array(F.collect_set(hit)).alias("hits"))
+    # The count is named because adaptive execution would merge partitions that look small before they unfold.
+    dealt = hits.repartition(shuffle_partitions(hits.sparkSession), "key", "length")
+    hit = F.struct("position", "shingle", "weight")
+    grouped = dealt.groupBy("key", "n_shingles", "length").agg(F.sort_array(F.collect_set(hit)).alias("hits"))
     span = F.least("length", "n_shingles")
     needed = F.greatest(F.floor(span * rule.min_similarity).cast("int"), F.lit(1))
 
@@ -143,23 +145,25 @@ def _windows(hits: DataFrame, rule: MatchRule) -> DataFrame:
         .where(earliest <= latest)
         .withColumns({"hits": F.slice("hits", first + 1, span), "span": span, "earliest": earliest, "latest": latest})
         .select("key", "length", "span", "hits", F.explode(F.sequence("earliest", "latest")).alias("start"))
-        .withColumn("bag", F.filter("hits", lambda entry: entry.position < F.col("start") + F.col("span")))
-        .drop("hits")
+        .select("key", "length", "span", "start", F.inline("hits"))
+        .where(F.col("position") < F.col("start") + F.col("span"))
+        .groupBy("key", "length", "span", "start")
     )
 
 
-def _sum_over(bag: str, amount: Callable[[Column], Column]) -> Column:
-    return F.aggregate(bag, F.lit(0).cast("long"), lambda total, entry: total + amount(entry))
-
-
-def _simhash(bag: str) -> Column:
-    """A bit is set if the shingles that have it outweigh those that do not."""
+def _with_simhash(shingles: GroupedData, weight: Column, bag: Column) -> DataFrame:
+    """Aggregate to the ``bag``, its ``weight`` and a ``print`` of the bits that over half of that weight has set."""
+    # Each sum holds the votes for two bits, one in either half.
+    sums = [F.sum(F.shiftrightunsigned("shingle", bit).bitwiseAND(2**32 + 1) * weight) for bit in reversed(range(32))]
+    summed = shingles.agg(bag, F.sum(weight).alias("weight"), F.array(sums).alias("sums"))
+    upper = F.transform("sums", lambda both: F.shiftright(both, 32))
+    lower = F.transform("sums", lambda both: both % 2**32)
 
-    def with_bit(fingerprint: Column, bit: Column) -> Column:
-        votes = _sum_over(bag, lambda entry: entry.weight * entry["count"] * (F.getbit(entry.shingle, bit) * 2 - 1))
-        return F.shiftleft(fingerprint, 1).bitwiseOR((votes > 0).cast("long"))
+    def with_bit(bits: Column, votes: Column) -> Column:
+        return F.shiftleft(bits, 1).bitwiseOR((2 * votes > F.col("weight")).cast("long"))
 
-    return F.aggregate(F.sequence(F.lit(63), F.lit(0)), F.lit(0).cast("long"), with_bit)
+    fingerprint = F.aggregate(F.concat(upper, lower), F.lit(0).cast("long"), with_bit)
+    return with_columns_once(summed, print=fingerprint).drop("sums")
 
 
 def _within_radius(windows: DataFrame, items: DataFrame, rule: MatchRule) -> DataFrame:
@@ -198,12 +202,11 @@ def _flips(width: int, most: int) -> list[int]:
 
 def _similarity() -> Column:
     """The weight that window and item have in common, over the weight that either has."""
-    found = F.col("bag.shingle")
 
-    def in_common(entry: Column) -> Column:
-        return entry.weight * F.least(entry["count"], F.size(found) - F.size(F.array_remove(found, entry.shingle)))
+    def add_common(total: Column, entry: Column) -> Column:
+        in_window = F.size("bag") - F.size(F.array_remove("bag", entry.shingle))
+        return total + entry.weight * F.least(entry["count"], in_window)
 
-    shared = _sum_over("item_bag", in_common)
-    item_weight = _sum_over("item_bag", lambda entry: entry.weight * entry["count"])
-    hit_weight = _sum_over("bag", lambda entry: entry.weight)
-    return shared / (item_weight + hit_weight + (F.col("span") - F.size(found)) * _FULL_WEIGHT - shared)
+    shared = F.aggregate("item_bag", F.lit(0).cast("long"), add_common)
+    window_weight = F.col("weight") + (F.col("span") - F.size("bag")) * _FULL_WEIGHT
+    return shared / (F.col("item_weight") + window_weight - shared)
