@@ -10,7 +10,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents_frame, edited, numbered, prose, records
-from tests.support import assert_same_rows, frame, rows
+from tests.support import assert_same_rows, frame, plan_of, rows
+from watchtally.llm import decontamination
 from watchtally.llm.decontamination import MatchRule, decontaminate, find_leaks, with_contamination
 
 pytestmark = pytest.mark.usefixtures("without_python_tasks")
@@ -80,6 +81,14 @@ def test_copies_are_flagged_wherever_they_are_and_clean_texts_are_not(spark):
     assert verdicts == [(True, 1, 3, 1.0)] * 2 + [(True, 2, None, 1.0)] + [(False, 0, None, None)] * len(clean)
 
 
+def test_a_large_benchmark_filters_the_shingles_before_they_are_shuffled(spark, monkeypatch, without_broadcasts):
+    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", 0)
+    texts = [prose(seed, 30) for seed in range(40)]
+    leaks = find_leaks(numbered(spark, texts), benchmark_frame(spark, enumerate(texts[:20])))
+    assert re.search(r"Exchange hashpartitioning\(shingle.*\n.*BroadcastHashJoin .*LeftSemi", plan_of(leaks))
+    assert rows(leaks.select("doc_id", "item_id", "similarity")) == [(place, place, 1.0) for place in range(20)]
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     item, clean = prose(1, 20), prose(2, 20)
     benchmark = benchmark_frame(spark, [(1, item)] * 2).withColumn("words", F.lit(0))

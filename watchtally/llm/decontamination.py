@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 
 from watchtally.distributed.joins import lookup, shuffle_partitions
 from watchtally.functions.columns import with_columns_once
-from watchtally.llm.documents import broadcast_if_small, document_key, keyed_texts, without_documents
+from watchtally.functions.numbers import bit_at
+from watchtally.llm.documents import BROADCAST_ROWS, broadcast_if_small, document_key, keyed_texts, without_documents
 from watchtally.sources.workspace import stage
 
 _WORD = r"[a-z\p{L}\p{M}\p{N}]+"
 _FULL_WEIGHT = 1000
+# With ten million shingles in the benchmark, about one other in a hundred passes.
+_FILTER_CELL_BITS = 21
 
 
 @dataclass(frozen=True)
@@ -61,8 +64,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: MatchRule = Mat
     items = stage(items.withColumnsRenamed({"print": "item_print", "weight": "item_weight"}), "items")
     vocabulary = stage(item_shingles.select("shingle", "length", "weight").distinct(), "vocabulary")
 
-    shingles = _shingles(keyed_texts(documents).select("key", _words()), rule)
-    hits = shingles.join(broadcast_if_small(vocabulary), "shingle")
+    hits = _hits(_shingles(keyed_texts(documents).select("key", _words()), rule), vocabulary)
     windows = _with_simhash(_windows(hits, rule), F.col("weight"), F.collect_list("shingle").alias("bag"))
     candidates = lookup(_within_radius(windows, items, rule), items.drop("length", "item_print"), "item")
 
@@ -120,6 +122,23 @@ def _weighted_item_shingles(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
     return lookup(counts, counts.groupBy("shingle").agg(weight.alias("weight")), "shingle")
 
 
+def _hits(shingles: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The shingles that some item holds, once for each ``length`` of such items, with their ``weight``.
+
+    A vocabulary too large to broadcast sends a Bloom filter of fixed size ahead, so that the shuffle gets only
+    the few shingles that pass it. The filter is a table of 64-bit cells, in one of which a shingle sets three bits.
+    """
+    n_rows = vocabulary.count()
+    if n_rows > BROADCAST_ROWS:
+        cell = F.shiftrightunsigned("shingle", 64 - _FILTER_CELL_BITS)
+        first, second, third = (bit_at(F.shiftright("shingle", shift).bitwiseAND(63)) for shift in (0, 6, 12))
+        bits = first.bitwiseOR(second).bitwiseOR(third)
+        cells = vocabulary.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
+        passes = (cell == F.col("cell")) & (F.col("bits").bitwiseAND(bits) == bits)
+        shingles = shingles.join(F.broadcast(cells), passes, "left_semi")
+    return shingles.join(broadcast_if_small(vocabulary, n_rows), "shingle")
+
+
 def _windows(hits: DataFrame, rule: MatchRule) -> GroupedData:
     """The hits grouped into the windows, from ``start`` over ``span``, that could match an item of that ``length``.
 
