@@ -219,3 +219,15 @@ def test_a_late_edit_neither_overrides_nor_revives(spark, folder):
     crash_before_commit(job)
     late = changes_frame(spark, [(3, 2, 1, "late"), (4, 2, 2, "late")])
     assert deliver(job, late, catalog_change_stream) == [(1, "new", "a,b", 2.0, "2020-01-01", None, "2020")]
+
+
+def test_a_batch_of_edits_writes_only_the_titles_that_it_names(spark, folder):
+    job = CatalogUpsert(spark, folder, catalog_frame(spark, [(movie, "old") for movie in (*range(50), None)]))
+    deliver(job, changes_frame(spark, [(movie, 5, movie, "new") for movie in range(20)]), catalog_change_stream)
+    before = data_files(folder)
+    edits = changes_frame(spark, [(20, 6, 7, "newer"), (21, 4, 7, "late"), (22, 6, None, "no id")])
+    titles = {movie: title for movie, title, *_ in deliver(job, edits, catalog_change_stream)}
+    assert titles == dict.fromkeys([*range(20, 50), None], "old") | dict.fromkeys(range(20), "new") | {7: "newer"}
+    written = [pq.ParquetFile(Path(folder, name)).read() for name in data_files(folder) - before]
+    assert before <= data_files(folder)
+    assert [movie for file in written for movie in file["id"].to_pylist()] == [7]

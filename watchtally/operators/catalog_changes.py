@@ -14,7 +14,7 @@ from watchtally.schemas import RAW_CATALOG
 _PRECEDENCE = ("changed_at", "change_id")
 
 
-def _deciding_changes(changes: DataFrame, *keys: str) -> DataFrame:
+def deciding_changes(changes: DataFrame, *keys: str) -> DataFrame:
     """The change that takes precedence per ``keys``; an aggregate, so a much edited id combines early."""
     others = [name for name in changes.columns if name not in keys]
     winner = F.max_by(F.struct(*others), F.struct(*_PRECEDENCE))
@@ -40,7 +40,7 @@ def apply_changes(tracked: DataFrame, changes: DataFrame) -> DataFrame:
     changed_ids = changes.select("id").dropna().distinct()
     untouched = lookup(tracked, changed_ids, "id", "left_anti")
     rivals = lookup(tracked.where(F.col("change_id").isNotNull()), changed_ids, "id", "left_semi")
-    return untouched.unionByName(_deciding_changes(rivals.unionByName(changes), "id"))
+    return untouched.unionByName(deciding_changes(rivals.unionByName(changes), "id"))
 
 
 def current_records(tracked: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def catalog_history(raw_catalog: DataFrame, changes: DataFrame) -> DataFrame:
 
     Null means since always or until further notice. A withdrawal only ends the version before it.
     """
-    kept = _deciding_changes(changes, "id", "changed_at")
+    kept = deciding_changes(changes, "id", "changed_at")
     edited = (
         with_neighbours(kept, "id", ["changed_at"], F.col("changed_at").cast("date"), following=["changed_at"])
         .where(~F.col("is_deleted"))

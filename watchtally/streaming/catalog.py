@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from watchtally.operators.catalog import clean_catalog
-from watchtally.operators.catalog_changes import apply_changes, current_records, start_tracking
-from watchtally.sources.snapshots import SnapshotTable
+from watchtally.operators.catalog_changes import apply_changes, current_records, deciding_changes, start_tracking
+from watchtally.sources.snapshots import RevisedTable, SnapshotTable
 from watchtally.streaming.job import StreamJob, cached
 
 
@@ -15,7 +15,9 @@ from watchtally.streaming.job import StreamJob, cached
 class CatalogUpsert(StreamJob):
     """Start from the cleaned ``catalog`` and publish a new version of it after each batch of edits.
 
-    Applying edits is insensitive to order and repetition, which also makes a replayed batch harmless.
+    The starting catalog is stored once. After that a batch writes one row per id that it names: the change
+    that now decides the id, which for a withdrawal is a tombstone. The order and repetition of edits therefore
+    do not matter, and what a batch writes does not grow with the catalog.
     """
 
     catalog: DataFrame
@@ -23,17 +25,22 @@ class CatalogUpsert(StreamJob):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"catalog": clean_catalog(stream).writeStream.foreachBatch(self._apply)}
 
-    def _apply(self, changes: DataFrame, batch_id: int) -> None:
-        with cached(changes):
-            self._table.publish(apply_changes(self._tracked(), changes).hint("rebalance"))
-
     def read(self) -> DataFrame:
-        return current_records(self._tracked())
+        start = self.catalog if self._start.version() < 0 else self._start.read()
+        return current_records(apply_changes(start_tracking(start), self._edits.read()))
 
-    def _tracked(self) -> DataFrame:
-        version = self._table.version()
-        return start_tracking(self.catalog) if version < 0 else self._table.read(version)
+    def _apply(self, changes: DataFrame, batch_id: int) -> None:
+        if self._start.version() < 0:
+            self._start.publish(self.catalog)
+        if self._edits.version() < batch_id:
+            with cached(changes):
+                rivals = self._edits.read(only=changes.select("id").distinct())
+                self._edits.revise(deciding_changes(rivals.unionByName(changes), "id"), batch_id)
+
+    @property
+    def _start(self) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.path}/start", self.catalog.schema)
 
     @property
-    def _table(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.path}/catalog", start_tracking(self.catalog).schema)
+    def _edits(self) -> RevisedTable:
+        return RevisedTable(self.spark, f"{self.path}/edits", start_tracking(self.catalog).schema.toDDL(), ("id",))
