@@ -220,3 +220,16 @@ def test_churn_learns_from_every_snapshot_that_saw_a_play(spark):
     plays = plays_frame(spark, [(1, 1, 5, days_from_cutoff(days)) for days in (-400, -380)])
     snapshots = viewer_snapshots(plays, CUTOFF).select("lookback", "recent_plays", "earlier_days", "churned")
     assert rows(snapshots) == [(364, 1, 1, True), (378, 2, 0, True), (392, 1, 0, False)]
+
+
+def test_binge_prediction_tells_apart_plays_of_over_a_day(spark):
+    records = []
+    for user in range(60):
+        start = "2025-10" if user < 50 else "2025-11"
+        # Two days of viewing are followed by another play five minutes later; four days are not.
+        records.append((user, 1, 2_880 if user % 2 else 5_760, f"{start}-10 00:00:00"))
+        if user % 2:
+            records.append((user, 1, 5_760, f"{start}-12 00:05:00"))
+    predicted = binge_prediction(plays_frame(spark, records), catalog_frame(spark, [(1, "long")]))
+    outcomes = rows(predicted.select("duration_minutes", "continued", F.round("probability")).distinct())
+    assert outcomes == [(2_880, True, 1.0), (5_760, False, 0.0)]
