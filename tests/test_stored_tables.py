@@ -26,7 +26,7 @@ from watchtally.jobs.deliveries import DailyGenreTotals
 from watchtally.jobs.quarantine import quarantine_logs, read_quarantine
 from watchtally.schemas import RAW_CATALOG
 from watchtally.sources.snapshots import RevisedTable, SnapshotTable
-from watchtally.sources.workspace import CHECKPOINT_SETTING, release, restage, shared_folder, stage
+from watchtally.sources.workspace import CHECKPOINT_SETTING, release, restage, shared_folder, stage, stage_together
 
 NOON = "2026-01-10 12:00:00"
 
@@ -47,6 +47,17 @@ def test_a_superseded_table_is_freed_and_nothing_else_can_be(spark, folder):
         release(spark.read.parquet(folder))
 
 
+def test_tables_staged_together_keep_their_order_and_the_callers_tag(spark):
+    context = spark.sparkContext
+    context.addJobTag("together")
+    try:
+        staged = stage_together(many=spark.range(50_000), few=spark.range(2))
+    finally:
+        context.removeJobTag("together")
+    assert [table.count() for table in staged] == [50_000, 2]
+    assert len(context._jsc.sc().statusTracker().getJobIdsForTag("together")) == 2
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -17,7 +17,7 @@ from watchtally.operators.plays import parse_plays
 from watchtally.sources import storage
 from watchtally.sources.files import read_catalog, read_logs
 from watchtally.sources.warehouse import read_warehouse, write_warehouse
-from watchtally.sources.workspace import release, shared_folder, stage
+from watchtally.sources.workspace import release, shared_folder, stage, stage_together
 
 logger = logging.getLogger(__name__)
 
@@ -85,15 +85,12 @@ def run_stages(
     The narrow plays are stored rather than the enriched ones, which repeat the catalog's texts.
     """
     lines, raw_catalog = read_logs(spark, logs_path), read_catalog(spark, catalog_path)
-    plays = stage(parse_plays(lines), "plays")
-    catalog = stage(clean_catalog(raw_catalog), "catalog")
-    listed = listed_plays(plays, catalog, broadcast_bytes)
-    return Stages(
-        plays=plays,
-        catalog=catalog,
-        genre_watch_time=stage(genre_watch_time(plays, catalog, period), "genre-watch-time"),
-        binge_counts=stage(binge_counts(listed, max_gap_minutes), "binge-counts"),
+    plays, catalog = stage_together(plays=parse_plays(lines), catalog=clean_catalog(raw_catalog))
+    genres, binges = stage_together(
+        genres=genre_watch_time(plays, catalog, period),
+        binges=binge_counts(listed_plays(plays, catalog, broadcast_bytes), max_gap_minutes),
     )
+    return Stages(plays=plays, catalog=catalog, genre_watch_time=genres, binge_counts=binges)
 
 
 def run_etl(
@@ -138,7 +135,7 @@ def build_warehouse(spark: SparkSession, logs_path: str, catalog_path: str, outp
 
 
 def store_enriched(plays: DataFrame, catalog: DataFrame, output_path: str) -> None:
-    """Replace the warehouse with the enriched ``plays``, which are computed once although the write reads twice."""
-    plays = stage(plays, "plays")
+    """Replace the warehouse with the enriched ``plays``. The write reads twice, but each input is computed once."""
+    plays, catalog = stage_together(plays=plays, catalog=catalog)
     write_warehouse(enrich_plays(plays, catalog), output_path)
-    release(plays)
+    release(plays, catalog)

@@ -18,6 +18,7 @@ from watchtally.jobs.deliveries import DailyGenreTotals, delivery_months, load_d
 from watchtally.jobs.erasure import erase_viewers
 from watchtally.jobs.etl import store_enriched
 from watchtally.jobs.restatement import restate_warehouse
+from watchtally.operators.enrichment import enrich_plays
 from watchtally.plans.inputs import Inputs
 from watchtally.sources import warehouse
 from watchtally.sources.workspace import stage, work_folder
@@ -41,9 +42,11 @@ def warehouse_pruned_read(spark: SparkSession, data_dir: str, year: str = "2025"
 
 def warehouse_overwrite(spark: SparkSession, data_dir: str, country: str = "ES") -> DataFrame:
     """The partitions that are left after a full warehouse is rewritten with one country's plays."""
-    inputs = Inputs(spark, data_dir)
-    path = _new_warehouse(inputs)
-    store_enriched(inputs.plays, inputs.catalog.where(F.col("country") == country), path)
+    inputs, path = Inputs(spark, data_dir), work_folder(spark, "warehouse")
+    plays, catalog = stage_together(plays=inputs.plays, catalog=inputs.catalog)
+    for titles in (catalog, catalog.where(F.col("country") == country)):
+        warehouse.write_warehouse(enrich_plays(plays, titles), path)
+    release(plays, catalog)
     return warehouse.partition_totals(warehouse.read_warehouse(spark, path))
 
 

@@ -1,8 +1,10 @@
 """Intermediate results, kept in shared storage so that they outlive any executor."""
 
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 from weakref import WeakKeyDictionary
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from watchtally.sources import storage
@@ -46,6 +48,19 @@ def stage(rows: DataFrame, purpose: str, compression: str = "snappy") -> DataFra
     return staged
 
 
+def stage_together(**tables: DataFrame) -> list[DataFrame]:
+    """:func:`stage` independent tables at the same time, so that one fills the cores that another leaves idle.
+
+    Their jobs carry the caller's tags and are cancelled with them. A failure is raised once all have ended.
+    """
+    with ThreadPoolExecutor(len(tables)) as pool:
+        started = [
+            pool.submit(inheritable_thread_target(rows.sparkSession)(stage), rows, purpose)
+            for purpose, rows in tables.items()
+        ]
+    return [job.result() for job in started]
+
+
 def release(*staged: DataFrame) -> None:
     """Free tables that :func:`stage` returned and that nothing will read again."""
     for table in staged:
