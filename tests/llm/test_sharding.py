@@ -1,13 +1,16 @@
 import math
 from collections import Counter, defaultdict
+from itertools import pairwise
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents_frame, numbered, prose, records
 from tests.support import rows, settings
-from watchtally.llm.sharding import assign_shards, rendezvous_shard
+from watchtally.llm.sharding import assign_shards, moved_records, rendezvous_shard, write_shards
 
 pytestmark = pytest.mark.usefixtures("without_python_tasks")
 
@@ -60,6 +63,40 @@ def test_the_repeats_of_one_key_are_numbered_by_several_tasks(spark):
     assert len({record["shard"] for record in hot}) == 1 and len({record["task"] for record in hot}) > 2
 
 
+def test_the_copies_of_a_document_lie_far_apart_in_its_shard(spark):
+    placed = records(assign_shards(spark.range(3_000).select((F.col("id") % 1_000).alias("doc_id")), 2))
+    assert_gapless(placed)
+    sizes = Counter(record["shard"] for record in placed)
+    for one, following in pairwise(sorted(placed, key=lambda record: (record["doc_id"], record["slot"]))):
+        if one["doc_id"] == following["doc_id"]:
+            assert one["shard"] == following["shard"] and following["slot"] - one["slot"] >= sizes[one["shard"]] // 16
+
+
+def test_the_files_of_a_shard_hold_its_slots_in_order(spark, tmp_path):
+    placed = assign_shards(numbered(spark, ODD_TEXTS * 200), {0: 1.0, 5: 9.0})
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_shards(placed, str(tmp_path / "full"))
+    files = {shard: sorted(Path(tmp_path, "full", f"shard={shard}").glob("*.parquet")) for shard in (0, 5)}
+    stored = [
+        record | {"shard": shard}
+        for shard, own in files.items()
+        for file in own
+        for record in pq.ParquetFile(file).read().to_pylist()
+    ]
+    assert stored == sorted(records(placed), key=lambda record: (record["shard"], record["slot"]))
+    assert len(files[5]) > 4
+    write_shards(placed.limit(0), str(tmp_path / "empty"))
+    assert not list(tmp_path.glob("empty/shard=*"))
+
+
+def test_only_the_records_that_a_new_shard_wins_are_moved(spark):
+    placed = assign_shards(spark.range(500).toDF("doc_id").withColumn("new_shard", F.lit("mine")), 4)
+    won = [(key, 4) for key in range(500) if brute_force(key, dict.fromkeys(range(5), 1.0)) == 4]
+    assert rows(moved_records(placed, 5).select("doc_id", "new_shard")) == won
+    assert moved_records(placed, 4).count() == 0
+    assert moved_records(placed.withColumn("shard", F.lit(None)), 4).count() == 500
+
+
 def test_odd_rows_and_clashing_columns_pass_through(spark):
     given = [*enumerate([*ODD_TEXTS, prose(1, 250_000)]), (3, "one"), (None, None)]
     clashing = {name: F.lit("mine") for name in ("shard", "slot", "record", "key", "position", "a.b")}

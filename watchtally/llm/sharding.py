@@ -12,6 +12,7 @@ from watchtally.sources.workspace import stage
 Shards = int | Mapping[int, float]
 
 _FRACTION_BITS = 52
+_SECTIONS = 16
 
 
 def rendezvous_shard(key: Column | str, shards: Shards) -> Column:
@@ -39,9 +40,10 @@ def rendezvous_shard(key: Column | str, shards: Shards) -> Column:
 def assign_shards(records: DataFrame, shards: Shards, key: str = "doc_id") -> DataFrame:
     """Add each row's :func:`rendezvous_shard` as ``shard``, and its ``slot`` there, gapless from 0.
 
-    Slots follow a hash of the key, so a shard is well shuffled whatever the order of the input. Rows
-    that share a key, null included, share a shard and take consecutive slots. Columns named ``shard`` or
-    ``slot`` are replaced and all others pass through unread. An empty table gives an empty one.
+    A shard's rows are ordered by a hash of the key and then dealt in turn to sixteen sections of its slots. It is
+    thus well shuffled whatever the order of the input. Rows that share a key, null included, share a shard. Up to
+    sixteen of them lie a section apart, so a trainer does not read the copies of a document back to back. Columns
+    named ``shard`` or ``slot`` are replaced and all others pass through unread. An empty table gives an empty one.
 
     No task holds a whole shard: the rows are sorted once across range partitions, which may cut through
     a shard and through the repeats of a key, and each run of rows is shifted by the runs before it.
@@ -60,9 +62,38 @@ def assign_shards(records: DataFrame, shards: Shards, key: str = "doc_id") -> Da
     numbers = [F.spark_partition_id().alias("run"), F.monotonically_increasing_id().alias("position")]
     numbered = stage(in_order.select("record", "shard", *numbers), "shards")
 
-    so_far = Window.partitionBy("shard").orderBy("run")
+    of_shard = Window.partitionBy("shard")
     runs = numbered.groupBy("shard", "run").agg(F.count("*").alias("rows"), F.min("position").alias("first"))
-    shifts = runs.select("shard", "run", (F.sum("rows").over(so_far) - F.col("rows") - F.col("first")).alias("shift"))
+    shift = F.sum("rows").over(of_shard.orderBy("run")) - F.col("rows") - F.col("first")
+    shifts = runs.select("shard", "run", shift.alias("shift"), F.sum("rows").over(of_shard).alias("shard_rows"))
     # Sorted rows form fewer runs than there are partitions and shards together.
     shifted = numbered.join(F.broadcast(shifts), ["shard", "run"])
-    return shifted.select("record.*", (F.col("position") + F.col("shift")).alias("slot"))
+    slot = _dealt_slot(F.col("position") + F.col("shift"), F.col("shard_rows"))
+    return shifted.select("record.*", slot.alias("slot"))
+
+
+def write_shards(placed: DataFrame, folder: str) -> None:
+    """Store what :func:`assign_shards` returned in the new ``folder``, as Parquet under ``shard=<number>``.
+
+    A shard's files, in the order of their names, hold its rows in the order of their slots. A large shard is
+    written by several tasks. All rows and columns are stored as they are, and an empty table gives no shards.
+    """
+    in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(folder)
+
+
+def moved_records(placed: DataFrame, shards: Shards, key: str = "doc_id") -> DataFrame:
+    """The rows that leave their ``shard`` when the layout becomes ``shards``, each with its ``new_shard``.
+
+    Only these have to be copied. Nothing is shuffled, rows that share a key move together, null included, and a
+    column named ``new_shard`` is replaced. A row whose shard is null has not been placed yet, and moves.
+    """
+    judged = placed.withColumn("new_shard", rendezvous_shard(key, shards))
+    return judged.where(~F.col("new_shard").eqNullSafe(F.col("shard")))
+
+
+def _dealt_slot(rank: Column, n_rows: Column) -> Column:
+    """Where the row of this ``rank`` lies once ``n_rows`` are dealt to the sections and those are laid end to end."""
+    section = rank % _SECTIONS
+    turn, full_turns = (F.call_function("div", number, F.lit(_SECTIONS)) for number in (rank, n_rows))
+    return section * full_turns + F.least(section, n_rows % _SECTIONS) + turn
