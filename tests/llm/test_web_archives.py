@@ -9,7 +9,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import prose, records
-from tests.support import frame, rows
+from tests.support import frame, plan_of, rows
+from watchtally.llm import web_archives
 from watchtally.llm.web_archives import (
     page_captures,
     read_records,
@@ -64,6 +65,14 @@ def test_the_largest_id_keeps_the_payload_and_every_payload_comes_back(spark, ar
     assert [resolved[page_id]["url"] for page_id in (2, 4, 5)] == addresses
 
 
+def test_payloads_that_nothing_revisits_stay_out_of_the_shuffle(spark, archive, monkeypatch):
+    filtered = resolve_revisits(read_records(spark, archive))
+    monkeypatch.setattr(web_archives, "BROADCAST_ROWS", 1)
+    unfiltered = resolve_revisits(read_records(spark, archive))
+    assert "LeftSemi" in plan_of(filtered).rpartition("partial_first")[2] and "LeftSemi" not in plan_of(unfiltered)
+    assert rows(filtered) == rows(unfiltered)
+
+
 def test_the_files_are_warc_and_hold_each_payload_once(archive):
     files = [gzip.decompress(file.read_bytes()) for file in Path(archive).glob("*.warc.gz")]
     assert len(files) > 1 and all(file.startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n") for file in files)

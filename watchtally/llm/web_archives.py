@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from watchtally.distributed.joins import lookup
+from watchtally.llm.documents import BROADCAST_ROWS
 from watchtally.llm.kernels.warc_files import RECORDS, read_archives, write_archives
 from watchtally.sources import storage
 from watchtally.sources.workspace import release, stage
@@ -19,6 +20,7 @@ from watchtally.sources.workspace import release, stage
 UNKNOWN_TIME = "1970-01-01T00:00:00Z"
 
 _DESCRIPTION = ["page_id", "url", "captured_at", "content_type"]
+_DIGEST_CHARACTERS = 32
 
 
 def page_captures(pages: DataFrame, captured_at: str = UNKNOWN_TIME) -> DataFrame:
@@ -87,15 +89,22 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     The original is the response with the same payload digest, of several the one with the largest ``page_id``.
     A revisit whose original is missing keeps nulls there. Responses pass through with a null ``refers_to``.
+
+    While the revisited digests are few enough to broadcast, no other payload is shuffled. Beyond that, each task
+    sends one payload per digest.
     """
     records = stage(records, "records")
     is_response = F.col("record_type") == "response"
-    responses = records.where(is_response)
-    originals = responses.groupBy("payload_digest").agg(
+    responses, revisits = records.where(is_response), records.where(~is_response).drop("payload_bytes", "payload")
+    digests = revisits.select("payload_digest").where(F.length("payload_digest") == _DIGEST_CHARACTERS)
+    revisited = stage(digests.distinct(), "revisited")
+    candidates = responses
+    if revisited.count() <= BROADCAST_ROWS:
+        candidates = responses.join(F.broadcast(revisited), "payload_digest", "left_semi")
+    originals = candidates.groupBy("payload_digest").agg(
         *(F.first(name).alias(name) for name in ("payload_bytes", "payload")), F.max("page_id").alias("refers_to")
     )
-    revisits = lookup(records.where(~is_response).drop("payload_bytes", "payload"), originals, "payload_digest", "left")
-    return responses.unionByName(revisits, allowMissingColumns=True)
+    return responses.unionByName(lookup(revisits, originals, "payload_digest", "left"), allowMissingColumns=True)
 
 
 def restore_captures(records: DataFrame) -> DataFrame:
