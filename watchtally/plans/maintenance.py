@@ -21,7 +21,7 @@ from watchtally.jobs.restatement import restate_warehouse
 from watchtally.operators.enrichment import enrich_plays
 from watchtally.plans.inputs import Inputs
 from watchtally.sources import warehouse
-from watchtally.sources.workspace import stage, work_folder
+from watchtally.sources.workspace import release, stage, stage_together, work_folder
 
 
 def _new_warehouse(inputs: Inputs) -> str:
