@@ -33,8 +33,8 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return storage.TemporaryFolder(spark, shared_folder(spark), purpose).path
 
 
-def stage(rows: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
-    """Compute ``rows`` once into a Parquet table and continue from that table.
+def stage(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table, written with the given ``options``, and continue from that table.
 
     Unlike a cache, the table cuts the lineage, survives lost executors, lets readers prune columns
     and has a known size on which later broadcasts can be decided. It lasts until it is given to
@@ -42,7 +42,7 @@ def stage(rows: DataFrame, purpose: str, compression: str = "snappy") -> DataFra
     """
     spark = rows.sparkSession
     folder = storage.TemporaryFolder(spark, shared_folder(spark), purpose)
-    rows.write.parquet(f"{folder.path}/rows", compression=compression)
+    rows.write.options(**options).parquet(f"{folder.path}/rows")
     staged = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     _staged_folders[staged] = folder
     return staged
