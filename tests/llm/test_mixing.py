@@ -52,6 +52,11 @@ def plan(documents, weights):
     return Corpus(documents).plan_mix(weights)
 
 
+@pytest.fixture(scope="module")
+def plan_by_length(documents, weights):
+    return Corpus(documents).plan_mix(weights, keep_lengths=True)
+
+
 def test_the_excess_of_a_full_source_is_shared_by_weight(plan):
     sources = {source: own[0] for source, own in by_source(plan).items()}
     full = 3 * sources["small"]["source_size"]
@@ -66,8 +71,27 @@ def test_newton_steps_reach_the_rates_that_bisection_finds(plan):
         assert [record["rate"] for record in own] == pytest.approx(expected, abs=1e-4)
 
 
-def test_rounding_misses_a_target_by_half_a_document_at_most(plan):
-    for own in by_source(plan).values():
+def test_long_and_short_documents_can_keep_their_shares_of_a_source(plan_by_length):
+    cells = defaultdict(list)
+    for record in records(plan_by_length):
+        cells[record["source"], record["size"].bit_length()].append(record)
+    for own in cells.values():
+        sizes = [record["size"] for record in own]
+        expected = bisected_rates(sizes, own[0]["target"] * sum(sizes) / own[0]["source_size"], 3)
+        words = [record["rate"] * record["size"] for record in own]
+        assert words == pytest.approx([rate * size for rate, size in zip(expected, sizes)], abs=0.01)
+
+
+@pytest.mark.parametrize("budget, taken", [(0.4, 800), (0.6, 1_200)])
+def test_short_documents_make_up_for_the_rounding_of_a_long_one(spark, budget, taken):
+    documents = numbered(spark, ["word " * 1_000, *["word " * 10] * 100, None, ""])
+    plan = records(Corpus(documents).plan_mix(weights_frame(spark, {None: 1}), budget, keep_lengths=True))
+    assert sum(record["copies"] * record["size"] for record in plan) == taken
+    assert all(record["copies"] <= min(record["size"], 1) for record in plan)
+
+
+def test_rounding_misses_a_target_by_half_a_document_at_most(plan, plan_by_length):
+    for own in [*by_source(plan).values(), *by_source(plan_by_length).values()]:
         assert all(record["copies"] in (math.floor(record["rate"]), math.ceil(record["rate"])) for record in own)
         taken = sum(record["copies"] * record["size"] for record in own)
         assert abs(taken - own[0]["target"]) <= max(record["size"] for record in own) / 2 + 0.1

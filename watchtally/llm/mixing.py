@@ -1,10 +1,12 @@
 """Mixing sources to target weights by entropy balancing (Hainmueller, 2012). No row leaves the JVM.
 
-Each document gets a sampling rate. Of all rates between 0 and ``max_epochs`` that give every source its
-target number of words, the mix takes those closest in relative entropy to reading each document once.
-They have the form ``min(max_epochs, exp(tilt * size))``, with one tilt per source: the minimum of a convex
-dual. Long documents meet a word target at the least cost in entropy, so a source that must shrink loses
-its long documents first, and one that must grow repeats them first.
+Each document gets a sampling rate. Of all rates between 0 and ``max_epochs`` that meet the constraints on the
+words taken, the mix takes those closest in relative entropy to reading each document once. They have the form
+``min(max_epochs, exp(tilt * size))``, with one tilt per constraint: the minimum of a convex dual.
+
+A constraint covers a *cell* of documents. Long documents meet a word target at the least cost in entropy, so if
+a whole source is one cell and must shrink, it keeps little but its shortest documents. To prevent that, a cell
+can be the documents of one source whose sizes lie between two neighbouring powers of two.
 """
 
 import math
@@ -15,9 +17,11 @@ from pyspark.sql import functions as F
 from watchtally.distributed.expansion import repeat_rows
 from watchtally.distributed.joins import lookup
 from watchtally.distributed.ordered import with_running_totals
+from watchtally.functions.numbers import or_zero
 from watchtally.llm.documents import document_key, word_count
 from watchtally.sources.workspace import restage, stage
 
+_CELL = ["source", "band"]
 _MAX_NEWTON_STEPS = 100
 _TOLERANCE = 1e-6
 _RATE_BITS = 24
@@ -40,12 +44,15 @@ class Corpus:
         """Each ``source`` with its ``source_size``."""
         return self._histogram.groupBy("source").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
 
-    def plan_mix(self, weights: DataFrame, budget: float = 1.0, max_epochs: int = 3, seed: int = 0) -> DataFrame:
+    def plan_mix(
+        self, weights: DataFrame, budget: float = 1.0, max_epochs: int = 3, seed: int = 0, keep_lengths: bool = False
+    ) -> DataFrame:
         """Decide how many copies of each row the mix takes.
 
         ``weights`` has a ``source`` and a ``weight``; a source without a positive weight is left out.
         Sources share ``budget`` times the corpus's words by weight. A target stops at ``max_epochs``
         times its source's size and the excess is shared among the others, as far as they can take it.
+        With ``keep_lengths`` every cell keeps its share of the source's words; without, a source is one cell.
 
         Returns one row per input row, repeats included: ``key``, ``doc_id``, ``source``, ``size``,
         ``source_size``, the source's ``target``, the row's ``rate`` and its ``copies``, which are the rate
@@ -55,9 +62,12 @@ class Corpus:
         """
         if budget < 0 or max_epochs < 1 or max_epochs % 1:
             raise ValueError("The budget cannot be negative, and max_epochs must be a whole number from 1")
-        tilts = _solve_tilts(self._histogram, _targets(self.source_sizes(), weights, budget, max_epochs), max_epochs)
+        band = F.length(F.bin("size")) if keep_lengths else F.lit(0)
+        histogram, sizes = (table.withColumn("band", band) for table in (self._histogram, self._sizes))
+        cells = _cells(histogram, _targets(self.source_sizes(), weights, budget, max_epochs))
+        tilts = _solve_tilts(histogram, cells, max_epochs)
         is_wanted = (F.col("size") > 0) & (F.col("target") > 0)
-        rated = lookup(self._sizes, tilts.select("source", "source_size", "target", "tilt"), "source")
+        rated = lookup(sizes, tilts.select(*_CELL, "source_size", "target", "tilt"), _CELL)
         rounded = _with_copies(rated.withColumn("rate", F.when(is_wanted, _rate(max_epochs)).otherwise(0.0)), seed)
         return rounded.select("key", "key.doc_id", "source", "size", "source_size", "target", "rate", "copies")
 
@@ -92,23 +102,30 @@ def _targets(source_sizes: DataFrame, weights: DataFrame, budget: float, max_epo
         level = raised
 
 
+def _cells(histogram: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each cell with the words ``available`` in it, and those ``wanted`` from it for its source's target."""
+    cells = histogram.groupBy(*_CELL).agg(F.sum(F.col("size") * F.col("count")).alias("available"))
+    epochs = or_zero(F.try_divide("target", "source_size"))
+    return lookup(cells, targets, "source").withColumn("wanted", epochs * F.col("available"))
+
+
 def _rate(max_epochs: int) -> Column:
     return F.least(F.exp(F.col("tilt") * F.col("size")), F.lit(float(max_epochs)))
 
 
-def _solve_tilts(histogram: DataFrame, targets: DataFrame, max_epochs: int) -> DataFrame:
-    """Add each source's ``tilt``, by Newton steps on the dual for all sources at once.
+def _solve_tilts(histogram: DataFrame, cells: DataFrame, max_epochs: int) -> DataFrame:
+    """Add each cell's ``tilt``, by Newton steps on the dual for all cells at once.
 
-    The dual's gradient is the words that the rates yield less the targets. A document has one source,
+    The dual's gradient is the words that the rates yield less those wanted. A document is in one cell,
     so the Hessian is diagonal, and one aggregation gives both. ``low`` and ``high`` enclose the solution.
     """
-    epochs, saturating_tilt = F.try_divide("target", "source_size"), F.lit(math.log(max_epochs))
+    epochs, saturating_tilt = F.try_divide("wanted", "available"), F.lit(math.log(max_epochs))
     start = {
         "tilt": F.when(epochs >= max_epochs, saturating_tilt).otherwise(0.0),
         "low": F.least(F.ln(epochs), F.lit(0.0)) - 1,
         "high": saturating_tilt,
     }
-    state = stage(targets.withColumns(start), "tilts")
+    state = stage(cells.withColumns(start), "tilts")
     for _ in range(_MAX_NEWTON_STEPS):
         state = restage(state, _newton_step(histogram, state.drop("is_solved"), max_epochs), "tilts")
         if state.agg(F.count_if(~F.col("is_solved"))).first()[0] == 0:
@@ -119,13 +136,13 @@ def _solve_tilts(histogram: DataFrame, targets: DataFrame, max_epochs: int) -> D
 def _newton_step(histogram: DataFrame, state: DataFrame, max_epochs: int) -> DataFrame:
     rate = _rate(max_epochs)
     expected = rate * F.col("size") * F.col("count")
-    sums = lookup(histogram, state, "source").groupBy(*state.columns).agg(
+    sums = lookup(histogram, state, _CELL).groupBy(*state.columns).agg(
         _exact_sum(expected).alias("words"),
         _exact_sum(F.when(rate < max_epochs, expected * F.col("size"))).alias("hessian"),
     )
 
-    tilt, words, target = F.col("tilt"), F.col("words"), F.col("target")
-    capacity = F.col("source_size") * float(max_epochs)
+    tilt, words, target = F.col("tilt"), F.col("words"), F.col("wanted")
+    capacity = F.col("available") * float(max_epochs)
     # The words flatten out towards 0 and towards the capacity. Their log-odds do not, and take fewer steps.
     odds = [F.ln(F.try_divide(amount, capacity - amount)) for amount in (words, target)]
     stepped = tilt - F.try_divide((odds[0] - odds[1]) * words * (capacity - words), F.col("hessian") * capacity)
@@ -148,7 +165,7 @@ def _with_copies(rated: DataFrame, seed: int) -> DataFrame:
     The running error stays within half a copy. Going from long documents to short ones, what is rounded
     up on one is rounded down on the next of similar size, so the errors cancel in words as well.
     """
-    tickets = rated.withColumn("ticket", F.xxhash64("key", F.lit(seed)))
+    tickets = rated.drop("band", "tilt").withColumn("ticket", F.xxhash64("key", F.lit(seed)))
     order = [F.desc("size"), "ticket", "row"]
     # Range partitions cut through a large source. They come from sampling, so their numbers are stored.
     ranged = stage(tickets.repartitionByRange("source", *order).withColumn("range", F.spark_partition_id()), "rates")
@@ -156,4 +173,22 @@ def _with_copies(rated: DataFrame, seed: int) -> DataFrame:
     running = with_running_totals(ranged, ["source"], order, F.col("range"), units=units)
     after = F.col("units") + 2 ** (_RATE_BITS - 1)
     copies = F.shiftright(after, _RATE_BITS) - F.shiftright(after - units, _RATE_BITS)
-    return running.withColumn("copies", copies.cast("int"))
+    rounded = running.select(*ranged.columns, copies.cast("int").alias("copies"))
+    return _settle(restage(ranged, rounded, "copies"), order)
+
+
+def _settle(rounded: DataFrame, order: list[Column | str]) -> DataFrame:
+    """Make up for the words by which a source misses its target, by rounding its shortest documents the other way."""
+    size, rate, copies = F.col("size"), F.col("rate"), F.col("copies")
+    addable, removable = (F.when(is_rounded, size).otherwise(0) for is_rounded in (copies < rate, copies > rate))
+    running = with_running_totals(
+        rounded, ["source"], order, F.col("range"), taken=size * copies, addable=addable, removable=removable
+    )
+
+    def helps(amount: str, own: Column, gap: Column) -> Column:
+        of_shorter_rows = F.col(f"{amount}_overall") - F.col(amount)
+        return ((own > 0) & (of_shorter_rows + own / 2 < gap)).cast("int")
+
+    missing = F.col("target") - F.col("taken_overall")
+    change = helps("addable", addable, missing) - helps("removable", removable, -missing)
+    return running.withColumn("copies", copies + change)

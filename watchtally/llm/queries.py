@@ -84,7 +84,7 @@ def plan_source_mix(documents: DataFrame) -> DataFrame:
     corpus = Corpus(documents)
     ranked = with_global_running_totals(corpus.source_sizes(), [F.asc_nulls_last("source")], rank=F.lit(1))
     weight = F.get(F.lit(list(SOURCE_WEIGHTS)), ((F.col("rank") - 1) % len(SOURCE_WEIGHTS)).cast("int"))
-    return corpus.plan_mix(ranked.select("source", weight.alias("weight")), budget=1.0, max_epochs=3)
+    return corpus.plan_mix(ranked.select("source", weight.alias("weight")), budget=1.0, max_epochs=3, keep_lengths=True)
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
