@@ -104,6 +104,18 @@ def test_archives_of_another_writer_are_merged_with_fresh_headers(spark, archive
     assert merged[20] == ["response", None] and merged[9] == merged[1] == ["revisit", 20] and len(merged) == 8
 
 
+def test_a_revisit_may_state_its_digest_in_hexadecimal(spark, archive, tmp_path):
+    # A made-up crawler's file, with a revisit that names a SHA-1, one that names a SHA-256 and one that names none.
+    payload = "<p>é</p>".encode()
+    digests = [f"{name}:{hashlib.new(name, payload).hexdigest()}" for name in ("sha1", "sha256")] + [""]
+    record = "WARC/1.0\nWARC-Type: revisit\nWARC-Page-ID: {}\nWARC-Payload-Digest: {}\nContent-Length: 0\n\n\n\n"
+    crawl = tmp_path / "crawl.warc"
+    crawl.write_text("".join(record.format(*fields) for fields in enumerate(digests, 20)), newline="\r\n")
+    resolved = resolve_revisits(read_records(spark, archive, str(crawl))).where("page_id >= 20")
+    expected = [(20, 9, payload), (21, None, None), (22, None, None)]
+    assert rows(resolved.select("page_id", "refers_to", "payload")) == expected
+
+
 def test_a_damaged_record_is_noticed(spark, archive, tmp_path):
     # Deliberately corrupted for the test.
     intact = b"".join(gzip.decompress(file.read_bytes()) for file in Path(archive).glob("*.warc.gz"))

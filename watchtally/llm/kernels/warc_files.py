@@ -76,6 +76,12 @@ def _digest(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def _stated_digest(field: str) -> str | None:
+    """The digest in a header, in upper case. Some crawlers write SHA-1 in hexadecimal, which is turned into base32."""
+    digest = field.rpartition(":")[2].upper()
+    return base64.b32encode(bytes.fromhex(digest)).decode() if re.fullmatch("[0-9A-F]{40}", digest) else digest or None
+
+
 def _record_id(identity: bytes) -> str:
     return f"<{uuid.UUID(bytes=identity[:16], version=5).urn}>"
 
@@ -166,7 +172,7 @@ def _describe(fields: Mapping[str, str], block: BinaryIO) -> dict[str, Any]:
         block.readline()
         http_fields = _read_fields(block)
     payload = block.read() if fields["warc-type"] == "response" else None
-    stated_digest = fields.get("warc-payload-digest", "").rpartition(":")[2].upper() or None
+    stated_digest = _stated_digest(fields.get("warc-payload-digest", ""))
     return {
         "page_id": int(page_id) if re.fullmatch(r"-?\d+", page_id := fields.get("warc-page-id", "")) else None,
         "url": fields.get("warc-target-uri"),
