@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from watchtally.sources import storage
 from watchtally.sources.workspace import stage
 
 Shards = int | Mapping[int, float]
@@ -73,13 +74,13 @@ def assign_shards(records: DataFrame, shards: Shards, key: str = "doc_id") -> Da
 
 
 def write_shards(placed: DataFrame, folder: str) -> None:
-    """Store what :func:`assign_shards` returned in the new ``folder``, as Parquet under ``shard=<number>``.
+    """Store what :func:`assign_shards` returned in the new or empty ``folder``, as Parquet under ``shard=<number>``.
 
     A shard's files, in the order of their names, hold its rows in the order of their slots. A large shard is
     written by several tasks. All rows and columns are stored as they are, and an empty table gives no shards.
     """
     in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    in_order.write.partitionBy("shard").parquet(folder)
+    in_order.write.mode("append").partitionBy("shard").parquet(storage.make_empty_folder(placed.sparkSession, folder))
 
 
 def moved_records(placed: DataFrame, shards: Shards, key: str = "doc_id") -> DataFrame:
