@@ -6,6 +6,8 @@ pass through, texts without letters leave in the first stage, repeated rows in t
 stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from watchtally.llm.decontamination import decontaminate
@@ -13,7 +15,9 @@ from watchtally.llm.language import keep_languages, train_language_model
 from watchtally.llm.mixing import take_copies
 from watchtally.llm.near_duplicates import drop_near_duplicates
 from watchtally.llm.queries import N_SHARDS, plan_source_mix, read_table
-from watchtally.llm.sharding import assign_shards
+from watchtally.llm.sharding import assign_shards, write_shards
+from watchtally.session import create_session
+from watchtally.sources import storage
 from watchtally.sources.workspace import restage, stage
 
 
@@ -58,3 +62,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, step in later:
         docs = restage(docs, step(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline from the command line and store its shards."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a sharded training mix.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new or empty folder for the shards")
+    options = parser.parse_args(arguments)
+    spark = create_session("corpus-pipeline")
+    output = storage.make_empty_folder(spark, options.output)
+    write_shards(run(spark, options.tables), output)
+
+
+if __name__ == "__main__":
+    main()
