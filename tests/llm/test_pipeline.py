@@ -68,3 +68,11 @@ def test_every_copy_gets_a_slot(outputs):
 
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).count() == 0
+
+
+def test_the_command_stores_the_mix_in_shards(spark, tmp_path):
+    given = [(doc_id, text(doc_id, 60), "xx", "web") for doc_id in range(30)]
+    corpus_pipeline.main([write_tables(spark, tmp_path, given), str(tmp_path / "mix")])
+    stored = records(spark.read.parquet(str(tmp_path / "mix")))
+    assert ids(stored) == Counter(range(30))
+    assert_gapless(stored)
