@@ -104,6 +104,27 @@ def test_archives_of_another_writer_are_merged_with_fresh_headers(spark, archive
     assert merged[20] == ["response", None] and merged[9] == merged[1] == ["revisit", 20] and len(merged) == 8
 
 
+def test_merging_keeps_the_status_and_encoding_that_the_server_sent(spark, tmp_path, folder):
+    # A made-up crawler's file. One revisit has no HTTP headers, and those of the other lack their empty line.
+    packed = gzip.compress(b"<p>gone</p>", mtime=0)
+    missing = b"HTTP/1.1 404 Not Found\r\nContent-Type: text/html\r\nContent-Encoding: gzip\r\n\r\n"
+    gone = missing.replace(b"404 Not Found", b"410 Gone")
+    moved = b"HTTP/1.1 301 Moved\r\nLocation: http://b.example/caf\xe9\r\n\r\n"
+    blocks = [("response", missing + packed), ("revisit", b""), ("revisit", gone[:-2]), ("response", moved)]
+    with open(tmp_path / "crawl.warc", "wb") as crawl:
+        for page_id, (kind, block) in enumerate(blocks):
+            fields = f"WARC-Type: {kind}\r\nWARC-Page-ID: {page_id}\r\nContent-Type: application/http\r\n"
+            fields += f"WARC-Payload-Digest: sha1:{digest_of(packed)}\r\n" if kind == "revisit" else ""
+            crawl.write(f"WARC/1.0\r\n{fields}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n")
+    write_deduplicated(restore_captures(read_records(spark, crawl.name)), folder)
+    assert rows(read_records(spark, folder).select("page_id", "record_type", "http_head", "payload")) == [
+        (0, "revisit", missing, None),
+        (1, "revisit", missing, None),
+        (2, "response", gone, packed),
+        (3, "response", moved, b""),
+    ]
+
+
 def test_a_revisit_may_state_its_digest_in_hexadecimal(spark, archive, tmp_path):
     # A made-up crawler's file, with a revisit that names a SHA-1, one that names a SHA-256 and one that names none.
     payload = "<p>é</p>".encode()

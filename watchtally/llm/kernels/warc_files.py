@@ -21,6 +21,7 @@ RECORDS = pa.schema(
         ("url", pa.string()),
         ("captured_at", pa.string()),
         ("content_type", pa.string()),
+        ("http_head", pa.binary()),
         ("record_id", pa.string()),
         ("record_type", pa.string()),
         ("refers_to_record", pa.string()),
@@ -65,7 +66,7 @@ def read_archives(with_payloads: bool, batches: Iterable[pa.RecordBatch]) -> Ite
             if not with_payloads:
                 record["payload"] = None
             records.append(record)
-            held_bytes += _HEADER_BYTES + len(record["payload"] or b"")
+            held_bytes += _HEADER_BYTES + len(record["http_head"] or b"") + len(record["payload"] or b"")
             if held_bytes >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(records, RECORDS)
                 records, held_bytes = [], 0
@@ -115,7 +116,8 @@ def _info_record(name: str, first: Mapping[str, Any]) -> bytes:
 def _capture_record(capture: Mapping[str, Any]) -> bytes:
     """A response, or for a capture with an ``original`` a revisit, which keeps only the HTTP headers."""
     original = capture["original"]
-    http_head = _head("HTTP/1.1 200 OK", {"Content-Type": capture["content_type"], "Content-Length": capture["size"]})
+    http_fields = {"Content-Type": capture["content_type"], "Content-Length": capture["size"]}
+    http_head = capture["http_head"] or _head("HTTP/1.1 200 OK", http_fields)
     fields = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": _record_id(capture["identity"]),
@@ -166,11 +168,17 @@ def _read_fields(stream: BinaryIO) -> dict[str, str]:
     return fields
 
 
-def _describe(fields: Mapping[str, str], block: BinaryIO) -> dict[str, Any]:
-    http_fields = {}
-    if fields.get("content-type", "").startswith("application/http"):
-        block.readline()
-        http_fields = _read_fields(block)
+def _read_http_head(block: io.BytesIO) -> tuple[bytes | None, dict[str, str]]:
+    """The status line and headers as they were sent, and their fields. A missing empty line after them is added."""
+    block.readline()
+    fields = _read_fields(block)
+    lines = block.getvalue()[: block.tell()].rstrip(b"\r\n")
+    return (lines + b"\r\n\r\n" if lines else None), fields
+
+
+def _describe(fields: Mapping[str, str], block: io.BytesIO) -> dict[str, Any]:
+    is_http = fields.get("content-type", "").startswith("application/http")
+    http_head, http_fields = _read_http_head(block) if is_http else (None, {})
     payload = block.read() if fields["warc-type"] == "response" else None
     stated_digest = _stated_digest(fields.get("warc-payload-digest", ""))
     return {
@@ -178,6 +186,7 @@ def _describe(fields: Mapping[str, str], block: BinaryIO) -> dict[str, Any]:
         "url": fields.get("warc-target-uri"),
         "captured_at": fields.get("warc-date"),
         "content_type": http_fields.get("content-type"),
+        "http_head": http_head,
         "record_id": fields.get("warc-record-id"),
         "record_type": fields["warc-type"],
         "refers_to_record": fields.get("warc-refers-to"),

@@ -1,8 +1,9 @@
 """WARC archives in which each payload is stored once and its other captures are revisit records.
 
-A *capture* is a row of ``page_id``, ``url``, ``captured_at`` (UTC, as ISO 8601 text), ``content_type`` and a
-binary ``payload``. To merge archives, or deduplicate those of a crawler, pass :func:`read_records` through
-:func:`restore_captures` to :func:`write_deduplicated`.
+A *capture* is a row of ``page_id``, ``url``, ``captured_at`` (UTC, as ISO 8601 text), ``content_type``,
+``http_head`` and a binary ``payload``. The ``http_head`` is the server's status line and headers with the empty line
+after them, as bytes, or null if they are not known. To merge archives, or deduplicate those of a crawler, pass
+:func:`read_records` through :func:`restore_captures` to :func:`write_deduplicated`.
 """
 
 from functools import partial
@@ -19,7 +20,7 @@ from watchtally.sources.workspace import release, stage
 
 UNKNOWN_TIME = "1970-01-01T00:00:00Z"
 
-_DESCRIPTION = ["page_id", "url", "captured_at", "content_type"]
+_DESCRIPTION = ["page_id", "url", "captured_at", "content_type", "http_head"]
 _DIGEST_CHARACTERS = 32
 
 
@@ -30,6 +31,7 @@ def page_captures(pages: DataFrame, captured_at: str = UNKNOWN_TIME) -> DataFram
         "url",
         F.lit(captured_at).alias("captured_at"),
         F.lit("text/html; charset=utf-8").alias("content_type"),
+        F.lit(None).cast("binary").alias("http_head"),
         F.col("html").cast("binary").alias("payload"),
     )
 
@@ -41,12 +43,12 @@ def write_deduplicated(
 
     Of captures with the same payload digest and at least ``min_payload_bytes``, the one with the largest
     ``page_id`` is a response and the others revisit it; a null id is the smallest, and a hash settles ties.
-    Smaller payloads are all responses. All headers are made anew, as those of a successful HTTP response, and
-    record ids follow from the capture, so a rerun writes the same records.
+    Smaller payloads are all responses. All WARC headers are made anew, and record ids follow from the capture,
+    so a rerun writes the same records. The ``http_head`` is kept, as it tells how to read the payload.
 
-    A null payload is empty, a null time is ``UNKNOWN_TIME``, and a null or empty address is ``about:invalid``.
-    Rows equal in all five columns are one capture. Other columns are not read, and an empty table leaves only
-    the ``_SUCCESS`` marker.
+    A null payload is empty, a null time is ``UNKNOWN_TIME``, a null or empty address is ``about:invalid``, and a
+    null ``http_head`` is that of a successful response. Rows equal in all six columns are one capture. Other
+    columns are not read, and an empty table leaves only the ``_SUCCESS`` marker.
 
     Only headers are shuffled by digest. Payloads are shuffled once, by record, so a payload that a third of all
     pages share burdens no task more than another.
@@ -54,7 +56,7 @@ def write_deduplicated(
     spark = captures.sparkSession
     folder = storage.make_empty_folder(spark, folder)
     described = _described(captures)
-    headers = stage(described.where(F.col("size") >= min_payload_bytes).drop("payload"), "headers")
+    headers = stage(described.where(F.col("size") >= min_payload_bytes).drop("http_head", "payload"), "headers")
     original = F.max(F.struct("page_id", "identity", "url", "captured_at")).alias("original")
     originals = headers.groupBy("digest").agg(original, F.count("*").alias("n")).where(F.col("n") > 1)
     revisits = lookup(headers, originals, "digest").where(F.col("identity") != F.col("original.identity"))
@@ -89,6 +91,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     The original is the response with the same payload digest, of several the one with the largest ``page_id``.
     A revisit whose original is missing keeps nulls there. Responses pass through with a null ``refers_to``.
+    A revisit that was stored without an ``http_head`` gets the original's, and its ``content_type``.
 
     While the revisited digests are few enough to broadcast, no other payload is shuffled. Beyond that, each task
     sends one payload per digest.
@@ -102,9 +105,16 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     if revisited.count() <= BROADCAST_ROWS:
         candidates = responses.join(F.broadcast(revisited), "payload_digest", "left_semi")
     originals = candidates.groupBy("payload_digest").agg(
-        *(F.first(name).alias(name) for name in ("payload_bytes", "payload")), F.max("page_id").alias("refers_to")
+        *(F.first(name).alias(name) for name in ("payload_bytes", "payload")),
+        F.max(F.struct("page_id", "http_head", "content_type")).alias("original"),
     )
-    return responses.unionByName(lookup(revisits, originals, "payload_digest", "left"), allowMissingColumns=True)
+    inherited = {
+        name: F.when(F.isnull("http_head"), F.col("original")[name]).otherwise(F.col(name))
+        for name in ("http_head", "content_type")
+    }
+    joined = lookup(revisits, originals, "payload_digest", "left")
+    resolved = joined.withColumns({**inherited, "refers_to": F.col("original.page_id")}).drop("original")
+    return responses.unionByName(resolved, allowMissingColumns=True)
 
 
 def restore_captures(records: DataFrame) -> DataFrame:
@@ -121,6 +131,7 @@ def _described(captures: DataFrame) -> DataFrame:
         F.make_valid_utf8("url").alias("url"),
         F.coalesce("captured_at", F.lit(UNKNOWN_TIME)).alias("captured_at"),
         F.make_valid_utf8("content_type").alias("content_type"),
+        "http_head",
         payload.alias("payload"),
         F.length(payload).alias("size"),
         F.unhex(F.sha1(payload)).alias("digest"),
