@@ -5,15 +5,18 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from sentencepiece import SentencePieceProcessor
+from tokenizers import AddedToken, Tokenizer
+from tokenizers.pre_tokenizers import Metaspace
 
 from tests.llm.corpus import ODD_TEXTS, documents_frame, numbered, prose
 from tests.support import rows
 from watchtally.llm.documents import tokenizer_file
-from watchtally.llm.kernels.pre_tokens import PreTokenizer
+from watchtally.llm.kernels.pre_tokens import ByteLevelPreTokenizer, load_pre_tokenizer
 from watchtally.llm.token_counts import count_tokens
 
 FRAGMENTS = st.sampled_from(["'", "s", "re", "l", "d", "S", "7", "!", " ", " ", "\n", " ", "\x1c", "é", "😀"])
+MARKERS = st.sampled_from(["▁", "<s>", "<0x41>", "<|endoftext|>", "<|ENDOFTEXT|>", "<|STARTOFTEXT|>"])
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +29,17 @@ def tokenizer(path):
     return Tokenizer.from_file(path)
 
 
+@pytest.fixture(scope="module", params=["word_bpe_49k.json", "piece_bpe_32k.model"])
+def normalising(request):
+    """The path of a tokenizer that rewrites text, its pre-tokenizer, and the library's count for a whole text."""
+    path = tokenizer_file(request.param)
+    if path.endswith(".model"):
+        processor = SentencePieceProcessor(model_file=path)
+        return path, load_pre_tokenizer(path), lambda text: len(processor.encode(text))
+    tokenizer = Tokenizer.from_file(path)
+    return path, load_pre_tokenizer(path), lambda text: len(tokenizer.encode(text, add_special_tokens=False))
+
+
 def counted(tokenizer, doc_id, text):
     return doc_id, len((text or "").encode()), len(tokenizer.encode(text or "", add_special_tokens=False))
 
@@ -33,7 +47,7 @@ def counted(tokenizer, doc_id, text):
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.lists(FRAGMENTS, max_size=25).map("".join) | st.text(max_size=10), min_size=1, max_size=8))
 def test_the_pre_tokens_are_those_of_the_library(tokenizer, texts):
-    pre_tokens, owners, _ = PreTokenizer(tokenizer).split(pa.array(texts))
+    pre_tokens, owners, _ = ByteLevelPreTokenizer(tokenizer).split(pa.array(texts))
     split = tokenizer.pre_tokenizer.pre_tokenize_str
     expected = [(row, text[begin:end].encode()) for row, text in enumerate(texts) for _, (begin, end) in split(text)]
     assert list(zip(owners.tolist(), pre_tokens.to_pylist())) == expected
@@ -57,6 +71,33 @@ def test_an_empty_table_stays_empty(spark, path):
     assert count_tokens(numbered(spark, []), path).count() == 0
 
 
-def test_a_tokenizer_that_rewrites_text_is_refused(spark):
-    with pytest.raises(ValueError, match="byte-level"):
-        count_tokens(numbered(spark, []), tokenizer_file("word_bpe_49k.json"))
+@settings(max_examples=500, deadline=None)
+@given(st.lists(FRAGMENTS | MARKERS | st.text(max_size=3), max_size=25).map("".join))
+def test_the_pieces_of_normalised_pre_tokens_add_up_to_those_of_the_text(normalising, text):
+    _, splitter, count_whole = normalising
+    pre_tokens, _, n_added = splitter.split(pa.array([text]))
+    assert sum(splitter.count_pieces(pre_tokens).to_pylist()) + n_added[0] == count_whole(text)
+
+
+def test_counts_match_the_library_for_tokenizers_that_rewrite_text(spark, normalising):
+    path, _, count_whole = normalising
+    texts = [*ODD_TEXTS, "A <|endoftext|> <|STARTOFTEXT|> <s>  ▁b ", prose(1, 100_000), *["the same hot text"] * 30]
+    expected = [(doc_id, len((text or "").encode()), count_whole(text or "")) for doc_id, text in enumerate(texts)]
+    assert rows(count_tokens(numbered(spark, texts).repartition(3), path, 20)) == expected
+    assert rows(count_tokens(numbered(spark, [None, ""]), path)) == [(0, 0, 0), (1, 0, 0)]
+
+
+@pytest.mark.parametrize(
+    "alter",
+    [
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", None),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", Metaspace(prepend_scheme="first")),
+        lambda tokenizer: tokenizer.add_tokens([AddedToken("<mask>", lstrip=True)]),
+    ],
+)
+def test_a_tokenizer_without_independent_pre_tokens_is_refused(path, tmp_path, alter):
+    tokenizer, altered = Tokenizer.from_file(path), str(tmp_path / "altered.json")
+    alter(tokenizer)
+    tokenizer.save(altered)
+    with pytest.raises(ValueError, match="pre-tokens"):
+        load_pre_tokenizer(altered)

@@ -1,11 +1,14 @@
-"""Cutting texts into the pre-tokens of a byte-level BPE tokenizer, across which no token reaches."""
+"""Cutting texts into pre-tokens: the stretches across whose ends no token of a tokenizer reaches."""
 
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -16,21 +19,19 @@ _LETTER, _DIGIT, _OTHER, _BLANK = range(4)
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _SLICE_BYTES = 2 << 20
 
+Split = tuple[pa.Array, np.ndarray, np.ndarray]
 
-class PreTokenizer:
-    """Finds the same pre-tokens as ``tokenizer``, for a whole batch at once and without a string for each."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        is_plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-        if not is_plain or tokenizer.normalizer or any(one.lstrip or one.rstrip or one.single_word for one in added):
-            raise ValueError("Only a byte-level tokenizer that takes text as it is can be counted by pre-token")
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer = tokenizer
-        longest_first = sorted((one.content for one in added), key=len, reverse=True)
-        self._added_token = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
-        self._kinds: dict[int, int] = {}
+class PreTokenizer(ABC):
+    """Counts the pre-tokens of batches of documents. A subclass knows how one kind of tokenizer cuts text."""
+
+    @abstractmethod
+    def split(self, texts: pa.Array) -> Split:
+        """All pre-tokens as UTF-8, the text of each, and how many added tokens each text spells out."""
+
+    @abstractmethod
+    def count_pieces(self, pre_tokens: pa.Array) -> pa.Array:
+        """Into how many tokens the tokenizer cuts each pre-token."""
 
     def corpus_frequencies(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each different ``pre_token`` of a stretch of documents, with its ``frequency`` there."""
@@ -38,12 +39,6 @@ class PreTokenizer:
             counts = pc.value_counts(self.split(batch["text"])[0])
             yield pa.record_batch([counts.field(0).cast(pa.binary()), counts.field(1)], ["pre_token", "frequency"])
 
-    def count_pieces(self, pre_tokens: pa.Array) -> pa.Array:
-        """Into how many tokens the tokenizer cuts each pre-token."""
-        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        tokenize = self._tokenizer.model.tokenize
-        return pa.array([len(tokenize(spell(text)[0][0])) for text in decoded_texts(pre_tokens)], pa.int64())
-
     def document_frequencies(self, common: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Join each document's pre-token frequencies to the ``common`` pre-tokens, and pass on the others.
 
@@ -65,8 +60,89 @@ class PreTokenizer:
             unsettled = [batch["key"].take(rows[rare]), distinct.take(entries[rare]), frequencies[rare]]
             yield pa.record_batch([*unsettled, pa.nulls(len(rare), pa.int64())], names)
 
-    def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """All pre-tokens as UTF-8, the text of each, and how many added tokens each text spells out."""
+
+def load_pre_tokenizer(path: str) -> PreTokenizer:
+    """Load a ``tokenizers`` ``.json`` file or a SentencePiece ``.model``.
+
+    Raises ``ValueError`` for a tokenizer whose counts for pre-tokens would not add up to those for whole texts.
+    """
+    if Path(path).suffix == ".model":
+        return SentencePiecePreTokenizer(path)
+    if Path(path).suffix != ".json":
+        raise ValueError(f"{path} is not a .json or .model file")
+    tokenizer = Tokenizer.from_file(path)
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    if splitter is None:
+        raise ValueError(f"{path} does not cut text into pre-tokens")
+    marks_first_word = b'"prepend_scheme":"first"' in splitter.__getstate__()
+    if marks_first_word or any(one.lstrip or one.rstrip or one.single_word for one in added):
+        raise ValueError(f"The added tokens of {path} change the pre-tokens around them")
+    is_plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    return ByteLevelPreTokenizer(tokenizer) if is_plain and not tokenizer.normalizer else LibraryPreTokenizer(tokenizer)
+
+
+class LibraryPreTokenizer(PreTokenizer):
+    """Lets ``tokenizer`` normalise and cut one text at a time. Added tokens are found before or after normalising."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        added = tokenizer.get_added_tokens_decoder().values()
+        self._raw_token = _any_of(one.content for one in added if not one.normalized)
+        self._normalised_token = _any_of(self._normalise(one.content) for one in added if one.normalized)
+
+    def split(self, texts: pa.Array) -> Split:
+        cut = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        stretches = [self._between_added_tokens(text) for text in decoded_texts(texts)]
+        pre_tokens = [[pre_token for stretch in own if stretch for pre_token, _ in cut(stretch)] for own in stretches]
+        return *_flattened(pre_tokens), np.array([len(own) - 1 for own in stretches])
+
+    def count_pieces(self, pre_tokens: pa.Array) -> pa.Array:
+        tokenize = self._tokenizer.model.tokenize
+        return pa.array([len(tokenize(text)) for text in decoded_texts(pre_tokens)], pa.int64())
+
+    def _normalise(self, text: str) -> str:
+        return self._tokenizer.normalizer.normalize_str(text) if self._tokenizer.normalizer else text
+
+    def _between_added_tokens(self, text: str) -> list[str]:
+        normalised = map(self._normalise, self._raw_token.split(text))
+        return [stretch for part in normalised for stretch in self._normalised_token.split(part)]
+
+
+class SentencePiecePreTokenizer(PreTokenizer):
+    """A pre-token is a word of the normalised text with the blanks before it, which the library writes as ▁."""
+
+    def __init__(self, path: str):
+        self._processor = SentencePieceProcessor(model_file=path)
+        if any("▁" in self._processor.id_to_piece(piece).lstrip("▁") for piece in range(len(self._processor))):
+            raise ValueError(f"{path} has pieces that span words, so it has no pre-tokens")
+
+    def split(self, texts: pa.Array) -> Split:
+        words = [re.findall("▁+[^▁]*|[^▁]+", self._processor.normalize(text)) for text in decoded_texts(texts)]
+        return *_flattened(words), np.zeros(len(texts), np.int64)
+
+    def count_pieces(self, pre_tokens: pa.Array) -> pa.Array:
+        return pa.array([self._count_word(word) for word in decoded_texts(pre_tokens)], pa.int64())
+
+    def _count_word(self, word: str) -> int:
+        """The library adds or strips blanks at the start of a text, so a word with blanks is counted behind another."""
+        lead = "a" if word.startswith("▁") else ""
+        return len(self._processor.encode(lead + word)) - len(self._processor.encode(lead))
+
+
+class ByteLevelPreTokenizer(PreTokenizer):
+    """Cuts like a byte-level ``tokenizer`` that takes text as it is: a batch at once, without a string per cut."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._added_token = _any_of(one.content for one in tokenizer.get_added_tokens_decoder().values())
+        self._kinds: dict[int, int] = {}
+
+    def count_pieces(self, pre_tokens: pa.Array) -> pa.Array:
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        tokenize = self._tokenizer.model.tokenize
+        return pa.array([len(tokenize(spell(text)[0][0])) for text in decoded_texts(pre_tokens)], pa.int64())
+
+    def split(self, texts: pa.Array) -> Split:
         stretches = [self._added_token.split(text) for text in decoded_texts(texts)]
         n_stretches = np.array([len(own) for own in stretches])
         offsets = offsets_of([len(stretch) for own in stretches for stretch in own])
@@ -114,3 +190,14 @@ class PreTokenizer:
         table = np.zeros(max(occurring, default=0) + 1, np.uint8)
         table[occurring] = [self._kinds[point] for point in occurring]
         return table[points]
+
+
+def _any_of(strings: Iterable[str]) -> re.Pattern:
+    """Matches the longest of ``strings`` that begins at a place, and nothing if there are none."""
+    return re.compile("|".join(map(re.escape, sorted(strings, key=len, reverse=True))) or "(?!)")
+
+
+def _flattened(pre_tokens: list[list[str]]) -> tuple[pa.Array, np.ndarray]:
+    """The pre-tokens of all texts as UTF-8, and the text of each."""
+    flat = pa.array([pre_token for own in pre_tokens for pre_token in own], pa.large_binary())
+    return flat, np.repeat(np.arange(len(pre_tokens)), [len(own) for own in pre_tokens])

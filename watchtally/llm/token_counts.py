@@ -2,20 +2,21 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from watchtally.llm.documents import KEY_TYPE, broadcast_with_code, keyed_texts, vectorised
-from watchtally.llm.kernels.pre_tokens import PreTokenizer
+from watchtally.llm.kernels.pre_tokens import load_pre_tokenizer
 from watchtally.sources.workspace import stage
 
 _MAX_COMMON_BYTES = 64
 
 
 def count_tokens(documents: DataFrame, tokenizer_path: str, n_common: int = 1 << 18) -> DataFrame:
-    """Each document's ``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens`` under a byte-level BPE tokenizer.
+    """Each document's ``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens``.
+
+    ``tokenizer_path`` names a ``tokenizers`` ``.json`` file or a SentencePiece ``.model``, which only this process
+    needs to reach. The counts are the library's own for whole texts, with no special tokens added. One that a text
+    spells out counts as one under ``tokenizers``, and as ordinary text under SentencePiece.
 
-    ``tokenizer_path`` names a ``tokenizers`` JSON file, which only this process needs to reach. The counts are
-    the library's own for whole texts, with no special tokens added; one that a text spells out counts as one.
     A null text is empty. Rows equal in id and text come back as one row, with the count of one. Other columns
     are not read, and an empty table gives an empty one.
 
@@ -24,7 +25,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, n_common: int = 1 <<
     out the hot keys and most rows; only the long tail is shuffled.
     """
     spark = documents.sparkSession
-    splitter = broadcast_with_code(spark, PreTokenizer(Tokenizer.from_file(tokenizer_path)))
+    splitter = broadcast_with_code(spark, load_pre_tokenizer(tokenizer_path))
     texts = keyed_texts(documents)
 
     pieces = vectorised(lambda pre_tokens: splitter.value.count_pieces(pre_tokens), "long")
