@@ -12,7 +12,13 @@ from tests.llm.corpus import ODD_TEXTS, documents_frame, numbered, prose, record
 from watchtally.llm.documents import tokenizer_file
 from watchtally.llm.kernels.feistel import FeistelPermutation
 from watchtally.llm.kernels.vocabularies import load_vocabulary
-from watchtally.llm.training_order import iterate_sequences, read_document_index, read_sequences, write_training_shards
+from watchtally.llm.training_order import (
+    iterate_batches,
+    iterate_sequences,
+    read_document_index,
+    read_sequences,
+    write_training_shards,
+)
 
 GIVEN = [*enumerate([*ODD_TEXTS, "a <|endoftext|> b", prose(1, 200_000)]), (3, "one"), (None, "no id")]
 
@@ -73,6 +79,16 @@ def test_any_slot_is_found_by_arithmetic_and_reading_resumes_there(spark, writte
         assert resumed == [record["tokens"] for record in sequences[slot:]]
 
 
+@pytest.mark.parametrize(("batch_size", "n_ranks", "from_slot"), [(7, 3, 0), (400, 8, 299), (1, 1, 1_234)])
+def test_any_number_of_trainers_share_the_remaining_sequences_in_order(written, batch_size, n_ranks, from_slot):
+    folder, _ = written
+    by_rank = [iterate_batches(folder, batch_size, rank, n_ranks, from_slot) for rank in range(n_ranks)]
+    steps = list(zip(*by_rank, strict=True))
+    assert all(batch.shape == (batch_size, 128) for step in steps[:-1] for batch in step)
+    seen = np.concatenate([batch for step in steps for batch in step])
+    assert np.array_equal(seen, list(iterate_sequences(folder, from_slot)))
+
+
 def test_the_files_depend_on_the_key_and_not_on_the_partitions(spark, tmp_path):
     for name, partitions, key in (("a", 1, "first"), ("b", 5, "first"), ("c", 1, "second")):
         documents = spark.range(0, 900, 1, partitions).selectExpr("id AS doc_id", "md5(string(id)) AS text")

@@ -79,6 +79,25 @@ def iterate_sequences(folder: str, from_slot: int = 0) -> Iterator[np.ndarray]:
         yield from block
 
 
+def iterate_batches(
+    folder: str, batch_size: int, rank: int = 0, n_ranks: int = 1, from_slot: int = 0
+) -> Iterator[np.ndarray]:
+    """The batches of one of ``n_ranks`` data-parallel trainers, with a row per sequence. Only its own are read.
+
+    Each step takes the next ``n_ranks * batch_size`` slots, so a run can resume at ``from_slot`` with another number
+    of trainers and still see every sequence once. All trainers get the same number of batches, of which the last may
+    be short or empty.
+    """
+    if batch_size < 1 or not 0 <= rank < n_ranks or from_slot < 0:
+        raise ValueError("A batch holds at least one sequence, and ranks and slots count from 0")
+    layout = Layout.load(folder)
+    no_rows = np.empty((0, layout.sequence_length), layout.dtype)
+    for step_slot in range(from_slot, layout.n_sequences, n_ranks * batch_size):
+        begin = step_slot + rank * batch_size
+        blocks = read_slots(layout, folder, begin, min(begin + batch_size, layout.n_sequences))
+        yield np.concatenate([no_rows, *(block for _, block in blocks)])
+
+
 def read_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``slot`` with its ``shard``, ``byte_offset``, ``sequence`` number, ``n_tokens`` and raw ``tokens``.
 
