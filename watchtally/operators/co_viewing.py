@@ -1,33 +1,37 @@
 """Titles with similar audiences, exactly, without writing out the pairs of titles in each history.
 
-Common viewers are the cells of a sparse matrix product. Titles are dealt into blocks of bounded work;
-a block receives the histories of its titles' viewers in bounded slices, counts in memory and hands on
-only each title's best neighbours. Two kinds of outlier get extra care:
+Common viewers are the cells of a sparse matrix product. Titles are cut into blocks of bounded audience, and
+each block is stored once. A task reads two blocks, counts in memory and hands on only each title's best
+neighbours. Two kinds of outlier get extra care:
 
-* A hit with too many viewers for one block gets its best neighbours from the blocks of the other titles.
-  Only its meetings with other hits are split over several blocks, whose counts are then added.
+* A hit with too many viewers for one block has them dealt to several, whose counts are then added.
 * A shared account or bot may have seen most of the catalog. The longest histories therefore take no
   part in the counting. Each is one bit in a ``mask`` per title, two masks give their overlap, and titles
   that have nothing else in common are found by a bounded search.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchtally.distributed.blocks import batch_cutter, best_picker, deal, pair_blocks, stage_blocks
 from watchtally.distributed.joins import lookup
+from watchtally.distributed.ordered import with_global_running_totals
 from watchtally.distributed.ranking import top_rows, top_rows_per
 from watchtally.functions.numbers import bit_at, or_zero
 from watchtally.operators.mask_neighbours import PAIRS, mask_neighbours
-from watchtally.sources.workspace import restage, stage
+from watchtally.sources.workspace import release, stage
 
 MIN_COMMON_VIEWERS = 2
 
 _MASK_BITS = 63
+_MIN_BLOCKS = 6
+_TITLE_FIELDS = ("movie_id", "viewers", "mask", "parts")
 
 
 def co_watched_titles(
@@ -38,12 +42,15 @@ def co_watched_titles(
     Every viewer counts, and a pair needs two common viewers. ``long_history`` and ``cells_per_block``
     shape the work, never the result.
     """
-    visits, titles = _visits(plays, long_history)
-    blocks = _blocks(visits, long_history, cells_per_block)
+    watched = stage(plays.select("user_id", "movie_id").distinct(), "audiences")
+    visits, titles = _visits(watched, long_history)
+    blocks = stage_blocks(_blocks(visits, titles, cells_per_block), "audience-blocks")
+    release(watched)
+    others = blocks.toDF(*(f"other_{name}" for name in blocks.columns))
     common = F.col("common_viewers")
     neighbours = (
-        blocks.groupBy("block")
-        .applyInArrow(_block_counter(k), PAIRS)
+        pair_blocks(blocks, others, F.col("block") <= F.col("other_block"))
+        .mapInArrow(_block_counter(k, cells_per_block), PAIRS)
         .union(mask_neighbours(titles, k, MIN_COMMON_VIEWERS))
         .groupBy("movie_id", "other_movie_id", "both_audiences")
         .agg((F.sum("counted") + F.max("masked")).alias("common_viewers"))
@@ -53,101 +60,105 @@ def co_watched_titles(
     return top_rows_per(neighbours, "movie_id", [F.desc("jaccard"), "other_movie_id"], k)
 
 
-def _visits(plays: DataFrame, long_history: int) -> tuple[DataFrame, DataFrame]:
-    """The viewer and title pairs that are counted, and all titles, both with the title's ``viewers`` and ``mask``."""
-    watched = plays.select("user_id", "movie_id").distinct()
-    lengths = watched.groupBy("user_id").count().where(F.col("count") > long_history)
-    bit = bit_at(F.col("place") - 1).alias("bit")
-    masked_accounts = top_rows(lengths, [F.desc("count"), "user_id"], _MASK_BITS).select("user_id", bit)
-    marked = stage(lookup(watched, masked_accounts, "user_id", "left"), "audiences")
-    audiences = marked.groupBy("movie_id").agg(F.count("*").alias("viewers"), or_zero(F.bit_or("bit")).alias("mask"))
-    titles = stage(audiences, "titles")
-    return restage(marked, lookup(marked.where(F.isnull("bit")).drop("bit"), titles, "movie_id"), "visits"), titles
-
-
-def _deal(parts: Column | str, *keys: Column | str) -> Column:
-    return F.pmod(F.xxhash64(*keys), parts)
+def _visits(watched: DataFrame, long_history: int) -> tuple[DataFrame, DataFrame]:
+    """The viewer and title pairs that are counted, and all titles with their ``viewers`` and ``mask``.
 
+    Plays without a ``user_id`` count as one shared account.
+    """
+    is_nameless = F.isnull("user_id")
+    lengths = watched.groupBy("user_id").count().where(is_nameless | (F.col("count") > long_history))
+    longest = top_rows(lengths, [is_nameless.desc(), F.desc("count"), "user_id"], _MASK_BITS)
+    masked_accounts = stage(longest.select("user_id", bit_at(F.col("place") - 1).alias("bit")), "masked-accounts")
+    marked = lookup(watched, masked_accounts, "user_id", "left")
+    audiences = marked.groupBy("movie_id").agg(F.count("*").alias("viewers"), or_zero(F.bit_or("bit")).alias("mask"))
+    return marked.where(F.isnull("bit")).drop("bit"), stage(audiences, "titles")
 
-def _blocks(visits: DataFrame, slice_length: int, cells_per_block: int) -> DataFrame:
-    """Per block and slice of a history: the viewer's titles in the block (``anchors``) and in the slice."""
-    sized = _with_lengths(visits)
-    work = stage(sized.groupBy("movie_id").agg(F.sum("length").alias("cells")), "title-work")
-    all_cells, most_cells = work.agg(or_zero(F.sum("cells")), or_zero(F.max("cells"))).first()
-    n_blocks = F.lit(max(1, math.ceil(all_cells / cells_per_block)))
-    hits = work.select("movie_id", F.ceil(F.col("cells") / cells_per_block).alias("parts")).where(F.col("parts") > 1)
-    flagged = lookup(sized, hits, "movie_id", "left").withColumn("is_split", F.col("parts").isNotNull())
-
-    blocks = _meetings(flagged.where(~F.col("is_split")), flagged, slice_length, _deal(n_blocks, "movie_id"))
-    if most_cells <= cells_per_block:
-        return blocks
-    of_hits = _with_lengths(flagged.where("is_split").drop("length"))
-    block_of_part = _deal(n_blocks, "movie_id", _deal("parts", "user_id", "slice"))
-    return blocks.union(_meetings(of_hits, of_hits, slice_length, block_of_part))
 
+def _blocks(visits: DataFrame, titles: DataFrame, cells_per_block: int) -> DataFrame:
+    """Per block: its ``titles`` in order of id, its ``users``, and the titles that each has ``seen``, as indexes.
 
-def _with_lengths(visits: DataFrame) -> DataFrame:
-    return lookup(visits, visits.groupBy("user_id").agg(F.count("*").alias("length")), "user_id")
+    Titles with audiences of like size share a block. The hits, which have viewers in common with nearly
+    every title, then compete within a few blocks, and few of those pairs are handed on.
+    """
+    n_visits = titles.agg(or_zero(F.sum("viewers"))).first()[0]
+    size = max(1, min(cells_per_block, math.ceil(n_visits / _MIN_BLOCKS)))
+    ranked = with_global_running_totals(titles, ["viewers", "movie_id"], visits=F.col("viewers"))
+    first, parts = F.floor((F.col("visits") - F.col("viewers")) / size), F.floor(F.col("viewers") / size)
+    placed = ranked.select(*titles.columns, first.alias("first"), F.greatest(parts, F.lit(1)).alias("parts"))
+    placed, first, parts = stage(placed, "placed-titles"), F.col("first"), F.col("parts")
+    members = placed.select(F.explode(F.sequence(first, first + parts - 1)), *_TITLE_FIELDS)
+    dealt = lookup(visits, placed, "movie_id").select(first + deal(parts, "user_id"), "user_id", "movie_id")
+
+    def pack(seen: pa.Table, own: pa.Table) -> pa.Table:
+        seen, own = seen.sort_by("user_id"), own.sort_by("movie_id")
+        fields = np.array([np.asarray(own[name]) for name in _TITLE_FIELDS], np.int64)
+        users, lengths = np.unique(np.asarray(seen["user_id"], np.int64), return_counts=True)
+        indexes = np.searchsorted(fields[0], np.asarray(seen["movie_id"])).astype(np.int32)
+        arrays = {"titles": fields, "users": users, "lengths": lengths.astype(np.int32), "seen": indexes}
+        return pa.table({"block": own["block"][:1]} | {name: [values.tobytes()] for name, values in arrays.items()})
+
+    return (
+        dealt.toDF("block", "user_id", "movie_id")
+        .groupBy("block")
+        .cogroup(members.toDF("block", *_TITLE_FIELDS).groupBy("block"))
+        .applyInArrow(pack, "block LONG, titles BINARY, users BINARY, lengths BINARY, seen BINARY")
+    )
 
 
-def _meetings(anchors: DataFrame, partners: DataFrame, slice_length: int, block: Column) -> DataFrame:
-    slices, titles = F.ceil(F.col("length") / slice_length), _parallel_lists("movie_id", "viewers", "mask", "is_split")
-    anchor_lists = (
-        anchors.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-        .groupBy("user_id", "slice", block.alias("block"))
-        .agg(titles.alias("anchors"))
-    )
-    partner_lists = partners.groupBy("user_id", _deal(slices, "movie_id").alias("slice")).agg(titles.alias("partners"))
-    return lookup(anchor_lists, partner_lists, ["user_id", "slice"]).select("block", "anchors", "partners")
-
-
-def _parallel_lists(*names: str) -> Column:
-    """Aggregate columns to a struct of aligned lists, which is far more compact than a list of structs."""
-    entries = F.collect_list(F.struct(*names))
-    return F.struct(*(entries[name].alias(name) for name in names))
-
-
-def _block_counter(k: int) -> Callable[[pa.Table], pa.Table]:
-    """The work of one block, as a closure so that executors need only NumPy and Arrow to run it."""
-
-    def unpack(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
-        """The lists' lengths, their entries as indexes of distinct titles, and those titles' fields."""
-        lists = column.combine_chunks()
-        fields = {field.name: np.asarray(lists.field(field.name).flatten()) for field in lists.type}
-        _, first, indexes = np.unique(fields["movie_id"], return_index=True, return_inverse=True)
-        lengths = np.asarray(lists.field("movie_id").value_lengths())
-        return lengths, indexes, {name: values[first] for name, values in fields.items()}
-
-    def count(block: pa.Table) -> pa.Table:
-        n_anchors, anchors, own = unpack(block["anchors"])
-        n_partners, partners, other = unpack(block["partners"])
-
-        # Every anchor meets the slice in its row. A meeting is numbered by its cell of the matrix.
-        row = np.repeat(np.arange(len(block)), n_anchors)
-        reach = n_partners[row]
-        met = partners[np.arange(reach.sum()) + np.repeat(n_partners.cumsum()[row] - reach.cumsum(), reach)]
-        cells, counted = np.unique(np.repeat(anchors, reach) * len(other["movie_id"]) + met, return_counts=True)
-
-        a, b = np.divmod(cells, len(other["movie_id"]))
-        pairs = {
-            "movie_id": own["movie_id"][a],
-            "other_movie_id": other["movie_id"][b],
-            "both_audiences": own["viewers"][a] + other["viewers"][b],
-            "masked": np.bitwise_count(own["mask"][a] & other["mask"][b]).astype(np.int64),
-            "counted": counted,
-        }
-        common = counted + pairs["masked"]
-        similarity = common / (pairs["both_audiences"] - common)
-        is_pair, is_partial = pairs["movie_id"] != pairs["other_movie_id"], own["is_split"][a]
-        is_final = is_pair & ~is_partial & (common >= MIN_COMMON_VIEWERS)
-
-        def best(is_candidate: np.ndarray, title: np.ndarray) -> np.ndarray:
-            """Cells are in order of id, which the stable sort keeps among equal similarities."""
-            ranked = np.flatnonzero(is_candidate)[np.lexsort((-similarity[is_candidate], title[is_candidate]))]
-            return ranked[np.arange(len(ranked)) - np.searchsorted(title[ranked], title[ranked]) < k]
-
-        forwards = pa.table(pairs).take(np.concatenate([best(is_final, a), np.flatnonzero(is_pair & is_partial)]))
-        reversed_pairs = pa.table(pairs | {"movie_id": pairs["other_movie_id"], "other_movie_id": pairs["movie_id"]})
-        return pa.concat_tables([forwards, reversed_pairs.take(best(is_final & other["is_split"][b], b))])
+def _block_counter(k: int, cells_at_once: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The work on pairs of blocks, as a closure so that executors need only NumPy and Arrow to run it."""
+    batches, best = batch_cutter(cells_at_once), best_picker(k)
+
+    def unpack(row: dict, side: str) -> SimpleNamespace:
+        ids, viewers, masks, parts = np.frombuffer(row[f"{side}titles"], np.int64).reshape(len(_TITLE_FIELDS), -1)
+        kinds = {"users": np.int64, "lengths": np.int32, "seen": np.int32}
+        visits = {name: np.frombuffer(row[side + name], kind) for name, kind in kinds.items()}
+        return SimpleNamespace(ids=ids, viewers=viewers, masks=masks, is_split=parts > 1, **visits)
+
+    def meetings(own: SimpleNamespace, other: SimpleNamespace) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Titles of the two blocks and their counted viewers, in order of id, for some own titles at a time."""
+        _, mine, theirs = np.intersect1d(own.users, other.users, assume_unique=True, return_indices=True)
+        partners = np.full(len(own.users), -1)
+        partners[mine] = theirs
+        partners, ends = np.repeat(partners, own.lengths), other.lengths.cumsum()
+        anchors, users = np.divmod(np.sort((own.seen.astype(np.int64) << 32 | partners)[partners >= 0]), 1 << 32)
+        for batch in batches(anchors, other.lengths[users]):
+            # Every visit meets its viewer's titles in the other block. A meeting is numbered by its cell of the matrix.
+            reach = other.lengths[users[batch]]
+            met = other.seen[np.arange(reach.sum()) + np.repeat(ends[users[batch]] - reach.cumsum(), reach)]
+            cells, counted = np.unique(np.repeat(anchors[batch] << 32, reach) | met, return_counts=True)
+            yield cells >> 32, cells & 0xFFFFFFFF, counted
+
+    def closest(own: SimpleNamespace, other: SimpleNamespace, pairs: np.ndarray) -> np.ndarray:
+        a, b, masked, counted = pairs
+        common = masked + counted
+        return pairs[:, best(a, common / (own.viewers[a] + other.viewers[b] - common))]
+
+    def named(own: SimpleNamespace, other: SimpleNamespace, pairs: np.ndarray) -> pa.RecordBatch:
+        a, b, masked, counted = pairs
+        figures = {"both_audiences": own.viewers[a] + other.viewers[b], "masked": masked, "counted": counted}
+        return pa.record_batch({"movie_id": own.ids[a], "other_movie_id": other.ids[b]} | figures)
+
+    def neighbours(own: SimpleNamespace, other: SimpleNamespace, both_ways: bool) -> Iterator[pa.RecordBatch]:
+        backwards, reverse = [], [1, 0, 2, 3]
+        for a, b, counted in meetings(own, other):
+            masked, is_partial = np.bitwise_count(own.masks[a] & other.masks[b]), own.is_split[a] | other.is_split[b]
+            kept = np.flatnonzero(is_partial | (counted + masked >= MIN_COMMON_VIEWERS))
+            kept = kept[own.ids[a[kept]] != other.ids[b[kept]]]
+            pairs = np.stack([values[kept] for values in (a, b, masked, counted)])
+            partial, final = pairs[:, is_partial[kept]], pairs[:, ~is_partial[kept]]
+            yield named(own, other, np.hstack([partial, closest(own, other, final)]))
+            if both_ways:
+                yield named(other, own, partial[reverse])
+                backwards.append(final[reverse])
+                if sum(found.shape[1] for found in backwards) > cells_at_once + k * len(other.ids):
+                    backwards = [closest(other, own, np.hstack(backwards))]
+        if backwards:
+            yield named(other, own, closest(other, own, np.hstack(backwards)))
+
+    def count(pairs_of_blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in pairs_of_blocks for row in batch.to_pylist()):
+            found = neighbours(unpack(row, ""), unpack(row, "other_"), both_ways=row["block"] != row["other_block"])
+            yield from filter(len, found)
 
     return count
