@@ -1,6 +1,7 @@
 """What the reports on pairs of titles or viewers write to disk must follow the plays, not the pairs."""
 
 from tests.traffic import disk_bytes_per_play
+from watchtally.models.recommendations import recommend_titles
 from watchtally.operators.co_viewing import co_watched_titles
 
 
@@ -9,3 +10,7 @@ def test_a_history_is_not_written_again_for_each_of_its_titles(spark, tmp_path):
         return co_watched_titles(plays, cells_per_block=50_000)
 
     assert disk_bytes_per_play(spark, tmp_path, report, n_users=100, plays_each=400, n_titles=1_000) < 150
+
+
+def test_votes_for_titles_are_added_up_without_being_shuffled(spark, tmp_path):
+    assert disk_bytes_per_play(spark, tmp_path, recommend_titles, n_users=1_000, plays_each=40, n_titles=1_000) < 250
