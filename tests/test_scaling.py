@@ -98,6 +98,17 @@ def test_a_large_catalog_is_shuffled_and_its_hot_title_is_split(like_a_cluster,
         assert largest_share(enriched) < 0.15
 
 
+@pytest.mark.parametrize("hot", [["movie_id"], PLAYS.names], ids=["hit", "copies"])
+def test_the_hot_title_of_stored_plays_is_found_and_split(like_a_cluster, hot):
+    texts = (F.col("id").cast("string").alias(name) for name in RAW_CATALOG.names[1:])
+    catalog = clean_catalog(like_a_cluster.range(2_000).select("id", *texts))
+    with settings(like_a_cluster, {"spark.sql.adaptive.enabled": "false"}):
+        enriched = enrich_plays(skewed_plays(like_a_cluster, *hot), catalog, are_stored=True)
+        assert "SortMergeJoin" in plan_of(enriched)
+        assert enriched.count() == N_PLAYS
+        assert largest_share(enriched) < 0.15
+
+
 @pytest.mark.parametrize("report", [core.enrich_plays, core.top_binge_watchers, catalog_reports.enrich_plays_as_of])
 def test_the_logs_are_scanned_once_when_the_catalog_is_not_broadcast(spark, awkward_dir, tmp_path, report):
     shutil.copytree(awkward_dir, tmp_path / "tables")

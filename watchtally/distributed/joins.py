@@ -61,8 +61,32 @@ def salted_lookup(
     # Enough to level a key with a third of the rows, as long as the table's copies stay small beside them.
     affordable = 0 if rows.isStreaming else estimated_bytes(rows) // (4 * max(table_bytes, 1))
     salts = max(_MIN_SALTS, min(affordable, shuffle_partitions(spark) // 3))
-    dealt = rows.withColumn("_salt", F.pmod(row_ticket(rows), F.lit(salts)).cast("int"))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return _salted_join(rows, table, keys, how, F.lit(salts))
+
+
+def stored_lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", broadcast_bytes: int | None = None
+) -> DataFrame:
+    """:func:`salted_lookup` of stored rows, for jobs that meet the same table in one pass or batch after another.
+
+    Every broadcast passes through the driver anew, so ``broadcast_bytes`` defaults to the session's limit. Beyond
+    it the rows are counted by their first key, and only the table's part for the few hot values is copied.
+    """
+    spark, keys = table.sparkSession, _as_list(on)
+    if estimated_bytes(table) <= (_session_limit(spark) if broadcast_bytes is None else broadcast_bytes):
+        return _join(rows, table, keys, how, broadcast=True)
+
+    n_tasks = shuffle_partitions(spark)
+    salts = max(_MIN_SALTS, n_tasks)
+    # At most two values per task can have over half a task's share.
+    is_hot = F.col("count") > max(rows.count() / (2 * n_tasks), salts)
+    hot = [value for value, _ in rows.groupBy(keys[0]).count().where(is_hot).collect()]
+    return _salted_join(rows, table, keys, how, F.when(F.col(keys[0]).isin(hot), salts).otherwise(1))
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, salts: Column) -> DataFrame:
+    dealt = rows.withColumn("_salt", F.pmod(row_ticket(rows), salts).cast("int"))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return _join(dealt, copied.hint("merge"), [*keys, "_salt"], how, broadcast=False).drop("_salt")
 
 

@@ -49,7 +49,7 @@ def load_plays(plays: DataFrame, catalog: DataFrame, load_id: str, path: str) ->
     """
     spark, ledger = plays.sparkSession, Ledger(plays.sparkSession, path)
     plays = stage(ledger.without_erased(plays), "plays")
-    rows = warehouse.as_stored(enrich_plays(plays, catalog)).withColumn("load_id", F.lit(load_id))
+    rows = warehouse.as_stored(enrich_plays(plays, catalog, are_stored=True)).withColumn("load_id", F.lit(load_id))
     if ledger.has_begun(load_id):
         warehouse.settle_appends(spark, path)
         _repair_load(rows, warehouse.read_warehouse(spark, path, STORED_PLAYS), load_id, path)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchtally.distributed.joins import lookup, salted_lookup
+from watchtally.distributed.joins import lookup, salted_lookup, stored_lookup
 from watchtally.functions.times import epoch_seconds, time_at
 from watchtally.operators.catalog import listings, titles
 from watchtally.operators.plays import timed_plays
@@ -13,14 +13,18 @@ from watchtally.sources.workspace import stage
 TITLE_ATTRIBUTES = ("title", "genres", "year", "country")
 
 
-def enrich_plays(plays: DataFrame, catalog: DataFrame, *keep: str, broadcast_bytes: int | None = None) -> DataFrame:
+def enrich_plays(
+    plays: DataFrame, catalog: DataFrame, *keep: str, broadcast_bytes: int | None = None, are_stored: bool = False
+) -> DataFrame:
     """One row per pair of a play and a cleaned catalog row with its id, with the play's ``keep`` columns.
 
     A play of an unlisted title vanishes, and an id that is listed twice doubles its plays. The plays are not
-    shuffled if the catalog is within ``broadcast_bytes``; see :func:`salted_lookup`.
+    shuffled if the catalog is within ``broadcast_bytes``; see :func:`salted_lookup`. Where the plays
+    ``are_stored``, a large catalog is kept from the driver; see :func:`stored_lookup`.
     """
     attributes = titles(catalog).select("movie_id", *TITLE_ATTRIBUTES)
-    joined = salted_lookup(plays, attributes, "movie_id", broadcast_bytes=broadcast_bytes)
+    join = stored_lookup if are_stored else salted_lookup
+    joined = join(plays, attributes, "movie_id", broadcast_bytes=broadcast_bytes)
     return joined.select(*ENRICHED_PLAYS.names, *keep)
 
 
