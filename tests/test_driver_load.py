@@ -38,3 +38,11 @@ def test_loads_and_their_retry_keep_a_large_catalog_from_the_driver(spark, table
         stored = maintenance.warehouse_incremental_load(spark, tables)
     assert rows(stored.select("user_id", "movie_id")) == sorted([(0, 0), (1, 1), (2, 0)] * 2)
     assert moved.driver < CATALOG_BYTES / 2
+
+
+def test_a_warehouse_is_maintained_without_sending_a_large_catalog_to_the_driver(spark, tables, tmp_path):
+    with traffic(spark, tmp_path) as moved:
+        report = maintenance.warehouse_lifecycle(spark, tables)
+    n_rows = {"loaded": 3, "compacted": 3, "erased": 2, "restated": 1, "extended": 2, "retried": 2}
+    assert rows(report.select("stage", "n_rows")) == sorted(n_rows.items())
+    assert moved.driver < CATALOG_BYTES / 2
