@@ -1,6 +1,7 @@
 """What the reports on pairs of titles or viewers write to disk must follow the plays, not the pairs."""
 
 from tests.traffic import disk_bytes_per_play
+from watchtally.models.embeddings import title_embeddings
 from watchtally.models.recommendations import recommend_titles
 from watchtally.operators.co_viewing import co_watched_titles
 
@@ -14,3 +15,7 @@ def test_a_history_is_not_written_again_for_each_of_its_titles(spark, tmp_path):
 
 def test_votes_for_titles_are_added_up_without_being_shuffled(spark, tmp_path):
     assert disk_bytes_per_play(spark, tmp_path, recommend_titles, n_users=1_000, plays_each=40, n_titles=1_000) < 250
+
+
+def test_a_vector_is_not_written_again_for_each_task_that_adds_to_it(spark, tmp_path):
+    assert disk_bytes_per_play(spark, tmp_path, title_embeddings, n_users=500, plays_each=40, n_titles=2_000) < 700

@@ -16,6 +16,7 @@ from watchtally.distributed.components import connected_components
 from watchtally.distributed.expansion import repeat_rows
 from watchtally.distributed.joins import lookup, salted_lookup
 from watchtally.distributed.linear_system import solve_linear_system
+from watchtally.distributed.matrix import SparseMatrix
 from watchtally.distributed.ordered import with_global_running_totals, with_neighbours, with_running_totals
 from watchtally.distributed.ranking import median_of, percentile_of, ranked_histogram
 
@@ -84,6 +85,19 @@ def test_components_span_long_chains_stars_and_cycles(spark):
     assert rows(connected_components(frame(spark, [*links, (5000, 5000)], "a LONG, b LONG"))) == expected
 
 
+def test_a_matrix_product_is_right_across_panels_and_uneven_strips(spark):
+    generator = np.random.default_rng(4)
+    weights = generator.integers(0, 3, (7, 7)).astype(float)
+    vectors = generator.integers(-9, 9, (7, 9)).astype(float)
+    terms = [(int(row), int(column), weights[row, column]) for row, column in np.argwhere(weights)]
+    entries = frame(spark, terms, "row LONG, column LONG, weight DOUBLE")
+    table = frame(spark, enumerate(vectors.tolist()), "column LONG, vector ARRAY<FLOAT>")
+    with settings(spark, {"spark.sql.files.minPartitionNum": "2"}):
+        for piece_bytes in (16, 1_000):
+            product = SparseMatrix(entries, len(terms), 7, 9, piece_bytes).times(table)
+            assert rows(product) == list(enumerate((weights @ vectors).tolist()))
+
+
 def linear_system(spark, weights, constants):
     terms = [(int(node), int(source), weights[node, source]) for node, source in np.argwhere(weights)]
     return (

@@ -1,12 +1,15 @@
 """A vector per title, learned from the order in which viewers play titles."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchtally.distributed.joins import lookup
+from watchtally.distributed.blocks import deal
+from watchtally.distributed.joins import lookup, shuffle_partitions
+from watchtally.distributed.matrix import SparseMatrix
 from watchtally.functions.columns import with_columns_once
+from watchtally.functions.numbers import or_zero
 from watchtally.operators.binge_paths import sequenced_plays
-from watchtally.sources.workspace import stage
+from watchtally.sources.workspace import release, stage
 
 # A title started straight after another says more about the two than one started days later.
 _BINGE_STEP_WEIGHT = 3.0
@@ -23,41 +26,50 @@ def title_embeddings(plays: DataFrame, dimensions: int = 64, hops: int = 3) -> D
     strength = F.when(F.col("continued"), _BINGE_STEP_WEIGHT).otherwise(1.0)
     successions = sequenced_plays(plays).groupBy("movie_id", "next_movie_id")
     successions = stage(successions.agg(F.count("*").alias("n"), F.sum(strength).alias("strength")), "successions")
-    played = successions.groupBy("movie_id").agg(F.sum("n").alias("plays"))
-    graph = stage(_neighbourhoods(successions, played), "title-graph")
+    titles = stage(_numbered_titles(successions), "titles")
+    size = titles.agg(or_zero(F.max("row") + 1)).first()[0]
+    graph = SparseMatrix(_neighbourhoods(successions, titles), 2 * successions.count() + size, size, dimensions)
+    release(successions)
 
     signs = F.transform(F.sequence(F.lit(1), F.lit(dimensions)), lambda axis: F.signum(F.xxhash64("movie_id", axis)))
-    vectors = played.select("movie_id", signs.alias("embedding"))
+    vectors = titles.select("row", signs.alias("embedding"))
     for _ in range(hops):
-        vectors = stage(_blend(graph, vectors, dimensions), "embeddings")
-    return played.join(vectors, "movie_id")
+        vectors = _blend(graph, vectors)
+    return titles.join(vectors.hint("merge"), "row").select("movie_id", "plays", "embedding")
 
 
-def _neighbourhoods(successions: DataFrame, played: DataFrame) -> DataFrame:
-    """The ``weight`` that each title gives each ``neighbour``, itself included.
+def _numbered_titles(successions: DataFrame) -> DataFrame:
+    """Each title's ``plays``, the total strength of its links as ``degree``, and a ``row``; few rows are skipped."""
+    strength = F.when(F.col("movie_id") != F.col("next_movie_id"), F.col("strength")).alias("strength")
+    arrivals = successions.dropna(subset="next_movie_id").select("next_movie_id", F.lit(0), strength)
+    ends = successions.select("movie_id", "n", strength).union(arrivals)
+    played = ends.groupBy("movie_id").agg(F.sum("n").alias("plays"), F.sum("strength").alias("degree"))
+    n_parts = shuffle_partitions(successions.sparkSession)
+    place = F.row_number().over(Window.partitionBy("part").orderBy("movie_id")).cast("long") - 1
+    dealt = played.withColumn("part", deal(n_parts, "movie_id"))
+    return dealt.select(*played.columns, (place * n_parts + F.col("part")).alias("row"))
+
+
+def _neighbourhoods(successions: DataFrame, titles: DataFrame) -> DataFrame:
+    """The ``weight`` that the title of each ``row`` gives the neighbour in each ``column``, itself included.
 
     Dividing by the root of both titles' total strength keeps hits from making all vectors alike.
     """
+    ends = ("movie_id", "next_movie_id")
     moves = successions.where(F.col("movie_id") != F.col("next_movie_id"))
-    links = (
-        moves.select("movie_id", F.col("next_movie_id").alias("neighbour"), "strength")
-        .union(moves.select("next_movie_id", "movie_id", "strength"))
-        .groupBy("movie_id", "neighbour")
-        .agg(F.sum("strength").alias("strength"))
-    )
-    degrees = links.groupBy("movie_id").agg(F.sum("strength").alias("degree"))
-    sized = lookup(lookup(links, degrees, "movie_id"), degrees.toDF("neighbour", "other_degree"), "neighbour")
-    weight = F.col("strength") / F.sqrt(F.col("degree") * F.col("other_degree"))
-    own = played.select("movie_id", F.col("movie_id").alias("neighbour"), F.lit(0.25).alias("weight"))
-    return sized.select("movie_id", "neighbour", weight.alias("weight")).unionByName(own)
-
-
-def _blend(graph: DataFrame, vectors: DataFrame, dimensions: int) -> DataFrame:
-    sums = [F.expr(f"sum(weight * embedding[{axis}])") for axis in range(dimensions)]
-    by_title = lookup(graph, vectors.toDF("neighbour", "embedding"), "neighbour").groupBy("movie_id")
-    blends = with_columns_once(by_title.agg(F.array(*sums).alias("blend")), length=_length(F.col("blend")))
-    unit_vector = F.transform("blend", lambda x: (x / F.col("length")).cast("float"))
-    return blends.select("movie_id", unit_vector.alias("embedding"))
+    links = moves.groupBy(F.least(*ends), F.greatest(*ends)).agg(F.sum("strength")).toDF("a", "b", "strength")
+    for end in ("a", "b"):
+        links = lookup(links, titles.select("movie_id", "row", "degree").toDF(end, f"{end}_row", f"{end}_degree"), end)
+    weight = F.col("strength") / F.sqrt(F.col("a_degree") * F.col("b_degree"))
+    directed = links.withColumn("row", F.explode(F.array("a_row", "b_row")))
+    entries = directed.select("row", F.col("a_row") + F.col("b_row") - F.col("row"), weight)
+    return entries.union(titles.select("row", "row", F.lit(0.25))).toDF("row", "column", "weight")
+
+
+def _blend(graph: SparseMatrix, vectors: DataFrame) -> DataFrame:
+    blends = with_columns_once(graph.times(vectors.toDF("column", "vector")), length=_length(F.col("product")))
+    unit_vector = F.transform("product", lambda x: (x / F.col("length")).cast("float"))
+    return blends.select("row", unit_vector.alias("embedding"))
 
 
 def _length(vector: Column) -> Column:
