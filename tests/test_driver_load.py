@@ -46,3 +46,9 @@ def test_a_warehouse_is_maintained_without_sending_a_large_catalog_to_the_driver
     n_rows = {"loaded": 3, "compacted": 3, "erased": 2, "restated": 1, "extended": 2, "retried": 2}
     assert rows(report.select("stage", "n_rows")) == sorted(n_rows.items())
     assert moved.driver < CATALOG_BYTES / 2
+
+
+def test_loading_for_a_compaction_keeps_a_large_catalog_from_the_driver(spark, tables, tmp_path):
+    with traffic(spark, tmp_path) as moved:
+        assert rows(maintenance.warehouse_compaction(spark, tables)) == [("2020", "ES", 6, 180, 2, 1)]
+    assert moved.driver < CATALOG_BYTES / 2
