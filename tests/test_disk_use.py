@@ -3,6 +3,7 @@
 from tests.traffic import disk_bytes_per_play
 from watchtally.models.embeddings import title_embeddings
 from watchtally.models.recommendations import recommend_titles
+from watchtally.operators import binge_paths
 from watchtally.operators.co_viewing import co_watched_titles
 
 
@@ -19,3 +20,8 @@ def test_votes_for_titles_are_added_up_without_being_shuffled(spark, tmp_path):
 
 def test_a_vector_is_not_written_again_for_each_task_that_adds_to_it(spark, tmp_path):
     assert disk_bytes_per_play(spark, tmp_path, title_embeddings, n_users=500, plays_each=40, n_titles=2_000) < 700
+
+
+def test_a_step_of_pagerank_sends_sums_without_their_ids(spark, tmp_path):
+    report = binge_paths.title_pagerank
+    assert disk_bytes_per_play(spark, tmp_path, report, n_users=1_000, plays_each=40, n_titles=5_000) < 400

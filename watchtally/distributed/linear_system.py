@@ -1,18 +1,41 @@
-"""Values that are defined through each other along the edges of a graph, such as PageRank."""
+"""Values that are defined through each other along the edges of a graph, such as PageRank.
 
-from collections.abc import Sequence
+Nodes are dealt into blocks, each with the edges that leave it. In a substitution, a block sends each other block
+one array of partial sums. Both know beforehand which nodes those are for, so no ids travel.
+"""
+
+import math
+from collections.abc import Callable, Sequence
 from itertools import count, islice
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchtally.distributed.blocks import deal, stage_blocks
 from watchtally.distributed.joins import lookup
 from watchtally.sources.workspace import release, restage, stage
 
 _STEPS_PER_PASS = 8
 _REMEMBERED_PASSES = 4
 
+_TERMS_PER_BLOCK = 2_000_000
+_MIN_BLOCKS = 4
+_BLOCK_ARRAYS = {
+    "nodes": np.int64,
+    "constants": np.float64,
+    "inbound": np.int32,
+    "sources": np.int32,
+    "weights": np.float64,
+    "opens_sum": np.bool_,
+    "receivers": np.int64,
+    "first_sums": np.int64,
+}
+_MESSAGES = "block LONG, sender LONG, numbers BINARY"
+# The sender of what a block has from no other: its constants, and what it remembers of earlier passes.
+_NOBODY = -1
+
 
 def solve_linear_system(
     constants: DataFrame,
@@ -35,23 +58,19 @@ def solve_linear_system(
     system = stage(_with_constants_as_terms(constants, terms), "linear-system")
     if has_long_chains:
         system = _contract_chains(system)
-    no_passes = F.array().cast("array<double>")
-    state = system.where(F.col("source").isNull()).select(
-        "node", F.col("weight").alias("guess"), no_passes.alias("results"), no_passes.alias("moves")
-    )
-    superseded = []
+    blocks = stage_blocks(_blocks(system), "equations")
+    release(system)
+    state = blocks.select("block", F.lit(_NOBODY).cast("long").alias("sender"), F.lit(b"").alias("numbers"))
+    superseded, shares = [], []
     for passes in islice(count(1), max_passes):
-        state = stage(_run_pass(system, state), "solution")
+        state = stage_blocks(_run_pass(blocks, state, shares), "solution")
         release(*superseded)
         superseded = [state]
-        results = [F.col("results")[age] for age in range(min(passes, _REMEMBERED_PASSES))]
-        moves = [F.try_divide(F.col("moves")[age], results[0]) for age in range(len(results))]
-        largest_move, shares = _assess(state, moves)
+        largest_move, shares = _assess(state, min(passes, _REMEMBERED_PASSES))
         if largest_move <= tolerance:
-            release(system)
-            return state.dropna(subset="node").select("node", results[0].alias("value"))
-        blend = sum(result * share for result, share in zip(results, shares))
-        state = state.withColumn("guess", F.greatest(blend, F.lit(0.0)))
+            solution = restage(state, _latest_values(blocks, state), "solution")
+            release(blocks)
+            return solution
     raise RuntimeError(f"The values have not settled after {max_passes} passes")
 
 
@@ -94,23 +113,106 @@ def _without_loops(system: DataFrame) -> DataFrame:
     return lookup(system.where(~is_loop), loops, "node", "left").select("node", "source", weight.alias("weight"))
 
 
-def _run_pass(system: DataFrame, state: DataFrame) -> DataFrame:
-    """Substitute from the ``guess`` on, and put the result and how far it moved in front of the earlier ones."""
-    substituted = F.sum(F.col("weight") * F.col("value")).alias("value")
-    values = state.select("node", "guess")
-    for _ in range(_STEPS_PER_PASS):
-        values = lookup(values.toDF("source", "value"), system, "source").groupBy("node").agg(substituted)
-    latest = {"results": F.col("value"), "moves": F.col("value") - F.col("guess")}
-    remembered = [F.slice(F.array_prepend(name, new), 1, _REMEMBERED_PASSES) for name, new in latest.items()]
-    return lookup(values, state, "node").select("node", *remembered).toDF("node", *latest)
-
+def _blocks(system: DataFrame) -> DataFrame:
+    """One row of ``_BLOCK_ARRAYS`` per block.
 
-def _assess(state: DataFrame, moves: Sequence[Column]) -> tuple[float, list[float]]:
+    Its edges are in order of receiver and node. ``inbound`` has the node of every sum that it will be sent.
+    """
+    n_blocks = max(_MIN_BLOCKS, math.ceil(system.count() / _TERMS_PER_BLOCK))
+    receiver, sender, is_constant = deal(n_blocks, "node"), deal(n_blocks, "source"), F.isnull("source")
+    terms = system.dropna(subset="node")
+    leaving = terms.where(~is_constant).withColumns({"block": sender, "receiver": receiver})
+    addressed = terms.withColumns({"block": receiver, "sender": F.when(is_constant, _NOBODY).otherwise(sender)})
+    constant = F.sum(F.when(is_constant, F.col("weight")).otherwise(0.0)).alias("constant")
+
+    def pack(edges: pa.Table, sums: pa.Table) -> pa.Table:
+        edges = edges.sort_by([(name, "ascending") for name in ("receiver", "node", "source")])
+        sums = sums.sort_by([(name, "ascending") for name in ("sender", "node")])
+        sources, targets = np.asarray(edges["source"]), np.asarray(edges["node"])
+        nodes = np.union1d(np.asarray(sums["node"]), sources)
+        places = np.searchsorted(nodes, np.asarray(sums["node"]))
+        opens_sum = (targets != np.roll(targets, 1)) | (np.arange(len(targets)) == 0)
+        receivers, first_sums = np.unique(np.asarray(edges["receiver"])[opens_sum], return_index=True)
+        arrays = {
+            "nodes": nodes,
+            "constants": np.bincount(places, np.asarray(sums["constant"]), len(nodes)),
+            "inbound": places[np.asarray(sums["sender"]) != _NOBODY],
+            "sources": np.searchsorted(nodes, sources),
+            "weights": np.asarray(edges["weight"]),
+            "opens_sum": opens_sum,
+            "receivers": receivers,
+            "first_sums": first_sums,
+        }
+        packed = {name: [arrays[name].astype(kind).tobytes()] for name, kind in _BLOCK_ARRAYS.items()}
+        return pa.table({"block": (sums if len(sums) else edges)["block"][:1]} | packed)
+
+    schema = ", ".join(["block LONG", *(f"{name} BINARY" for name in _BLOCK_ARRAYS)])
+    return _by_block(leaving, addressed.groupBy("block", "sender", "node").agg(constant), pack, schema)
+
+
+def _by_block(own: DataFrame, sent: DataFrame, work: Callable[..., pa.Table], schema: str) -> DataFrame:
+    """Apply ``work`` to each block's rows of both frames. They get columns of their own, as they share a source."""
+    left, right = (rows.toDF(*rows.columns).groupBy("block") for rows in (own, sent))
+    return left.cogroup(right).applyInArrow(work, schema)
+
+
+def _run_pass(blocks: DataFrame, state: DataFrame, shares: Sequence[float]) -> DataFrame:
+    """Substitute from a blend of the earlier results on, and put the result and how far it moved in front of them."""
+
+    def unpack(block: pa.Table, *names: str) -> list[np.ndarray]:
+        return [np.frombuffer(block[name][0].as_py(), _BLOCK_ARRAYS[name]) for name in names]
+
+    def numbers(inbox: pa.Table, remembered: bool) -> np.ndarray:
+        chosen = (sent for sent in inbox.sort_by("sender").to_pylist() if (sent["sender"] == _NOBODY) == remembered)
+        return np.frombuffer(b"".join(sent["numbers"] for sent in chosen))
+
+    def recall(block: pa.Table, inbox: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The guess that this pass starts from, and the results and moves of earlier passes, latest first."""
+        (constants,) = unpack(block, "constants")
+        earlier = numbers(inbox, remembered=True).reshape(-1, 2, len(constants))
+        blend = sum(result * share for result, share in zip(earlier[:, 0], shares))
+        return np.maximum(blend, 0.0) if shares else constants, earlier
+
+    def receive(block: pa.Table, inbox: pa.Table) -> np.ndarray:
+        constants, inbound = unpack(block, "constants", "inbound")
+        return constants + np.bincount(inbound, numbers(inbox, remembered=False), len(constants))
+
+    def send(block: pa.Table, values: np.ndarray) -> pa.Table:
+        sources, weights, opens_sum = unpack(block, "sources", "weights", "opens_sum")
+        receivers, first_sums = unpack(block, "receivers", "first_sums")
+        sums = np.add.reduceat(weights * values[sources], np.flatnonzero(opens_sum))
+        parts = pa.array([part.tobytes() for part in np.split(sums, first_sums)[1:]], pa.binary())
+        return pa.table({"block": receivers, "sender": pa.repeat(block["block"][0], len(parts)), "numbers": parts})
+
+    def finish(block: pa.Table, inbox: pa.Table) -> pa.Table:
+        (guess, earlier), values = recall(block, inbox), receive(block, inbox)
+        passes = np.concatenate([[[values, values - guess]], earlier[: _REMEMBERED_PASSES - 1]])
+        moves = np.divide(passes[:, 1], values, out=np.zeros_like(passes[:, 1]), where=values != 0)
+        differences = moves[0] - moves[1:]
+        products = (differences @ np.vstack([differences, moves[:1]]).T).ravel()
+        figures = {"largest_move": [np.abs(moves[0]).max()], "products": pa.array([products], pa.list_(pa.float64()))}
+        return pa.table({"block": block["block"], "sender": [_NOBODY], "numbers": [passes.tobytes()]} | figures)
+
+    memory = state.select("block", "sender", "numbers")
+    messages = _by_block(blocks, memory, lambda block, inbox: send(block, recall(block, inbox)[0]), _MESSAGES)
+    for _ in range(_STEPS_PER_PASS - 1):
+        messages = _by_block(blocks, messages, lambda block, inbox: send(block, receive(block, inbox)), _MESSAGES)
+    schema = f"{_MESSAGES}, largest_move DOUBLE, products ARRAY<DOUBLE>"
+    return _by_block(blocks, messages.union(memory), finish, schema)
+
+
+def _assess(state: DataFrame, n_passes: int) -> tuple[float, list[float]]:
     """The largest move of the latest pass, and the shares, adding up to 1, in which the moves cancel best."""
-    latest, *earlier = moves
-    differences = [latest - move for move in earlier]
-    products = [F.sum(difference * other) for difference in differences for other in (*differences, latest)]
-    largest_move, *sums = state.agg(F.max(F.abs(latest)), *products).first()
-    equations = np.reshape(sums, (len(earlier), len(moves)))
+    products = [F.sum(F.col("products")[place]) for place in range((n_passes - 1) * n_passes)]
+    largest_move, *sums = state.agg(F.max("largest_move"), *products).first()
+    equations = np.reshape(sums, (n_passes - 1, n_passes))
     shares = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=None)[0].tolist()
-    return largest_move, [1.0 - sum(shares), *shares]
+    return largest_move or 0.0, [1.0 - sum(shares), *shares]
+
+
+def _latest_values(blocks: DataFrame, state: DataFrame) -> DataFrame:
+    def unfold(block: pa.Table, memory: pa.Table) -> pa.Table:
+        nodes = np.frombuffer(block["nodes"][0].as_py(), np.int64)
+        return pa.table({"node": nodes, "value": np.frombuffer(memory["numbers"][0].as_py())[: len(nodes)]})
+
+    return _by_block(blocks.select("block", "nodes"), state, unfold, "node LONG, value DOUBLE")
