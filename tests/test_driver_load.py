@@ -9,7 +9,10 @@ import pytest
 from tests.support import arrow_table, play_line, rows
 from tests.traffic import traffic
 from watchtally.plans import maintenance
+from watchtally.plans.inputs import Inputs
 from watchtally.sources.tables import TABLE_SCHEMAS
+from watchtally.streaming import sources
+from watchtally.streaming.orphans import OrphanRelease
 
 CATALOG_BYTES = 16_000_000
 # Made up for the test: three viewers' plays of two titles.
@@ -52,3 +55,12 @@ def test_loading_for_a_compaction_keeps_a_large_catalog_from_the_driver(spark, t
     with traffic(spark, tmp_path) as moved:
         assert rows(maintenance.warehouse_compaction(spark, tables)) == [("2020", "ES", 6, 180, 2, 1)]
     assert moved.driver < CATALOG_BYTES / 2
+
+
+def test_holding_plays_keeps_a_large_catalog_from_the_driver(spark, tables, tmp_path, folder):
+    edits = sources.catalog_change_stream(spark, f"{tables}/catalog_changes.parquet")
+    job = OrphanRelease(spark, folder, Inputs(spark, tables).raw_catalog, edits)
+    with traffic(spark, tmp_path) as moved:
+        job.run(sources.delivered_line_stream(spark, f"{tables}/playback_logs.parquet"))
+    assert rows(job.read().select("movie_id", "status")) == [(0, "direct")] * 4 + [(1, "direct"), (1, "waiting")]
+    assert moved.driver < CATALOG_BYTES / 2

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchtally.distributed.joins import lookup, salted_lookup, stored_lookup
+from watchtally.functions.numbers import or_zero
 from watchtally.functions.times import epoch_seconds, time_at
 from watchtally.operators.catalog import listings, titles
 from watchtally.operators.plays import timed_plays
@@ -12,6 +13,8 @@ from watchtally.sources.workspace import stage
 
 TITLE_ATTRIBUTES = ("title", "genres", "year", "country")
 
+_FEW_CHANGES = 8
+
 
 def enrich_plays(
     plays: DataFrame, catalog: DataFrame, *keep: str, broadcast_bytes: int | None = None, are_stored: bool = False
@@ -41,13 +44,14 @@ def enrich_plays_as_of(plays: DataFrame, history: DataFrame) -> DataFrame:
     return join_periods(timed, versions, time_at(F.col("start_s"))).select(*ENRICHED_PLAYS.names, "subscription_price")
 
 
-def join_periods(rows: DataFrame, periods: DataFrame, time: Column) -> DataFrame:
+def join_periods(rows: DataFrame, periods: DataFrame, time: Column, are_stored: bool = False) -> DataFrame:
     """Pair each row with the periods of its ``movie_id`` that hold its ``time``.
 
     A period runs from ``valid_from`` up to ``valid_to``, without end where either is null. Joining on the id
     alone would compare every play of a hit with all of its many periods. Each title's timeline is therefore
     cut into as many equal cells as it has changes, and a row meets only the periods that reach into its
-    cell. All periods together take about two rows each.
+    cell. All periods together take about two rows each. A title with few changes needs only one cell.
+    ``are_stored`` says of the rows what it does in :func:`enrich_plays`.
     """
     from_s, to_s = epoch_seconds(F.col("valid_from")), epoch_seconds(F.col("valid_to"))
     timelines = periods.groupBy("movie_id").agg(
@@ -55,15 +59,18 @@ def join_periods(rows: DataFrame, periods: DataFrame, time: Column) -> DataFrame
         F.max(F.greatest(from_s, to_s)).alias("last_change_s"),
         F.count("valid_from").alias("last_cell"),
     )
+    timelines = stage(timelines.where(F.col("last_cell") > _FEW_CHANGES), "timelines")
     cells = F.sequence(
         F.when(from_s.isNull(), 0).otherwise(_cell(from_s)),
-        F.when(to_s.isNull(), F.col("last_cell")).otherwise(_cell(to_s)),
+        F.when(to_s.isNull(), or_zero(F.col("last_cell"))).otherwise(_cell(to_s)),
     )
-    placed_periods = lookup(periods, timelines, "movie_id").select(*periods.columns, F.explode(cells).alias("cell"))
+    cut_periods = lookup(periods, timelines, "movie_id", "left")
+    placed_periods = cut_periods.select(*periods.columns, F.explode(cells).alias("cell"))
     cell = _cell(epoch_seconds(time)).alias("cell")
-    placed_rows = salted_lookup(rows, timelines, "movie_id").select(*rows.columns, cell)
+    placed_rows = salted_lookup(rows, timelines, "movie_id", "left").select(*rows.columns, cell)
+    join = stored_lookup if are_stored else salted_lookup
     return (
-        salted_lookup(placed_rows, stage(placed_periods, "period-cells"), ["movie_id", "cell"])
+        join(placed_rows, stage(placed_periods, "period-cells"), ["movie_id", "cell"])
         .where(F.col("valid_from").isNull() | (F.col("valid_from") <= time))
         .where(F.col("valid_to").isNull() | (time < F.col("valid_to")))
         .drop("cell")
@@ -71,7 +78,7 @@ def join_periods(rows: DataFrame, periods: DataFrame, time: Column) -> DataFrame
 
 
 def _cell(seconds: Column) -> Column:
-    """The cell of a title's timeline that holds an instant; the outer cells reach out without end."""
+    """The cell of a title's timeline that holds an instant, 0 without a timeline. The outer cells have no end."""
     first, last, last_cell = F.col("first_change_s"), F.col("last_change_s"), F.col("last_cell")
     position = F.floor((seconds - first) / (last - first + 1) * last_cell)
     return F.least(F.greatest(position, F.lit(0)), last_cell)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from watchtally.distributed.joins import salted_lookup
+from watchtally.distributed.joins import stored_lookup
 from watchtally.distributed.ordered import with_neighbours
 from watchtally.operators.catalog import clean_catalog, titles
 from watchtally.operators.catalog_changes import catalog_history
@@ -62,10 +62,11 @@ class OrphanRelease(StreamJob):
         periods = stage(_periods(catalog_history(self.raw_catalog, all_edits)), "periods")
 
         plays = events.where(F.isnull("change_id")).select(_HELD.names).union(self._held.read())
-        settled = join_periods(plays, periods, F.col("received_at")).drop("valid_from", "valid_to")
+        settled = join_periods(plays, periods, F.col("received_at"), are_stored=True).drop("valid_from", "valid_to")
         settled.write.mode("overwrite").parquet(f"{self.path}/plays/batch={batch_id}")
-        self._held.publish(_beyond(plays, periods), batch_id)
-        release(events, periods)
+        unlisted = stage(_unlisted(plays, periods), "unlisted-titles")
+        self._held.publish(_beyond(plays, unlisted), batch_id)
+        release(events, periods, unlisted)
 
     @property
     def _held(self) -> SnapshotTable:
@@ -85,9 +86,15 @@ def _periods(history: DataFrame) -> DataFrame:
     return versions.withColumn("status", F.lit("direct")).unionByName(released, allowMissingColumns=True)
 
 
-def _beyond(plays: DataFrame, periods: DataFrame) -> DataFrame:
-    """The plays that no period holds. A title's periods leave no gaps, so these come after its last one."""
+def _unlisted(plays: DataFrame, periods: DataFrame) -> DataFrame:
+    """The played titles that are not listed now, each with its ``listed_until``, null if it never was."""
     is_listed, listed_until = F.bool_or(F.isnull("valid_to")), F.max("valid_to")
     ends = periods.groupBy("movie_id").agg(is_listed.alias("is_listed"), listed_until.alias("listed_until"))
-    is_covered = F.coalesce(F.col("is_listed") | (F.col("received_at") < F.col("listed_until")), F.lit(False))
-    return salted_lookup(plays, ends, "movie_id", "left").where(~is_covered).select(plays.columns)
+    played = plays.select("movie_id").distinct().join(ends.hint("merge"), "movie_id", "left")
+    return played.where(~F.col("is_listed").eqNullSafe(True)).drop("is_listed")
+
+
+def _beyond(plays: DataFrame, unlisted: DataFrame) -> DataFrame:
+    """The plays that no period holds. A title's periods leave no gaps, so these come after its last one."""
+    is_covered = F.coalesce(F.col("received_at") < F.col("listed_until"), F.lit(False))
+    return stored_lookup(plays, unlisted, "movie_id").where(~is_covered).select(plays.columns)
