@@ -12,6 +12,7 @@ from watchtally.plans import maintenance
 from watchtally.plans.inputs import Inputs
 from watchtally.sources.tables import TABLE_SCHEMAS
 from watchtally.streaming import sources
+from watchtally.streaming.ingest import WarehouseIngest
 from watchtally.streaming.orphans import OrphanRelease
 
 CATALOG_BYTES = 16_000_000
@@ -64,3 +65,11 @@ def test_holding_plays_keeps_a_large_catalog_from_the_driver(spark, tables, tmp_
         job.run(sources.delivered_line_stream(spark, f"{tables}/playback_logs.parquet"))
     assert rows(job.read().select("movie_id", "status")) == [(0, "direct")] * 4 + [(1, "direct"), (1, "waiting")]
     assert moved.driver < CATALOG_BYTES / 2
+
+
+def test_ingesting_a_stream_keeps_a_large_catalog_from_the_driver(spark, tables, tmp_path, folder):
+    job = WarehouseIngest(spark, folder, Inputs(spark, tables).catalog)
+    with traffic(spark, tmp_path) as moved:
+        job.run(sources.delivered_line_stream(spark, f"{tables}/playback_logs.parquet"))
+    assert rows(job.read().select("user_id", "movie_id")) == sorted([(0, 0), (1, 1), (2, 0)] * 2)
+    assert moved.driver < CATALOG_BYTES / 2
