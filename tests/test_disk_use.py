@@ -25,3 +25,13 @@ def test_a_vector_is_not_written_again_for_each_task_that_adds_to_it(spark, tmp_
 def test_a_step_of_pagerank_sends_sums_without_their_ids(spark, tmp_path):
     report = binge_paths.title_pagerank
     assert disk_bytes_per_play(spark, tmp_path, report, n_users=1_000, plays_each=40, n_titles=5_000) < 400
+
+
+def test_titles_with_many_successors_are_not_rewritten_while_a_chain_is_contracted(spark, tmp_path):
+    start = "string(timestamp_seconds(1735689600 + 900 * id))"
+    series = spark.range(100).selectExpr("-1L", "1000000 + id", "10L", start)
+
+    def report(plays):
+        return binge_paths.title_binge_value(plays.union(series))
+
+    assert disk_bytes_per_play(spark, tmp_path, report, n_users=1_000, plays_each=40, n_titles=1_000) < 400

@@ -19,6 +19,8 @@ from watchtally.sources.workspace import release, restage, stage
 
 _STEPS_PER_PASS = 8
 _REMEMBERED_PASSES = 4
+# A node with two sources joins a chain if they turn out to lead to the same node.
+_MOST_SOURCES_IN_CHAINS = 2
 
 _TERMS_PER_BLOCK = 2_000_000
 _MIN_BLOCKS = 4
@@ -85,16 +87,32 @@ def _with_constants_as_terms(constants: DataFrame, terms: DataFrame) -> DataFram
     )
 
 
+def _is_edge() -> Column:
+    return F.col("source").isNotNull() & (F.col("source") != F.col("node"))
+
+
 def _contract_chains(system: DataFrame) -> DataFrame:
-    """An equivalent system, no larger, in which nothing hangs on a chain of nodes that have one source each.
+    """An equivalent system, no larger, in which a value crosses a chain of nodes with one source each in one step.
+
+    Only nodes with few sources can be part of a chain. The equations of all others sit out the passes.
+    """
+    system = restage(system, _without_loops(system), "linear-system")
+    sources = system.where(_is_edge()).groupBy("node").count()
+    members = stage(sources.where(F.col("count") <= _MOST_SOURCES_IN_CHAINS).select("node"), "chain-nodes")
+    chains = _jump_along_chains(stage(lookup(system, members, "node", "left_semi"), "linear-system"))
+    contracted = restage(system, lookup(system, members, "node", "left_anti").union(chains), "linear-system")
+    release(members, chains)
+    return contracted
 
-    Such a node's equation is substituted wherever the node is a source, in its own chain too, which doubles the
-    reach of each pass (pointer jumping). A ring never ends, so the passes stop once they span all nodes.
+
+def _jump_along_chains(system: DataFrame) -> DataFrame:
+    """Substitute the equation of each node with one source wherever the node is a source, until none hangs on another.
+
+    Doing so in its own chain too doubles the reach of each pass (pointer jumping). A ring never ends, so the
+    passes stop once they span all nodes. No node of ``system`` may be its own source.
     """
-    is_edge = F.col("source").isNotNull() & (F.col("source") != F.col("node"))
     for _ in range(system.count().bit_length()):
-        system = restage(system, _without_loops(system), "linear-system")
-        links = system.where(is_edge).groupBy("node").count().where(F.col("count") == 1)
+        links = system.where(_is_edge()).groupBy("node").count().where(F.col("count") == 1)
         rules = lookup(system, links, "node", "left_semi")
         if lookup(rules, links.withColumnRenamed("node", "source"), "source", "left_semi").isEmpty():
             break
@@ -102,6 +120,7 @@ def _contract_chains(system: DataFrame) -> DataFrame:
         source = F.when(F.col("factor").isNull(), F.col("source")).otherwise(F.col("onward"))
         weight = F.sum(F.col("weight") * F.coalesce("factor", F.lit(1.0))).alias("weight")
         system = restage(system, expanded.groupBy("node", source.alias("source")).agg(weight), "linear-system")
+        system = restage(system, _without_loops(system), "linear-system")
     return system
 
 
