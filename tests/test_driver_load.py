@@ -8,9 +8,11 @@ import pytest
 
 from tests.support import arrow_table, play_line, rows
 from tests.traffic import traffic
+from watchtally.jobs.etl import store_enriched
 from watchtally.plans import maintenance
 from watchtally.plans.inputs import Inputs
 from watchtally.sources.tables import TABLE_SCHEMAS
+from watchtally.sources.warehouse import read_warehouse
 from watchtally.streaming import sources
 from watchtally.streaming.ingest import WarehouseIngest
 from watchtally.streaming.orphans import OrphanRelease
@@ -73,3 +75,11 @@ def test_ingesting_a_stream_keeps_a_large_catalog_from_the_driver(spark, tables,
         job.run(sources.delivered_line_stream(spark, f"{tables}/playback_logs.parquet"))
     assert rows(job.read().select("user_id", "movie_id")) == sorted([(0, 0), (1, 1), (2, 0)] * 2)
     assert moved.driver < CATALOG_BYTES / 2
+
+
+def test_a_rebuild_keeps_a_large_catalog_from_the_driver(spark, tables, tmp_path, folder):
+    inputs = Inputs(spark, tables)
+    with traffic(spark, tmp_path) as moved:
+        store_enriched(inputs.plays, inputs.catalog, folder)
+    assert rows(read_warehouse(spark, folder).select("user_id", "movie_id")) == sorted([(0, 0), (1, 1), (2, 0)] * 2)
+    assert moved.driver < CATALOG_BYTES / 2

@@ -137,5 +137,5 @@ def build_warehouse(spark: SparkSession, logs_path: str, catalog_path: str, outp
 def store_enriched(plays: DataFrame, catalog: DataFrame, output_path: str) -> None:
     """Replace the warehouse with the enriched ``plays``. The write reads twice, but each input is computed once."""
     plays, catalog = stage_together(plays=plays, catalog=catalog)
-    write_warehouse(enrich_plays(plays, catalog), output_path)
+    write_warehouse(enrich_plays(plays, catalog, are_stored=True), output_path)
     release(plays, catalog)

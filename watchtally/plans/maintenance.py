@@ -45,7 +45,7 @@ def warehouse_overwrite(spark: SparkSession, data_dir: str, country: str = "ES")
     inputs, path = Inputs(spark, data_dir), work_folder(spark, "warehouse")
     plays, catalog = stage_together(plays=inputs.plays, catalog=inputs.catalog)
     for titles in (catalog, catalog.where(F.col("country") == country)):
-        warehouse.write_warehouse(enrich_plays(plays, titles), path)
+        warehouse.write_warehouse(enrich_plays(plays, titles, are_stored=True), path)
     release(plays, catalog)
     return warehouse.partition_totals(warehouse.read_warehouse(spark, path))
 
