@@ -5,6 +5,7 @@ from watchtally.models.embeddings import title_embeddings
 from watchtally.models.recommendations import recommend_titles
 from watchtally.operators import binge_paths
 from watchtally.operators.co_viewing import co_watched_titles
+from watchtally.operators.lookalikes import similar_viewers
 
 
 def test_a_history_is_not_written_again_for_each_of_its_titles(spark, tmp_path):
@@ -35,3 +36,7 @@ def test_titles_with_many_successors_are_not_rewritten_while_a_chain_is_contract
         return binge_paths.title_binge_value(plays.union(series))
 
     assert disk_bytes_per_play(spark, tmp_path, report, n_users=1_000, plays_each=40, n_titles=1_000) < 400
+
+
+def test_accounts_that_meet_by_chance_are_not_compared_title_by_title(spark, tmp_path):
+    assert disk_bytes_per_play(spark, tmp_path, similar_viewers, n_users=500, plays_each=80, n_titles=1_000) < 300

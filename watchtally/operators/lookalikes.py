@@ -12,7 +12,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchtally.distributed.joins import lookup
+from watchtally.distributed.blocks import deal
+from watchtally.distributed.joins import lookup, shuffle_partitions
+from watchtally.distributed.ranking import top_rows_per
+from watchtally.functions.numbers import bit_at
 from watchtally.sources.workspace import stage
 
 MIN_HISTORY_TITLES = 10
@@ -22,6 +25,9 @@ _MINHASHES = 96
 # In how many bands a pair right at the threshold is expected to meet.
 _EXPECTED_BANDS = 5
 
+_PARITY_WORDS = 16
+_TITLES_PER_TASK = 500_000
+
 
 def similar_viewers(plays: DataFrame, crowd_size: int = 32) -> DataFrame:
     """The pairs of accounts, of ten or more titles each, whose histories have a Jaccard similarity of 0.5 or more.
@@ -35,7 +41,7 @@ def similar_viewers(plays: DataFrame, crowd_size: int = 32) -> DataFrame:
     is_in_order = F.array("shorter_size", "shorter") < F.array("longer_size", "longer")
     candidates = meetings(histories, crowd_size).where(is_in_order & _is_similar(F.col("room"))).drop("room").distinct()
     watched = histories.select("user_id", "movie_id")
-    titles_to_check = lookup(candidates, watched.toDF("shorter", "movie_id"), "shorter")
+    titles_to_check = lookup(_plausible(candidates, histories), watched.toDF("shorter", "movie_id"), "shorter")
     common = F.col("common_titles")
     return (
         lookup(titles_to_check, watched.toDF("longer", "movie_id"), ["longer", "movie_id"], "left_semi")
@@ -51,19 +57,42 @@ def similar_viewers(plays: DataFrame, crowd_size: int = 32) -> DataFrame:
     )
 
 
+def _plausible(candidates: DataFrame, histories: DataFrame) -> DataFrame:
+    """The candidates that are worth comparing title by title; no similar pair is lost (Sandes et al., 2020).
+
+    Each title flips one bit of an account's parities, so two accounts differ in at least as many titles as bits.
+    """
+    word, bit = deal(_PARITY_WORDS, F.lit("word"), "movie_id"), bit_at(deal(64, F.lit("bit"), "movie_id").cast("int"))
+    words = F.array([F.bit_xor(F.when(word == place, bit).otherwise(0)) for place in range(_PARITY_WORDS)])
+    parities, described = stage(histories.groupBy("user_id").agg(words.alias("words")), "parities"), candidates
+    for role in ("longer", "shorter"):
+        described = lookup(described, parities.toDF(role, f"{role}_words"), role)
+    differing = sum(F.expr(f"bit_count(shorter_words[{at}] ^ longer_words[{at}])") for at in range(_PARITY_WORDS))
+    most_in_common = (F.col("shorter_size") + F.col("longer_size") - differing) / 2
+    return described.where(_is_similar(most_in_common)).select(candidates.columns)
+
+
 def meetings(histories: DataFrame, crowd_size: int) -> DataFrame:
     """Every time that two accounts are brought together, with their sizes and the ``room`` for common titles."""
-    shorter = _signatures(histories, as_shorter=True).toDF("signature", "shorter", "shorter_size", "shorter_room")
-    longer = _signatures(histories, as_shorter=False).toDF("signature", "longer", "longer_size", "longer_room")
-    crowded = stage(longer.groupBy("signature").count().where(F.col("count") > crowd_size), "crowded-signatures")
+    signatures = _signatures(histories)
+    # One holder too many marks a crowd, whose members are all looked up below. No task need hand on more.
+    holders = top_rows_per(signatures, "signature", ["user_id"], crowd_size + 1).groupBy("signature")
+    held = holders.agg(F.collect_list(F.struct("user_id", "size", "room", "as_shorter")).alias("holders"))
+    shared, is_crowded = stage(held.where(F.size("holders") > 1), "shared-signatures"), F.size("holders") > crowd_size
     columns = ["shorter", "longer", "shorter_size", "longer_size"]
-    exact = lookup(longer, lookup(shorter, crowded, "signature", "left_anti"), "signature")
-    exact = exact.select(*columns, F.least("shorter_room", "longer_room").alias("room"))
+    exact = (
+        shared.where(~is_crowded)
+        .withColumn("one", F.explode("holders"))
+        .where("one.as_shorter")
+        .withColumn("two", F.explode("holders"))
+        .select("one.user_id", "two.user_id", "one.size", "two.size", F.least("one.room", "two.room"))
+        .toDF(*columns, "room")
+    )
+    crowded = stage(shared.where(is_crowded).select("signature"), "crowded-signatures")
     if crowded.isEmpty():
         return exact
 
-    # An account has all its signatures in the role of the longer one.
-    in_crowds = lookup(longer, crowded, "signature", "left_semi").select(F.col("longer").alias("user_id")).distinct()
+    in_crowds = lookup(signatures, crowded, "signature", "left_semi").select("user_id").distinct()
     bands = _bands(lookup(histories, in_crowds, "user_id", "left_semi"))
     banded = lookup(bands.toDF("band", "longer", "longer_size"), bands.toDF("band", "shorter", "shorter_size"), "band")
     return exact.union(banded.select(*columns, "shorter_size"))
@@ -107,25 +136,35 @@ def rarest_first(plays: DataFrame) -> DataFrame:
     return lookup(rated, positions, ["user_id", "viewers"]).select("user_id", "movie_id", "size", "rarer")
 
 
-def _signatures(histories: DataFrame, as_shorter: bool) -> DataFrame:
-    """Each account's signatures in one role, with its size and the most titles it could share through each.
+def _signatures(histories: DataFrame) -> DataFrame:
+    """Each account's signatures, with its size and the most titles it could share through each.
 
     Both accounts must deal into the same number of hands, which follows from the shorter one's size.
     The longer one is at most twice as long, so it deals for its own size class and the one below.
+    An account has all its signatures in that role, and some of them ``as_shorter`` too.
     """
+
+    def leaves(room: Column, share: Fraction) -> Column:
+        return room * share.denominator >= F.col("size") * share.numerator
+
     own_hands = F.pow(2, F.length(F.bin("size")) - 3).cast("long")
-    hand_counts = [own_hands] if as_shorter else [own_hands, (own_hands / 2).cast("long")]
-    needed = 2 * MIN_JACCARD / (1 + MIN_JACCARD) if as_shorter else MIN_JACCARD
     room = F.least(F.col("size") - F.col("rarer") + F.col("hands"), "size")
+    # The count is named because adaptive execution would merge partitions that look small before they unfold.
+    n_tasks = max(shuffle_partitions(histories.sparkSession), math.ceil(histories.count() / _TITLES_PER_TASK))
     hands = (
-        histories.withColumn("hands", F.explode(F.array(*hand_counts)))
-        .where(room * needed.denominator >= F.col("size") * needed.numerator)
-        .groupBy("user_id", "size", "hands", F.pmod(F.xxhash64("movie_id"), "hands"))
+        histories.withColumn("hands", F.explode(F.array(own_hands, (own_hands / 2).cast("long"))))
+        .where(leaves(room, MIN_JACCARD))
+        .withColumn("hand_no", deal(F.col("hands"), "movie_id"))
+        .repartition(n_tasks, "user_id", "hand_no")
+        .groupBy("user_id", "size", "hands", "hand_no")
         .agg(F.collect_list(F.struct("movie_id", room.alias("room"))).alias("hand"))
     )
+    room_of_both = F.least("one.room", "two.room")
+    as_shorter = (F.col("hands") == own_hands) & leaves(room_of_both, 2 * MIN_JACCARD / (1 + MIN_JACCARD))
+    signature = F.xxhash64("hands", "one.movie_id", "two.movie_id").alias("signature")
     return (
         hands.withColumn("one", F.explode("hand"))
         .withColumn("two", F.explode("hand"))
         .where(F.col("one.movie_id") < F.col("two.movie_id"))
-        .select(F.xxhash64("hands", "one.movie_id", "two.movie_id"), "user_id", "size", F.least("one.room", "two.room"))
+        .select(signature, "user_id", "size", room_of_both.alias("room"), as_shorter.alias("as_shorter"))
     )
