@@ -5,10 +5,12 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import arrow_table, play_line, rows
 from tests.traffic import traffic
 from watchtally.jobs.etl import store_enriched
+from watchtally.jobs.restatement import restate_warehouse
 from watchtally.plans import maintenance
 from watchtally.plans.inputs import Inputs
 from watchtally.sources.tables import TABLE_SCHEMAS
@@ -83,3 +85,14 @@ def test_a_rebuild_keeps_a_large_catalog_from_the_driver(spark, tables, tmp_path
         store_enriched(inputs.plays, inputs.catalog, folder)
     assert rows(read_warehouse(spark, folder).select("user_id", "movie_id")) == sorted([(0, 0), (1, 1), (2, 0)] * 2)
     assert moved.driver < CATALOG_BYTES / 2
+
+
+def test_restating_keeps_many_edited_records_from_the_driver(spark, tables, tmp_path, folder):
+    inputs = Inputs(spark, tables)
+    store_enriched(inputs.plays, inputs.catalog, folder)
+    edited = inputs.catalog.withColumn("country", F.when(F.col("id") > 0, "FR").otherwise("ES"))
+    with traffic(spark, tmp_path) as moved:
+        restate_warehouse(inputs.plays, edited, edited.where(F.col("id") > 0), folder)
+    stored = read_warehouse(spark, folder)
+    assert rows(stored.select("user_id", "country")) == sorted([(0, "ES"), (1, "FR"), (2, "ES")] * 2)
+    assert moved.driver < CATALOG_BYTES / 2

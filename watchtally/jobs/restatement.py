@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from watchtally.distributed.joins import lookup, salted_lookup
 from watchtally.jobs.ledger import Ledger
 from watchtally.operators.enrichment import enrich_plays
-from watchtally.schemas import STORED_PLAYS
+from watchtally.schemas import PLAYS, STORED_PLAYS
 from watchtally.sources import warehouse
 from watchtally.sources.warehouse import Partition
 from watchtally.sources.workspace import release, stage
@@ -18,16 +18,20 @@ def restate_warehouse(plays: DataFrame, catalog: DataFrame, changes: DataFrame,
     Only partitions that hold or receive plays of an id in ``changes`` are rewritten; they are returned.
     ``plays`` are needed because the warehouse lacks those of titles that have only now been listed. Erased
     accounts and deliveries that have not been loaded stay out; see :meth:`Ledger.expected_plays`.
+
+    The edited titles' plays are picked by id alone, so many edited records can be shuffled to just those plays.
     """
     spark = plays.sparkSession
-    changed = changes.select(F.col("id").alias("movie_id")).dropna().distinct()
+    changed = stage(changes.select(F.col("id").alias("movie_id")).dropna().distinct(), "changed-ids")
     records = stage(lookup(catalog, changed.withColumnRenamed("movie_id", "id"), "id", "left_semi"), "records")
-    enriched = enrich_plays(Ledger(spark, path).expected_plays(plays), records, "load_id")
-    fresh = stage(warehouse.as_stored(enriched), "restated-plays")
+    expected = Ledger(spark, path).expected_plays(plays).select(*PLAYS.names, "load_id")
+    affected = stage(salted_lookup(expected, changed, "movie_id", "left_semi"), "affected-plays")
+    fresh = stage(warehouse.as_stored(enrich_plays(affected, records, "load_id", are_stored=True)), "restated-plays")
+    release(records, affected)
 
     stored = warehouse.read_warehouse(spark, path, STORED_PLAYS)
     concerned = warehouse.partitions_of(salted_lookup(stored, changed, "movie_id", "left_semi").unionByName(fresh))
     unchanged = salted_lookup(stored.where(warehouse.in_partitions(concerned)), changed, "movie_id", "left_anti")
     warehouse.rewrite_partitions(unchanged.unionByName(fresh), path, concerned)
-    release(records, fresh)
+    release(changed, fresh)
     return concerned

@@ -20,6 +20,7 @@ from watchtally.functions.numbers import exact_sum, narrow
 from watchtally.schemas import ENRICHED_PLAYS, STORED_PLAYS
 from watchtally.sources import storage
 from watchtally.sources.tables import empty_table
+from watchtally.sources.workspace import release, stage
 
 PARTITION_COLUMNS = ("year", "country")
 
@@ -45,11 +46,19 @@ def group_by_folder(rows: DataFrame, partition_by: Sequence[str] = PARTITION_COL
     The rows are counted per folder first, so store them if they are costly. A missing column, or a value that
     cannot name a folder, raises ``ValueError`` here, before anything is written.
     """
+    return _group_counted(rows, _folder_sizes(rows, partition_by), partition_by)
+
+
+def _folder_sizes(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     require_columns(rows, partition_by)
+    return rows.groupBy(*partition_by).count()
+
+
+def _group_counted(rows: DataFrame, sizes: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     spark = rows.sparkSession
     n_tasks = shuffle_partitions(spark)
     is_unwritable = reduce(or_, map(_cannot_name_folder, partition_by))
-    sizes = rows.groupBy(*partition_by).count().withColumn("is_unwritable", is_unwritable)
+    sizes = sizes.withColumn("is_unwritable", is_unwritable)
     # No more folders than there are tasks can hold more than one task's share.
     largest = sizes.orderBy(F.desc("is_unwritable"), F.desc("count")).limit(n_tasks).toArrow()
     if refused := largest.filter(largest["is_unwritable"]).select(list(partition_by)).to_pylist():
@@ -109,8 +118,11 @@ def rewrite_partitions(
     """Make ``rows`` the whole content of ``partitions``. Those that get no row are left without a folder."""
     if not partitions:
         return
-    spark, emptied = rows.sparkSession, partitions - partitions_of(rows, partition_by)
-    overwrite_partitions(group_by_folder(rows, partition_by), path, partition_by)
+    # Every pass over the rows repeats their broadcasts, so one count finds both the empty and the large folders.
+    sizes = stage(_folder_sizes(rows, partition_by), "folder-sizes")
+    spark, emptied = rows.sparkSession, partitions - partitions_of(sizes, partition_by)
+    overwrite_partitions(_group_counted(rows, sizes, partition_by), path, partition_by)
+    release(sizes)
     # Dynamic overwrite visits only the partitions that receive a row.
     spec = ", ".join(f"{name} = :{name}" for name in partition_by)
     statement = f"INSERT OVERWRITE {{target}} PARTITION ({spec}) SELECT * FROM {{nothing}}"
