@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import arrow_table, play_line, rows
+from tests.support import arrow_table, plan_of, play_line, rows, settings
 from tests.traffic import traffic
+from watchtally.distributed.joins import stored_lookup
 from watchtally.jobs.etl import store_enriched
 from watchtally.jobs.restatement import restate_warehouse
 from watchtally.plans import maintenance
@@ -20,6 +21,7 @@ from watchtally.streaming.ingest import WarehouseIngest
 from watchtally.streaming.orphans import OrphanRelease
 
 CATALOG_BYTES = 16_000_000
+GENEROUS_LIMIT = {"spark.sql.autoBroadcastJoinThreshold": "64m"}
 # Made up for the test: three viewers' plays of two titles.
 LINES = [play_line("2026-01-01 10:00:00", user, user % 2, 30) for user in range(3)]
 
@@ -96,3 +98,15 @@ def test_restating_keeps_many_edited_records_from_the_driver(spark, tables, tmp_
     stored = read_warehouse(spark, folder)
     assert rows(stored.select("user_id", "country")) == sorted([(0, "ES"), (1, "FR"), (2, "ES")] * 2)
     assert moved.driver < CATALOG_BYTES / 2
+
+
+def test_loads_do_not_each_broadcast_a_catalog_just_because_the_session_allows_it(spark, tables, tmp_path):
+    with settings(spark, GENEROUS_LIMIT), traffic(spark, tmp_path) as moved:
+        assert rows(maintenance.warehouse_compaction(spark, tables)) == [("2020", "ES", 6, 180, 2, 1)]
+    assert moved.driver < CATALOG_BYTES / 2
+
+
+@pytest.mark.parametrize(("n_rows", "join"), [(10**7, "SortMergeJoin"), (10**8, "BroadcastHashJoin")])
+def test_a_table_is_broadcast_again_only_to_rows_that_far_outweigh_it(spark, n_rows, join):
+    stored = spark.range(n_rows, numPartitions=8).select((F.col("id") % 2).alias("id"))
+    assert join in plan_of(stored_lookup(stored, spark.range(500_000), "id"))

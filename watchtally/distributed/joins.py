@@ -11,6 +11,10 @@ CATALOG_BROADCAST_BYTES = 64 * 1024 * 1024
 _BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 _MIN_SALTS = 8
 
+# What may be broadcast again and again: a table this small, or one that spares this many times its size a shuffle.
+_SMALL_BYTES = 1024 * 1024
+_MIN_BROADCAST_GAIN = 100
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many partitions the session shuffles."""
@@ -69,11 +73,14 @@ def stored_lookup(
 ) -> DataFrame:
     """:func:`salted_lookup` of stored rows, for jobs that meet the same table in one pass or batch after another.
 
-    Every broadcast passes through the driver anew, so ``broadcast_bytes`` defaults to the session's limit. Beyond
-    it the rows are counted by their first key, and only the table's part for the few hot values is copied.
+    Every broadcast passes through the driver anew, so ``broadcast_bytes`` defaults to a hundredth of the rows' size
+    or 1 MB, whichever is more, within the session's limit. Beyond it the rows are counted by their first key, and
+    only the table's part for the few hot values is copied.
     """
-    spark, keys = table.sparkSession, _as_list(on)
-    if estimated_bytes(table) <= (_session_limit(spark) if broadcast_bytes is None else broadcast_bytes):
+    spark, keys, rows_bytes = table.sparkSession, _as_list(on), estimated_bytes(rows)
+    if broadcast_bytes is None:
+        broadcast_bytes = min(_session_limit(spark), max(_SMALL_BYTES, rows_bytes // _MIN_BROADCAST_GAIN))
+    if estimated_bytes(table) <= broadcast_bytes:
         return _join(rows, table, keys, how, broadcast=True)
 
     n_tasks = shuffle_partitions(spark)
