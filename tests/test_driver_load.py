@@ -7,9 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import arrow_table, plan_of, play_line, rows, settings
+from tests.support import arrow_table, frame, plan_of, play_line, rows, settings
 from tests.traffic import traffic
-from watchtally.distributed.joins import stored_lookup
+from watchtally.distributed.joins import lookup, stored_lookup
 from watchtally.jobs.etl import store_enriched
 from watchtally.jobs.restatement import restate_warehouse
 from watchtally.plans import maintenance
@@ -110,3 +110,20 @@ def test_loads_do_not_each_broadcast_a_catalog_just_because_the_session_allows_i
 def test_a_table_is_broadcast_again_only_to_rows_that_far_outweigh_it(spark, n_rows, join):
     stored = spark.range(n_rows, numPartitions=8).select((F.col("id") % 2).alias("id"))
     assert join in plan_of(stored_lookup(stored, spark.range(500_000), "id"))
+
+
+def test_small_batches_of_a_stream_move_only_the_titles_that_they_play(spark, tables, tmp_path, folder):
+    inputs, inbox = Inputs(spark, tables), str(tmp_path / "inbox")
+    inputs.logs.select("value").repartition(2).write.text(inbox)
+    job = WarehouseIngest(spark, folder, inputs.catalog)
+    with settings(spark, GENEROUS_LIMIT), traffic(spark, tmp_path) as moved:
+        job.run(sources.log_file_stream(spark, inbox, files_per_batch=1))
+    assert rows(job.read().select("user_id", "movie_id")) == sorted([(0, 0), (1, 1), (2, 0)] * 2)
+    assert moved.driver + moved.disk < CATALOG_BYTES / 2
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_narrowing_a_table_to_a_batch_keeps_null_and_repeated_keys(spark, how):
+    batch = frame(spark, [(1, "a"), (1, "a"), (2, "b"), (None, "c")], "key LONG, name STRING")
+    table = frame(spark, [(1, 10), (1, 10), (1, 11), (3, 30), (None, 40)], "key LONG, value LONG")
+    assert rows(stored_lookup(batch, table, "key", how, broadcast_bytes=0)) == rows(lookup(batch, table, "key", how))

@@ -75,13 +75,15 @@ def stored_lookup(
 
     Every broadcast passes through the driver anew, so ``broadcast_bytes`` defaults to a hundredth of the rows' size
     or 1 MB, whichever is more, within the session's limit. Beyond it the rows are counted by their first key, and
-    only the table's part for the few hot values is copied.
+    only the table's part for the few hot values is copied. A small batch first narrows the table to its own keys.
     """
     spark, keys, rows_bytes = table.sparkSession, _as_list(on), estimated_bytes(rows)
     if broadcast_bytes is None:
         broadcast_bytes = min(_session_limit(spark), max(_SMALL_BYTES, rows_bytes // _MIN_BROADCAST_GAIN))
     if estimated_bytes(table) <= broadcast_bytes:
         return _join(rows, table, keys, how, broadcast=True)
+    if rows_bytes <= min(_session_limit(spark), _SMALL_BYTES):
+        table = _join(table, rows.select(*keys).distinct(), keys, "left_semi", broadcast=True)
 
     n_tasks = shuffle_partitions(spark)
     salts = max(_MIN_SALTS, n_tasks)
